@@ -1,0 +1,174 @@
+"""Samples kept as cached matrix blocks, for jobs that pass over them many times.
+
+The source is read and parsed once. Each partition keeps its rows in place as dense matrices, so
+a later pass costs a few matrix operations per block instead of work per row and model. Blocks
+lost with an executor are rebuilt from the source like any cached partition.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
+
+from cutline.functions.matrices import to_matrix, to_vectors
+from cutline.operators.samples import as_column
+
+# The numbers in a full block.
+_BLOCK_CELLS = 2**19
+
+# The most partial sums that a pass collects. Those of more partitions are first added in Spark.
+MAX_PARTIALS = 32
+
+_PARTIAL_SCHEMA = StructType().add("slot", LongType()).add("sums", ArrayType(DoubleType()))
+
+
+class NoSamplesError(ValueError):
+    """There is not a single row to train on."""
+
+
+class Block(NamedTuple):
+    """Samples of one part. ``features`` has a row per feature and a column per sample."""
+
+    part: int
+    features: np.ndarray
+    target: np.ndarray
+
+
+class SampleBlocks:
+    """The cached blocks of a samples table. Use it in a ``with`` statement to release them.
+
+    ``target`` is the label, or the value that labels are derived from. ``part`` numbers a bounded
+    set of subsets, such as folds or months, that models can be confined to. ``counts`` has the
+    rows per part. Rows without features or target are only counted, in ``skipped``.
+    """
+
+    def __init__(
+        self,
+        samples: DataFrame,
+        dim: int,
+        target: str | Column = "label",
+        part: str | Column | None = None,
+    ):
+        self.spark = samples.sparkSession
+        self.dim = dim
+        rows = samples.select(
+            (F.lit(0) if part is None else as_column(part)).cast("long").alias("part"),
+            "features",
+            as_column(target).cast("double").alias("target"),
+        )
+        self._blocks = rows.mapInArrow(partial(_pack, dim), "part long, rows long, cells binary")
+
+    def __enter__(self) -> "SampleBlocks":
+        self._blocks.persist()
+        try:
+            census = (
+                self._blocks.select("part", "rows", F.spark_partition_id().alias("partition"))
+                .groupBy("part")
+                .agg(F.sum("rows").alias("rows"), F.max("partition").alias("partition"))
+                .collect()
+            )
+        except BaseException:
+            self._blocks.unpersist()
+            raise
+        self.counts = {row.part: row.rows for row in census}
+        self.skipped = self.counts.pop(None, 0)
+        self.n = sum(self.counts.values())
+        self.partitions = 1 + max((row.partition for row in census), default=0)
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._blocks.unpersist()
+
+    def require_rows(self) -> None:
+        """Raise :class:`NoSamplesError` unless there is a row to train on."""
+        if not self.n:
+            raise NoSamplesError("There is no usable row to train on")
+
+    def total(
+        self,
+        summarise: Callable[[Iterable[Block]], np.ndarray],
+        parts: Sequence[int] | None = None,
+    ) -> np.ndarray:
+        """Make one pass: add up the matrices that ``summarise`` makes of each partition's blocks.
+
+        For no blocks, ``summarise`` must give zeros in its usual shape. With ``parts``, the
+        blocks of other parts never leave the cache.
+        """
+        total = summarise([])
+        blocks = self._blocks if parts is None else self._blocks.where(F.col("part").isin(*parts))
+        partials = blocks.mapInArrow(partial(_summarise, summarise, self.dim), _PARTIAL_SCHEMA)
+        if self.partitions > MAX_PARTIALS:
+            sums = ", ".join(f"sum(sums[{j}])" for j in range(total.shape[1]))
+            partials = (
+                partials.withColumn("branch", F.spark_partition_id() % MAX_PARTIALS)
+                .groupBy("slot", "branch")
+                .agg(F.expr(f"array({sums})").alias("sums"))
+            )
+        with np.errstate(all="ignore"):
+            for row in partials.collect():
+                total[row.slot] += row.sums
+        return total
+
+
+def _pack(dim: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _full_batches(batches, max(_BLOCK_CELLS // (dim + 1), 1)):
+        usable = rows.drop_null() if any(column.null_count for column in rows.columns) else rows
+        if len(usable) < len(rows):
+            yield _block_row(None, len(rows) - len(usable), None)
+        if not len(usable):
+            continue
+        cells = _narrowed(np.vstack([to_matrix(usable["features"], dim), usable["target"]]))
+        parts = usable["part"].to_numpy()
+        order = np.argsort(parts, kind="stable")
+        for members in np.split(order, np.flatnonzero(np.diff(parts[order])) + 1):
+            yield _block_row(parts[members[0]], len(members), cells.take(members, axis=1).tobytes())
+
+
+def _full_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they have this many rows, so that blocks stay large when split by part."""
+    pending, pending_rows = [], 0
+    for batch in batches:
+        pending.append(batch)
+        pending_rows += len(batch)
+        if pending_rows >= rows:
+            yield pa.concat_batches(pending)
+            pending, pending_rows = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def _narrowed(cells: np.ndarray) -> np.ndarray:
+    """Halve what is cached and read in each pass if single precision holds every cell exactly."""
+    with np.errstate(all="ignore"):
+        narrow = cells.astype(np.float32)
+    return narrow if (narrow == cells).all() else cells
+
+
+def _block_row(part: int | None, rows: int, cells: bytes | None) -> pa.RecordBatch:
+    columns = [pa.array([part], pa.int64()), pa.array([rows]), pa.array([cells], pa.binary())]
+    return pa.record_batch(columns, names=["part", "rows", "cells"])
+
+
+def _unpack(dim: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for part, rows, cells in zip(*batch.columns):
+            if cells.is_valid:
+                content = cells.as_buffer()
+                cell_bytes = len(content) // ((dim + 1) * rows.as_py())
+                matrix = np.frombuffer(content, f"f{cell_bytes}").reshape(dim + 1, -1)
+                matrix = matrix.astype(np.float64)
+                yield Block(part.as_py(), matrix[:dim], matrix[dim])
+
+
+def _summarise(
+    summarise: Callable[[Iterable[Block]], np.ndarray], dim: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    with np.errstate(all="ignore"):
+        sums = summarise(_unpack(dim, batches))
+    slots = np.flatnonzero(sums.any(axis=1))
+    yield pa.record_batch([pa.array(slots), to_vectors(sums[slots])], names=["slot", "sums"])

@@ -1,0 +1,81 @@
+"""The models of one training run: where each starts, what it predicts and which rows it sees."""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from cutline.functions.matrices import cache_sized
+from cutline.operators.blocks import Block
+
+
+@dataclass(frozen=True)
+class Candidate:
+    """One of several models that are trained side by side in shared passes.
+
+    Its label is the row's target as it is. With a ``cutoff`` it is whether the target reaches
+    that, and with a ``category`` whether the target equals that. It sees all rows, or only those
+    of ``part``, or all but those of ``held_out``. ``step_size`` overrides the schedule's, for all
+    features or for each.
+    """
+
+    model_id: int
+    weights: Sequence[float]
+    cutoff: float | None = None
+    category: float | None = None
+    part: int | None = None
+    held_out: int | None = None
+    step_size: float | Sequence[float] | None = None
+
+
+# A candidate's label and rows in a form that tasks can compare with a whole block at once. A
+# derived label is 1 from low to high. NaN stands for no part and for nothing held out.
+_RULE = np.dtype(
+    [("derived", "?"), ("low", "f8"), ("high", "f8"), ("part", "f8"), ("held_out", "f8")]
+)
+
+
+def starting_weights(candidates: Sequence[Candidate], dim: int) -> np.ndarray:
+    """The candidates' weights, one row each. Raises ``ValueError`` on a wrong length."""
+    for candidate in candidates:
+        if len(candidate.weights) != dim:
+            raise ValueError(f"Expected {dim} starting weights, got {len(candidate.weights)}")
+    return np.array([candidate.weights for candidate in candidates], np.float64).reshape(-1, dim)
+
+
+def rules_of(candidates: Sequence[Candidate]) -> np.ndarray:
+    """One record per candidate that says what :func:`labelled_slices` gives it."""
+    return np.array([_rule(candidate) for candidate in candidates], _RULE)
+
+
+def _rule(candidate: Candidate) -> tuple:
+    if candidate.category is not None:
+        low, high = candidate.category, candidate.category
+    else:
+        low, high = candidate.cutoff, math.inf
+    numbers = (low, high, candidate.part, candidate.held_out)
+    return (low is not None, *(math.nan if number is None else number for number in numbers))
+
+
+def parts_seen(rules: np.ndarray) -> list[int] | None:
+    """The only parts that these candidates see, or ``None`` if one of them is not confined."""
+    parts = np.unique(rules["part"])
+    return None if np.isnan(parts).any() else parts.astype(np.int64).tolist()
+
+
+def labelled_slices(
+    rules: np.ndarray, blocks: Iterable[Block]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Walk through blocks in slices: the candidates that see one, its features and their labels."""
+    for part, features, target in blocks:
+        sees = (np.isnan(rules["part"]) | (rules["part"] == part)) & (rules["held_out"] != part)
+        for derived in (False, True):
+            slots = np.flatnonzero(sees & (rules["derived"] == derived))
+            if not len(slots):
+                continue
+            low, high = rules["low"][slots, None], rules["high"][slots, None]
+            for rows in cache_sized(len(target), len(slots)):
+                values = target[None, rows]
+                labels = (values >= low) & (values <= high) if derived else values
+                yield slots, features[:, rows], labels

@@ -1,0 +1,84 @@
+"""The rule of full-batch training: update, measure, stop. Where the sums come from is left open."""
+
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from cutline.functions.matrices import to_vectors
+from cutline.settings import Schedule
+
+# The columns of a totals matrix, which has one row per model.
+N, SSE, GRADIENT = 0, 1, slice(2, None)
+
+# One row per model and round. The weights, sse and mse are those after the round's update, and
+# mse_before is the error before it. A model's last row is the only finished one.
+HISTORY = pa.schema(
+    [
+        ("model_id", pa.int64()),
+        ("cutoff", pa.float64()),
+        ("weights", pa.list_(pa.float64())),
+        ("round_no", pa.int32()),
+        ("n", pa.int64()),
+        ("sse", pa.float64()),
+        ("mse", pa.float64()),
+        ("mse_before", pa.float64()),
+        ("converged", pa.bool_()),
+        ("finished", pa.bool_()),
+    ]
+)
+
+
+class Round(NamedTuple):
+    """The outcome of one round for the models that took part, which ``slots`` lists."""
+
+    slots: np.ndarray
+    weights: np.ndarray
+    round_no: np.ndarray
+    n: np.ndarray
+    sse: np.ndarray
+    mse: np.ndarray
+    mse_before: np.ndarray
+    converged: np.ndarray
+    finished: np.ndarray
+
+    def history(self, model_ids: Sequence[int], cutoffs: Sequence[float | None]) -> pa.Table:
+        """The round as history rows, given the id and cutoff for each of its slots."""
+        named = {"model_id": model_ids, "cutoff": cutoffs, "weights": to_vectors(self.weights)}
+        return pa.Table.from_pydict(self._asdict() | named, HISTORY)
+
+
+def descend(
+    measure: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    weights: np.ndarray,
+    schedule: Schedule,
+    steps: np.ndarray | None = None,
+    first_round: int = 1,
+) -> Iterator[Round]:
+    """Train each row of ``weights`` until it stops on its own, yielding every round.
+
+    ``measure(slots, weights)`` gives the totals of those models at those weights. One call yields
+    both the error of a round and the gradient of the next, so R rounds take R + 1 calls. The
+    starting weights are never judged: there is always at least one update. ``steps`` gives each
+    weight a step size other than the schedule's.
+    """
+    slots = np.arange(len(weights))
+    steps = np.broadcast_to(schedule.step_size if steps is None else steps, weights.shape)
+    totals = measure(slots, weights)
+    for round_no in range(first_round, schedule.max_rounds + 1):
+        with np.errstate(all="ignore"):
+            updated = weights - steps[slots] * totals[:, GRADIENT]
+        mse_before = totals[:, SSE] / totals[:, N]
+        # Totals cannot change if the weights did not, or once a NaN weight makes all margins NaN.
+        moved = (updated != weights).any(axis=1) & ~np.isnan(weights).any(axis=1)
+        if moved.any():
+            totals[moved] = measure(slots[moved], updated[moved])
+        n, sse = totals[:, N].astype(np.int64), totals[:, SSE].copy()
+        converged = sse / n <= schedule.tol
+        finished = converged | (round_no == schedule.max_rounds)
+        numbers = np.full(len(slots), round_no, np.int32)
+        yield Round(slots, updated, numbers, n, sse, sse / n, mse_before, converged, finished)
+        if finished.all():
+            return
+        slots, weights, totals = slots[~finished], updated[~finished], totals[~finished]

@@ -1,0 +1,29 @@
+"""Playing a stored table back as the stream it once was, to try streaming jobs on past data."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cutline.sources.files import SharedPath
+from cutline.sources.workspace import new_folder
+
+
+class Replay:
+    """The rows of a table, unchanged, delivered to ``stream`` one ``period`` of ``time`` at once."""
+
+    def __init__(self, rows: DataFrame, time: str, period: str = "month"):
+        spark = rows.sparkSession
+        folder = SharedPath(spark, new_folder(spark, "replay"))
+        self._waiting, self._landed = folder / "waiting", folder / "landed"
+        periods = rows.withColumn("period", F.trunc(F.col(time).cast("date"), period))
+        periods.write.partitionBy("period").parquet(str(self._waiting))
+        self._landed.make_folder()
+        self.stream = spark.readStream.schema(rows.schema).parquet(f"{self._landed}/*")
+
+    def deliveries(self) -> Iterator[str]:
+        """Let one period after the other land, yielding its first day once it has."""
+        for name in self._waiting.names():
+            first_day = name.partition("=")[2]
+            (self._waiting / name).move_to(self._landed / first_day)
+            yield first_day
