@@ -34,7 +34,7 @@ def score(samples: DataFrame, models: DataFrame, dim: int) -> DataFrame:
         paired = samples.select("*", F.inline(wave_literal(wave, models.schema)))
         scored = paired.withColumn("margin", margin)
     probability = probability_of(F.col("margin")).alias("probability")
-    return scored.select("*", probability).drop("weights")
+    return scored.select(samples["*"], "model_id", "cutoff", "margin", probability)
 
 
 def predict(samples: DataFrame, models: DataFrame, dim: int) -> DataFrame:

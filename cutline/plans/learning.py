@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutline.operators.blocks import NoSamplesError
 from cutline.operators.logistic import fit_logistic, sweep_logistic
 from cutline.operators.minibatch import fit_minibatch
 from cutline.operators.scoring import score
@@ -56,7 +57,11 @@ def learn_wide_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = finite(read_table(spark, data_dir, "wide_samples"), WIDE_DIM).drop("category")
     held_out = F.pmod("vector_id", _HOLDOUT_EVERY) == 0
     trains = (F.col("label").isin(0.0, 1.0) & ~held_out).eqNullSafe(True)
-    model = fit_logistic(vectors.where(trains).dropDuplicates(["vector_id"]), WIDE_DIM, _WIDE_PENALTY)
+    training = vectors.where(trains).dropDuplicates(["vector_id"])
+    model = fit_logistic(training, WIDE_DIM, _WIDE_PENALTY)
+    n, positives = model.select("n", "positives").first()
+    if positives in (0, n):
+        raise NoSamplesError("Training needs rows with label 0 and rows with label 1")
     return (
         score(vectors.where(~trains), model, WIDE_DIM)
         .select("vector_id", "label", "probability")

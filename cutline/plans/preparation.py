@@ -9,6 +9,7 @@ from cutline.operators.lines import audit_files, malformed_lines, parse_lines
 from cutline.operators.samples import threshold_label, to_samples, validate, with_verdicts
 from cutline.plans.inputs import age, complete, labelled_text, sweep_samples, whole_cutoff
 from cutline.settings import LABELLED_DIM, SAMPLE_DIM
+from cutline.sources.runs import write_tables
 from cutline.sources.tables import read_table
 from cutline.sources.text import read_line_folders, read_samples, write_line_folders
 from cutline.sources.versioned import VersionedTable
@@ -66,12 +67,13 @@ def validate_samples(
     spark: SparkSession, data_dir: str, output: str | None = None, on_malformed: str = "drop"
 ) -> DataFrame:
     """Store the typed samples as ``valid`` and ``quarantine`` tables, and give each its verdict."""
-    output = output or new_folder(spark, "validated")
     samples = read_table(spark, data_dir, "samples")
-    VersionedTable(spark, f"{output}/valid").replace(validate(samples, SAMPLE_DIM, on_malformed))
     judged = with_verdicts(samples, SAMPLE_DIM)
-    rejected = judged.where(F.col("verdict") != "valid").drop("finite")
-    VersionedTable(spark, f"{output}/quarantine").replace(rejected)
+    tables = {
+        "valid": validate(samples, SAMPLE_DIM, on_malformed),
+        "quarantine": judged.where(F.col("verdict") != "valid").drop("finite"),
+    }
+    write_tables(tables, output or new_folder(spark, "validated"), "overwrite")
     return judged.select("sample_id", "verdict", "finite")
 
 

@@ -18,7 +18,7 @@ from cutline.plans.inputs import (
     whole_cutoff,
 )
 from cutline.settings import LABELLED_DIM
-from cutline.sources.runs import write_models, write_tables
+from cutline.sources.runs import write_tables
 from cutline.sources.state_files import write_state_files
 from cutline.sources.tables import read_table
 from cutline.sources.workspace import new_folder
@@ -27,9 +27,14 @@ log = logging.getLogger(__name__)
 
 
 def read_saved_states(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load all saved states, flag the unusable ones, and store the others as a models table."""
+    """Load all saved states and flag the unusable ones.
+
+    The others are stored as the models tables ``single`` and ``sweep``, one for each length.
+    """
     states = parse_states(read_table(spark, data_dir, "saved_states"))
-    write_models(state_models(states), output or new_folder(spark, "models"), "overwrite")
+    models = state_models(states)
+    tables = {trainer: models.where(F.col("trainer") == trainer) for trainer in (SINGLE, SWEEP)}
+    write_tables(tables, output or new_folder(spark, "models"), "overwrite")
     return states
 
 

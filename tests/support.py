@@ -1,14 +1,19 @@
 """Helpers for comparing results and for building small inputs."""
 
+import io
+import itertools
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cutline.sources.files import SharedPath
 from cutline.sources.tables import SCHEMAS
 
 
@@ -82,6 +87,40 @@ def assert_same_rows(actual, expected):
         assert _same(actual_row, expected_row), f"{actual_row} instead of {expected_row}"
 
 
+def plan_of(rows) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def count_calls(monkeypatch, owner, method) -> list:
+    """A list that gets an entry for every call of the method from now on."""
+    calls, original = [], getattr(owner, method)
+
+    def counted(*arguments, **options):
+        calls.append(arguments)
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, method, counted)
+    return calls
+
+
+@contextmanager
+def failing_write(name_part, after=0):
+    """Let the body fail when it writes a small file with this in its path, but for the first few."""
+    original, seen = SharedPath.write_bytes, itertools.count()
+
+    def write_bytes(path, content):
+        if name_part in str(path) and next(seen) >= after:
+            raise OSError("storage is unavailable")
+        original(path, content)
+
+    with mock.patch.object(SharedPath, "write_bytes", write_bytes):
+        with pytest.raises(Exception, match="storage is unavailable"):
+            yield
+
+
 def _plain(data_type):
     return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
 

@@ -100,6 +100,11 @@ def test_no_models(spark, tables_without_models, name):
     check(spark, name, tables_without_models)
 
 
+@pytest.mark.parametrize("name", reading("stored_models", "saved_states", "category"))
+def test_more_models_than_fit_in_a_wave(spark, awkward_tables, tiny_waves, name):
+    check(spark, name, awkward_tables)
+
+
 @pytest.mark.parametrize("name", reading("sweep_lines", "labelled_lines"))
 def test_non_finite_lines(spark, tables_with_non_finite_lines, name):
     check(spark, name, tables_with_non_finite_lines)
