@@ -7,13 +7,14 @@ from collections.abc import Callable, Sequence
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
 from cutline.operators.blocks import SampleBlocks
 from cutline.operators.candidates import Candidate
 from cutline.operators.descent import HISTORY
 from cutline.operators.training import train_rounds
 from cutline.settings import Schedule
+from cutline.sources.files import SharedPath
 from cutline.sources.ledger import Ledger
 
 log = logging.getLogger(__name__)
@@ -22,20 +23,19 @@ log = logging.getLogger(__name__)
 _ROUND = HISTORY.append(pa.field("skipped", pa.int64()))
 
 
-def progress_folder(weight_folder: str, *arguments) -> str:
-    """Where the run with these arguments keeps its rounds.
+class Progress:
+    """The stored rounds of one run. A round is stored for all its models at once or not at all.
 
-    Starting a job again with the same arguments continues its run. Others begin a new one.
+    A run is known by the files behind its samples and by its ``arguments``. A job that is started
+    with the same ones continues that run. Any others begin a new one.
     """
-    fingerprint = hashlib.sha256(json.dumps(arguments, default=repr).encode()).hexdigest()
-    return f"{weight_folder}/runs/{fingerprint[:16]}"
-
-
-class Progress:
-    """The stored rounds of one run. A round is stored for all its models at once or not at all."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._rounds = Ledger(spark, folder, _ROUND)
+    def __init__(self, samples: DataFrame, weight_folder: str, *arguments):
+        identity = json.dumps([sorted(samples.inputFiles()), *arguments], default=repr)
+        folder = f"{weight_folder}/runs/{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+        self._samples = samples
+        self._rounds = Ledger(samples.sparkSession, folder, _ROUND)
+        self._closed = SharedPath(samples.sparkSession, folder) / "_closed"
 
     def last_round(self) -> list[dict]:
         """The history rows of the latest stored round, if any."""
@@ -53,7 +53,6 @@ class Progress:
 
     def advance(
         self,
-        samples: DataFrame,
         dim: int,
         target: str | Column,
         first_candidates: Callable[[], Sequence[Candidate]],
@@ -65,26 +64,32 @@ class Progress:
 
         ``first_candidates`` is asked only if no round is stored yet. ``after_round`` gets each
         round's rows once they are stored, beginning with the last round of an earlier start,
-        which may have stopped just before the call. A finished run reads no samples.
+        which may have stopped just before the call. Once it has had the run's final round, the
+        run is closed, and advancing it reads and writes nothing.
         """
+        if self._closed.exists():
+            return
         stored = self.last_round()
         if stored:
             after_round(stored)
-            first_round = stored[0]["round_no"] + 1
-            candidates = [
-                Candidate(row["model_id"], row["weights"], row["cutoff"])
-                for row in stored
-                if not row["finished"]
-            ]
-        else:
-            first_round, candidates = 1, first_candidates()
-        if not candidates:
-            return
-        with SampleBlocks(samples, dim, target) as blocks:
-            rounds = islice(train_rounds(blocks, candidates, schedule, first_round), max_new_rounds)
-            for round_no, rows in enumerate(rounds, first_round):
-                rows = rows.append_column("skipped", pa.repeat(blocks.skipped, len(rows)))
-                self._rounds.put(f"round-{round_no:09d}", rows)
-                lowest = min(rows["mse"].to_pylist())
-                log.info("Round %d: %d model(s), lowest error %.6g", round_no, len(rows), lowest)
-                after_round(rows.to_pylist())
+        first_round = stored[0]["round_no"] + 1 if stored else 1
+        candidates = _unfinished(stored) if stored else first_candidates()
+        if candidates:
+            with SampleBlocks(self._samples, dim, target) as blocks:
+                rounds = train_rounds(blocks, candidates, schedule, first_round)
+                for round_no, rows in enumerate(islice(rounds, max_new_rounds), first_round):
+                    after_round(self._store(round_no, rows, blocks.skipped))
+        if self.finished():
+            self._closed.write_bytes(b"")
+
+    def _store(self, round_no: int, rows: pa.Table, skipped: int) -> list[dict]:
+        rows = rows.append_column("skipped", pa.repeat(skipped, len(rows)))
+        self._rounds.put(f"round-{round_no:09d}", rows)
+        lowest = min(rows["mse"].to_pylist())
+        log.info("Round %d: %d model(s), lowest error %.6g", round_no, len(rows), lowest)
+        return rows.to_pylist()
+
+
+def _unfinished(rows: list[dict]) -> list[Candidate]:
+    going_on = (row for row in rows if not row["finished"])
+    return [Candidate(row["model_id"], row["weights"], row["cutoff"]) for row in going_on]

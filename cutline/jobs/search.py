@@ -4,17 +4,19 @@ import logging
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.jobs.progress import Progress, progress_folder
+from cutline.jobs.progress import Progress
 from cutline.operators.lines import counting_dropped
-from cutline.operators.selection import best_error
+from cutline.operators.selection import best_error, select_best
 from cutline.operators.training import Run, cutoff_candidates
+from cutline.operators.waves import fetched
 from cutline.settings import AGE_CUTOFFS, AGE_POSITION, SAMPLE_DIM, SEARCH, Schedule
-from cutline.sources.runs import read_run_table, write_tables
+from cutline.sources.runs import write_tables
 from cutline.sources.state_files import WorkingFolder
 from cutline.sources.text import read_samples
+from cutline.sources.versioned import Versions
 
 log = logging.getLogger(__name__)
 
@@ -43,15 +45,20 @@ def search_text(
     Every round is stored in the weight folder, and the same call continues a search that was
     stopped, by a failure or by ``max_new_rounds``. Once all cutoffs are finished, the output
     folder gets the tables ``errors``, each cutoff's best round, and ``best``, the winner's, in
-    place of an earlier answer. The weight folder gets the winner as a saved state.
+    place of an earlier answer. The weight folder gets the winner as a saved state. After that,
+    the same call searches afresh.
     """
     if not 0 <= source_position < dim:
         raise ValueError(f"source_position must be below {dim}, not {source_position}")
     cutoffs = [float(cutoff) for cutoff in cutoffs]
-    arguments = (data_folders, output_folder, dim, source_position, cutoffs, schedule)
-    progress = Progress(spark, progress_folder(weight_folder, *arguments))
+    if not cutoffs:
+        raise ValueError("A search needs at least one cutoff")
+    policy = counting_dropped(on_malformed)
+    samples = read_samples(spark, data_folders, dim, labelled=False, on_malformed=policy)
+    earlier_answer = Versions(spark, output_folder).folders()
+    arguments = (output_folder, earlier_answer, dim, source_position, cutoffs, schedule)
+    progress = Progress(samples, weight_folder, *arguments)
     progress.advance(
-        read_samples(spark, data_folders, dim, False, counting_dropped(on_malformed)),
         dim,
         F.get("features", source_position),
         lambda: cutoff_candidates(cutoffs, [1.0] * dim),
@@ -60,15 +67,17 @@ def search_text(
     )
     status = SearchStatus(Run(progress.history(), searched=True), progress.finished())
     if status.finished:
-        _store_answer(spark, status.run, weight_folder, output_folder)
+        _store_answer(fetched(best_error(status.run.history), dim), weight_folder, output_folder)
     return status
 
 
-def _store_answer(spark: SparkSession, run: Run, weight_folder: str, output_folder: str) -> None:
-    write_tables({"errors": best_error(run.history), "best": run.best}, output_folder, "overwrite")
-    best = read_run_table(spark, output_folder, "best").first()
-    state = WorkingFolder(spark, weight_folder)
+def _store_answer(errors: DataFrame, weight_folder: str, output_folder: str) -> None:
+    """The tables come last: until they are stored, the same call still continues this search."""
+    winner = select_best(errors)
+    best = winner.first()
+    state = WorkingFolder(errors.sparkSession, weight_folder)
     state.write_weights(best.weights)
     state.write_error(best.best_mse)
     state.write_cutoff(best.cutoff)
-    log.info("Cutoff %g wins among %d with error %.6g", best.cutoff, best.cutoffs_tried, best.best_mse)
+    write_tables({"errors": errors, "best": winner}, output_folder, "overwrite")
+    log.info("Cutoff %g wins with error %.6g", best.cutoff, best.best_mse)

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from cutline.jobs.progress import Progress, progress_folder
+from cutline.jobs.progress import Progress
 from cutline.operators.candidates import Candidate
 from cutline.operators.lines import counting_dropped
 from cutline.operators.training import Run, ones_unless
@@ -35,17 +35,16 @@ def train_from_text(
 
     The weight file is replaced after every round. The output folder gets the final error only if
     training converges. The same call continues a run that was stopped, by a failure or by
-    ``max_new_rounds``, and adds nothing to a finished one. A new run needs an output folder
-    without an error in it, so that an old success is never taken for its own.
+    ``max_new_rounds``, and adds nothing to a finished one. Other settings or other input files
+    make a new run. That needs an output folder without an error in it, so that an old success is
+    never taken for its own.
     """
     weights, output = WorkingFolder(spark, weight_folder), WorkingFolder(spark, output_folder)
-    progress = Progress(
-        spark, progress_folder(weight_folder, data_folder, output_folder, dim, schedule)
-    )
+    samples = read_samples(spark, data_folder, dim, on_malformed=counting_dropped(on_malformed))
+    progress = Progress(samples, weight_folder, output_folder, dim, schedule)
     if output.has_error() and not progress.finished():
         raise FileExistsError(f"{output_folder} holds the error of another run")
     progress.advance(
-        read_samples(spark, data_folder, dim, on_malformed=counting_dropped(on_malformed)),
         dim,
         "label",
         lambda: [Candidate(0, ones_unless(weights.read_weights(dim), dim))],

@@ -7,7 +7,9 @@ so what is collected and sent to the tasks never grows with the table.
 from collections.abc import Iterator
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 # The session setting for the most numbers that are sent to every task at once, and its default.
 MAX_SHIPPED_VALUES = "spark.cutline.maxShippedValues"
@@ -33,3 +35,15 @@ def waves(table: DataFrame, width: int) -> Iterator[list[Row]]:
         yield rows
     else:
         yield from map(list, batched(table.toLocalIterator(), wave_size(table.sparkSession, width)))
+
+
+def wave_table(wave: list[Row], table: DataFrame) -> DataFrame:
+    """A wave of ``table`` as a DataFrame of one partition, which takes no shuffle to aggregate."""
+    rows = pa.Table.from_pylist([row.asDict() for row in wave], to_arrow_schema(table.schema))
+    return table.sparkSession.createDataFrame(rows, table.schema).coalesce(1)
+
+
+def fetched(table: DataFrame, width: int) -> DataFrame:
+    """The same table for repeated use. If it fits in one wave, it is computed only this once."""
+    wave = single_wave(table, width)
+    return table if wave is None else wave_table(wave, table)

@@ -142,6 +142,33 @@ def test_a_search_replaces_an_earlier_answer(spark, tmp_path):
     assert best.cutoff == 41 and numbers_in(tmp_path / "weights" / "weights.txt") == best.weights
 
 
+def test_a_repeated_search_reads_its_input_again(spark, tmp_path):
+    arguments = folders(tmp_path, AGES)
+    search_text(spark, *arguments)
+    text_folder(tmp_path / "data", [[abs(value) for value in row] for row in AGES])
+    search_text(spark, *arguments)
+    assert read_run_table(spark, arguments[2], "best").first().cutoff == 0
+
+
+def test_a_stopped_search_begins_anew_when_files_have_been_added(spark, tmp_path):
+    arguments = folders(tmp_path, AGES)
+    search_text(spark, *arguments, schedule=STRICT_SEARCH, max_new_rounds=1)
+    text_folder(tmp_path / "data", AGES, AGES[:2])
+    history = search_text(spark, *arguments, schedule=STRICT_SEARCH).run.history
+    assert history.select("n").distinct().collect() == [(7,)]
+
+
+@pytest.mark.parametrize("file", ["cutoff.txt", "_versions"])
+def test_an_answer_that_could_not_be_stored_needs_no_new_search(spark, tmp_path, monkeypatch, file):
+    arguments = folders(tmp_path, AGES)
+    with failing_write(file):
+        search_text(spark, *arguments)
+    reads = count_calls(monkeypatch, SampleBlocks, "__enter__")
+    assert search_text(spark, *arguments).finished and not reads
+    assert read_run_table(spark, arguments[2], "best").first().cutoff == 41
+    assert (tmp_path / "weights" / "cutoff.txt").read_text() == "41\n"
+
+
 def test_an_update_steps_once_however_often_it_is_tried(spark, tmp_path):
     data = text_folder(tmp_path / "data", SEPARABLE)
     states = states_folder(tmp_path, weights_1="1,1,1,", weights_2="1,1,1", weights_3="1;1;1")
