@@ -5,6 +5,7 @@ a later pass costs a few matrix operations per block instead of work per row and
 lost with an executor are rebuilt from the source like any cached partition.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -21,6 +22,13 @@ from cutline.operators.samples import as_column
 # The numbers in a full block.
 _BLOCK_CELLS = 2**19
 
+# A task hands on its blocks when it has read all its rows or holds this many bytes, so that bulk
+# data seldom flows into and out of a Python worker at the same time.
+_HELD_BYTES = 2**27
+
+# Partitions with fewer numbers than this share a task in each pass, as long as no core idles.
+_TASK_CELLS = 2**23
+
 # The most partial sums that a pass collects. Those of more partitions are first added in Spark.
 MAX_PARTIALS = 32
 
@@ -78,7 +86,11 @@ class SampleBlocks:
         self.counts = {row.part: row.rows for row in census}
         self.skipped = self.counts.pop(None, 0)
         self.n = sum(self.counts.values())
-        self.partitions = 1 + max((row.partition for row in census), default=0)
+        partitions = 1 + max((row.partition for row in census), default=0)
+        full_tasks = math.ceil(self.n * self.dim / _TASK_CELLS)
+        self._tasks = min(partitions, max(full_tasks, self.spark.sparkContext.defaultParallelism))
+        shared = self._tasks < partitions
+        self._per_task = self._blocks.coalesce(self._tasks) if shared else self._blocks
         return self
 
     def __exit__(self, *error) -> None:
@@ -99,10 +111,11 @@ class SampleBlocks:
         For no blocks, ``summarise`` must give zeros in its usual shape. With ``parts``, the
         blocks of other parts never leave the cache.
         """
-        total = summarise([])
-        blocks = self._blocks if parts is None else self._blocks.where(F.col("part").isin(*parts))
+        total, blocks = summarise([]), self._per_task
+        if parts is not None and not self.counts.keys() <= set(parts):
+            blocks = blocks.where(f"part IN ({', '.join(map(str, parts))})")
         partials = blocks.mapInArrow(partial(_summarise, summarise, self.dim), _PARTIAL_SCHEMA)
-        if self.partitions > MAX_PARTIALS:
+        if self._tasks > MAX_PARTIALS:
             sums = ", ".join(f"sum(sums[{j}])" for j in range(total.shape[1]))
             partials = (
                 partials.withColumn("branch", F.spark_partition_id() % MAX_PARTIALS)
@@ -115,8 +128,37 @@ class SampleBlocks:
         return total
 
 
+def full_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join a task's batches until they have this many rows, to make fewer and larger matrices."""
+    pending, pending_rows = [], 0
+    for batch in batches:
+        pending.append(batch)
+        pending_rows += len(batch)
+        if pending_rows >= rows:
+            yield pa.concat_batches(pending)
+            pending, pending_rows = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def _pack(dim: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _full_batches(batches, max(_BLOCK_CELLS // (dim + 1), 1)):
+    held, held_bytes = [], 0
+    for block in _block_rows(dim, batches):
+        held.append(block)
+        held_bytes += block.nbytes
+        if held_bytes >= _HELD_BYTES:
+            yield from _by_part(held)
+            held, held_bytes = [], 0
+    yield from _by_part(held)
+
+
+def _by_part(blocks: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """Put each part's blocks side by side, so that a pass over one part can skip cached batches."""
+    return sorted(blocks, key=lambda block: block["part"][0].as_py() or 0)
+
+
+def _block_rows(dim: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in full_batches(batches, max(_BLOCK_CELLS // (dim + 1), 1)):
         usable = rows.drop_null() if any(column.null_count for column in rows.columns) else rows
         if len(usable) < len(rows):
             yield _block_row(None, len(rows) - len(usable), None)
@@ -129,19 +171,6 @@ def _pack(dim: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield _block_row(parts[members[0]], len(members), cells.take(members, axis=1).tobytes())
 
 
-def _full_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """Join batches until they have this many rows, so that blocks stay large when split by part."""
-    pending, pending_rows = [], 0
-    for batch in batches:
-        pending.append(batch)
-        pending_rows += len(batch)
-        if pending_rows >= rows:
-            yield pa.concat_batches(pending)
-            pending, pending_rows = [], 0
-    if pending:
-        yield pa.concat_batches(pending)
-
-
 def _narrowed(cells: np.ndarray) -> np.ndarray:
     """Halve what is cached and read in each pass if single precision holds every cell exactly."""
     with np.errstate(all="ignore"):

@@ -7,11 +7,9 @@ import numpy as np
 import pyarrow as pa
 
 from cutline.functions.matrices import to_vectors
+from cutline.operators.totals import GRADIENT, SSE, N
 from cutline.settings import Schedule
 
-# The columns of a totals matrix, which has one row per model.
-N, SSE, GRADIENT = 0, 1, slice(2, None)
-
 # One row per model and round. The weights, sse and mse are those after the round's update, and
 # mse_before is the error before it. A model's last row is the only finished one.
 HISTORY = pa.schema(

@@ -3,10 +3,32 @@
 Each task adds up its own rows, so the shuffle carries one row per partition and model.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cutline.functions import matrices
+from cutline.operators.blocks import Block
+from cutline.operators.candidates import Candidate, rules_of
+from cutline.operators.models import checked_models, weight_matrix
+from cutline.operators.samples import as_column, label_if_any
 from cutline.operators.scoring import residuals
+from cutline.operators.totals import GRADIENT, SSE, N, add_totals
+from cutline.operators.waves import wave_table, waves
+from cutline.sources.workspace import gather
+
+# With more weights than this in all models together, a matrix product per batch of rows is faster
+# than a SQL aggregate over one row per sample and model.
+MAX_SQL_WEIGHTS = 64
+
+_TOTALS = "model_id long, cutoff double, n long, sse double, gradient array<double>"
+
+# Each batch is looked at twice: label models see its labels, and cutoff models its source.
+_LABELS, _SOURCE = 0, 1
 
 
 def gradient(
@@ -17,18 +39,7 @@ def gradient(
     The residual comes from the 0/1 prediction, and nothing is divided by ``n``, so the totals of
     two sets of rows add up to those of their union. See :func:`residuals` for ``source``.
     """
-    # Elements are taken out once per sample rather than once per model. They are never null in
-    # valid samples, and saying so spares every sum its null checks.
-    elements = {
-        f"_x{j}": F.coalesce(F.get("features", j).cast("double"), F.lit(float("nan")))
-        for j in range(dim)
-    }
-    sums = (F.sum(F.col("residual") * F.col(name)) for name in elements)
-    return (
-        residuals(samples.withColumns(elements), models, dim, source)
-        .groupBy("model_id")
-        .agg(*error_sums(), F.array(*sums).alias("gradient"))
-    )
+    return _totals(samples, models, dim, source).drop("cutoff")
 
 
 def evaluate(
@@ -44,9 +55,8 @@ def evaluate(
     labels 0 and 1 the error is the share of misclassified rows.
     """
     return (
-        residuals(samples, models, dim, source)
-        .groupBy("model_id")
-        .agg(F.first("cutoff").alias("cutoff"), *error_sums())
+        _totals(samples, models, dim, source)
+        .drop("gradient")
         .withColumn("mse", mean_error())
         .withColumn("converged", F.col("mse") <= tol)
     )
@@ -87,6 +97,74 @@ def merged_error_sums() -> list[Column]:
     return [F.sum("n").alias("n"), F.sum("sse").alias("sse")]
 
 
+def merged_gradient(dim: int) -> Column:
+    """The aggregate that adds up rows which already have a ``gradient``."""
+    return _array_of(f"sum(gradient[{j}])" for j in range(dim)).alias("gradient")
+
+
 def mean_error() -> Column:
     """The mean squared error of a row that has ``n`` and ``sse``."""
     return F.try_divide("sse", "n")
+
+
+def _totals(
+    samples: DataFrame, models: DataFrame, dim: int, source: str | Column | None
+) -> DataFrame:
+    """Scan the samples once per wave of models, so that no number of models makes them shuffle."""
+    models = checked_models(models, dim)
+
+    def totals_of(wave: list[Row]) -> DataFrame:
+        if len(wave) * dim > MAX_SQL_WEIGHTS:
+            terms = _totals_per_task(samples, wave, dim, source)
+            sums = [*merged_error_sums(), merged_gradient(dim)]
+        else:
+            terms = residuals(samples, wave_table(wave, models), dim, source)
+            products = _array_of(f"sum(residual * features[{j}])" for j in range(dim))
+            sums = [*error_sums(), products.alias("gradient")]
+        return terms.groupBy("model_id").agg(F.first("cutoff").alias("cutoff"), *sums)
+
+    return gather(map(totals_of, waves(models, dim)))
+
+
+def _array_of(expressions: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(expressions)})")
+
+
+def _totals_per_task(
+    samples: DataFrame, wave: list[Row], dim: int, source: str | Column | None
+) -> DataFrame:
+    targets = [label_if_any(samples).cast("double").alias("label")]
+    if source is not None:
+        targets.append(as_column(source).cast("double").alias("source"))
+    candidates = [
+        Candidate(model.model_id, model.weights, part=_LABELS)
+        if source is None or model.cutoff is None
+        else Candidate(model.model_id, model.weights, model.cutoff, part=_SOURCE)
+        for model in wave
+    ]
+    add_up = partial(_add_up_partition, wave, rules_of(candidates), dim)
+    return samples.select("features", *targets).mapInArrow(add_up, _TOTALS)
+
+
+def _add_up_partition(
+    wave: list[Row], rules: np.ndarray, dim: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    blocks = _blocks_of(batches, dim)
+    totals = add_totals(rules, weight_matrix(wave, dim), matrices.predictions, blocks)
+    columns = {
+        "model_id": pa.array([model.model_id for model in wave], pa.int64()),
+        "cutoff": pa.array([model.cutoff for model in wave], pa.float64()),
+        "n": totals[:, N].astype(np.int64),
+        "sse": totals[:, SSE],
+        "gradient": matrices.to_vectors(totals[:, GRADIENT]),
+    }
+    yield pa.record_batch(columns).filter(totals[:, N] > 0)
+
+
+def _blocks_of(batches: Iterable[pa.RecordBatch], dim: int) -> Iterator[Block]:
+    for batch in batches:
+        features, labels = matrices.to_matrix(batch["features"], dim), batch["label"]
+        labelled = features.compress(np.asarray(labels.is_valid()), axis=1)
+        yield Block(_LABELS, labelled, labels.drop_null().to_numpy())
+        if "source" in batch.schema.names:
+            yield Block(_SOURCE, features, np.asarray(batch["source"]))

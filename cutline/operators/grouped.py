@@ -3,6 +3,8 @@
 The groups are counted first. Those within a row limit are shuffled once and run all their rounds
 inside a task, thousands at a time. A larger group is never brought together: its rows stay spread
 over the cluster, and all large groups share one pass per round. Both ways give the same result.
+
+If those passes are needed and the groups are few, the small ones join in and nothing is shuffled.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -18,19 +20,21 @@ from pyspark.sql.types import StructType
 
 from cutline.functions.linear import BOUNDARY
 from cutline.functions.matrices import to_matrix
-from cutline.operators.blocks import SampleBlocks
+from cutline.operators.blocks import SampleBlocks, full_batches
 from cutline.operators.candidates import Candidate, starting_weights
 from cutline.operators.descent import HISTORY, descend
 from cutline.operators.samples import as_column
-from cutline.operators.skew import large_groups
-from cutline.operators.training import cutoff_candidates, ones_unless, train_rounds
-from cutline.operators.waves import waves
+from cutline.operators.training import cutoff_candidates, history_of, ones_unless, train_rounds
+from cutline.operators.waves import wave_size, wave_table, waves
 from cutline.settings import AGE_CUTOFFS, CLASSIFIER, SEARCH, Schedule
 from cutline.sources.workspace import gather
 
 # The most feature values in a group that one task trains by itself.
 MAX_GROUP_CELLS = 2**20
 
+# The feature values of small groups that a task takes through their rounds together.
+_BATCH_CELLS = 2**19
+
 # More large groups than this are clustered first, or each would get only slivers of a block.
 _MAX_INTERLEAVED_GROUPS = 128
 
@@ -57,11 +61,16 @@ def sweep_groups(
     cutoffs: Iterable[float] = AGE_CUTOFFS,
     schedule: Schedule = SEARCH,
     max_group_cells: int = MAX_GROUP_CELLS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """Per value of ``key``, null included: the whole history of ``sweep`` on its rows alone."""
+    """Per value of ``key``, null included: the whole history of ``sweep`` on its rows alone.
+
+    The groups' sizes are taken from ``counted`` if it is given: a table that is cheaper to read
+    and has at least as many rows for every key, such as the lines before they are parsed.
+    """
     candidates = cutoff_candidates(cutoffs, ones_unless(None, dim))
     training = _GroupTraining(key, dim, candidates, schedule, last_only=False)
-    return _train_groups(samples, as_column(source), training, max_group_cells)
+    return _train_groups(samples, as_column(source), training, max_group_cells, counted)
 
 
 @dataclass(frozen=True)
@@ -80,57 +89,68 @@ class _GroupTraining:
 
 
 def _train_groups(
-    samples: DataFrame, target: Column, training: _GroupTraining, max_group_cells: int
+    samples: DataFrame,
+    target: Column,
+    training: _GroupTraining,
+    max_group_cells: int,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    key = training.key
-    starting_weights(training.candidates, training.dim)
+    key, max_rows = training.key, max_group_cells // training.dim
+    width = starting_weights(training.candidates, training.dim).size
     rows = samples.select(key, "features", target.cast("double").alias("target"))
     rows = rows.where(F.col("target").isNotNull())
-    schema = StructType([rows.schema[key], *from_arrow_schema(HISTORY)])
-
-    small, large = rows, []
-    too_large = large_groups(rows, key, max_group_cells // training.dim)
-    for wave in filter(None, waves(too_large, training.dim * len(training.candidates))):
-        keys = _key_array(wave, rows.schema[key])
-        numbered = pa.table({"_key": keys, "_part": np.arange(len(keys))})
-        parts = F.broadcast(rows.sparkSession.createDataFrame(numbered))
-        same_key = F.col(key).eqNullSafe(F.col("_key"))
-        large.append(partial(_train_large_groups, rows.join(parts, same_key), keys, training))
-        small = small.join(parts, same_key, "left_anti")
-
-    clustered = small.repartition(key).sortWithinPartitions(key)
-    trained = clustered.mapInArrow(partial(_train_small_groups, training), schema)
-    return trained.unionByName(gather(train() for train in large)) if large else trained
-
-
-def _key_array(wave: list[Row], field) -> pa.Array:
-    return pa.array([group[field.name] for group in wave], to_arrow_type(field.dataType))
-
-
-def _train_large_groups(rows: DataFrame, keys: pa.Array, training: _GroupTraining) -> DataFrame:
-    """Train the groups numbered by ``_part`` in shared passes, each model confined to its part."""
-    per_group = len(training.candidates)
-    candidates = [
-        replace(candidate, model_id=part * per_group + candidate.model_id, part=part)
-        for part in range(len(keys))
-        for candidate in training.candidates
-    ]
+    sizes = (rows if counted is None else counted).groupBy(key).count()
+
+    few = min(_MAX_INTERLEAVED_GROUPS, wave_size(rows.sparkSession, width))
+    largest = sizes.orderBy(F.desc("count")).take(few + 1)
+    too_large = [group for group in largest if group["count"] > max_rows]
+    if not too_large:
+        return _train_within_tasks(rows, training)
+    if len(largest) <= few:
+        return _train_in_passes(rows, largest, training)
+
+    all_known = len(too_large) <= few
+    large = [too_large] if all_known else waves(sizes.where(F.col("count") > max_rows), width)
+    trained = gather(_train_in_passes(rows, groups, training) for groups in large)
+    done = trained.select(F.col(key).alias("_key")).distinct()
+    for wave in waves(done, width=1):
+        keys = F.broadcast(wave_table(wave, done))
+        rows = rows.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_anti")
+    return _train_within_tasks(rows, training).unionByName(trained)
+
+
+def _train_in_passes(rows: DataFrame, groups: list[Row], training: _GroupTraining) -> DataFrame:
+    """Train one wave of groups in shared passes, each model confined to its group's part."""
+    spark, key, per_group = rows.sparkSession, training.key, len(training.candidates)
+    keys = pa.array([group[key] for group in groups], to_arrow_type(rows.schema[key].dataType))
+    numbered = spark.createDataFrame(pa.table({"_key": keys, "_part": np.arange(len(keys))}))
+    rows = rows.join(F.broadcast(numbered), F.col(key).eqNullSafe(F.col("_key")))
     if len(keys) > _MAX_INTERLEAVED_GROUPS:
         rows = rows.hint("rebalance", "_part")
-    reports = []
     with SampleBlocks(rows, training.dim, "target", "_part") as blocks:
-        for history in train_rounds(blocks, candidates, training.schedule):
-            parts, model_ids = np.divmod(history["model_id"].to_numpy(), per_group)
-            history = history.set_column(0, "model_id", pa.array(model_ids))
-            reports.append(training.report(keys.take(parts), history))
-    return rows.sparkSession.createDataFrame(pa.concat_tables(reports).combine_chunks())
+        candidates = [
+            replace(candidate, model_id=part * per_group + candidate.model_id, part=part)
+            for part in sorted(blocks.counts)
+            for candidate in training.candidates
+        ]
+        history = history_of(train_rounds(blocks, candidates, training.schedule))
+    parts, model_ids = np.divmod(history["model_id"].to_numpy(), per_group)
+    history = history.set_column(0, "model_id", pa.array(model_ids))
+    return spark.createDataFrame(training.report(keys.take(parts), history))
+
+
+def _train_within_tasks(rows: DataFrame, training: _GroupTraining) -> DataFrame:
+    """Shuffle the rows by key, which is safe only once the groups are known to be small."""
+    schema = StructType([rows.schema[training.key], *from_arrow_schema(HISTORY)])
+    clustered = rows.repartition(training.key).sortWithinPartitions(training.key)
+    return clustered.mapInArrow(partial(_train_small_groups, training), schema)
 
 
 def _train_small_groups(
     training: _GroupTraining, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Train all groups of a partition that is sorted by key, a batch of whole groups at a time."""
-    for rows in _whole_groups(batches, training.key):
+    for rows in full_batches(_whole_groups(batches, training.key), _BATCH_CELLS // training.dim):
         starts = _group_starts(rows[training.key])
         keys, sizes = rows[training.key].take(starts), np.diff(starts, append=len(rows))
         features, target = to_matrix(rows["features"], training.dim), rows["target"].to_numpy()
@@ -174,12 +194,13 @@ def _group_totals(
     weights: np.ndarray,
 ) -> np.ndarray:
     """The totals of some of a batch's consecutive groups, each at its own row of ``weights``."""
-    if len(groups) < len(sizes):
-        wanted = np.repeat(np.isin(np.arange(len(sizes)), groups), sizes)
-        features, labels, sizes = features.compress(wanted, axis=1), labels[wanted], sizes[groups]
+    starts_in_batch, sizes = (np.cumsum(sizes) - sizes)[groups], sizes[groups]
     starts = np.cumsum(sizes) - sizes
+    if sizes.sum() < len(labels):
+        members = np.arange(sizes.sum()) + np.repeat(starts_in_batch - starts, sizes)
+        features, labels = features.take(members, axis=1), labels[members]
     with np.errstate(all="ignore"):
-        margins = sum(np.repeat(weights.T, sizes, axis=1) * features)
+        margins = sum(np.repeat(weight, sizes) * x for weight, x in zip(weights.T, features))
         residuals = (margins >= BOUNDARY) - labels
         sse = np.add.reduceat(residuals * residuals, starts)
         gradients = np.add.reduceat(residuals * features, starts, axis=1)

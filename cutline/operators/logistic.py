@@ -5,7 +5,7 @@ alone, but it takes a handful of passes whatever the scale of the features, and
 costs on a large table.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -24,6 +24,11 @@ from cutline.settings import AGE_CUTOFFS
 _LEAST_GAIN = 1e-10
 _MAX_PASSES = 200
 
+# The rows and the precision for finding starting weights, and the least saving that is worth it.
+_START_ROWS_PER_FEATURE = 5000
+_LEAST_START_GAIN = 1e-5
+_LEAST_STRIDE = 4
+
 
 def fit_logistic(samples: DataFrame, dim: int, penalty: float = 0.0) -> DataFrame:
     """Fit finite features to labels of 0 and 1. Gives a models table of one row.
@@ -35,7 +40,7 @@ def fit_logistic(samples: DataFrame, dim: int, penalty: float = 0.0) -> DataFram
     with SampleBlocks(samples, dim) as blocks:
         blocks.require_rows()
         ridge = penalty * _variances(blocks) if penalty else np.zeros(dim)
-        return _newton(blocks, [Candidate(0, np.zeros(dim))], ridge)
+        return _fit(blocks, [Candidate(0, np.zeros(dim))], ridge)
 
 
 def sweep_logistic(
@@ -50,7 +55,7 @@ def sweep_logistic(
         candidates = cutoff_candidates(cutoffs, np.zeros(dim))
         positives = blocks.total(partial(_count_positives, rules_of(candidates)))[:, 0]
         mixed = [c for c, count in zip(candidates, positives) if 0 < count < blocks.n]
-        fitted = _newton(blocks, mixed, np.zeros(dim))
+        fitted = _fit(blocks, mixed, np.zeros(dim))
     share = F.col("positives") / F.col("n")
     entropy = -share * F.log(share) - (1 - share) * F.log1p(-share)
     return fitted.withColumn("gain", 1 - F.col("log_loss") / entropy)
@@ -77,29 +82,50 @@ class _Sums(NamedTuple):
         return np.zeros((models * (dim + 1), max(dim + 1, 4)))
 
 
-def _newton(blocks: SampleBlocks, candidates: Sequence[Candidate], ridge: np.ndarray) -> DataFrame:
-    """Step until every model has converged. A step that raises the loss is tried at half length."""
-    dim, rules = blocks.dim, rules_of(candidates)
-    weights = starting_weights(candidates, dim)
-    steps, lowest = np.zeros_like(weights), np.full(len(weights), np.inf)
-    at_weights = _Sums.of(_Sums.zeros(len(weights), dim), dim)
-    active = np.arange(len(weights))
+def _fit(blocks: SampleBlocks, candidates: Sequence[Candidate], ridge: np.ndarray) -> DataFrame:
+    """Fit to all rows. On a large table, cheap passes over some rows first find where to start."""
+    rules, weights = rules_of(candidates), starting_weights(candidates, blocks.dim)
+
+    def measure(stride: int, slots: np.ndarray, trial: np.ndarray) -> _Sums:
+        summarise = partial(_sum_derivatives, rules[slots], trial, stride)
+        return _Sums.of(blocks.total(summarise), blocks.dim)
+
+    stride = blocks.n // (_START_ROWS_PER_FEATURE * blocks.dim)
+    if stride >= _LEAST_STRIDE:
+        weights, _ = _newton(partial(measure, stride), weights, ridge / stride, _LEAST_START_GAIN)
+    weights, sums = _newton(partial(measure, 1), weights, ridge, _LEAST_GAIN)
+    return blocks.spark.createDataFrame(_fitted_models(candidates, weights, sums))
+
+
+def _newton(
+    measure: Callable[[np.ndarray, np.ndarray], _Sums],
+    start: np.ndarray,
+    ridge: np.ndarray,
+    least_gain: float,
+) -> tuple[np.ndarray, _Sums]:
+    """Step until every model has converged. A step that raises the loss is tried at half length.
+
+    A start that is worse than knowing nothing is replaced by zeros.
+    """
+    everyone = np.arange(len(start))
+    sums = measure(everyone, start)
+    weights = np.where((sums.loss <= sums.n * np.log(2))[:, None], start, 0.0)
+    if (weights != start).any():
+        sums = measure(everyone, weights)
+    lengths = np.ones(len(weights))
     for _ in range(_MAX_PASSES):
+        slopes = sums.gradient + ridge * weights
+        steps = lengths[:, None] * _solve(sums.curvature + np.diag(ridge), slopes)
+        active = np.flatnonzero((slopes * steps).sum(axis=1) / 2 > least_gain * sums.n)
         if not len(active):
-            return blocks.spark.createDataFrame(_fitted_models(candidates, weights, at_weights))
+            return weights, sums
         trial = weights[active] - steps[active]
-        at_trial = _Sums.of(blocks.total(partial(_sum_derivatives, rules[active], trial)), dim)
-        objective = at_trial.loss + (ridge * trial**2).sum(axis=1) / 2
-        better = objective < lowest[active]
-        accepted = active[better]
-        weights[accepted], lowest[accepted] = trial[better], objective[better]
-        for kept, tried in zip(at_weights, at_trial):
-            kept[accepted] = tried[better]
-        slopes = at_weights.gradient + ridge * weights
-        steps[accepted] = _solve(at_weights.curvature[accepted] + np.diag(ridge), slopes[accepted])
-        steps[active[~better]] /= 2
-        promised = (slopes[active] * steps[active]).sum(axis=1) / 2
-        active = active[promised > _LEAST_GAIN * blocks.n]
+        at_trial = measure(active, trial)
+        added_penalty = (trial**2 - weights[active] ** 2) @ ridge / 2
+        better = at_trial.loss + added_penalty < sums.loss[active]
+        for kept, tried in zip((weights, *sums), (trial, *at_trial)):
+            kept[active[better]] = tried[better]
+        lengths[active] = np.where(better, 1.0, lengths[active] / 2)
     raise RuntimeError(f"The logistic fit did not converge in {_MAX_PASSES} passes")
 
 
@@ -126,25 +152,35 @@ def _fitted_models(candidates: Sequence[Candidate], weights: np.ndarray, sums: _
     )
 
 
-def _sum_derivatives(rules: np.ndarray, weights: np.ndarray, blocks: Iterable[Block]) -> np.ndarray:
+def _sum_derivatives(
+    rules: np.ndarray, weights: np.ndarray, stride: int, blocks: Iterable[Block]
+) -> np.ndarray:
     dim = weights.shape[1]
     matrix = _Sums.zeros(len(weights), dim)
     sums = _Sums.of(matrix, dim)
+    if stride > 1:
+        blocks = (Block(b.part, b.features[:, ::stride].copy(), b.target[::stride]) for b in blocks)
     for slots, features, labels in labelled_slices(rules, blocks):
         margins = weights[slots] @ features
         odds = np.exp(-np.abs(margins))
         likelier = 1 / (1 + odds)
         probability = 0.5 + np.copysign(likelier - 0.5, margins)
-        weighted = (odds * likelier**2)[:, None, :] * features
         sums.n[slots] += features.shape[1]
         sums.positives[slots] += labels.sum(axis=1)
         sums.errors[slots] += (matrices.predictions(weights[slots], features) != labels).sum(axis=1)
         sums.loss[slots] += (np.maximum(margins, 0) - labels * margins + np.log1p(odds)).sum(axis=1)
         sums.gradient[slots] += (probability - labels) @ features.T
-        sums.curvature[slots] += weighted @ features.T
+        sums.curvature[slots] += _weighted_scatter(odds * likelier**2, features)
     return matrix
 
 
+def _weighted_scatter(factors: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Per row of ``factors``, the sum of the samples' outer products, each times its factor."""
+    if len(factors) < len(features):
+        return (factors[:, None, :] * features) @ features.T
+    return np.tensordot(factors, features[:, None, :] * features, axes=(1, 2))
+
+
 def _count_positives(rules: np.ndarray, blocks: Iterable[Block]) -> np.ndarray:
     positives = np.zeros((len(rules), 1))
     for slots, _, labels in labelled_slices(rules, blocks):

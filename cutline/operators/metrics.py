@@ -4,8 +4,6 @@ Each is an aggregate that tasks start on their own rows, so no model's rows are
 Unless it says otherwise, a measure expects labels of 0 and 1.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,34 +66,25 @@ def most_confident_errors(predicted: DataFrame, key: str, count: int) -> DataFra
     """Per model, the ``count`` misclassified samples with the largest absolute margin.
 
     Copies, which share their ``key``, count once, and ``place`` breaks ties by the lowest key.
-    Each partition passes on only its own leaders for every model.
+    Each partition picks its own leaders for every model before anything is shuffled, so neither
+    a model's errors nor a sample's copies ever meet in one task.
     """
-    order = Window.partitionBy("model_id").orderBy(F.abs("margin").desc(), key)
+    order = F.abs("margin").desc(), key
+    in_partition = Window.partitionBy("model_id", "_partition").orderBy(*order)
     return (
         predicted.where(F.col("prediction") != F.col("label"))
-        .select("model_id", key, "label", "margin")
+        .select("model_id", key, "label", "margin", F.spark_partition_id().alias("_partition"))
+        .withColumn("place", F.dense_rank().over(in_partition))
+        .where(F.col("place") <= count)
+        .drop("_partition")
         .dropDuplicates(["model_id", key])
-        .withColumn("place", F.row_number().over(order))
+        .withColumn("place", F.row_number().over(Window.partitionBy("model_id").orderBy(*order)))
         .where(F.col("place") <= count)
     )
 
 
-def margin_quantiles(scored: DataFrame, percents: Sequence[int], accuracy: int = 2000) -> DataFrame:
-    """Per model and ``pct``: ``n`` and one of its margins, off by at most ``n / accuracy`` places.
-
-    No label is needed.
-    """
-    shares = [percent / 100 for percent in percents]
-    return (
-        scored.groupBy("model_id")
-        .agg(F.count("*").alias("n"), F.percentile_approx("margin", shares, accuracy).alias("margin"))
-        .withColumn("pct", F.lit(list(percents)))
-        .select("model_id", "n", F.inline(F.arrays_zip("pct", "margin")))
-    )
-
-
 def misclassified_distinct(predicted: DataFrame, key: str) -> DataFrame:
-    """Per model: ``wrong_rows``, and ``wrong_keys``, an estimate of their distinct ``key`` values."""
+    """Per model: ``wrong_rows``, and as ``wrong_keys`` about how many ``key`` values they have."""
     wrong = F.col("prediction") != F.col("label")
     sketch = F.hll_sketch_agg(F.when(wrong, F.col(key)), _SKETCH_PRECISION)
     return predicted.groupBy("model_id").agg(

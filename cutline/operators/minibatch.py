@@ -7,6 +7,7 @@ Structured Perceptron", 2010). Frequent updates thus cost no extra Spark jobs.
 
 from collections.abc import Iterable
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,23 +19,50 @@ from cutline.settings import CLASSIFIER
 
 _BATCHES_PER_BLOCK = 256
 _SMALLEST_BATCH = 8
+_PASSES_IN_PLACE = 6
 
 # Rows have unit length and no preferred direction, so one rate suits every table.
 _LEARNING_RATE = 4.0
 
 
+class _Outcome(NamedTuple):
+    n: int
+    mse: float
+    weights: np.ndarray
+    passes: int
+
+
 def fit_minibatch(
     samples: DataFrame, dim: int, tol: float = CLASSIFIER.tol, max_passes: int = 50, seed: int = 0
 ) -> DataFrame:
     """Train on finite samples until the error is at most ``tol``. Gives a models table of one row.
 
     The row has the best weights seen, with ``n``, their exact ``mse`` on all rows, ``converged``
-    and ``passes``. Rows are dealt out to the partitions once, since averaging needs each to see
-    a fair share. Raises ``NoSamplesError`` without samples.
+    and ``passes``. Averaging works best if every partition holds a fair share of all kinds of
+    rows. They are shuffled to make it so, and given ``max_passes`` anew, only if a few passes
+    over them as they lie fall short. Raises ``NoSamplesError`` without samples.
     """
+    rows = samples.select("features", "label")
+    tries = [_train(rows, dim, tol, min(_PASSES_IN_PLACE, max_passes), seed)]
+    if tries[0].mse > tol:
+        tries.append(_train(rows.hint("rebalance"), dim, tol, max_passes, seed))
+    best = min(tries, key=lambda outcome: outcome.mse)
+    model = {
+        "model_id": [0],
+        "cutoff": pa.array([None], pa.float64()),
+        "weights": [best.weights],
+        "n": [best.n],
+        "mse": [best.mse],
+        "converged": [best.mse <= tol],
+        "passes": [sum(outcome.passes for outcome in tries)],
+    }
+    return samples.sparkSession.createDataFrame(pa.table(model))
+
+
+def _train(rows: DataFrame, dim: int, tol: float, max_passes: int, seed: int) -> _Outcome:
     weights, whitening = np.zeros(dim), np.eye(dim)
     best_mse, best_weights = np.inf, weights
-    with SampleBlocks(samples.select("features", "label").hint("rebalance"), dim) as blocks:
+    with SampleBlocks(rows, dim) as blocks:
         blocks.require_rows()
         for passes in range(1, max_passes + 1):
             means = blocks.total(partial(_local_pass, weights, whitening, seed + passes)) / blocks.n
@@ -44,16 +72,7 @@ def fit_minibatch(
             if best_mse <= tol:
                 break
             weights, whitening = averaged, _inverse_root(dim * scatter) @ whitening
-    model = {
-        "model_id": [0],
-        "cutoff": pa.array([None], pa.float64()),
-        "weights": [best_weights],
-        "n": [blocks.n],
-        "mse": [best_mse],
-        "converged": [best_mse <= tol],
-        "passes": [passes],
-    }
-    return samples.sparkSession.createDataFrame(pa.table(model))
+    return _Outcome(blocks.n, best_mse, best_weights, passes)
 
 
 def _local_pass(

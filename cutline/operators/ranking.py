@@ -1,15 +1,25 @@
 """Exact measures that need each model's rows in order of margin, for labels of 0 and 1.
 
 One window per model would sort all its rows in one task. Instead equal margins are counted
-first, and the distinct margins are cut into ranges of even size. Each range is summed up on its
-own, and only the ranges' summaries are put in order.
+first, and the distinct margins are cut into ranges, none larger than a partition's even share.
+Each range is summed up on its own, and only the ranges' summaries are put in order.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from cutline.functions.linear import BOUNDARY
+from cutline.functions.linear import prediction_of
+from cutline.operators.waves import wave_table, waves
+from cutline.sources.workspace import gather
+
+# Margins within about half a percent of each other share a band. Since doubles have a bounded
+# exponent, a model has at most half a million bands however many rows it has.
+_BANDS_PER_DOUBLING = 128
+
+_RANGE = ("_partition", "_band")
 
 
 def roc_auc(scored: DataFrame) -> DataFrame:
@@ -41,55 +51,115 @@ def best_threshold(scored: DataFrame) -> DataFrame:
     """Per model: ``n``, the margin that is the best ``threshold``, and its ``errors``.
 
     A threshold predicts 1 from itself upward. The lowest wins on ties. ``default_errors`` are
-    the errors at the standard boundary.
+    the errors at the standard boundary. A histogram first rules out the margins that cannot win,
+    so that only the rest, usually a small share, are shuffled and put in order.
     """
-    # A threshold's errors are all negatives, plus the positives and less the negatives below it.
-    surplus = F.col("positives") - F.col("negatives")
-    candidate = F.struct("surplus_below", "margin")
-    wrong = F.when(F.col("margin") >= BOUNDARY, F.col("negatives")).otherwise(F.col("positives"))
-    ranges = _summarise_ranges(
-        scored,
-        {"surplus": surplus},
-        F.min(F.when(F.col("margin").isNotNull(), candidate)).alias("best"),
-        F.sum(wrong).alias("default_errors"),
+    stretches = _promising_stretches(scored)
+    return gather(
+        _best_within(scored, wave_table(wave, stretches))
+        for wave in waves(stretches, len(stretches.columns))
     )
-    overall = F.col("best.surplus_below") + _sum_before(surplus, _range_order())
+
+
+def _promising_stretches(scored: DataFrame) -> DataFrame:
+    """Per model: the margins from ``lowest`` to ``highest`` that hold its best threshold.
+
+    The errors at the lowest margin of a band are known exactly. Raising the threshold within the
+    band saves at most its negatives, so a band cannot win if that is not enough.
+    """
+    model = Window.partitionBy("model_id")
+    margin = _ordered_margin()
+    errors = F.sum("negatives").over(model) + _sum_before(_surplus(), model.orderBy("band"))
+    promising = F.col("errors") - F.col("negatives") <= F.min("errors").over(model)
     return (
-        ranges.withColumn("best", F.col("best").withField("surplus_below", overall))
+        scored.groupBy("model_id", _band(margin).alias("band"))
+        .agg(
+            *_class_sizes(),
+            F.min(margin).alias("lowest"),
+            F.max(margin).alias("highest"),
+            F.count_if(prediction_of(F.col("margin")) != F.col("label")).alias("default_errors"),
+        )
+        .withColumn("errors", F.when(F.col("band").isNotNull(), errors))
+        .withColumn("open", F.when(promising, F.struct("lowest", "highest", "errors")))
         .groupBy("model_id")
         .agg(
             F.sum(F.col("positives") + F.col("negatives")).alias("n"),
-            F.min("best").margin.alias("threshold"),
-            (F.sum("negatives") + F.min("best").surplus_below).alias("errors"),
+            F.min("open").lowest.alias("lowest"),
+            F.max("open").highest.alias("highest"),
+            F.min("open").errors.alias("errors_at_lowest"),
             F.sum("default_errors").alias("default_errors"),
         )
     )
 
 
+def _best_within(scored: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The result of :func:`best_threshold` for one wave of :func:`_promising_stretches`."""
+    bounds = F.broadcast(stretches.select("model_id", "lowest", "highest"))
+    inside = F.col("margin").between(F.col("lowest"), F.col("highest"))
+    ranges = _summarise_ranges(
+        scored.select("model_id", "margin", "label").join(bounds, "model_id").where(inside),
+        {"surplus": _surplus()},
+        F.min(F.struct("surplus_below", "margin")).alias("best"),
+    )
+    overall = F.col("best.surplus_below") + _sum_before(_surplus(), _range_order())
+    best = (
+        ranges.withColumn("best", F.col("best").withField("surplus_below", overall))
+        .groupBy("model_id")
+        .agg(F.min("best").alias("best"))
+    )
+    return stretches.join(best, "model_id", "left").select(
+        "model_id",
+        "n",
+        F.col("best.margin").alias("threshold"),
+        (F.col("errors_at_lowest") + F.col("best.surplus_below")).alias("errors"),
+        "default_errors",
+    )
+
+
 def _summarise_ranges(scored: DataFrame, running: dict[str, Column], *summary: Column) -> DataFrame:
-    """Per model and ``range`` of margins: its class sizes and the aggregates in ``summary``.
+    """Per model and range of margins: its class sizes and the aggregates in ``summary``.
 
     These see one row per distinct margin, null for NaN, with ``positives``, ``negatives``, each
     ``running`` value, and as ``<name>_below`` that value's sum over the range's lower margins.
+    Partitions bound the size of a range, and bands make ranges many enough to hash evenly.
     """
-    margin = F.nanvl("margin", F.lit(None)).alias("margin")
-    order = Window.partitionBy("model_id", "range").orderBy("margin")
+    place = dict(zip(_RANGE, (F.spark_partition_id(), _band(F.col("margin")))))
+    order = Window.partitionBy("model_id", *_RANGE).orderBy("margin")
     return (
-        scored.groupBy("model_id", margin)
-        .agg(
-            F.count_if(F.col("label") == 1).alias("positives"),
-            F.count_if(F.col("label") == 0).alias("negatives"),
-        )
+        scored.groupBy("model_id", _ordered_margin().alias("margin"))
+        .agg(*_class_sizes())
         .repartitionByRange("model_id", "margin")
-        .withColumns({"range": F.spark_partition_id(), **running})
+        .withColumns(place | running)
         .withColumns({f"{name}_below": _sum_before(name, order) for name in running})
-        .groupBy("model_id", "range")
+        .groupBy("model_id", *_RANGE)
         .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"), *summary)
     )
 
 
+def _ordered_margin() -> Column:
+    """The margin with null for NaN, which puts it below every threshold."""
+    return F.nanvl("margin", F.lit(None))
+
+
+def _band(margin: Column) -> Column:
+    """A number that never falls as the margin rises, whatever the scale of the margins."""
+    smallest = math.ulp(0.0)
+    doublings = F.log2(F.abs(margin) + smallest) - math.log2(smallest)
+    return F.signum(margin) * F.rint(doublings * _BANDS_PER_DOUBLING)
+
+
+def _class_sizes() -> list[Column]:
+    label = F.col("label")
+    return [F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives")]
+
+
+def _surplus() -> Column:
+    """The errors that a threshold gains by rising past these rows."""
+    return F.col("positives") - F.col("negatives")
+
+
 def _range_order() -> WindowSpec:
-    return Window.partitionBy("model_id").orderBy("range")
+    return Window.partitionBy("model_id").orderBy(*_RANGE)
 
 
 def _sum_before(value: str | Column, order: WindowSpec) -> Column:

@@ -19,6 +19,11 @@ def as_column(column: str | Column) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def label_if_any(samples: DataFrame) -> Column:
+    """The samples' ``label``, or a null if they have no such column."""
+    return F.col("label") if "label" in samples.columns else F.lit(None).cast("double")
+
+
 def to_samples(
     table: DataFrame,
     features: str | Column | Sequence[str | Column],

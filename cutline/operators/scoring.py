@@ -12,7 +12,7 @@ from cutline.functions import matrices
 from cutline.functions.linear import label_of, prediction_of, probability_of
 from cutline.functions.vectors import MAX_UNROLLED_DIM, dot
 from cutline.operators.models import MODEL_COLUMNS, checked_models, weight_matrix
-from cutline.operators.samples import as_column
+from cutline.operators.samples import as_column, label_if_any
 from cutline.operators.waves import single_wave, wave_size
 
 
@@ -50,7 +50,7 @@ def residuals(
     Any numeric label counts as it is. With a ``source``, a model that has a cutoff is judged on
     whether the source reaches it, and ``label`` says so. Rows without a label are left out.
     """
-    label = F.col("label") if "label" in samples.columns else F.lit(None).cast("double")
+    label = label_if_any(samples)
     if source is not None:
         derived = label_of(as_column(source), F.col("cutoff"))
         label = F.when(F.col("cutoff").isNull(), label).otherwise(derived)

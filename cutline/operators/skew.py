@@ -18,7 +18,7 @@ def large_groups(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
-    """Inner join to a ``table`` with one row per ``key``, where a key may hold most ``rows``.
+    """Inner join to a ``table`` with few rows per ``key``, where a key may hold most ``rows``.
 
     Neither side has to be small. The rows of the largest keys are salted by the partition they
     come from, which also parts exact copies, and only these keys' table rows are repeated.

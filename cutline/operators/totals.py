@@ -1,0 +1,28 @@
+"""What a task adds up for each model: its rows, their squared error and their gradient."""
+
+from collections.abc import Callable, Iterable
+
+import numpy as np
+
+from cutline.operators.blocks import Block
+from cutline.operators.candidates import labelled_slices
+
+# The columns of a totals matrix, which has one row per model.
+N, SSE, GRADIENT = 0, 1, slice(2, None)
+
+# What a model puts out for each sample, to be compared with the label.
+Output = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def add_totals(
+    rules: np.ndarray, weights: np.ndarray, output: Output, blocks: Iterable[Block]
+) -> np.ndarray:
+    """The totals matrix over some blocks, for models with these ``rules_of`` and ``weights``."""
+    totals = np.zeros((len(weights), GRADIENT.start + weights.shape[1]))
+    with np.errstate(all="ignore"):
+        for slots, features, labels in labelled_slices(rules, blocks):
+            residuals = np.subtract(output(weights[slots], features), labels, dtype=np.float64)
+            totals[slots, N] += features.shape[1]
+            totals[slots, SSE] += np.einsum("ms,ms->m", residuals, residuals)
+            totals[slots, GRADIENT] += residuals @ features.T
+    return totals

@@ -5,7 +5,7 @@ mean: the batch perceptron rule. A round costs one pass over the cached samples
 models take part, and only a few sums per model leave each task.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,24 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.functions import matrices
-from cutline.operators.blocks import Block, SampleBlocks
-from cutline.operators.candidates import (
-    Candidate,
-    labelled_slices,
-    parts_seen,
-    rules_of,
-    starting_weights,
-)
-from cutline.operators.descent import GRADIENT, HISTORY, SSE, N, descend
+from cutline.operators.blocks import SampleBlocks
+from cutline.operators.candidates import Candidate, parts_seen, rules_of, starting_weights
+from cutline.operators.descent import HISTORY, descend
 from cutline.operators.models import checked_models
 from cutline.operators.selection import best_error, select_best
+from cutline.operators.totals import Output, add_totals
 from cutline.operators.waves import waves
 from cutline.settings import AGE_CUTOFFS, CLASSIFIER, SEARCH, Schedule
 from cutline.sources.workspace import gather
 
-# What a model puts out for each sample, to be compared with the label.
-Output = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
 
 @dataclass(frozen=True)
 class Run:
@@ -177,16 +169,4 @@ def _stored_candidates(models: DataFrame, dim: int) -> Iterator[list[Candidate]]
 def _pass(
     blocks: SampleBlocks, rules: np.ndarray, weights: np.ndarray, output: Output
 ) -> np.ndarray:
-    return blocks.total(partial(_totals, rules, weights, output), parts_seen(rules))
-
-
-def _totals(
-    rules: np.ndarray, weights: np.ndarray, output: Output, blocks: Iterable[Block]
-) -> np.ndarray:
-    totals = np.zeros((len(weights), 2 + weights.shape[1]))
-    for slots, features, labels in labelled_slices(rules, blocks):
-        residuals = np.subtract(output(weights[slots], features), labels, dtype=np.float64)
-        totals[slots, N] += features.shape[1]
-        totals[slots, SSE] += np.einsum("ms,ms->m", residuals, residuals)
-        totals[slots, GRADIENT] += residuals @ features.T
-    return totals
+    return blocks.total(partial(add_totals, rules, weights, output), parts_seen(rules))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from cutline.operators.blocks import SampleBlocks
 from cutline.operators.candidates import Candidate
-from cutline.operators.descent import SSE, N
 from cutline.operators.gradients import evaluate
 from cutline.operators.selection import best_error
+from cutline.operators.totals import SSE, N
 from cutline.operators.training import last_rounds, measure, sweep, train
 from cutline.settings import AGE_CUTOFFS, CLASSIFIER, SEARCH, Schedule
 

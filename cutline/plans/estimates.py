@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.operators.estimates import estimate_best_cutoff, estimate_errors, sweep_quantiles
-from cutline.operators.metrics import margin_quantiles, misclassified_distinct
+from cutline.operators.metrics import misclassified_distinct
 from cutline.operators.models import usable_models
-from cutline.operators.scoring import score
+from cutline.operators.quantiles import margin_quantiles
 from cutline.plans.inputs import (
     age,
     binary_predictions,
@@ -26,13 +26,14 @@ def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of each stored model's margins, within a thousandth of the rows of their place."""
     samples = finite(read_table(spark, data_dir, "samples"))
     models = usable_models(read_table(spark, data_dir, "stored_models"), SAMPLE_DIM)
-    quantiles = margin_quantiles(score(samples, models, SAMPLE_DIM), MARGIN_PERCENTS)
+    quantiles = margin_quantiles(samples, models, SAMPLE_DIM, MARGIN_PERCENTS)
     return quantiles.select("model_id", "pct", "n", "margin")
 
 
 def approx_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the stored cutoff models on a sample of the lines, to within 0.02 of their errors."""
-    lines, models = read_table(spark, data_dir, "sweep_lines"), stored_cutoff_models(spark, data_dir)
+    lines = read_table(spark, data_dir, "sweep_lines")
+    models = stored_cutoff_models(spark, data_dir)
     return estimate_errors(lines, models, SAMPLE_DIM, age(), tolerance=0.02)
 
 

@@ -80,7 +80,8 @@ def search_without_age_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_cutoff_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search each input folder on its own, to see whether the sources agree on the cutoff."""
-    history = sweep_groups(_samples(spark, data_dir), "folder", SAMPLE_DIM, age())
+    lines = read_table(spark, data_dir, "sweep_lines")
+    history = sweep_groups(sweep_samples(lines), "folder", SAMPLE_DIM, age(), counted=lines)
     winners = select_best(best_error(history, by=["folder", "cutoff"]), by=["folder"])
     best_round = F.col("round_no").alias("best_round")
     return winners.select("folder", "n", whole_cutoff(), "best_mse", best_round, *weight_columns())

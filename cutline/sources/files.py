@@ -13,7 +13,8 @@ class SharedPath:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._jvm = spark._jvm
+        self._hadoop = self._jvm.org.apache.hadoop.fs
         self._new_path = self._hadoop.Path
         self._path = self._new_path(str(path))
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -38,7 +39,10 @@ class SharedPath:
         """The sorted names in this folder, without hidden ones. A missing folder has none."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # The listing leaves the JVM as one string, rather than in several calls per entry.
+        paths = self._hadoop.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def move_to(self, target: "SharedPath") -> None:

@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import Self
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,11 +72,16 @@ class VersionedTable(Versions):
         current = self._current()
         return self._read(current | {"folders": current["folders"][-1:]})
 
-    def replace(self, rows: DataFrame, change: str | None = None) -> "VersionedTable":
+    def read_before_last_write(self) -> DataFrame:
+        """The rows that the last completed write was added to."""
+        current = self._current()
+        return self._read(current | {"folders": current["folders"][:-1]})
+
+    def replace(self, rows: DataFrame, change: str | None = None) -> Self:
         """Make ``rows`` the table's only rows."""
         return self._write(rows, change, kept=[])
 
-    def append(self, rows: DataFrame, change: str | None = None) -> "VersionedTable":
+    def append(self, rows: DataFrame, change: str | None = None) -> Self:
         """Add ``rows`` to the table."""
         return self._write(rows, change, kept=self.folders())
 
@@ -85,7 +91,7 @@ class VersionedTable(Versions):
         reader = self.spark.read.schema(StructType.fromJson(version["schema"]))
         return reader.parquet(*version["folders"])
 
-    def _write(self, rows: DataFrame, change: str | None, kept: list[str]) -> "VersionedTable":
+    def _write(self, rows: DataFrame, change: str | None, kept: list[str]) -> Self:
         if change is None or not self.has(change):
             with self.new_version(change, kept, schema=rows.schema.jsonValue()) as folder:
                 rows.write.parquet(folder)
@@ -111,7 +117,7 @@ class MergedTable(VersionedTable):
         self._combine = combine
         self._max_folders = max_folders
 
-    def merge(self, rows: DataFrame, change: str | None = None) -> "MergedTable":
+    def merge(self, rows: DataFrame, change: str | None = None) -> Self:
         """Merge ``rows`` by key, unless the named ``change`` has been merged before."""
         changes = self._combine(rows)
         if len(self.folders()) < self._max_folders:

@@ -18,10 +18,11 @@ class LineIngest:
 
     def __init__(self, lines: DataFrame, folder: str, dim: int, labelled: bool):
         self._line_columns = lines.columns
+        malformed = F.col("features").isNull()
         parsed = (
             parse_lines(lines, dim, labelled, on_malformed="keep")
-            .withColumn("table", F.when(F.col("features").isNull(), "quarantine").otherwise("typed"))
-            .withColumn("line", F.when(F.col("features").isNull(), F.col("line")))
+            .withColumn("table", F.when(malformed, "quarantine").otherwise("typed"))
+            .withColumn("line", F.when(malformed, F.col("line")))
         )
         self._both = append_to_table(parsed, folder, "table")
         self.job: StreamJob = replace(self._both, result=self.typed)

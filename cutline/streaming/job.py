@@ -1,28 +1,20 @@
-"""The handle of a streaming job, and the two ways in which such a job fills a table."""
+"""The handle of a streaming job, and the ways in which such a job fills a table."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cutline.sources.versioned import MergedTable
-
-# State that has an entry per sample belongs on disk, and only its changes in each checkpoint.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from cutline.operators.waves import wave_table
+from cutline.sources.versioned import MergedTable, VersionedTable
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A streaming query that has not been started. ``result()`` reads what it has stored so far."""
 
-    spark: SparkSession
     folder: str
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
@@ -30,8 +22,7 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start from the stored progress. The arguments are those of Spark's ``trigger``."""
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _unless_set(self.spark, _STATE_SETTINGS):
-            return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
+        return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
 
     @contextmanager
     def running(self, **trigger) -> Iterator[StreamingQuery]:
@@ -53,44 +44,49 @@ def append_to_table(stream: DataFrame, folder: str, *partition_by: str) -> Strea
     """Append each row of the stream exactly once to a Parquet table."""
     spark, table = stream.sparkSession, f"{folder}/table"
     writer = stream.writeStream.format("parquet").option("path", table).partitionBy(*partition_by)
-    return StreamJob(spark, folder, writer, lambda: spark.read.schema(stream.schema).parquet(table))
+    return StreamJob(folder, writer, lambda: spark.read.schema(stream.schema).parquet(table))
+
+
+def for_each_batch(
+    stream: DataFrame,
+    folder: str,
+    store: Callable[[DataFrame, str], object],
+    result: Callable[[], DataFrame],
+) -> StreamJob:
+    """Hand each batch to ``store`` with a name for the change, the same one if it is replayed."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store(batch, f"batch-{batch_id}")
+
+    return StreamJob(folder, stream.writeStream.foreachBatch(handle), result)
 
 
 def merge_into_table(
     stream: DataFrame,
     folder: str,
-    prepare: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamJob:
-    """Merge what ``prepare`` makes of each batch into a ``MergedTable``, exactly once.
+    """Merge each batch, or what ``prepare`` makes of it, into a ``MergedTable`` exactly once.
 
     The table is the only state. Nothing waits for a watermark, so a row counts however late.
     """
-    spark = stream.sparkSession
-    table = MergedTable(spark, f"{folder}/table", combine)
+    table = MergedTable(stream.sparkSession, f"{folder}/table", combine)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(prepare(batch), f"batch-{batch_id}")
+    def merge(batch: DataFrame, change: str) -> None:
+        table.merge(prepare(batch), change)
 
     def result() -> DataFrame:
         return table.read() if table.exists() else combine(prepare(no_rows_like(stream)))
 
-    return StreamJob(spark, folder, stream.writeStream.foreachBatch(merge), result)
+    return for_each_batch(stream, folder, merge, result)
+
+
+def pinned(models: DataFrame, folder: str) -> DataFrame:
+    """The models as they were when the job in this folder was first started."""
+    return VersionedTable(models.sparkSession, f"{folder}/models").replace(models, "pinned").read()
 
 
 def no_rows_like(stream: DataFrame) -> DataFrame:
     """An empty batch of the stream."""
-    return stream.sparkSession.createDataFrame([], stream.schema)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Supply the settings that the session lacks while a query starts and takes its copy."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
+    return wave_table([], stream)

@@ -12,7 +12,7 @@ from cutline.operators.scoring import predict
 from cutline.operators.training import fit
 from cutline.settings import CLASSIFIER, Schedule
 from cutline.sources.versioned import VersionedTable
-from cutline.streaming.job import StreamJob, no_rows_like
+from cutline.streaming.job import StreamJob, for_each_batch, no_rows_like
 
 
 def keep_training(
@@ -32,8 +32,7 @@ def keep_training(
     if not published.exists():
         published.replace(untrained)
 
-    def train(batch: DataFrame, batch_id: int) -> None:
-        change = f"batch-{batch_id}"
+    def train(batch: DataFrame, change: str) -> None:
         if published.has(change):
             return
         try:
@@ -42,8 +41,7 @@ def keep_training(
             return
         published.replace(trained.withColumn("model_id", F.col("model_id") + 1), change)
 
-    writer = samples.writeStream.foreachBatch(train)
-    return StreamJob(samples.sparkSession, folder, writer, published.read)
+    return for_each_batch(samples.select("features", "label"), folder, train, published.read)
 
 
 def keep_predicting(
@@ -55,10 +53,10 @@ def keep_predicting(
     def classified(batch: DataFrame) -> DataFrame:
         return predict(batch, published.read(), dim).drop("features", "cutoff", "probability")
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        predictions.append(classified(batch), f"batch-{batch_id}")
+    def append(batch: DataFrame, change: str) -> None:
+        predictions.append(classified(batch), change)
 
     def result() -> DataFrame:
         return predictions.read() if predictions.exists() else classified(no_rows_like(samples))
 
-    return StreamJob(samples.sparkSession, folder, samples.writeStream.foreachBatch(append), result)
+    return for_each_batch(samples, folder, append, result)

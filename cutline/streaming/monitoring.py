@@ -8,30 +8,26 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutline.operators.gradients import gradient, mean_error, merged_error_sums
+from cutline.operators.gradients import gradient, mean_error, merged_error_sums, merged_gradient
 from cutline.operators.scoring import residuals
 from cutline.operators.selection import capped_error
-from cutline.streaming.job import StreamJob, merge_into_table
-from cutline.streaming.scoring import pinned
+from cutline.streaming.job import StreamJob, merge_into_table, pinned
 
 
 def daily_errors(samples: DataFrame, models: DataFrame, dim: int, folder: str) -> StreamJob:
-    """Keep ``n``, ``sse`` and ``mse`` per model and ``observed_on``, the day of ``observed_at``."""
-    models = pinned(models, folder)
-
-    def errors(batch: DataFrame) -> DataFrame:
-        return residuals(batch, models, dim).select(
-            "model_id",
-            F.col("observed_at").cast("date").alias("observed_on"),
-            F.lit(1).alias("n"),
-            F.col("squared_error").alias("sse"),
-        )
+    """Keep ``n``, ``sse`` and ``mse`` per model and day of ``observed_at``, ``observed_on``."""
+    dated = samples.where(F.col("observed_at").isNotNull())
+    errors = residuals(dated, pinned(models, folder), dim).select(
+        "model_id",
+        F.col("observed_at").cast("date").alias("observed_on"),
+        F.lit(1).alias("n"),
+        F.col("squared_error").alias("sse"),
+    )
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("model_id", "observed_on").agg(*merged_error_sums())
 
-    dated = samples.where(F.col("observed_at").isNotNull())
-    return _with_mean_error(merge_into_table(dated, folder, errors, add_up))
+    return _with_mean_error(merge_into_table(errors, folder, add_up))
 
 
 def running_gradients(
@@ -41,28 +37,25 @@ def running_gradients(
     models = pinned(models, folder)
 
     def add_up(rows: DataFrame) -> DataFrame:
-        sums = F.array(*(F.sum(F.get("gradient", j)) for j in range(dim)))
-        return rows.groupBy("model_id").agg(*merged_error_sums(), sums.alias("gradient"))
+        return rows.groupBy("model_id").agg(*merged_error_sums(), merged_gradient(dim))
 
     def totals(batch: DataFrame) -> DataFrame:
         return gradient(batch, models, dim, source)
 
-    return _with_mean_error(merge_into_table(samples, folder, totals, add_up))
+    return _with_mean_error(merge_into_table(samples, folder, add_up, prepare=totals))
 
 
 def lowest_errors(entries: DataFrame, folder: str) -> StreamJob:
     """Keep ``best_mse``, which starts at 1, and ``last_round`` per ``run_id`` and ``cutoff``."""
-
-    def errors(batch: DataFrame) -> DataFrame:
-        last_round = F.col("round_no").alias("last_round")
-        return batch.select("run_id", "cutoff", capped_error().alias("best_mse"), last_round)
+    last_round = F.col("round_no").alias("last_round")
+    errors = entries.select("run_id", "cutoff", capped_error().alias("best_mse"), last_round)
 
     def keep_lowest(rows: DataFrame) -> DataFrame:
         return rows.groupBy("run_id", "cutoff").agg(
             F.min("best_mse").alias("best_mse"), F.max("last_round").alias("last_round")
         )
 
-    return merge_into_table(entries, folder, errors, keep_lowest)
+    return merge_into_table(errors, folder, keep_lowest)
 
 
 def _with_mean_error(job: StreamJob) -> StreamJob:

@@ -1,43 +1,33 @@
 """Scoring samples as they arrive, with models that stay fixed for the life of the job."""
 
-from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutline.operators.scoring import predict
+from cutline.operators.skew import lookup
 from cutline.sources.versioned import VersionedTable
-from cutline.streaming.job import StreamJob, append_to_table, merge_into_table
+from cutline.streaming.deliveries import FirstDeliveries, days_around
+from cutline.streaming.job import StreamJob, for_each_batch, merge_into_table, no_rows_like, pinned
 
+_PREDICTION_KEY = ("sample_id", "model_id")
 
-def pinned(models: DataFrame, folder: str) -> DataFrame:
-    """The models as they were when the job in this folder was first started."""
-    return VersionedTable(models.sparkSession, f"{folder}/models").replace(models, "pinned").read()
 
-
-def predict_once(
-    samples: DataFrame,
-    models: DataFrame,
-    dim: int,
-    folder: str,
-    max_delay: timedelta | None = None,
-) -> StreamJob:
+def predict_once(samples: DataFrame, models: DataFrame, dim: int, folder: str) -> StreamJob:
     """Append ``margin``, ``probability`` and ``prediction`` once per ``sample_id`` and model.
 
-    Every id is remembered, so a copy is dropped however late it comes. If no sample is delivered
-    more than ``max_delay`` behind the latest ``received_at``, saying so lets old ids be forgotten.
+    A copy is dropped however late it comes. It must have the ``received_at`` of its original.
     """
-    scored = predict(samples, pinned(models, folder), dim)
-    columns = ["sample_id", "model_id", "margin", "probability", "prediction"]
-    if max_delay is not None:
-        scored = _with_event_time(scored, "received_at", "_time", max_delay)
-    kept = scored.select(*columns, *(["_time"] if max_delay is not None else []))
-    once = _first_deliveries(kept, ["sample_id", "model_id"], max_delay is not None)
-    return append_to_table(once.select(columns), folder)
+    columns = [*_PREDICTION_KEY, "margin", "probability", "prediction"]
+    scored = predict(samples, pinned(models, folder), dim).select(*columns, "received_at")
+    table = FirstDeliveries(samples.sparkSession, f"{folder}/table", _PREDICTION_KEY, "received_at")
+
+    def result() -> DataFrame:
+        return (table.read() if table.exists() else no_rows_like(scored)).select(columns)
+
+    return for_each_batch(scored, folder, table.add, result)
 
 
 def latest_predictions(samples: DataFrame, models: DataFrame, dim: int, folder: str) -> StreamJob:
@@ -46,7 +36,6 @@ def latest_predictions(samples: DataFrame, models: DataFrame, dim: int, folder:
     Ties go to the highest ``sample_id``, and an older sample that arrives late changes nothing.
     Each task first reduces its rows to one per subject, so a very busy subject causes no skew.
     """
-    models = pinned(models, folder)
     known = samples.where(F.col("subject_id").isNotNull() & F.col("observed_at").isNotNull())
     latest = F.max(F.struct("observed_at", "sample_id", "margin", "prediction")).alias("latest")
 
@@ -54,7 +43,7 @@ def latest_predictions(samples: DataFrame, models: DataFrame, dim: int, folder:
         keys = ["subject_id", "model_id"]
         return rows.groupBy(keys).agg(latest).select(*keys, "latest.*")
 
-    return merge_into_table(known, folder, lambda batch: predict(batch, models, dim), keep_latest)
+    return merge_into_table(predict(known, pinned(models, folder), dim), folder, keep_latest)
 
 
 def late_label_residuals(
@@ -64,45 +53,67 @@ def late_label_residuals(
     dim: int,
     folder: str,
     window: timedelta,
-    salts: int = 4,
 ) -> StreamJob:
     """Append one ``residual`` per model and label report made within ``window`` of its sample.
 
-    Either side may arrive first, however late, and copies count once. The reports on one sample
-    are spread over ``salts`` tasks, at the price of keeping each prediction that many times.
+    Either side may arrive first, however late, and copies count once. No watermark could allow
+    that, so both sides are kept as tables, of which a batch reads only the days it can match.
     """
-    observed = samples.where(F.col("observed_at").isNotNull())
-    predicted = predict(observed, pinned(models, folder), dim)
-    predictions = _first_deliveries(
-        predicted.select("sample_id", "model_id", "observed_at", "prediction"),
-        ["sample_id", "model_id"],
-    ).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    labels = _first_deliveries(
-        reports.select("report_id", "sample_id", "reported_at", "label"), ["report_id"]
-    ).withColumn("_salt", F.pmod(F.hash("report_id"), salts))
-    in_time = F.col("reported_at").between(F.col("observed_at"), F.col("observed_at") + window)
-    residual = (F.col("prediction") - F.col("label")).alias("residual")
-    matched = (
-        predictions.join(labels, ["sample_id", "_salt"])
-        .where(in_time)
-        .select("report_id", "sample_id", "model_id", "prediction", "label", residual)
+    spark, observed = samples.sparkSession, samples.where(F.col("observed_at").isNotNull())
+    prediction = F.struct(*_PREDICTION_KEY, "observed_at", "prediction").alias("predicted")
+    report = F.struct("report_id", "sample_id", "reported_at", "label").alias("reported")
+    arrivals = (
+        predict(observed, pinned(models, folder), dim)
+        .select(prediction)
+        .unionByName(reports.select(report), allowMissingColumns=True)
+    )
+    matcher = _ReportMatcher(
+        FirstDeliveries(spark, f"{folder}/predictions", _PREDICTION_KEY, "observed_at"),
+        FirstDeliveries(spark, f"{folder}/reports", ["report_id"], "reported_at"),
+        VersionedTable(spark, f"{folder}/table"),
+        window,
     )
-    return append_to_table(matched, folder)
-
-
-def _with_event_time(rows: DataFrame, time: str, name: str, max_delay: timedelta) -> DataFrame:
-    timed = rows.withColumn(name, F.col(time).cast("timestamp"))
-    return timed.withWatermark(name, f"{max_delay.total_seconds()} seconds")
-
-
-def _first_deliveries(rows: DataFrame, key: list[str], forgetting: bool = False) -> DataFrame:
-    """Drop copies across batches. Tasks thin them out first, as Spark shuffles every one it gets."""
-    thinned = rows.mapInArrow(partial(_distinct_per_batch, key), rows.schema)
-    return thinned.dropDuplicatesWithinWatermark(key) if forgetting else thinned.dropDuplicates(key)
-
 
-def _distinct_per_batch(key: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        numbered = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(len(batch))))
-        firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
-        yield batch.take(firsts["row_min"].combine_chunks())
+    def result() -> DataFrame:
+        if matcher.residuals.exists():
+            return matcher.residuals.read()
+        return matcher.match(*_sides(no_rows_like(arrivals)))
+
+    return for_each_batch(arrivals, folder, matcher.absorb, result)
+
+
+@dataclass(frozen=True)
+class _ReportMatcher:
+    predictions: FirstDeliveries
+    reports: FirstDeliveries
+    residuals: VersionedTable
+    window: timedelta
+
+    def absorb(self, arrivals: DataFrame, change: str) -> None:
+        """Store what is new on each side, then append the matches that have a new side."""
+        predictions, reports = _sides(arrivals)
+        new_predictions = self.predictions.add(predictions, change).read_last_write()
+        new_reports = self.reports.add(reports, change).read_last_write()
+        days = self.window.days + 1
+        in_reach = self.predictions.read().where(days_around(new_reports, before=days))
+        matches = self.match(in_reach, new_reports)
+        if len(self.reports.folders()) > 1:
+            waiting = self.reports.read_before_last_write()
+            waiting = waiting.where(days_around(new_predictions, after=days))
+            matches = matches.unionByName(self.match(new_predictions, waiting))
+        self.residuals.append(matches, change)
+
+    def match(self, predictions: DataFrame, reports: DataFrame) -> DataFrame:
+        """The residuals of the reports made in time. One sample may have most of the reports."""
+        observed_at = F.col("observed_at")
+        residual = (F.col("prediction") - F.col("label")).alias("residual")
+        return (
+            lookup(reports, predictions, "sample_id")
+            .where(F.col("reported_at").between(observed_at, observed_at + self.window))
+            .select("report_id", *_PREDICTION_KEY, "prediction", "label", residual)
+        )
+
+
+def _sides(arrivals: DataFrame) -> list[DataFrame]:
+    sides = ("predicted", "reported")
+    return [arrivals.where(F.col(side).isNotNull()).select(f"{side}.*") for side in sides]

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from cutline.operators.blocks import SampleBlocks
 from cutline.operators.candidates import Candidate
-from cutline.operators.descent import GRADIENT, SSE, N
+from cutline.operators.totals import GRADIENT, SSE, N
 from cutline.operators.training import measure
 from cutline.settings import CLASSIFIER
 from cutline.sources.ledger import Ledger
 from cutline.sources.versioned import VersionedTable
-from cutline.streaming.job import StreamJob
+from cutline.streaming.job import StreamJob, for_each_batch
 
 # A week's totals at the weights from before it, its new weights, and the batch that gave them.
 _WEEK = pa.schema(
@@ -23,7 +23,7 @@ _WEEK = pa.schema(
         ("week_start", pa.date32()),
         ("totals", pa.list_(pa.float64())),
         ("weights", pa.list_(pa.float64())),
-        ("batch_id", pa.int64()),
+        ("batch", pa.string()),
     ]
 )
 _EPOCH = datetime.date(1970, 1, 1)
@@ -51,7 +51,7 @@ def train_weekly(
             "week_start", n.cast("long").alias("n"), (sse / n).alias("mse_before"), "weights"
         )
 
-    return StreamJob(spark, folder, dated.writeStream.foreachBatch(trainer.absorb), result)
+    return for_each_batch(dated, folder, trainer.absorb, result)
 
 
 @dataclass(frozen=True)
@@ -61,13 +61,13 @@ class _WeeklyTrainer:
     dim: int
     step_size: float
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, change: str) -> None:
         """Store the batch's samples, then replace all weeks' weights in a single write."""
         stored = self.weeks.get("all").to_pylist() if self.weeks.names() else []
-        if any(week["batch_id"] >= batch_id for week in stored):
+        if any(week["batch"] == change for week in stored):
             return
         weeks = {week["week_start"]: week for week in stored}
-        self.samples.append(batch, f"batch-{batch_id}")
+        self.samples.append(batch, change)
         rows = self.samples.read_last_write()
         if weeks:
             first = rows.agg(F.min("week_start")).first()[0] or datetime.date.max
@@ -78,7 +78,7 @@ class _WeeklyTrainer:
         with SampleBlocks(rows, self.dim, part=F.unix_date("week_start")) as blocks:
             for day in sorted(blocks.counts):
                 start = _EPOCH + datetime.timedelta(day)
-                weeks[start] = self._updated(weeks, start, blocks) | {"batch_id": batch_id}
+                weeks[start] = self._updated(weeks, start, blocks) | {"batch": change}
         self.weeks.put("all", pa.Table.from_pylist(list(weeks.values()), _WEEK))
 
     def _updated(self, weeks: dict, start: datetime.date, blocks: SampleBlocks) -> dict:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cutline import SEARCH, NoSamplesError
 from cutline.operators.estimates import estimate_best_cutoff, estimate_errors, sample_size
+from cutline.operators.quantiles import margin_quantiles
 from cutline.plans import estimates, inputs_sql, searching_sql, streams_sql
 from tests import by_hand
 from tests.awkward_tables import write_awkward_tables
@@ -36,6 +37,16 @@ def test_margin_quantiles(spark, tables):
         assert below <= (pct / 100 + 0.001) * n + 1 and up_to >= (pct / 100 - 0.001) * n - 1
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+@pytest.mark.parametrize("order", ["id", "id * 7919 % 200003"], ids=["ascending", "scattered"])
+def test_thinned_margins_stay_within_their_bound(spark, order, partitions):
+    n = 200_003
+    samples = spark.range(n, numPartitions=partitions).selectExpr(f"array({order}) AS features")
+    found = margin_quantiles(samples, models_table(spark, [1.0]), 1, range(101)).collect()
+    assert len(found) == 101 and all(row.n == n and row.margin.is_integer() for row in found)
+    assert max(abs(row.margin - n * row.pct / 100) for row in found) <= n / 1000
+
+
 def test_model_errors(spark, tables):
     exact = by_key(tables, streams_sql.STREAM_RUNNING_GRADIENTS, "model_id", "mse")
     rows = estimates.approx_model_error(spark, tables).collect()

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from cutline import NoSamplesError, read_models
+from cutline.operators import logistic
 from cutline.operators.logistic import fit_logistic
 from cutline.operators.minibatch import fit_minibatch
 from cutline.plans import inputs_sql, learning
@@ -67,7 +68,9 @@ NOISY = by_hand.noisy_rows(random.Random(6), 500)
         pytest.param([*NOISY, (1.0, 1e6, 0.0, 1.0), (1.0, 0.0, 1e4, 1.0)], id="outliers"),
     ],
 )
-def test_logistic_fit_on_hard_rows(spark, rows):
+@pytest.mark.parametrize("start_rows", [2, 10**6], ids=["misleading start", "no start"])
+def test_logistic_fit_on_hard_rows(spark, monkeypatch, rows, start_rows):
+    monkeypatch.setattr(logistic, "_START_ROWS_PER_FEATURE", start_rows)
     model = fit_logistic(labelled(spark, rows), len(rows[0]) - 1).first()
     values = np.array(rows, float)
     assert np.isfinite(model.weights).all()

@@ -6,9 +6,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cutline import evaluate, gradient, predict, residuals, score, step
+from cutline.operators import gradients
 from tests import by_hand
 from tests.by_hand import SEPARABLE
-from tests.support import assert_same_rows, frame, labelled, models_table, unlabelled
+from tests.support import assert_same_rows, frame, labelled, models_table, plan_of, unlabelled
 
 ONES = [1.0, 1.0, 1.0]
 
@@ -80,6 +81,20 @@ def test_gradients_add_up_over_a_union(spark, dim):
     assert any(both) and both == [a + b for a, b in zip(first, second)]
 
 
+@pytest.mark.parametrize("source", [None, "age"])
+def test_matrix_products_and_sql_give_the_same_totals(spark, monkeypatch, source):
+    rows = [(row[:-1], row[-1], row[1]) for row in by_hand.noisy_rows(random.Random(2), 50)]
+    rows += [([1.0, 2.0, 3.0], None, None), ([1.0, 0.0, math.inf], 3.0, math.nan)]
+    samples = frame(spark, rows, "features array<double>, label double, age double")
+    weights = [ONES, [math.nan, 1.0, 1.0], [0.5, -1.0, 0.0], ONES]
+    models = models_table(spark, *weights, cutoffs=[None, None, 1.5, math.nan])
+    in_sql = gradient(samples, models, 3, source)
+    monkeypatch.setattr(gradients, "MAX_SQL_WEIGHTS", 0)
+    in_matrices = gradient(samples, models, 3, source)
+    assert "MapInArrow" in plan_of(in_matrices) and "MapInArrow" not in plan_of(in_sql)
+    assert_same_rows(in_matrices.collect(), in_sql.collect())
+
+
 def test_doubling_the_rows_leaves_the_error_alone(spark):
     once, twice = (
         evaluate(labelled(spark, SEPARABLE * copies), models_table(spark, ONES), 3, 0.1).first()

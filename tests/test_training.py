@@ -20,7 +20,7 @@ from cutline import (
     sweep_groups,
     write_run,
 )
-from cutline.operators import blocks
+from cutline.operators import blocks, grouped
 from cutline.operators.blocks import SampleBlocks
 from cutline.operators.tuning import cross_validate
 from tests import by_hand
@@ -64,13 +64,24 @@ def test_perfect_starting_weights_still_get_a_round(spark):
     assert rounds_of(fit(labelled(spark, SEPARABLE), 3, init=weights).history) == [(1, 0, weights)]
 
 
+@pytest.mark.parametrize("task_cells", [1, 10**6], ids=["a task each", "shared tasks"])
 @pytest.mark.parametrize("partitions", [1, 5, 3 * blocks.MAX_PARTIALS])
-def test_partitioning_does_not_matter(spark, partitions):
+def test_partitioning_does_not_matter(spark, monkeypatch, partitions, task_cells):
+    monkeypatch.setattr(blocks, "_TASK_CELLS", task_cells)
     rows = by_hand.noisy_rows(random.Random(2), 400)
     run = fit(labelled(spark, rows).repartition(partitions), 3, schedule=SHORT)
     assert rounds_of(run.history) == by_hand.train(rows, SHORT)
 
 
+def test_a_partition_of_more_blocks_than_a_task_holds(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_BLOCK_CELLS", 80)
+    monkeypatch.setattr(blocks, "_HELD_BYTES", 1000)
+    rows = by_hand.noisy_rows(random.Random(2), 400)
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+        run = fit(labelled(spark, rows).repartition(2), 3, schedule=SHORT)
+    assert rounds_of(run.history) == by_hand.train(rows, SHORT)
+
+
 def test_features_keep_double_precision(spark):
     rows = [(1.0, 0.1, 0.0), (1.0, -(2.0**24) - 1, 1.0)]
     assert rounds_of(fit(labelled(spark, rows), 2, schedule=SHORT).history) == by_hand.train(rows, SHORT)
@@ -216,6 +227,27 @@ def test_each_group_trains_as_if_alone(spark, max_group_cells):
         assert_same_rows(rounds_of(models, "site"), expected)
 
 
+def test_a_huge_group_among_very_many_is_kept_out_of_the_shuffle(spark, monkeypatch):
+    dice = random.Random(5)
+    groups = {f"s{number}": by_hand.noisy_rows(dice, 1 + number % 3) for number in range(200)}
+    groups[None] = by_hand.noisy_rows(dice, 200)
+    shuffled = count_calls(monkeypatch, grouped, "_train_within_tasks")
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+        models = fit_groups(grouped_samples(spark, groups), "site", 3, None, SHORT, 60)
+        expected = [(key, *by_hand.train(rows, SHORT)[-1]) for key, rows in groups.items()]
+        assert_same_rows(rounds_of(models, "site"), expected)
+    ((rows, _),) = shuffled
+    assert rows.where("site is null").isEmpty()
+
+
+def test_groups_may_be_counted_on_a_table_with_more_rows(spark):
+    samples = grouped_samples(spark, {"kept": SEPARABLE})
+    counted = frame(spark, [("kept",), ("all malformed",)] * 50, "site string")
+    history = sweep_groups(samples, "site", 3, "label", [1], SHORT, 60, counted)
+    expected = [("kept", *outcome) for outcome in by_hand.train(SEPARABLE, SHORT)]
+    assert_same_rows(rounds_of(history, "site"), expected)
+
+
 def test_large_groups_in_several_waves(spark, tiny_waves):
     groups = groups_of_many_sizes(3)
     models = fit_groups(grouped_samples(spark, groups), "site", 3, None, SHORT, max_group_cells=15)
