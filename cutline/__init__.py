@@ -4,13 +4,13 @@ import sys
 
 from pyspark import cloudpickle
 
-from cutline.operators.blocks import NoSamplesError
 from cutline.operators.gradients import evaluate, gradient, step
 from cutline.operators.grouped import fit_groups, sweep_groups
 from cutline.operators.samples import threshold_label, to_samples, validate
 from cutline.operators.scoring import predict, residuals, score
 from cutline.operators.selection import best_error, select_best
 from cutline.operators.training import Run, fit, sweep
+from cutline.passes.cache import NoSamplesError
 from cutline.settings import CLASSIFIER, SEARCH, Schedule
 from cutline.sources.runs import read_models, read_run_table, write_models, write_run
 from cutline.sources.text import read_samples

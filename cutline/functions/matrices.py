@@ -3,7 +3,8 @@
 ``features`` has one row per feature and one column per sample, ``weights`` one row per model.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,37 @@ from cutline.functions.linear import BOUNDARY
 _CACHED_CELLS = 2**15
 
 
+class Block(NamedTuple):
+    """The ``features`` and ``target`` values of some samples that belong to the same ``part``."""
+
+    part: int
+    features: np.ndarray
+    target: np.ndarray
+
+
+def full_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join a task's batches until they have this many rows, to make fewer and larger matrices."""
+    pending, pending_rows = [], 0
+    for batch in batches:
+        pending.append(batch)
+        pending_rows += len(batch)
+        if pending_rows >= rows:
+            yield pa.concat_batches(pending)
+            pending, pending_rows = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def incomplete_message(dim: int) -> str:
+    """What a job says when it meets a vector that should have been sorted out."""
+    return f"Every sample needs {dim} non-null features; validate the samples first"
+
+
 def to_matrix(vectors: pa.ListArray, dim: int) -> np.ndarray:
     """Feature vectors as a matrix of doubles. Raises ``ValueError`` on an incomplete vector."""
     cells = vectors.flatten()
     if vectors.null_count or cells.null_count or (vectors.value_lengths().to_numpy() != dim).any():
-        raise ValueError(f"Every sample needs {dim} non-null features; validate the samples first")
+        raise ValueError(incomplete_message(dim))
     return np.ascontiguousarray(cells.to_numpy().reshape(-1, dim).T, dtype=np.float64)
 
 

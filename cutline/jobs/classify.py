@@ -1,4 +1,4 @@
-"""Classifying folders of text with a trainer's weight file."""
+"""Classifying folders of text with a trainer's weight file or with stored models."""
 
 from collections.abc import Sequence
 
@@ -28,5 +28,17 @@ def classify_text(
     if weights is None:
         raise FileNotFoundError(f"There is no weight file in {weight_folder}")
     model = spark.createDataFrame(pa.table({"model_id": [0], "weights": [weights]}))
-    predicted = predict(read_samples(spark, data_folders, dim, False, on_malformed), model, dim)
-    return VersionedTable(spark, output_folder).replace(predicted.drop("model_id", "cutoff")).read()
+    return classify_with_models(spark, data_folders, model, output_folder, dim, on_malformed)
+
+
+def classify_with_models(
+    spark: SparkSession,
+    data_folders: str | Sequence[str],
+    models: DataFrame,
+    output_folder: str,
+    dim: int = SAMPLE_DIM,
+    on_malformed: str = "fail",
+) -> DataFrame:
+    """:func:`classify_text` with one row per line and model of a models table."""
+    samples = read_samples(spark, data_folders, dim, labelled=False, on_malformed=on_malformed)
+    return VersionedTable(spark, output_folder).replace(predict(samples, models, dim)).read()

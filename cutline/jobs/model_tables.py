@@ -6,12 +6,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutline.operators.blocks import SampleBlocks
-from cutline.operators.candidates import Candidate
-from cutline.operators.descent import HISTORY
 from cutline.operators.gradients import step
 from cutline.operators.models import usable_models
 from cutline.operators.training import history_of, train_rounds
+from cutline.passes.blocks import SampleBlocks
+from cutline.passes.candidates import Candidate
+from cutline.passes.descent import HISTORY
 from cutline.settings import CLASSIFIER, Schedule
 from cutline.sources.ledger import Ledger
 from cutline.sources.versioned import VersionedTable

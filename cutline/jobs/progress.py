@@ -7,12 +7,12 @@ from collections.abc import Callable, Sequence
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from cutline.operators.blocks import SampleBlocks
-from cutline.operators.candidates import Candidate
-from cutline.operators.descent import HISTORY
 from cutline.operators.training import train_rounds
+from cutline.passes.cache import CachedSamples
+from cutline.passes.candidates import Candidate
+from cutline.passes.descent import HISTORY
 from cutline.settings import Schedule
 from cutline.sources.files import SharedPath
 from cutline.sources.ledger import Ledger
@@ -33,7 +33,6 @@ class Progress:
     def __init__(self, samples: DataFrame, weight_folder: str, *arguments):
         identity = json.dumps([sorted(samples.inputFiles()), *arguments], default=repr)
         folder = f"{weight_folder}/runs/{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
-        self._samples = samples
         self._rounds = Ledger(samples.sparkSession, folder, _ROUND)
         self._closed = SharedPath(samples.sparkSession, folder) / "_closed"
 
@@ -53,8 +52,7 @@ class Progress:
 
     def advance(
         self,
-        dim: int,
-        target: str | Column,
+        cache: CachedSamples,
         first_candidates: Callable[[], Sequence[Candidate]],
         schedule: Schedule,
         max_new_rounds: int | None = None,
@@ -75,10 +73,10 @@ class Progress:
         first_round = stored[0]["round_no"] + 1 if stored else 1
         candidates = _unfinished(stored) if stored else first_candidates()
         if candidates:
-            with SampleBlocks(self._samples, dim, target) as blocks:
-                rounds = train_rounds(blocks, candidates, schedule, first_round)
+            with cache:
+                rounds = train_rounds(cache, candidates, schedule, first_round)
                 for round_no, rows in enumerate(islice(rounds, max_new_rounds), first_round):
-                    after_round(self._store(round_no, rows, blocks.skipped))
+                    after_round(self._store(round_no, rows, cache.skipped))
         if self.finished():
             self._closed.write_bytes(b"")
 

@@ -7,11 +7,12 @@ retry under that name finishes the writing from this journal instead of stepping
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.operators.gradients import evaluate, step
 from cutline.operators.states import SINGLE, SWEEP, advance_search, parse_states, state_models
+from cutline.operators.waves import fetched
 from cutline.settings import AGE_POSITION, CLASSIFIER, LABELLED_DIM, SAMPLE_DIM, SEARCH, Schedule
 from cutline.sources.files import SharedPath
 from cutline.sources.state_files import number_line_of, read_state_files, write_state_files
@@ -74,9 +75,9 @@ def advance_searches(
     """
 
     def compute() -> DataFrame:
-        samples = read_samples(spark, data_folders, dim, False, on_malformed)
-        states = _load(spark, states_folder, SWEEP, dim)
-        advanced = advance_search(samples, states, dim, F.get("features", source_position), schedule)
+        samples = read_samples(spark, data_folders, dim, labelled=False, on_malformed=on_malformed)
+        states, source = _load(spark, states_folder, SWEEP, dim), F.get("features", source_position)
+        advanced = advance_search(samples, states, dim, source, schedule)
         error_text = F.when(F.col("improved"), number_line_of(F.array("best_mse")))
         return advanced.select("*", _weight_text(), error_text.alias("error_text"))
 
@@ -84,10 +85,11 @@ def advance_searches(
 
 
 def _load(spark: SparkSession, states_folder: str, trainer: str, dim: int) -> DataFrame:
-    return state_models(parse_states(read_state_files(spark, states_folder, trainer), dim, dim))
+    states = parse_states(read_state_files(spark, states_folder, trainer), dim, dim)
+    return fetched(state_models(states), dim)
 
 
-def _weight_text():
+def _weight_text() -> Column:
     return number_line_of(F.col("weights")).alias("weight_text")
 
 

@@ -12,6 +12,7 @@ from cutline.operators.lines import counting_dropped
 from cutline.operators.selection import best_error, select_best
 from cutline.operators.training import Run, cutoff_candidates
 from cutline.operators.waves import fetched
+from cutline.passes.blocks import SampleBlocks
 from cutline.settings import AGE_CUTOFFS, AGE_POSITION, SAMPLE_DIM, SEARCH, Schedule
 from cutline.sources.runs import write_tables
 from cutline.sources.state_files import WorkingFolder
@@ -59,8 +60,7 @@ def search_text(
     arguments = (output_folder, earlier_answer, dim, source_position, cutoffs, schedule)
     progress = Progress(samples, weight_folder, *arguments)
     progress.advance(
-        dim,
-        F.get("features", source_position),
+        SampleBlocks(samples, dim, F.get("features", source_position)),
         lambda: cutoff_candidates(cutoffs, [1.0] * dim),
         schedule,
         max_new_rounds,

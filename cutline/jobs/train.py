@@ -5,9 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from cutline.jobs.progress import Progress
-from cutline.operators.candidates import Candidate
 from cutline.operators.lines import counting_dropped
-from cutline.operators.training import Run, ones_unless
+from cutline.operators.training import Run, cache_for_one_model, ones_unless
+from cutline.passes.candidates import Candidate
 from cutline.settings import CLASSIFIER, LABELLED_DIM, Schedule
 from cutline.sources.state_files import WorkingFolder
 from cutline.sources.text import read_samples
@@ -45,8 +45,7 @@ def train_from_text(
     if output.has_error() and not progress.finished():
         raise FileExistsError(f"{output_folder} holds the error of another run")
     progress.advance(
-        dim,
-        "label",
+        cache_for_one_model(samples, dim),
         lambda: [Candidate(0, ones_unless(weights.read_weights(dim), dim))],
         schedule,
         max_new_rounds,

@@ -4,10 +4,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutline.operators.blocks import SampleBlocks
-from cutline.operators.candidates import Candidate
 from cutline.operators.training import Run, train_in_waves
 from cutline.operators.waves import waves
+from cutline.passes.blocks import SampleBlocks
+from cutline.passes.candidates import Candidate
 from cutline.settings import CLASSIFIER, Schedule
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.functions.numbers import is_finite
-from cutline.operators.blocks import NoSamplesError
 from cutline.operators.lookups import with_rank
 from cutline.operators.samples import as_column
+from cutline.passes.cache import NoSamplesError
 from cutline.settings import AGE_CUTOFFS
 
 

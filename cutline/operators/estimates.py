@@ -6,18 +6,18 @@ from the accuracy asked for. Apart from one scan, the cost does not grow with th
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import product
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutline.operators.blocks import SampleBlocks
-from cutline.operators.candidates import Candidate
 from cutline.operators.gradients import evaluate
 from cutline.operators.lines import parse_lines
 from cutline.operators.selection import best_error, select_best
 from cutline.operators.training import history_of, train_rounds
+from cutline.passes.blocks import SampleBlocks
+from cutline.passes.candidates import Candidate
 from cutline.settings import AGE_CUTOFFS, SEARCH, Schedule
 from cutline.sources.workspace import cut_lineage
 
@@ -61,17 +61,18 @@ def estimate_best_cutoff(
     """
     cutoffs = [float(cutoff) for cutoff in cutoffs]
     for sample, fraction in _growing_samples(lines, dim, sample_size(tolerance), seed):
-        shares = {None: 1.0} if fraction == 1 else {None: fraction, 0: fraction / 2, 1: fraction / 2}
-        searches = [(half, cutoff) for half in shares for cutoff in cutoffs]
+        steps = {None: schedule.step_size / fraction}
+        if fraction < 1:
+            steps |= {half: 2 * steps[None] for half in (0, 1)}
         candidates = [
-            Candidate(slot, np.ones(dim), cutoff, part=half, step_size=schedule.step_size / shares[half])
-            for slot, (half, cutoff) in enumerate(searches)
+            Candidate(slot, np.ones(dim), cutoff, part=half, step_size=steps[half])
+            for slot, (half, cutoff) in enumerate(product(steps, cutoffs))
         ]
         with SampleBlocks(sample, dim, source, part="half") as blocks:
             history = history_of(train_rounds(blocks, candidates, schedule))
         errors = np.ones(len(candidates))
         np.minimum.at(errors, history["model_id"].to_numpy(), history["mse"].to_numpy())
-        if _agree(errors.reshape(len(shares), -1), tolerance):
+        if _agree(errors.reshape(len(steps), -1), tolerance):
             break
     whole = lines.sparkSession.createDataFrame(history).where(F.col("model_id") < len(cutoffs))
     return select_best(best_error(whole)).select("cutoff", F.col("best_mse").alias("estimated_mse"))
@@ -92,7 +93,8 @@ def sweep_quantiles(
     """
     shares = [percent / 100 for percent in percents]
     (cutoffs,) = samples.agg(F.percentile_approx(source, shares, accuracy)).first()
-    candidates = [Candidate(pct, np.ones(dim), cutoff) for pct, cutoff in zip(percents, cutoffs or [])]
+    found = zip(percents, cutoffs or [])
+    candidates = [Candidate(pct, np.ones(dim), cutoff) for pct, cutoff in found]
     with SampleBlocks(samples, dim, source) as blocks:
         history = history_of(train_rounds(blocks, candidates, schedule))
     errors = best_error(samples.sparkSession.createDataFrame(history))
@@ -124,4 +126,5 @@ def _growing_samples(
 def _agree(errors: np.ndarray, tolerance: float) -> bool:
     """Whether the first search's winner is nearly best, at nearly its error, in all searches."""
     winner = errors[:, errors[0].argmin()]
-    return bool(np.all(np.maximum(abs(winner - winner[0]), winner - errors.min(axis=1)) <= tolerance))
+    disagreement, regret = abs(winner - winner[0]), winner - errors.min(axis=1)
+    return max(*disagreement, *regret) <= tolerance

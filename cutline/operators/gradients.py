@@ -11,14 +11,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cutline.functions import matrices
-from cutline.operators.blocks import Block
-from cutline.operators.candidates import Candidate, rules_of
+from cutline.functions.matrices import Block, to_matrix, to_vectors
 from cutline.operators.models import checked_models, weight_matrix
 from cutline.operators.samples import as_column, label_if_any
 from cutline.operators.scoring import residuals
-from cutline.operators.totals import GRADIENT, SSE, N, add_totals
 from cutline.operators.waves import wave_table, waves
+from cutline.passes.candidates import Candidate, rules_of
+from cutline.passes.totals import GRADIENT, SSE, N, add_totals
 from cutline.sources.workspace import gather
 
 # With more weights than this in all models together, a matrix product per batch of rows is faster
@@ -149,21 +148,20 @@ def _totals_per_task(
 def _add_up_partition(
     wave: list[Row], rules: np.ndarray, dim: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    blocks = _blocks_of(batches, dim)
-    totals = add_totals(rules, weight_matrix(wave, dim), matrices.predictions, blocks)
+    totals = add_totals(rules, weight_matrix(wave, dim), _blocks_of(batches, dim))
     columns = {
         "model_id": pa.array([model.model_id for model in wave], pa.int64()),
         "cutoff": pa.array([model.cutoff for model in wave], pa.float64()),
         "n": totals[:, N].astype(np.int64),
         "sse": totals[:, SSE],
-        "gradient": matrices.to_vectors(totals[:, GRADIENT]),
+        "gradient": to_vectors(totals[:, GRADIENT]),
     }
     yield pa.record_batch(columns).filter(totals[:, N] > 0)
 
 
 def _blocks_of(batches: Iterable[pa.RecordBatch], dim: int) -> Iterator[Block]:
     for batch in batches:
-        features, labels = matrices.to_matrix(batch["features"], dim), batch["label"]
+        features, labels = to_matrix(batch["features"], dim), batch["label"]
         labelled = features.compress(np.asarray(labels.is_valid()), axis=1)
         yield Block(_LABELS, labelled, labels.drop_null().to_numpy())
         if "source" in batch.schema.names:

@@ -19,13 +19,13 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from cutline.functions.linear import BOUNDARY
-from cutline.functions.matrices import to_matrix
-from cutline.operators.blocks import SampleBlocks, full_batches
-from cutline.operators.candidates import Candidate, starting_weights
-from cutline.operators.descent import HISTORY, descend
+from cutline.functions.matrices import full_batches, to_matrix
 from cutline.operators.samples import as_column
 from cutline.operators.training import cutoff_candidates, history_of, ones_unless, train_rounds
 from cutline.operators.waves import wave_size, wave_table, waves
+from cutline.passes.blocks import SampleBlocks
+from cutline.passes.candidates import Candidate, starting_weights
+from cutline.passes.descent import HISTORY, descend
 from cutline.settings import AGE_CUTOFFS, CLASSIFIER, SEARCH, Schedule
 from cutline.sources.workspace import gather
 

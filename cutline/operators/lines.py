@@ -42,7 +42,7 @@ def parse_lines(
 
 
 def counting_dropped(on_malformed: str) -> str:
-    """The same policy for a trainer that wants to count the lines it drops, and so must see them."""
+    """The same policy for a trainer that counts the lines it drops, and so must see them."""
     return "keep" if on_malformed == "drop" else on_malformed
 
 

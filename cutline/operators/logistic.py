@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.functions import matrices
-from cutline.operators.blocks import Block, SampleBlocks
-from cutline.operators.candidates import Candidate, labelled_slices, rules_of, starting_weights
+from cutline.functions.matrices import Block
 from cutline.operators.training import cutoff_candidates
+from cutline.passes.blocks import SampleBlocks
+from cutline.passes.candidates import Candidate, labelled_slices, rules_of, starting_weights
+from cutline.passes.totals import count_positives
 from cutline.settings import AGE_CUTOFFS
 
 # A fit stops when a full Newton step promises less than this gain in mean loss.
@@ -53,7 +55,7 @@ def sweep_logistic(
     """
     with SampleBlocks(samples, dim, source) as blocks:
         candidates = cutoff_candidates(cutoffs, np.zeros(dim))
-        positives = blocks.total(partial(_count_positives, rules_of(candidates)))[:, 0]
+        positives = blocks.add_up(partial(count_positives, rules_of(candidates)))[:, 0]
         mixed = [c for c, count in zip(candidates, positives) if 0 < count < blocks.n]
         fitted = _fit(blocks, mixed, np.zeros(dim))
     share = F.col("positives") / F.col("n")
@@ -88,7 +90,7 @@ def _fit(blocks: SampleBlocks, candidates: Sequence[Candidate], ridge: np.ndarra
 
     def measure(stride: int, slots: np.ndarray, trial: np.ndarray) -> _Sums:
         summarise = partial(_sum_derivatives, rules[slots], trial, stride)
-        return _Sums.of(blocks.total(summarise), blocks.dim)
+        return _Sums.of(blocks.add_up(summarise), blocks.dim)
 
     stride = blocks.n // (_START_ROWS_PER_FEATURE * blocks.dim)
     if stride >= _LEAST_STRIDE:
@@ -181,15 +183,8 @@ def _weighted_scatter(factors: np.ndarray, features: np.ndarray) -> np.ndarray:
     return np.tensordot(factors, features[:, None, :] * features, axes=(1, 2))
 
 
-def _count_positives(rules: np.ndarray, blocks: Iterable[Block]) -> np.ndarray:
-    positives = np.zeros((len(rules), 1))
-    for slots, _, labels in labelled_slices(rules, blocks):
-        positives[slots, 0] += labels.sum(axis=1)
-    return positives
-
-
 def _variances(blocks: SampleBlocks) -> np.ndarray:
-    means, mean_squares = blocks.total(partial(_sum_powers, blocks.dim)) / blocks.n
+    means, mean_squares = blocks.add_up(partial(_sum_powers, blocks.dim)) / blocks.n
     return np.maximum(mean_squares - means**2, 0)
 
 

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cutline.functions import matrices
-from cutline.operators.blocks import Block, SampleBlocks
+from cutline.functions.matrices import Block
+from cutline.passes.blocks import SampleBlocks
 from cutline.settings import CLASSIFIER
 
 _BATCHES_PER_BLOCK = 256
@@ -65,7 +66,8 @@ def _train(rows: DataFrame, dim: int, tol: float, max_passes: int, seed: int) ->
     with SampleBlocks(rows, dim) as blocks:
         blocks.require_rows()
         for passes in range(1, max_passes + 1):
-            means = blocks.total(partial(_local_pass, weights, whitening, seed + passes)) / blocks.n
+            local_pass = partial(_local_pass, weights, whitening, seed + passes)
+            means = blocks.add_up(local_pass) / blocks.n
             mse, averaged, scatter = means[0, 0], means[1], means[2:]
             if mse < best_mse:
                 best_mse, best_weights = mse, weights

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cutline.functions import matrices
-from cutline.operators.blocks import full_batches
 from cutline.operators.models import checked_models, weight_matrix
 from cutline.operators.waves import waves
 from cutline.sources.workspace import gather
@@ -58,7 +57,7 @@ def margin_quantiles(
 def _thinned_margins(
     wave: list[Row], dim: int, chunk_rows: int, stride: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in full_batches(batches, chunk_rows):
+    for chunk in matrices.full_batches(batches, chunk_rows):
         features = matrices.to_matrix(chunk["features"], dim)
         for model, weights in zip(wave, weight_matrix(wave, dim)):
             kept = np.sort(matrices.margins(weights[None], features))[:, stride // 2 :: stride]

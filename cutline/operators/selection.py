@@ -1,10 +1,12 @@
 """Reading a search's outcome from its history: each cutoff's best round, and the winner."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cutline.settings import AGE_CUTOFFS, SEARCH, Schedule
+
 
 def capped_error() -> Column:
     """A row's ``mse`` if it is below 1, else 1, so that a null or NaN error never wins."""
@@ -44,3 +46,25 @@ def select_best(errors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .where(F.col("cutoffs_tried") > 0)
         .select(*by, "winner.*", "cutoffs_tried")
     )
+
+
+def search_progress(
+    history: DataFrame,
+    by: Sequence[str],
+    cutoffs: Iterable[float] = AGE_CUTOFFS,
+    schedule: Schedule = SEARCH,
+) -> DataFrame:
+    """Per search ``by``: the ``open_cutoffs`` that it has yet to finish, in ascending order.
+
+    A cutoff is finished by a round that meets the error target, or by its last round unless that
+    was aborted and has no error. A search is ``complete`` when none is open.
+    """
+    wanted, cutoff = F.lit(sorted(cutoffs)), F.col("cutoff")
+    ran_out = (F.col("round_no") >= schedule.max_rounds) & F.col("mse").isNotNull()
+    finishes = F.array_contains(wanted, cutoff) & ((F.col("mse") <= schedule.tol) | ran_out)
+    finished = F.collect_set(F.when(finishes, cutoff))
+    return (
+        history.groupBy(*by)
+        .agg(F.array_except(wanted, finished).alias("open_cutoffs"))
+        .withColumn("complete", F.size("open_cutoffs") == 0)
+    )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cutline.functions.numbers import leading_numbers, to_number
 from cutline.functions.vectors import is_complete
-from cutline.operators.blocks import NoSamplesError
-from cutline.operators.descent import HISTORY
 from cutline.operators.training import sweep
+from cutline.passes.cache import NoSamplesError
+from cutline.passes.descent import HISTORY
 from cutline.settings import LABELLED_DIM, SAMPLE_DIM, SEARCH, Schedule
 
 # The two kinds of trainer: one classifier on labelled lines, and the cutoff search.

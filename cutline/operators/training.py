@@ -7,21 +7,21 @@ models take part, and only a few sums per model leave each task.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutline.functions import matrices
-from cutline.operators.blocks import SampleBlocks
-from cutline.operators.candidates import Candidate, parts_seen, rules_of, starting_weights
-from cutline.operators.descent import HISTORY, descend
+from cutline.functions.vectors import MAX_UNROLLED_DIM
 from cutline.operators.models import checked_models
 from cutline.operators.selection import best_error, select_best
-from cutline.operators.totals import Output, add_totals
-from cutline.operators.waves import waves
+from cutline.operators.waves import small_table, waves
+from cutline.passes.blocks import SampleBlocks
+from cutline.passes.cache import CachedSamples
+from cutline.passes.candidates import Candidate, rules_of, starting_weights
+from cutline.passes.columns import SampleColumns
+from cutline.passes.descent import HISTORY, descend
 from cutline.settings import AGE_CUTOFFS, CLASSIFIER, SEARCH, Schedule
 from cutline.sources.workspace import gather
 
@@ -57,13 +57,14 @@ def fit(
     models resumes on its own. ``on_probability`` compares labels with probabilities instead of
     predictions, which is logistic regression. Raises ``NoSamplesError`` without samples.
     """
-    output = matrices.probabilities if on_probability else matrices.predictions
     if isinstance(init, DataFrame):
+        cache = SampleBlocks(samples, dim)
         candidate_waves = _stored_candidates(init.drop("cutoff"), dim)
     else:
+        cache = cache_for_one_model(samples, dim)
         candidate_waves = [[Candidate(0, ones_unless(init, dim))]]
-    with SampleBlocks(samples, dim) as blocks:
-        return train_in_waves(blocks, candidate_waves, schedule, output)
+    with cache:
+        return train_in_waves(cache, candidate_waves, schedule, on_probability)
 
 
 def sweep(
@@ -88,44 +89,44 @@ def sweep(
         return Run(train_in_waves(blocks, candidate_waves, schedule).history, searched=True)
 
 
-def train(blocks: SampleBlocks, candidates: Sequence[Candidate], schedule: Schedule) -> Run:
-    """Train the candidates side by side."""
-    return train_in_waves(blocks, [candidates], schedule)
+def cache_for_one_model(samples: DataFrame, dim: int) -> CachedSamples:
+    """The cache for training a single label model: plain SQL, unless the vectors are too long."""
+    return SampleColumns(samples, dim) if dim <= MAX_UNROLLED_DIM else SampleBlocks(samples, dim)
 
 
 def train_in_waves(
-    blocks: SampleBlocks,
+    cache: CachedSamples,
     candidate_waves: Iterable[Sequence[Candidate]],
     schedule: Schedule,
-    output: Output = matrices.predictions,
+    on_probability: bool = False,
 ) -> Run:
-    """Train wave after wave of candidates on the same blocks, as one run."""
-    blocks.require_rows()
+    """Train wave after wave of candidates on the same cached samples, as one run."""
+    cache.require_rows()
     histories = (
-        history_of(train_rounds(blocks, candidates, schedule, output=output))
+        history_of(train_rounds(cache, candidates, schedule, on_probability=on_probability))
         for candidates in candidate_waves
     )
-    return Run(gather(map(blocks.spark.createDataFrame, histories)))
+    return Run(gather(small_table(cache.spark, history) for history in histories))
 
 
 def train_rounds(
-    blocks: SampleBlocks,
+    cache: CachedSamples,
     candidates: Sequence[Candidate],
     schedule: Schedule,
     first_round: int = 1,
-    output: Output = matrices.predictions,
+    on_probability: bool = False,
 ) -> Iterator[pa.Table]:
     """Train the candidates, handing over each round's history rows before the next begins."""
     if not candidates:
         return
-    blocks.require_rows()
-    weights, rules = starting_weights(candidates, blocks.dim), rules_of(candidates)
+    cache.require_rows()
+    weights, rules = starting_weights(candidates, cache.dim), rules_of(candidates)
     steps = np.empty_like(weights)
     for row, candidate in zip(steps, candidates):
         row[:] = schedule.step_size if candidate.step_size is None else candidate.step_size
 
     def measure_slots(slots: np.ndarray, current: np.ndarray) -> np.ndarray:
-        return _pass(blocks, rules[slots], current, output)
+        return cache.totals(rules[slots], current, on_probability)
 
     for outcome in descend(measure_slots, weights, schedule, steps, first_round):
         present = [candidates[slot] for slot in outcome.slots]
@@ -133,10 +134,10 @@ def train_rounds(
 
 
 def last_rounds(
-    blocks: SampleBlocks, candidates: Sequence[Candidate], schedule: Schedule
+    cache: CachedSamples, candidates: Sequence[Candidate], schedule: Schedule
 ) -> pa.Table:
     """Train the candidates and keep only each one's last history row, in order of their ids."""
-    rounds = (rows.filter(rows["finished"]) for rows in train_rounds(blocks, candidates, schedule))
+    rounds = (rows.filter(rows["finished"]) for rows in train_rounds(cache, candidates, schedule))
     return history_of(rounds).sort_by("model_id")
 
 
@@ -145,10 +146,10 @@ def history_of(rounds: Iterable[pa.Table]) -> pa.Table:
     return pa.concat_tables([HISTORY.empty_table(), *rounds]).combine_chunks()
 
 
-def measure(blocks: SampleBlocks, candidates: Sequence[Candidate]) -> np.ndarray:
+def measure(cache: CachedSamples, candidates: Sequence[Candidate]) -> np.ndarray:
     """Each candidate's totals ``N``, ``SSE`` and ``GRADIENT`` at its weights, in one pass."""
-    weights = starting_weights(candidates, blocks.dim)
-    return _pass(blocks, rules_of(candidates), weights, matrices.predictions)
+    weights = starting_weights(candidates, cache.dim)
+    return cache.totals(rules_of(candidates), weights, on_probability=False)
 
 
 def cutoff_candidates(cutoffs: Iterable[float], weights: Sequence[float]) -> list[Candidate]:
@@ -164,9 +165,3 @@ def ones_unless(init: Sequence[float] | None, dim: int) -> Sequence[float]:
 def _stored_candidates(models: DataFrame, dim: int) -> Iterator[list[Candidate]]:
     for wave in waves(checked_models(models, dim), dim):
         yield [Candidate(model.model_id, model.weights, model.cutoff) for model in wave]
-
-
-def _pass(
-    blocks: SampleBlocks, rules: np.ndarray, weights: np.ndarray, output: Output
-) -> np.ndarray:
-    return blocks.total(partial(add_totals, rules, weights, output), parts_seen(rules))

@@ -1,18 +1,25 @@
 """Trying variants of one training job side by side. All variants share every pass."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutline.operators.blocks import SampleBlocks
-from cutline.operators.candidates import Candidate
 from cutline.operators.gradients import evaluate
 from cutline.operators.selection import best_error
-from cutline.operators.totals import SSE, N
-from cutline.operators.training import last_rounds, measure, sweep, train
+from cutline.operators.training import (
+    cutoff_candidates,
+    last_rounds,
+    measure,
+    sweep,
+    train_in_waves,
+)
+from cutline.passes.blocks import SampleBlocks
+from cutline.passes.candidates import Candidate, rules_of
+from cutline.passes.totals import SSE, N, count_positives
 from cutline.settings import AGE_CUTOFFS, CLASSIFIER, SEARCH, Schedule
 
 ALL_FEATURES = -1
@@ -48,7 +55,7 @@ def ablate_features(samples: DataFrame, dim: int, schedule: Schedule = CLASSIFIE
         used = 1.0 * (np.arange(dim) != left_out)
         candidates.append(Candidate(left_out, used, step_size=used * schedule.step_size))
     with SampleBlocks(samples, dim) as blocks:
-        history = train(blocks, candidates, schedule).history
+        history = train_in_waves(blocks, [candidates], schedule).history
     return history.groupBy(F.col("model_id").cast("int").alias("left_out")).agg(
         F.max("n").alias("n"),
         F.max("round_no").alias("rounds"),
@@ -108,3 +115,28 @@ def sweep_with_holdout(
         "best_mse",
         "test_mse",
     )
+
+
+def sweep_against_guessing(
+    samples: DataFrame,
+    dim: int,
+    source: str | Column,
+    cutoffs: Iterable[float] = AGE_CUTOFFS,
+    schedule: Schedule = SEARCH,
+) -> DataFrame:
+    """Search, and set each cutoff's best round against always guessing its larger class.
+
+    Adds that guess's ``baseline_mse`` to the rows of ``best_error``, and ``lift``, the share of
+    rows by which the model does better. A cutoff that leaves one class nearly empty has a low
+    error but no lift.
+    """
+    candidates = cutoff_candidates(cutoffs, np.ones(dim))
+    with SampleBlocks(samples, dim, source) as blocks:
+        history = train_in_waves(blocks, [candidates], schedule).history
+        counts = blocks.add_up(partial(count_positives, rules_of(candidates)))
+    positives = F.get(F.lit(counts[:, 0]), F.col("model_id").cast("int"))
+    return (
+        best_error(history)
+        .withColumn("baseline_mse", F.least(positives, F.col("n") - positives) / F.col("n"))
+        .withColumn("lift", F.col("baseline_mse") - F.col("best_mse"))
+    )

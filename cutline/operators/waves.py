@@ -10,6 +10,7 @@ from itertools import batched
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # The session setting for the most numbers that are sent to every task at once, and its default.
 MAX_SHIPPED_VALUES = "spark.cutline.maxShippedValues"
@@ -37,10 +38,15 @@ def waves(table: DataFrame, width: int) -> Iterator[list[Row]]:
         yield from map(list, batched(table.toLocalIterator(), wave_size(table.sparkSession, width)))
 
 
+def small_table(spark: SparkSession, rows: pa.Table, schema: StructType | None = None) -> DataFrame:
+    """Rows about one wave as a single partition: one file to write, and no shuffle to aggregate."""
+    return spark.createDataFrame(rows, schema).coalesce(1)
+
+
 def wave_table(wave: list[Row], table: DataFrame) -> DataFrame:
-    """A wave of ``table`` as a DataFrame of one partition, which takes no shuffle to aggregate."""
+    """A wave of ``table`` as a DataFrame again."""
     rows = pa.Table.from_pylist([row.asDict() for row in wave], to_arrow_schema(table.schema))
-    return table.sparkSession.createDataFrame(rows, table.schema).coalesce(1)
+    return small_table(table.sparkSession, rows, table.schema)
 
 
 def fetched(table: DataFrame, width: int) -> DataFrame:

@@ -1,14 +1,12 @@
-"""Samples kept as cached matrix blocks, for jobs that pass over them many times.
+"""Passes in matrix form, for training several models side by side or one on long vectors.
 
-The source is read and parsed once. Each partition keeps its rows in place as dense matrices, so
-a later pass costs a few matrix operations per block instead of work per row and model. Blocks
-lost with an executor are rebuilt from the source like any cached partition.
+Each partition's rows are cached as dense matrices, so a pass costs a few matrix products per block
+instead of an aggregate over one row per sample and model. For a whole cutoff search that is about
+three times as fast.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from cutline.functions.matrices import to_matrix, to_vectors
-from cutline.operators.samples import as_column
+from cutline.functions.matrices import Block, full_batches, to_matrix, to_vectors
+from cutline.passes.cache import CachedSamples, training_rows
+from cutline.passes.candidates import parts_seen
+from cutline.passes.totals import add_totals
 
 # The numbers in a full block.
 _BLOCK_CELLS = 2**19
@@ -26,34 +26,14 @@ _BLOCK_CELLS = 2**19
 # data seldom flows into and out of a Python worker at the same time.
 _HELD_BYTES = 2**27
 
-# Partitions with fewer numbers than this share a task in each pass, as long as no core idles.
-_TASK_CELLS = 2**23
-
-# The most partial sums that a pass collects. Those of more partitions are first added in Spark.
+# The most partial sums that a pass collects. Those of more tasks are first added in Spark.
 MAX_PARTIALS = 32
 
 _PARTIAL_SCHEMA = StructType().add("slot", LongType()).add("sums", ArrayType(DoubleType()))
 
 
-class NoSamplesError(ValueError):
-    """There is not a single row to train on."""
-
-
-class Block(NamedTuple):
-    """Samples of one part. ``features`` has a row per feature and a column per sample."""
-
-    part: int
-    features: np.ndarray
-    target: np.ndarray
-
-
-class SampleBlocks:
-    """The cached blocks of a samples table. Use it in a ``with`` statement to release them.
-
-    ``target`` is the label, or the value that labels are derived from. ``part`` numbers a bounded
-    set of subsets, such as folds or months, that models can be confined to. ``counts`` has the
-    rows per part. Rows without features or target are only counted, in ``skipped``.
-    """
+class SampleBlocks(CachedSamples):
+    """Samples cached as one matrix per block of rows, each block within a single part."""
 
     def __init__(
         self,
@@ -62,59 +42,27 @@ class SampleBlocks:
         target: str | Column = "label",
         part: str | Column | None = None,
     ):
-        self.spark = samples.sparkSession
-        self.dim = dim
-        rows = samples.select(
-            (F.lit(0) if part is None else as_column(part)).cast("long").alias("part"),
-            "features",
-            as_column(target).cast("double").alias("target"),
-        )
-        self._blocks = rows.mapInArrow(partial(_pack, dim), "part long, rows long, cells binary")
-
-    def __enter__(self) -> "SampleBlocks":
-        self._blocks.persist()
-        try:
-            census = (
-                self._blocks.select("part", "rows", F.spark_partition_id().alias("partition"))
-                .groupBy("part")
-                .agg(F.sum("rows").alias("rows"), F.max("partition").alias("partition"))
-                .collect()
-            )
-        except BaseException:
-            self._blocks.unpersist()
-            raise
-        self.counts = {row.part: row.rows for row in census}
-        self.skipped = self.counts.pop(None, 0)
-        self.n = sum(self.counts.values())
-        partitions = 1 + max((row.partition for row in census), default=0)
-        full_tasks = math.ceil(self.n * self.dim / _TASK_CELLS)
-        self._tasks = min(partitions, max(full_tasks, self.spark.sparkContext.defaultParallelism))
-        shared = self._tasks < partitions
-        self._per_task = self._blocks.coalesce(self._tasks) if shared else self._blocks
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._blocks.unpersist()
-
-    def require_rows(self) -> None:
-        """Raise :class:`NoSamplesError` unless there is a row to train on."""
-        if not self.n:
-            raise NoSamplesError("There is no usable row to train on")
-
-    def total(
+        rows = training_rows(samples, target, part)
+        blocks = rows.mapInArrow(partial(_pack, dim), "part long, rows long, cells binary")
+        super().__init__(blocks, F.col("rows"), dim)
+
+    def totals(self, rules: np.ndarray, weights: np.ndarray, on_probability: bool) -> np.ndarray:
+        """Make one pass for any number of models."""
+        summarise = partial(add_totals, rules, weights, on_probability=on_probability)
+        return self.add_up(summarise, parts_seen(rules))
+
+    def add_up(
         self,
         summarise: Callable[[Iterable[Block]], np.ndarray],
         parts: Sequence[int] | None = None,
     ) -> np.ndarray:
-        """Make one pass: add up the matrices that ``summarise`` makes of each partition's blocks.
+        """Make one pass: add up the matrices that ``summarise`` makes of each task's blocks.
 
-        For no blocks, ``summarise`` must give zeros in its usual shape. With ``parts``, the
-        blocks of other parts never leave the cache.
+        For no blocks, ``summarise`` must give zeros in its usual shape.
         """
-        total, blocks = summarise([]), self._per_task
-        if parts is not None and not self.counts.keys() <= set(parts):
-            blocks = blocks.where(f"part IN ({', '.join(map(str, parts))})")
-        partials = blocks.mapInArrow(partial(_summarise, summarise, self.dim), _PARTIAL_SCHEMA)
+        total = summarise([])
+        per_task = partial(_summarise, summarise, self.dim)
+        partials = self._scan(parts).mapInArrow(per_task, _PARTIAL_SCHEMA)
         if self._tasks > MAX_PARTIALS:
             sums = ", ".join(f"sum(sums[{j}])" for j in range(total.shape[1]))
             partials = (
@@ -128,19 +76,6 @@ class SampleBlocks:
         return total
 
 
-def full_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """Join a task's batches until they have this many rows, to make fewer and larger matrices."""
-    pending, pending_rows = [], 0
-    for batch in batches:
-        pending.append(batch)
-        pending_rows += len(batch)
-        if pending_rows >= rows:
-            yield pa.concat_batches(pending)
-            pending, pending_rows = [], 0
-    if pending:
-        yield pa.concat_batches(pending)
-
-
 def _pack(dim: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, held_bytes = [], 0
     for block in _block_rows(dim, batches):

@@ -6,8 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from cutline.functions.matrices import cache_sized
-from cutline.operators.blocks import Block
+from cutline.functions.matrices import Block, cache_sized
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from cutline.functions.matrices import to_vectors
-from cutline.operators.totals import GRADIENT, SSE, N
+from cutline.passes.totals import GRADIENT, SSE, N
 from cutline.settings import Schedule
 
 # One row per model and round. The weights, sse and mse are those after the round's update, and

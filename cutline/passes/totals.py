@@ -1,23 +1,21 @@
 """What a task adds up for each model: its rows, their squared error and their gradient."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 import numpy as np
 
-from cutline.operators.blocks import Block
-from cutline.operators.candidates import labelled_slices
+from cutline.functions.matrices import Block, predictions, probabilities
+from cutline.passes.candidates import labelled_slices
 
 # The columns of a totals matrix, which has one row per model.
 N, SSE, GRADIENT = 0, 1, slice(2, None)
 
-# What a model puts out for each sample, to be compared with the label.
-Output = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
 
 def add_totals(
-    rules: np.ndarray, weights: np.ndarray, output: Output, blocks: Iterable[Block]
+    rules: np.ndarray, weights: np.ndarray, blocks: Iterable[Block], on_probability: bool = False
 ) -> np.ndarray:
     """The totals matrix over some blocks, for models with these ``rules_of`` and ``weights``."""
+    output = probabilities if on_probability else predictions
     totals = np.zeros((len(weights), GRADIENT.start + weights.shape[1]))
     with np.errstate(all="ignore"):
         for slots, features, labels in labelled_slices(rules, blocks):
@@ -26,3 +24,11 @@ def add_totals(
             totals[slots, SSE] += np.einsum("ms,ms->m", residuals, residuals)
             totals[slots, GRADIENT] += residuals @ features.T
     return totals
+
+
+def count_positives(rules: np.ndarray, blocks: Iterable[Block]) -> np.ndarray:
+    """The rows of some blocks that have label 1, in one column with a row per model."""
+    positives = np.zeros((len(rules), 1))
+    for slots, _, labels in labelled_slices(rules, blocks):
+        positives[slots, 0] += labels.sum(axis=1)
+    return positives

@@ -12,7 +12,7 @@ from cutline.operators.labels import latest_reports, relabel
 from cutline.operators.metrics import calibration, confusion, error_cube, most_confident_errors
 from cutline.operators.models import usable_models
 from cutline.operators.ranking import best_threshold, roc_auc
-from cutline.operators.scoring import predict, residuals
+from cutline.operators.scoring import residuals
 from cutline.plans.inputs import (
     age,
     binary,
@@ -79,8 +79,8 @@ def best_decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_site_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's error by site and month, with subtotals, against the error target."""
     month_start = F.trunc(F.col("observed_at").cast("date"), "month")
-    samples = trainable(read_table(spark, data_dir, "samples")).withColumn("month_start", month_start)
-    errors = residuals(samples, newest_label_model(spark, data_dir), SAMPLE_DIM)
+    samples = read_table(spark, data_dir, "samples").withColumn("month_start", month_start)
+    errors = residuals(trainable(samples), newest_label_model(spark, data_dir), SAMPLE_DIM)
     return error_cube(errors, {"site": "site", "month": "month_start"}).select(
         *("grain", "site", "month_start", "n", "sse", "mse"),
         (F.col("mse") <= CLASSIFIER.tol).alias("on_target"),
@@ -117,8 +117,8 @@ def evaluate_with_reported_labels(
 
 def _with_finite_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """All samples, with any label that is not finite taken away. Cutoff models need none."""
-    label = F.col("label")
-    return read_table(spark, data_dir, "samples").withColumn("label", F.when(is_finite(label), label))
+    finite_label = F.when(is_finite(F.col("label")), F.col("label"))
+    return read_table(spark, data_dir, "samples").withColumn("label", finite_label)
 
 
 def _all_models(spark: SparkSession, data_dir: str) -> DataFrame:

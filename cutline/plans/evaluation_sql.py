@@ -89,10 +89,12 @@ FROM (SELECT *, date_trunc('month', observed_at)::DATE AS month_start
       FROM {scored(FINITE_SAMPLES, NEWEST_MODEL)} WHERE isfinite(label))
 GROUP BY CUBE (site, month_start) HAVING n > 0"""
 
+_DELIVERIES = f"(SELECT *, row_number() OVER () AS delivery FROM {BINARY_SAMPLES})"
+
 COMPARE_MODEL_PAIRS = f"""
 WITH answers AS MATERIALIZED (
     SELECT delivery, model_id, prediction = label AS correct
-    FROM {scored(f"(SELECT *, row_number() OVER () AS delivery FROM {BINARY_SAMPLES})", LABEL_MODELS)})
+    FROM {scored(_DELIVERIES, LABEL_MODELS)})
 SELECT a.model_id AS model_a, b.model_id AS model_b,
        count(*) FILTER (a.correct AND b.correct) AS both_right,
        count(*) FILTER (a.correct AND NOT b.correct) AS only_a_right,
@@ -112,7 +114,8 @@ _RELABELLED = f"""(
     SELECT {X7}, report_id IS NOT NULL AS reported, if(reported, r.label, s.label) AS label
     FROM (SELECT DISTINCT ON (sample_id) * FROM {FINITE_SAMPLES}) AS s
     LEFT JOIN (
-        SELECT DISTINCT ON (sample_id) * FROM label_reports ORDER BY reported_at DESC, report_id DESC
+        SELECT DISTINCT ON (sample_id) * FROM label_reports
+        ORDER BY reported_at DESC, report_id DESC
     ) AS r USING (sample_id))"""
 
 EVALUATE_WITH_REPORTED_LABELS = f"""

@@ -68,7 +68,8 @@ LABELLED_ROWS = f"""(
 
 def samples(where: str, table: str = "samples", positions: Sequence[int] = SEVEN) -> str:
     """Typed samples with their features as the columns ``x#``."""
-    return f"(SELECT *, {each('features[# + 1]::DOUBLE AS x#', positions)} FROM {table} WHERE {where})"
+    columns = each("features[# + 1]::DOUBLE AS x#", positions)
+    return f"(SELECT *, {columns} FROM {table} WHERE {where})"
 
 
 COMPLETE_SAMPLES = samples(complete("features"))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.operators.blocks import NoSamplesError
 from cutline.operators.logistic import fit_logistic, sweep_logistic
 from cutline.operators.minibatch import fit_minibatch
 from cutline.operators.scoring import score
+from cutline.passes.cache import NoSamplesError
 from cutline.plans.inputs import (
     READINGS,
     binary,
@@ -30,7 +30,9 @@ _WIDE_PENALTY = WIDE_DIM / 4
 _HOLDOUT_EVERY = 5
 
 
-def learn_logistic_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def learn_logistic_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Fit and store a converged logistic model, whose probabilities can be taken at face value."""
     model = fit_logistic(binary(read_table(spark, data_dir, "samples")), SAMPLE_DIM)
     write_models(model, output or new_folder(spark, "logistic-model"), "overwrite")

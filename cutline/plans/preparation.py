@@ -20,7 +20,8 @@ def read_labelled_samples(
     spark: SparkSession, data_dir: str, on_malformed: str = "drop"
 ) -> DataFrame:
     """Read a folder of labelled text: three features and the label for each well-formed line."""
-    samples = read_samples(spark, labelled_text(spark, data_dir), LABELLED_DIM, True, on_malformed)
+    text = labelled_text(spark, data_dir)
+    samples = read_samples(spark, text, LABELLED_DIM, on_malformed=on_malformed)
     return samples.select(*numbered("features", "x", LABELLED_DIM), "label")
 
 
@@ -30,7 +31,8 @@ def read_sweep_folders(
     """Read many folders of unlabelled text as one data set, repeats kept, and store it typed."""
     root = new_folder(spark, "sweep-text")
     write_line_folders(read_table(spark, data_dir, "sweep_lines"), root)
-    samples = parse_lines(read_line_folders(spark, root), SAMPLE_DIM, False, on_malformed)
+    lines = read_line_folders(spark, root)
+    samples = parse_lines(lines, SAMPLE_DIM, labelled=False, on_malformed=on_malformed)
     typed = samples.select("folder", *numbered("features", "x", SAMPLE_DIM))
     return VersionedTable(spark, output or new_folder(spark, "typed")).replace(typed).read()
 
@@ -46,7 +48,8 @@ def quarantine_malformed_lines(
             *("line_id", "file_name", "line_no", "line", "reason", "bad_field"),
         )
 
-    lines = malformed("sweep_lines", SAMPLE_DIM).union(malformed("labelled_lines", LABELLED_DIM + 1))
+    unlabelled = malformed("sweep_lines", SAMPLE_DIM)
+    lines = unlabelled.unionByName(malformed("labelled_lines", LABELLED_DIM + 1))
     return VersionedTable(spark, output or new_folder(spark, "quarantine")).replace(lines).read()
 
 

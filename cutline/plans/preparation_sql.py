@@ -35,7 +35,8 @@ GROUP BY folder, file_name"""
 
 PROFILES_TO_SAMPLES = f"""
 SELECT subject_id,
-       [1e0, age::DOUBLE, baseline::DOUBLE, is_member::DOUBLE, {number("intake_score")}] AS features,
+       [1e0, age::DOUBLE, baseline::DOUBLE, is_member::DOUBLE, {number("intake_score")}]
+           AS features,
        label::DOUBLE AS label
 FROM subject_profiles"""
 
@@ -53,7 +54,8 @@ LABEL_BY_CUTOFF = f"""
 SELECT sample_id, x2 AS age, {reaches("x2", "15")} AS label FROM {COMPLETE_SAMPLES}"""
 
 CUTOFF_CLASS_BALANCE = f"""
-SELECT cutoff::INTEGER AS cutoff, count(*) AS n, sum({reaches("x2", "cutoff")})::BIGINT AS positives,
+SELECT cutoff::INTEGER AS cutoff, count(*) AS n,
+       sum({reaches("x2", "cutoff")})::BIGINT AS positives,
        n - positives AS negatives, least(positives, negatives) / n AS baseline_mse
 FROM {SWEEP_ROWS}, range(46) AS cutoffs(cutoff)
 GROUP BY cutoff"""

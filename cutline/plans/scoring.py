@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cutline.functions.vectors import numbered
+from cutline.jobs.classify import classify_with_models
 from cutline.operators.ensembles import predict_as_of, vote_across_cutoffs
 from cutline.operators.models import newest_per_cutoff, usable_models
 from cutline.operators.scoring import predict, residuals, score
@@ -10,6 +12,7 @@ from cutline.plans.inputs import (
     newest_label_model,
     stored_cutoff_models,
     stored_label_models,
+    sweep_text,
 )
 from cutline.settings import SAMPLE_DIM, WIDE_DIM
 from cutline.sources.tables import read_table
@@ -31,6 +34,16 @@ def predict_samples(spark: SparkSession, data_dir: str, output: str | None = Non
     return table.replace(predicted.select("sample_id", "model_id", "prediction")).read()
 
 
+def classify_text_folders(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Classify folders of raw text with the newest sound model, without a typed table between."""
+    text, model = sweep_text(spark, data_dir), newest_label_model(spark, data_dir)
+    output = output or new_folder(spark, "classified")
+    classified = classify_with_models(spark, text, model, output, on_malformed="drop")
+    return classified.select(*numbered("features", "x", SAMPLE_DIM), "margin", "prediction")
+
+
 def sample_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled sample's residual and squared error under every stored label model."""
     models = stored_label_models(spark, data_dir, finite=False)

@@ -6,7 +6,9 @@ from cutline.plans.inputs_sql import (
     LABEL_MODELS,
     NEWEST_MODEL,
     PREDICTION,
+    SWEEP_ROWS,
     WIDE,
+    X7,
     complete,
     margin,
     models,
@@ -21,6 +23,8 @@ SCORE_SAMPLES = f"SELECT sample_id, model_id, margin, probability FROM {_SCORED}
 PREDICT_SAMPLES = f"""
 SELECT sample_id, model_id, prediction FROM {scored(COMPLETE_SAMPLES, NEWEST_MODEL)}"""
 
+CLASSIFY_TEXT_FOLDERS = f"SELECT {X7}, margin, prediction FROM {scored(SWEEP_ROWS, NEWEST_MODEL)}"
+
 SAMPLE_RESIDUALS = f"""
 SELECT sample_id, model_id, label, prediction, prediction - label AS residual,
        residual * residual AS squared_error
@@ -35,7 +39,8 @@ FROM {scored(_VECTORS, models(complete("weights", 128), WIDE), positions=WIDE)}"
 _DELIVERIES = f"(SELECT *, row_number() OVER () AS delivery FROM {COMPLETE_SAMPLES})"
 _NEWEST_PER_CUTOFF = f"""(
     FROM {CUTOFF_MODELS}
-    QUALIFY row_number() OVER (PARTITION BY cutoff ORDER BY published_at DESC, model_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY cutoff ORDER BY published_at DESC, model_id DESC) = 1
+)"""
 
 APPLY_ALL_CUTOFF_MODELS = f"""
 SELECT sample_id, count(*) FILTER (prediction = 1) AS votes,

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from cutline.jobs.search import search_text
 from cutline.operators.grouped import sweep_groups
 from cutline.operators.scoring import predict
-from cutline.operators.selection import best_error, select_best
+from cutline.operators.selection import best_error, search_progress, select_best
 from cutline.operators.training import sweep
-from cutline.operators.tuning import sweep_with_holdout
+from cutline.operators.tuning import sweep_against_guessing, sweep_with_holdout
 from cutline.plans.inputs import (
     READINGS,
     age,
@@ -22,7 +22,13 @@ from cutline.plans.inputs import (
     without_age,
 )
 from cutline.settings import SAMPLE_DIM, SEARCH
-from cutline.sources.runs import read_models, read_run_table, require_unused, write_models, write_run
+from cutline.sources.runs import (
+    read_models,
+    read_run_table,
+    require_unused,
+    write_models,
+    write_run,
+)
 from cutline.sources.tables import read_table
 from cutline.sources.versioned import VersionedTable
 from cutline.sources.workspace import new_folder
@@ -41,11 +47,12 @@ def search_best_cutoff(spark: SparkSession, data_dir: str, output: str | None =
 def search_cutoff_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pause :func:`search_best_cutoff` after one round, start it again, and show every cutoff."""
     folders = sweep_text(spark, data_dir), new_folder(spark, "weights"), new_folder(spark, "answer")
-    search_text(spark, *folders, on_malformed="drop", max_new_rounds=1)
-    history = search_text(spark, *folders, on_malformed="drop").run.history
+    status = search_text(spark, *folders, on_malformed="drop", max_new_rounds=1)
+    if not status.finished:
+        status = search_text(spark, *folders, on_malformed="drop")
     last = F.max_by(F.struct("n", "converged", "weights"), "round_no").alias("last")
     return (
-        history.groupBy("cutoff")
+        status.run.history.groupBy("cutoff")
         .agg(last, F.max("round_no").alias("rounds"), F.min("mse").alias("best_mse"))
         .select("*", "last.*")
         .select(whole_cutoff(), "n", "rounds", "best_mse", "converged", *weight_columns())
@@ -78,6 +85,12 @@ def search_without_age_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_cutoff_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by how much each cutoff's model beats guessing, which a lopsided cutoff cannot fake."""
+    errors = sweep_against_guessing(_samples(spark, data_dir), SAMPLE_DIM, age())
+    return errors.select(whole_cutoff(), "n", "best_mse", "baseline_mse", "lift")
+
+
 def search_cutoff_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search each input folder on its own, to see whether the sources agree on the cutoff."""
     lines = read_table(spark, data_dir, "sweep_lines")
@@ -87,7 +100,9 @@ def search_cutoff_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return winners.select("folder", "n", whole_cutoff(), "best_mse", best_round, *weight_columns())
 
 
-def search_then_classify(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def search_then_classify(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Search the text, store the winning ``model``, and store its ``predictions`` for samples."""
     output = output or new_folder(spark, "classified")
     winner = sweep(_samples(spark, data_dir), SAMPLE_DIM, age()).best
@@ -120,5 +135,10 @@ def best_cutoff_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_best(best_round_per_cutoff(spark, data_dir), by=["run_id"]).drop("entry_id")
 
 
+def audit_search_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each logged run: the cutoffs it never finished, which make its winner provisional."""
+    return search_progress(read_table(spark, data_dir, "round_history"), by=["run_id"])
+
+
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_samples(read_table(spark, data_dir, "sweep_lines"))

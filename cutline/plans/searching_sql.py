@@ -13,8 +13,10 @@ from cutline.plans.inputs_sql import (
     scored,
     training,
 )
+from cutline.plans.preparation_sql import CUTOFF_CLASS_BALANCE
 
 _READINGS = (0, 1, 3, 4, 5, 6)
+_CUTOFFS = "(SELECT range::INT AS cutoff FROM range(46))"
 _LABEL = reaches("x2", "cutoff")
 _WINNER_FIRST = "best_mse, if(best_mse < 1, cutoff, -cutoff)"
 
@@ -23,7 +25,7 @@ def _search(
     rows: str = SWEEP_ROWS, positions: Sequence[int] = SEVEN, tol: str = "5e-1", per: str = "0"
 ) -> str:
     """Adds ``best``, each cutoff's best round, and ``winner`` to a search per value of ``per``."""
-    starts = f"FROM (SELECT DISTINCT {per} AS own FROM data), (SELECT range::INT AS cutoff FROM range(46))"
+    starts = f"FROM (SELECT DISTINCT {per} AS own FROM data), {_CUTOFFS}"
     clause = training(
         rows,
         positions,
@@ -60,6 +62,11 @@ SELECT cutoff, rounds, best_mse, {each("w#", _READINGS)},
        cutoff = (SELECT cutoff FROM winner) AS is_winner
 FROM best"""
 
+SEARCH_CUTOFF_LIFT = f"""
+{_search()}
+SELECT cutoff, n, best_mse, baseline_mse, baseline_mse - best_mse AS lift
+FROM best JOIN ({CUTOFF_CLASS_BALANCE}) USING (cutoff, n)"""
+
 SEARCH_CUTOFF_PER_FOLDER = f"""
 {_search(per="folder")}
 SELECT own AS folder, n, cutoff, best_mse, best_round, {W7} FROM winner"""
@@ -88,3 +95,11 @@ SELECT run_id, cutoff, best_mse, round_no, weights,
        count(*) OVER (PARTITION BY run_id) AS cutoffs_tried
 FROM ({BEST_ROUND_PER_CUTOFF})
 QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY {_WINNER_FIRST}) = 1"""
+
+AUDIT_SEARCH_RUNS = f"""
+SELECT run_id, coalesce(list(cutoff ORDER BY cutoff) FILTER (done IS NULL), []) AS open_cutoffs,
+       count(done) = 46 AS complete
+FROM (FROM (SELECT DISTINCT run_id FROM round_history), {_CUTOFFS}) LEFT JOIN (
+    SELECT DISTINCT run_id, cutoff, true AS done FROM round_history
+    WHERE mse <= 5e-1 OR (round_no >= 3 AND mse IS NOT NULL)) USING (run_id, cutoff)
+GROUP BY run_id"""

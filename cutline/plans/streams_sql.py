@@ -33,7 +33,8 @@ WHERE observed_at IS NOT NULL GROUP BY model_id, observed_on"""
 
 STREAM_RUNNING_GRADIENTS = f"""
 SELECT model_id, count(*) AS n, avg(r * r) AS mse, {each("sum(r * x#) AS g#", SEVEN)}
-FROM (SELECT *, prediction - {reaches("x2", "cutoff")} AS r FROM {scored(SWEEP_ROWS, CUTOFF_MODELS)})
+FROM (SELECT *, prediction - {reaches("x2", "cutoff")} AS r
+      FROM {scored(SWEEP_ROWS, CUTOFF_MODELS)})
 GROUP BY model_id"""
 
 STREAM_LATEST_PREDICTION = f"""

@@ -74,7 +74,9 @@ def fit_samples(spark: SparkSession, data_dir: str, output: str | None = None) -
     return run.history.select("round_no", "n", "sse", "mse", "converged", *weight_columns())
 
 
-def resume_stored_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def resume_stored_models(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Resume training from every stored label model, to see which still fit and which recover.
 
     The models are stored, loaded and trained, and the run takes their place.

@@ -33,7 +33,8 @@ FIT_ON_PROBABILITY = f"""
 SELECT round_no, n, mse, converged, {W3} FROM history"""
 
 _STEP_SIZES = """
-FROM (VALUES (1, 1e-1), (2, 5e-2), (3, 1e-3), (4, 1e-5), (5, 1e-7)) AS sizes(candidate, step_size)"""
+FROM (VALUES (1, 1e-1), (2, 5e-2), (3, 1e-3), (4, 1e-5), (5, 1e-7))
+     AS sizes(candidate, step_size)"""
 
 SEARCH_STEP_SIZE = f"""
 {training(LABELLED_ROWS, THREE, ones(_STEP_SIZES, THREE), "candidate, step_size", step="step_size")}

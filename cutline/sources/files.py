@@ -63,12 +63,13 @@ class SharedPath:
         draft = self._new_path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
         # A local checksum file would make the file unreadable once somebody edits it by hand.
         local = self._fs.getUri().getScheme() == "file"
-        stream = (self._fs.getRawFileSystem() if local else self._fs).create(draft)
+        file_system = self._fs.getRawFileSystem() if local else self._fs
+        stream = file_system.create(draft)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path):
+        if not file_system.rename(draft, self._path):
             self._rename_over(draft)
 
     def _rename_over(self, draft) -> None:

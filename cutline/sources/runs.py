@@ -1,6 +1,7 @@
 """Stored training runs and models tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cutline.operators.models import checked_models
 from cutline.operators.training import Run
@@ -30,17 +31,19 @@ def write_tables(tables: dict[str, DataFrame], path: str, mode: str = "errorifex
     """Store named tables that belong together, all or none, for :func:`read_run_table`."""
     spark = next(iter(tables.values())).sparkSession
     require_unused(spark, path, mode)
-    with Versions(spark, path).new_version() as folder:
+    schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
+    with Versions(spark, path).new_version(schemas=schemas) as folder:
         for name, rows in tables.items():
             rows.write.parquet(f"{folder}/{name}")
 
 
 def read_run_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """One of the tables stored at a path, such as ``history``, with all its columns."""
-    folders = Versions(spark, path).folders()
-    if not folders:
-        raise FileNotFoundError(f"Nothing has been stored at {path}")
-    return spark.read.parquet(f"{folders[0]}/{table}")
+    version = Versions(spark, path).current()
+    if table not in version.get("schemas", {}):
+        raise FileNotFoundError(f"No table {table!r} has been stored at {path}")
+    reader = spark.read.schema(StructType.fromJson(version["schemas"][table]))
+    return reader.parquet(f"{version['folders'][0]}/{table}")
 
 
 def read_models(spark: SparkSession, path: str, dim: int, table: str = "models") -> DataFrame:

@@ -92,7 +92,7 @@ def write_state_files(states: DataFrame, root: str) -> None:
 
 
 def read_state_files(spark: SparkSession, root: str, trainer: str) -> DataFrame:
-    """Per working folder: ``state_id``, ``trainer`` and the three texts, null for a missing file."""
+    """Per working folder: ``state_id``, ``trainer`` and the three texts, null if missing."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     # A scan yields nothing for an empty file or folder, so these come from the listing.
     listed = files.inputFiles() + [f"/{name}/" for name in SharedPath(spark, root).names()]

@@ -36,7 +36,7 @@ class Versions:
 
     def folders(self) -> list[str]:
         """The folders of the current version. All others under the path may be expired."""
-        return self._current()["folders"]
+        return self.current()["folders"]
 
     @contextmanager
     def new_version(
@@ -50,7 +50,8 @@ class Versions:
         name = attempt if change is None else quote(change, safe="")
         (self._records / f"{version}-{name}").write_bytes(json.dumps(record).encode())
 
-    def _current(self) -> dict:
+    def current(self) -> dict:
+        """The ``folders`` of the current version, and the details that were stored with it."""
         names = self._records.names()
         record = json.loads((self._records / names[-1]).read_bytes()) if names else {"folders": []}
         return record | {"folders": [f"{self.path}/{name}" for name in record["folders"]]}
@@ -65,16 +66,16 @@ class VersionedTable(Versions):
 
     def read(self) -> DataFrame:
         """The rows as of the last completed write."""
-        return self._read(self._current())
+        return self._read(self.current())
 
     def read_last_write(self) -> DataFrame:
         """Only the rows that the last completed write brought."""
-        current = self._current()
+        current = self.current()
         return self._read(current | {"folders": current["folders"][-1:]})
 
     def read_before_last_write(self) -> DataFrame:
         """The rows that the last completed write was added to."""
-        current = self._current()
+        current = self.current()
         return self._read(current | {"folders": current["folders"][:-1]})
 
     def replace(self, rows: DataFrame, change: str | None = None) -> Self:
@@ -123,7 +124,7 @@ class MergedTable(VersionedTable):
         if len(self.folders()) < self._max_folders:
             self.append(changes, change)
         else:
-            stored = super()._read(self._current())
+            stored = super()._read(self.current())
             self.replace(self._combine(stored.unionByName(changes)), change)
         return self
 

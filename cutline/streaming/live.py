@@ -7,9 +7,9 @@ The classifier looks the model up once per batch and can only ever find a comple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutline.operators.blocks import NoSamplesError
 from cutline.operators.scoring import predict
 from cutline.operators.training import fit
+from cutline.passes.cache import NoSamplesError
 from cutline.settings import CLASSIFIER, Schedule
 from cutline.sources.versioned import VersionedTable
 from cutline.streaming.job import StreamJob, for_each_batch, no_rows_like
@@ -35,11 +35,13 @@ def keep_training(
     def train(batch: DataFrame, change: str) -> None:
         if published.has(change):
             return
+        current = published.read().first()
         try:
-            trained = fit(batch, dim, published.read(), schedule).models
+            trained = fit(batch, dim, current.weights, schedule).models
         except NoSamplesError:
             return
-        published.replace(trained.withColumn("model_id", F.col("model_id") + 1), change)
+        next_id = F.lit(current.model_id + 1).cast("long")
+        published.replace(trained.withColumn("model_id", next_id), change)
 
     return for_each_batch(samples.select("features", "label"), folder, train, published.read)
 

@@ -10,7 +10,7 @@ from cutline.sources.workspace import new_folder
 
 
 class Replay:
-    """The rows of a table, unchanged, delivered to ``stream`` one ``period`` of ``time`` at once."""
+    """A table's rows, unchanged, delivered to ``stream`` by ``period`` of their ``time``."""
 
     def __init__(self, rows: DataFrame, time: str, period: str = "month"):
         spark = rows.sparkSession

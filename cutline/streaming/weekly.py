@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutline.operators.blocks import SampleBlocks
-from cutline.operators.candidates import Candidate
-from cutline.operators.totals import GRADIENT, SSE, N
 from cutline.operators.training import measure
+from cutline.passes.blocks import SampleBlocks
+from cutline.passes.candidates import Candidate
+from cutline.passes.totals import GRADIENT, SSE, N
 from cutline.settings import CLASSIFIER
 from cutline.sources.ledger import Ledger
 from cutline.sources.versioned import VersionedTable

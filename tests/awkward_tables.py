@@ -25,7 +25,8 @@ _TYPES = {
 }
 
 # Folder names that a file system or Spark's partition discovery would like to change.
-FOLDERS = ["plain", "Plain", "", " ", "007", "a/b=c%2F*", "站点", "_hidden", "__HIVE_DEFAULT_PARTITION__"]
+FOLDERS = ["plain", "Plain", "", " ", "007", "a/b=c%2F*", "站点", "_hidden"]
+FOLDERS += ["__HIVE_DEFAULT_PARTITION__"]
 
 # Deliberately corrupted or unusual fields.
 NOT_NUMBERS = ["", " ", "NA", '"1"', "1 2", "1_0", " 1", "−1", "١", "1e", ".", "+", "1 "]
@@ -46,7 +47,8 @@ def write_table(folder, name, rows, file=None):
     """Write tuples as a standard table, or as one more ``file`` of it."""
     columns = [column.split() for column in SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, _TYPES[kind]) for column, kind in columns])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, schema)
     path = folder / f"{name}.parquet"
     if file is not None:
         path.mkdir(parents=True, exist_ok=True)
@@ -112,8 +114,9 @@ def _line(dice, numbers):
 
 
 def _sweep_lines(dice):
-    lines = [(dice.choice(["plain"] * 4 + FOLDERS), _line(dice, _features(dice))) for _ in range(400)]
-    lines += [("junk", "x0,x1,x2,x3,x4,x5,x6"), ("junk", " \t"), ("junk", ",,,,,,"), ("junk", "a,2")]
+    folders = ["plain"] * 4 + FOLDERS
+    lines = [(dice.choice(folders), _line(dice, _features(dice))) for _ in range(400)]
+    lines += [("junk", line) for line in ("x0,x1,x2,x3,x4,x5,x6", " \t", ",,,,,,", "a,2")]
     lines += [("hopeless", "0,0,-0.00000001,0,0,0,0"), *lines[:20]]
     return [
         (2**40 + number, folder, f"file-{number % 3}", number + 1, _time(dice), line)
@@ -132,7 +135,8 @@ def _labelled_lines(dice):
 
 def _saved_states():
     seven = "1,-2,0.5,0,3,-1,2"
-    singles = ["", "\n", None, "1,2", "1,2,3,junk", " 1 ,2e0,-3\r9", "NaN,1,1", "Infinity,0,0", "\n1,2,3"]
+    singles = ["", "\n", None, "1,2", "1,2,3,junk", " 1 ,2e0,-3\r9"]
+    singles += ["NaN,1,1", "Infinity,0,0", "\n1,2,3"]
     states = [("single", text, None, None) for text in singles] + [("single", "0,1,0", "x", "y")]
     cutoffs = ["7", "+7\n", "-1", "007", " 7", "7.0", "", None, "1234567890", "٧", "7 "]
     states += [("sweep", seven, cutoff, "1") for cutoff in cutoffs]
@@ -170,7 +174,7 @@ def _samples(dice):
 
 def _label_reports(dice, samples):
     fortnight, tick = timedelta(days=14), timedelta(microseconds=1)
-    delays = [timedelta(0), -tick, fortnight, fortnight + tick, timedelta(days=2), timedelta(days=2)]
+    delays = [timedelta(0), -tick, fortnight, fortnight + tick, *[timedelta(days=2)] * 2]
     rows = []
     for report_id in range(250):
         sample_id, _, _, observed, *_ = dice.choice(samples)
@@ -218,14 +222,15 @@ def _stored_models(dice):
         (None, good, EDGE_TIMES[4]),
     ]
     late = datetime(2025, 7, 1)
-    unsound = [None, [], good[:6], [*good, 1.0], [None, *good[1:]], [NAN, *good[1:]], [INF, *good[1:]]]
+    unsound = [None, [], good[:6], [*good, 1.0], *([bad, *good[1:]] for bad in (None, NAN, INF))]
     published += [(None, weights, late) for weights in unsound]
     for cutoff in (0.0, 10.0, 10.0, 20.5, 45.0, NAN, INF):
         weights = [-min(45.0, cutoff), _reading(dice, 0.2), 1.0, 0.0, _reading(dice, 0.3), 0.0, 0.0]
         published.append((cutoff, weights, START))
     published += [(20.5, [NAN] * 7, late), (30.0, None, late)]
     wide = [_reading(dice, 1) / 3 for _ in range(128)]
-    published += [(None, wide, START), (5.0, [NAN, *wide[1:]], START), (None, [None, *wide[1:]], START)]
+    published += [(None, wide, START), (5.0, [NAN, *wide[1:]], START)]
+    published += [(None, [None, *wide[1:]], START)]
     return [(2**33 + number, *model) for number, model in enumerate(published)]
 
 

@@ -26,7 +26,8 @@ def frame(spark, rows, schema):
 
 def labelled(spark, rows):
     """Samples from rows whose last number is the label."""
-    return frame(spark, [(row[:-1], row[-1]) for row in rows], "features array<double>, label double")
+    pairs = [(row[:-1], row[-1]) for row in rows]
+    return frame(spark, pairs, "features array<double>, label double")
 
 
 def unlabelled(spark, rows):
@@ -108,7 +109,7 @@ def count_calls(monkeypatch, owner, method) -> list:
 
 @contextmanager
 def failing_write(name_part, after=0):
-    """Let the body fail when it writes a small file with this in its path, but for the first few."""
+    """Let the body fail at a small file with this in its path, ``after`` some good writes."""
     original, seen = SharedPath.write_bytes, itertools.count()
 
     def write_bytes(path, content):

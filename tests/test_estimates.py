@@ -32,8 +32,9 @@ def test_margin_quantiles(spark, tables):
     rows = estimates.approx_margin_quantiles(spark, tables).collect()
     assert len(rows) == len(estimates.MARGIN_PERCENTS) * len(exact)
     for model_id, pct, n, margin in rows:
-        below, up_to = (np.searchsorted(exact[model_id], margin, side) for side in ("left", "right"))
-        assert n == len(exact[model_id]) and below < up_to
+        margins = exact[model_id]
+        below, up_to = (np.searchsorted(margins, margin, side) for side in ("left", "right"))
+        assert n == len(margins) and below < up_to
         assert below <= (pct / 100 + 0.001) * n + 1 and up_to >= (pct / 100 - 0.001) * n - 1
 
 

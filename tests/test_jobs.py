@@ -13,7 +13,8 @@ from cutline.jobs.model_tables import retrain_by_month
 from cutline.jobs.saved_states import advance_searches, report_errors, update_weights
 from cutline.jobs.search import search_text
 from cutline.jobs.train import train_from_text
-from cutline.operators.blocks import SampleBlocks
+from cutline.passes.blocks import SampleBlocks
+from cutline.passes.cache import CachedSamples
 from cutline.plans import evaluation, preparation, saved_states, scoring, searching
 from cutline.sources.tables import read_table
 from cutline.sources.versioned import VersionedTable
@@ -84,13 +85,14 @@ def test_a_paused_run_continues_and_a_finished_one_rests(spark, tmp_path, monkey
     assert not paused.finished and not (tmp_path / "out").exists()
     assert numbers_in(tmp_path / "weights" / "weights.txt") == UNBROKEN[1][2]
     assert rounds_of(train_from_text(spark, *arguments)) == UNBROKEN
-    reads = count_calls(monkeypatch, SampleBlocks, "__enter__")
+    reads = count_calls(monkeypatch, CachedSamples, "__enter__")
     again = train_from_text(spark, *arguments)
     assert again.converged and rounds_of(again) == UNBROKEN and not reads
 
 
 @pytest.mark.parametrize(
-    "file, after", [("round-", 0), ("round-", 2), ("weights.txt", 1), ("weights.txt", 3), ("error.txt", 0)]
+    "file, after",
+    [("round-", 0), ("round-", 2), ("weights.txt", 1), ("weights.txt", 3), ("error.txt", 0)],
 )
 def test_training_survives_a_failed_write(spark, tmp_path, file, after):
     arguments = folders(tmp_path, SEPARABLE)
@@ -122,7 +124,7 @@ def test_a_search_answers_only_when_all_cutoffs_are_finished(spark, tmp_path, mo
     with failing_write("round-", after=1):
         search_text(spark, *arguments, schedule=STRICT_SEARCH)
     assert not (tmp_path / "out").exists() and not (tmp_path / "weights" / "cutoff.txt").exists()
-    passes = count_calls(monkeypatch, SampleBlocks, "total")
+    passes = count_calls(monkeypatch, SampleBlocks, "totals")
     status = search_text(spark, *arguments, schedule=STRICT_SEARCH)
     assert status.finished and len(passes) == 2
     assert rounds_of(status) == sorted(
@@ -163,7 +165,7 @@ def test_an_answer_that_could_not_be_stored_needs_no_new_search(spark, tmp_path,
     arguments = folders(tmp_path, AGES)
     with failing_write(file):
         search_text(spark, *arguments)
-    reads = count_calls(monkeypatch, SampleBlocks, "__enter__")
+    reads = count_calls(monkeypatch, CachedSamples, "__enter__")
     assert search_text(spark, *arguments).finished and not reads
     assert read_run_table(spark, arguments[2], "best").first().cutoff == 41
     assert (tmp_path / "weights" / "cutoff.txt").read_text() == "41\n"
@@ -224,7 +226,11 @@ def test_a_rerun_of_one_month_replaces_it(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "plan",
-    [scoring.predict_samples, evaluation.step_stored_models, evaluation.evaluate_with_reported_labels],
+    [
+        scoring.predict_samples,
+        evaluation.step_stored_models,
+        evaluation.evaluate_with_reported_labels,
+    ],
 )
 def test_running_a_plan_twice_changes_nothing(spark, awkward_tables, tmp_path, plan):
     first = plan(spark, awkward_tables, str(tmp_path)).collect()
@@ -253,7 +259,8 @@ def test_saved_states_become_models_that_scoring_can_load(spark, small_tables, t
     states = saved_states.read_saved_states(spark, small_tables, str(tmp_path))
     for trainer, samples in (("single", SEPARABLE), ("sweep", by_hand.with_cutoff(AGES, 2, 9))):
         dim, usable = len(samples[0]) - 1, states.where(f"usable and trainer = '{trainer}'")
-        scored = score(labelled(spark, samples), read_models(spark, str(tmp_path), dim, trainer), dim)
+        models = read_models(spark, str(tmp_path), dim, trainer)
+        scored = score(labelled(spark, samples), models, dim)
         assert scored.count() == len(samples) * usable.count() > 0
 
 
@@ -294,3 +301,13 @@ def test_saved_state_commands(spark, tmp_path, capsys):
     assert "0.3333" in capsys.readouterr().out
     assert main(["advance", data, states, "second", "--dim", "3"]) == SUCCESS
     assert numbers_in(tmp_path / "states" / "7" / "error.txt") < [1]
+
+
+def test_listing_and_running_plans(spark, small_tables, tmp_path, capsys):
+    assert main(["plans"]) == SUCCESS
+    assert "predict_samples" in capsys.readouterr().out
+    output, saved = str(tmp_path / "out"), str(tmp_path / "saved")
+    options = ["--output", output, "--save", saved]
+    assert main(["run", "predict_samples", small_tables, *options]) == SUCCESS
+    assert spark.read.parquet(saved).count() == VersionedTable(spark, output).read().count() > 0
+    assert main(["run", "feature_health", small_tables, "--output", output]) == FAILED

@@ -47,7 +47,8 @@ def assert_converged(features, labels, weights, reported_loss):
 
 def test_logistic_model(spark, tables, tmp_path):
     rows = matrix(tables, f"SELECT {inputs_sql.X7}, label FROM {inputs_sql.BINARY_SAMPLES}")
-    n, *weights, loss, error_rate = learning.learn_logistic_model(spark, tables, str(tmp_path)).first()
+    model = learning.learn_logistic_model(spark, tables, str(tmp_path))
+    n, *weights, loss, error_rate = model.first()
     assert n == len(rows) and error_rate == by_hand.error(rows.tolist(), weights)
     assert_converged(rows[:, :7], rows[:, 7], weights, loss)
     assert read_models(spark, str(tmp_path), 7).first().weights == weights
@@ -96,7 +97,8 @@ def test_a_cutoff_with_one_class_is_left_out(spark, tmp_path):
     line_id, *place, _ = awkward_rows()["sweep_lines"][0]
     lines = [(line_id + age, *place, f"1,{age},{age},0,0,0,0") for age in (10, 12)]
     tables = write_awkward_tables(tmp_path, sweep_lines=lines)
-    assert sorted(r.cutoff for r in learning.learn_logistic_cutoff_search(spark, tables).collect()) == [11, 12]
+    found = learning.learn_logistic_cutoff_search(spark, tables).collect()
+    assert sorted(row.cutoff for row in found) == [11, 12]
 
 
 def test_minibatch_classifier(spark, tables):
@@ -140,8 +142,10 @@ def test_wide_classifier_beats_the_nearest_mean(spark, medium_tables):
     sql = f"SELECT DISTINCT * FROM wide_samples WHERE {inputs_sql.finite('features', 128)}"
     vectors = run_sql(medium_tables, sql).to_pylist()
     training = [v for v in vectors if v["label"] in (0, 1) and v["vector_id"] % 5]
-    others = {v["vector_id"]: v for v in vectors if v["label"] not in (0, 1) or not v["vector_id"] % 5}
-    means = np.array([np.mean([v["features"] for v in training if v["label"] == y], 0) for y in (0, 1)])
+    training_ids = {v["vector_id"] for v in training}
+    others = {v["vector_id"]: v for v in vectors if v["vector_id"] not in training_ids}
+    classes = ([v["features"] for v in training if v["label"] == label] for label in (0, 1))
+    means = np.array([np.mean(members, axis=0) for members in classes])
     rows = learning.learn_wide_classifier(spark, medium_tables).collect()
     assert sorted(row.vector_id for row in rows) == sorted(others)
     assert all(row.prediction == (row.probability >= 0.5) for row in rows)
@@ -152,7 +156,9 @@ def test_wide_classifier_beats_the_nearest_mean(spark, medium_tables):
     )
 
 
-def test_held_out_labels_and_copies_do_not_affect_the_wide_classifier(spark, awkward_tables, tmp_path):
+def test_held_out_labels_and_copies_do_not_affect_the_wide_classifier(
+    spark, awkward_tables, tmp_path
+):
     rows = awkward_rows()["wide_samples"]
     changed = [(i, x, 1.0 if i % 5 == 0 else label, c) for i, x, label, c in rows + rows[:40] * 3]
     before, after = (

@@ -1,24 +1,22 @@
 """Every plan with an exact result against its DuckDB statement."""
 
-import importlib
+import importlib.util
 
 import pytest
 
 from cutline import NoSamplesError
+from cutline.plans.catalog import all_plans
 from cutline.sources.tables import SCHEMAS
 from tests.awkward_tables import START, awkward_rows, write_awkward_tables
 from tests.support import assert_same_table, run_sql
 
-TOPICS = ["preparation", "saved_states", "training", "searching", "scoring", "evaluation", "streams"]
-
 
 def _plans_with_sql():
-    for topic in TOPICS:
-        plans = importlib.import_module(f"cutline.plans.{topic}")
-        for name, sql in vars(importlib.import_module(f"cutline.plans.{topic}_sql")).items():
-            plan = getattr(plans, name.lower(), None)
-            if name.isupper() and getattr(plan, "__module__", None) == plans.__name__:
-                yield name.lower(), (plan, sql)
+    for name, plan in all_plans().items():
+        if importlib.util.find_spec(f"{plan.__module__}_sql"):
+            statements = importlib.import_module(f"{plan.__module__}_sql")
+            if hasattr(statements, name.upper()):
+                yield name, (plan, getattr(statements, name.upper()))
 
 
 PLANS = dict(_plans_with_sql())
@@ -33,6 +31,7 @@ NEED_SAMPLES = {
     "fit_with_profiles",
     "resume_stored_models",
     "search_best_cutoff",
+    "search_cutoff_lift",
     "search_cutoff_restart",
     "search_step_size",
     "search_then_classify",

@@ -22,8 +22,9 @@ def test_the_boundary_belongs_to_class_one(spark):
 
 def test_extreme_margins(spark):
     samples = unlabelled(spark, [[1e4, 0.0], [-1e4, 0.0], [math.inf, 0.0], [1.0, math.inf]])
+    scored = score(samples, models_table(spark, [1.0, 0.0]), 2)
     assert_same_rows(
-        score(samples, models_table(spark, [1.0, 0.0]), 2).select("margin", "probability").collect(),
+        scored.select("margin", "probability").collect(),
         [(1e4, 1.0), (-1e4, 0.0), (math.inf, 1.0), (math.nan, math.nan)],
     )
 

@@ -3,7 +3,7 @@ import random
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cutline import (
@@ -20,9 +20,11 @@ from cutline import (
     sweep_groups,
     write_run,
 )
-from cutline.operators import blocks, grouped
-from cutline.operators.blocks import SampleBlocks
+from cutline.operators import grouped, training
 from cutline.operators.tuning import cross_validate
+from cutline.passes import blocks, cache
+from cutline.passes.blocks import SampleBlocks
+from cutline.passes.columns import SampleColumns
 from tests import by_hand
 from tests.by_hand import AGES, EXCLUSIVE_OR, SEPARABLE, SEPARABLE_ROUNDS
 from tests.support import (
@@ -47,7 +49,15 @@ def search(spark, rows, **options):
     return sweep(unlabelled(spark, rows), 7, F.get("features", 2), **options)
 
 
-def test_separable_rows_converge(spark):
+@pytest.fixture(params=[SampleColumns, SampleBlocks], ids=["sql", "matrices"])
+def layout(request, monkeypatch):
+    """Either of the two ways in which a single model's passes can be made."""
+    if request.param is SampleBlocks:
+        monkeypatch.setattr(training, "MAX_UNROLLED_DIM", 0)
+    return request.param
+
+
+def test_separable_rows_converge(spark, layout):
     run = fit(labelled(spark, SEPARABLE), 3)
     assert_same_rows(run.history.select("round_no", "sse", "weights").collect(), SEPARABLE_ROUNDS)
     assert run.models.select("round_no", "n", "converged").collect() == [(4, 6, True)]
@@ -66,8 +76,8 @@ def test_perfect_starting_weights_still_get_a_round(spark):
 
 @pytest.mark.parametrize("task_cells", [1, 10**6], ids=["a task each", "shared tasks"])
 @pytest.mark.parametrize("partitions", [1, 5, 3 * blocks.MAX_PARTIALS])
-def test_partitioning_does_not_matter(spark, monkeypatch, partitions, task_cells):
-    monkeypatch.setattr(blocks, "_TASK_CELLS", task_cells)
+def test_partitioning_does_not_matter(spark, monkeypatch, layout, partitions, task_cells):
+    monkeypatch.setattr(cache, "_TASK_CELLS", task_cells)
     rows = by_hand.noisy_rows(random.Random(2), 400)
     run = fit(labelled(spark, rows).repartition(partitions), 3, schedule=SHORT)
     assert rounds_of(run.history) == by_hand.train(rows, SHORT)
@@ -78,35 +88,36 @@ def test_a_partition_of_more_blocks_than_a_task_holds(spark, monkeypatch):
     monkeypatch.setattr(blocks, "_HELD_BYTES", 1000)
     rows = by_hand.noisy_rows(random.Random(2), 400)
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
-        run = fit(labelled(spark, rows).repartition(2), 3, schedule=SHORT)
+        run = fit(labelled(spark, rows).repartition(2), 3, models_table(spark, [1.0] * 3), SHORT)
     assert rounds_of(run.history) == by_hand.train(rows, SHORT)
 
 
-def test_features_keep_double_precision(spark):
+def test_features_keep_double_precision(spark, layout):
     rows = [(1.0, 0.1, 0.0), (1.0, -(2.0**24) - 1, 1.0)]
-    assert rounds_of(fit(labelled(spark, rows), 2, schedule=SHORT).history) == by_hand.train(rows, SHORT)
+    run = fit(labelled(spark, rows), 2, schedule=SHORT)
+    assert rounds_of(run.history) == by_hand.train(rows, SHORT)
 
 
-def test_a_round_costs_one_pass(spark, monkeypatch):
-    passes = count_calls(monkeypatch, SampleBlocks, "total")
+def test_a_round_costs_one_pass(spark, monkeypatch, layout):
+    passes = count_calls(monkeypatch, layout, "totals")
     fit(labelled(spark, SEPARABLE), 3)
     assert len(passes) == len(SEPARABLE_ROUNDS) + 1
 
 
 def test_a_search_costs_four_passes_for_any_number_of_cutoffs(spark, monkeypatch):
-    passes = count_calls(monkeypatch, SampleBlocks, "total")
+    passes = count_calls(monkeypatch, SampleBlocks, "totals")
     search(spark, AGES, cutoffs=[number / 10 for number in range(460)], schedule=STRICT_SEARCH)
     assert len(passes) == 4
 
 
-def test_a_nan_weight_needs_no_further_passes(spark, monkeypatch):
-    passes, start = count_calls(monkeypatch, SampleBlocks, "total"), [1.5, math.nan, -0.5]
+def test_a_nan_weight_needs_no_further_passes(spark, monkeypatch, layout):
+    passes, start = count_calls(monkeypatch, layout, "totals"), [1.5, math.nan, -0.5]
     history = fit(labelled(spark, SEPARABLE), 3, init=start).history
     assert_same_rows(rounds_of(history), by_hand.train(SEPARABLE, CLASSIFIER, start))
     assert len(passes) == 1
 
 
-def test_the_source_is_read_once_and_the_cache_is_released(spark):
+def test_the_source_is_read_once_and_the_cache_is_released(spark, layout):
     rows_read = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -120,15 +131,15 @@ def test_the_source_is_read_once_and_the_cache_is_released(spark):
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
-def test_lost_blocks_are_rebuilt(spark, monkeypatch):
-    total = SampleBlocks.total
+def test_lost_partitions_are_rebuilt(spark, monkeypatch, layout):
+    total = layout.totals
 
     def total_after_a_loss(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
         return total(*arguments)
 
-    monkeypatch.setattr(SampleBlocks, "total", total_after_a_loss)
+    monkeypatch.setattr(layout, "totals", total_after_a_loss)
     history = fit(labelled(spark, SEPARABLE).repartition(3), 3).history
     assert rounds_of(history) == by_hand.train(SEPARABLE, CLASSIFIER)
 
@@ -148,10 +159,10 @@ def test_more_models_than_fit_in_a_wave(spark, tiny_waves):
     assert_same_rows(rounds_of(run.models, "model_id"), expected)
 
 
-def test_bad_input_is_refused(spark):
+def test_bad_input_is_refused(spark, layout):
     with pytest.raises(ValueError, match="Expected 3 starting weights"):
         fit(labelled(spark, SEPARABLE), 3, init=[1.0, 1.0])
-    with pytest.raises(PythonException, match="validate the samples first"):
+    with pytest.raises(PySparkException, match="validate the samples first"):
         fit(labelled(spark, [*SEPARABLE, (1, 2, 0)]), 3)
     with pytest.raises(NoSamplesError):
         fit(labelled(spark, []), 3)
@@ -208,7 +219,8 @@ def test_cross_validation_with_all_rows_in_one_fold(spark):
 
 def groups_of_many_sizes(dim):
     dice = random.Random(3)
-    sizes = {"huge": 300, None: 40, "": 14, "exact": 7, "even": 7} | {f"g{i}": i for i in range(1, 12)}
+    sizes = {"huge": 300, None: 40, "": 14, "exact": 7, "even": 7}
+    sizes |= {f"g{i}": i for i in range(1, 12)}
     return {key: by_hand.noisy_rows(dice, size, dim) for key, size in sizes.items()}
 
 
