@@ -31,10 +31,12 @@ def write_tables(tables: dict[str, DataFrame], path: str, mode: str = "errorifex
     """Store named tables that belong together, all or none, for :func:`read_run_table`."""
     spark = next(iter(tables.values())).sparkSession
     require_unused(spark, path, mode)
+    versions = Versions(spark, path)
+    folder = versions.new_folder()
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}")
     schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-    with Versions(spark, path).new_version(schemas=schemas) as folder:
-        for name, rows in tables.items():
-            rows.write.parquet(f"{folder}/{name}")
+    versions.commit([folder], schemas=schemas)
 
 
 def read_run_table(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -7,8 +7,7 @@ reading. Nothing is deleted. A path takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from typing import Self
 from urllib.parse import quote
 
@@ -38,17 +37,15 @@ class Versions:
         """The folders of the current version. All others under the path may be expired."""
         return self.current()["folders"]
 
-    @contextmanager
-    def new_version(
-        self, change: str | None = None, kept: Sequence[str] = (), **details
-    ) -> Iterator[str]:
-        """Give a new folder to write to. On success, it and the ``kept`` ones become current."""
-        version, attempt = f"{len(self._records.names()) + 1:010d}", uuid.uuid4().hex
-        folder = f"{self.path}/{version}-{attempt}"
-        yield folder
-        record = {"folders": [path.rpartition("/")[2] for path in (*kept, folder)], **details}
-        name = attempt if change is None else quote(change, safe="")
-        (self._records / f"{version}-{name}").write_bytes(json.dumps(record).encode())
+    def new_folder(self) -> str:
+        """An unused folder to write to. Nobody reads it before it is committed."""
+        return f"{self.path}/{self._next_number()}-{uuid.uuid4().hex}"
+
+    def commit(self, folders: Sequence[str], change: str | None = None, **details) -> None:
+        """Make these folders the current version, noting the name of the ``change`` if any."""
+        record = {"folders": [folder.rpartition("/")[2] for folder in folders], **details}
+        name = f"{self._next_number()}-{quote(change or uuid.uuid4().hex, safe='')}"
+        (self._records / name).write_bytes(json.dumps(record).encode())
 
     def current(self) -> dict:
         """The ``folders`` of the current version, and the details that were stored with it."""
@@ -56,6 +53,9 @@ class Versions:
         record = json.loads((self._records / names[-1]).read_bytes()) if names else {"folders": []}
         return record | {"folders": [f"{self.path}/{name}" for name in record["folders"]]}
 
+    def _next_number(self) -> str:
+        return f"{len(self._records.names()) + 1:010d}"
+
 
 class VersionedTable(Versions):
     """A table whose rows can be replaced or added to.
@@ -73,11 +73,6 @@ class VersionedTable(Versions):
         current = self.current()
         return self._read(current | {"folders": current["folders"][-1:]})
 
-    def read_before_last_write(self) -> DataFrame:
-        """The rows that the last completed write was added to."""
-        current = self.current()
-        return self._read(current | {"folders": current["folders"][:-1]})
-
     def replace(self, rows: DataFrame, change: str | None = None) -> Self:
         """Make ``rows`` the table's only rows."""
         return self._write(rows, change, kept=[])
@@ -87,15 +82,16 @@ class VersionedTable(Versions):
         return self._write(rows, change, kept=self.folders())
 
     def _read(self, version: dict) -> DataFrame:
-        if not version["folders"]:
+        if "schema" not in version:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         reader = self.spark.read.schema(StructType.fromJson(version["schema"]))
         return reader.parquet(*version["folders"])
 
     def _write(self, rows: DataFrame, change: str | None, kept: list[str]) -> Self:
         if change is None or not self.has(change):
-            with self.new_version(change, kept, schema=rows.schema.jsonValue()) as folder:
-                rows.write.parquet(folder)
+            folder = self.new_folder()
+            rows.write.parquet(folder)
+            self.commit([*kept, folder], change, schema=rows.schema.jsonValue())
         return self
 
 

@@ -1,16 +1,39 @@
 """Keeping the first delivery of each row of a stream, however late its copies come."""
 
 from collections.abc import Sequence
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.sources.versioned import VersionedTable
 
-# The stored day of each row's event time, counted from 1970. Parquet skips files by it.
+# The stored day of each row's event time, counted from 1970.
 DAY = "day_no"
 
+_NEVER = 2**30
+
+
+class Days(NamedTuple):
+    """The days from ``first`` to ``last``. There are none if the first is the later one."""
+
+    first: int
+    last: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        """The days that these rows span."""
+        first, last = rows.agg(F.min(DAY), F.max(DAY)).first()
+        return cls(_NEVER, -_NEVER) if first is None else cls(first, last)
+
+    def widened(self, before: int = 0, after: int = 0) -> Self:
+        """These days with some more at either end."""
+        return self._replace(first=self.first - before, last=self.last + after)
+
+    def overlap(self, other: Self) -> bool:
+        """Whether the two have a day in common."""
+        return max(self.first, other.first) <= min(self.last, other.last)
+
 
 class FirstDeliveries(VersionedTable):
     """A table that takes each value of ``key`` once.
@@ -30,14 +53,23 @@ class FirstDeliveries(VersionedTable):
         if self.has(change):
             return self
         dated = rows.withColumn(DAY, F.coalesce(F.unix_date(F.to_date(self._time)), F.lit(0)))
-        new = dated.dropDuplicates(self._key)
-        if self.exists():
-            known = self.read().where(days_around(dated)).select(self._key)
+        new, spans = dated.dropDuplicates(self._key), self.spans()
+        if spans:
+            known = self.read_days(Days.of(dated)).select(self._key)
             new = new.join(known, self._key, "left_anti")
-        return self.append(new.select(dated.columns), change)
+        folder = self.new_folder()
+        new.write.parquet(folder)
+        spans.append(Days.of(self.spark.read.schema(new.schema).parquet(folder)))
+        self.commit([*self.folders(), folder], change, schema=dated.schema.jsonValue(), spans=spans)
+        return self
 
+    def spans(self) -> list[Days]:
+        """The days of each completed write, oldest first."""
+        return [Days(*span) for span in self.current().get("spans", [])]
 
-def days_around(rows: DataFrame, before: int = 0, after: int = 0) -> Column:
-    """A filter for the days from the first to the last of these rows, with days to spare."""
-    first, last = rows.agg(F.min(DAY), F.max(DAY)).first()
-    return F.lit(False) if first is None else F.col(DAY).between(first - before, last + after)
+    def read_days(self, days: Days, with_last_write: bool = True) -> DataFrame:
+        """The rows of these days. Writes that hold none of them are not even listed."""
+        version = self.current()
+        folders = version["folders"] if with_last_write else version["folders"][:-1]
+        needed = [folder for folder, span in zip(folders, self.spans()) if days.overlap(span)]
+        return self._read(version | {"folders": needed}).where(F.col(DAY).between(*days))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cutline.operators.scoring import predict
 from cutline.operators.skew import lookup
 from cutline.sources.versioned import VersionedTable
-from cutline.streaming.deliveries import FirstDeliveries, days_around
+from cutline.streaming.deliveries import FirstDeliveries
 from cutline.streaming.job import StreamJob, for_each_batch, merge_into_table, no_rows_like, pinned
 
 _PREDICTION_KEY = ("sample_id", "model_id")
@@ -94,12 +94,12 @@ class _ReportMatcher:
         predictions, reports = _sides(arrivals)
         new_predictions = self.predictions.add(predictions, change).read_last_write()
         new_reports = self.reports.add(reports, change).read_last_write()
-        days = self.window.days + 1
-        in_reach = self.predictions.read().where(days_around(new_reports, before=days))
+        reach, report_spans = self.window.days + 1, self.reports.spans()
+        in_reach = self.predictions.read_days(report_spans[-1].widened(before=reach))
         matches = self.match(in_reach, new_reports)
-        if len(self.reports.folders()) > 1:
-            waiting = self.reports.read_before_last_write()
-            waiting = waiting.where(days_around(new_predictions, after=days))
+        if len(report_spans) > 1:
+            days = self.predictions.spans()[-1].widened(after=reach)
+            waiting = self.reports.read_days(days, with_last_write=False)
             matches = matches.unionByName(self.match(new_predictions, waiting))
         self.residuals.append(matches, change)
 
