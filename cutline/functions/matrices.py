@@ -12,7 +12,7 @@ import pyarrow as pa
 from cutline.functions.linear import BOUNDARY
 
 # Cells in a models-by-samples matrix that still fit in a processor core's cache.
-_CACHED_CELLS = 2**15
+_CACHED_CELLS = 2**16
 
 
 class Block(NamedTuple):

@@ -4,7 +4,7 @@ The groups are counted first. Those within a row limit are shuffled once and run
 inside a task, thousands at a time. A larger group is never brought together: its rows stay spread
 over the cluster, and all large groups share one pass per round. Both ways give the same result.
 
-If those passes are needed and the groups are few, the small ones join in and nothing is shuffled.
+If groups and rounds are both few, the small groups join those passes and nothing is shuffled.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -38,6 +38,9 @@ _BATCH_CELLS = 2**19
 # More large groups than this are clustered first, or each would get only slivers of a block.
 _MAX_INTERLEAVED_GROUPS = 128
 
+# With more rounds than this, a small group that never converges would keep shared passes going.
+_FEW_ROUNDS = 10
+
 
 def fit_groups(
     samples: DataFrame,
@@ -106,7 +109,8 @@ def _train_groups(
     too_large = [group for group in largest if group["count"] > max_rows]
     if not too_large:
         return _train_within_tasks(rows, training)
-    if len(largest) <= few:
+    all_can_share = too_large == largest or training.schedule.max_rounds <= _FEW_ROUNDS
+    if len(largest) <= few and all_can_share:
         return _train_in_passes(rows, largest, training)
 
     all_known = len(too_large) <= few
@@ -124,7 +128,9 @@ def _train_in_passes(rows: DataFrame, groups: list[Row], training: _GroupTrainin
     spark, key, per_group = rows.sparkSession, training.key, len(training.candidates)
     keys = pa.array([group[key] for group in groups], to_arrow_type(rows.schema[key].dataType))
     numbered = spark.createDataFrame(pa.table({"_key": keys, "_part": np.arange(len(keys))}))
-    rows = rows.join(F.broadcast(numbered), F.col(key).eqNullSafe(F.col("_key")))
+    numbered, same_key = F.broadcast(numbered), F.col(key).eqNullSafe(F.col("_key"))
+    # Unlike the inner join, the semi join moves down to the scan, so other groups are not parsed.
+    rows = rows.join(numbered, same_key, "left_semi").join(numbered, same_key)
     if len(keys) > _MAX_INTERLEAVED_GROUPS:
         rows = rows.hint("rebalance", "_part")
     with SampleBlocks(rows, training.dim, "target", "_part") as blocks:

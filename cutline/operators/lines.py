@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cutline.functions.numbers import leading_numbers
 from cutline.functions.vectors import is_complete
 from cutline.operators.samples import enforce
+from cutline.operators.skew import lookup
 
 
 def parse_lines(
@@ -83,6 +84,12 @@ def audit_files(lines: DataFrame, fields: int, file: Sequence[str]) -> DataFrame
     )
 
 
+def lines_of_files(lines: DataFrame, files: DataFrame, file: Sequence[str]) -> DataFrame:
+    """The lines of some rows of :func:`audit_files`. One file may hold most of the lines."""
+    name = F.to_json(F.struct(*file)).alias("_file")
+    return lookup(lines.select("*", name), files.select(name), "_file").drop("_file")
+
+
 def _with_numbers(lines: DataFrame, fields: int) -> DataFrame:
     """Parse each line once. Catalyst would copy a plain projection into every filter on it."""
     return lines.withColumn("_numbers", F.explode(F.array(leading_numbers(F.col("line"), fields))))

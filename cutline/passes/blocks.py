@@ -6,15 +6,18 @@ three times as fast.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from cutline.functions.matrices import Block, full_batches, to_matrix, to_vectors
+from cutline.functions.vectors import MAX_UNROLLED_DIM
 from cutline.passes.cache import CachedSamples, training_rows
 from cutline.passes.candidates import parts_seen
 from cutline.passes.totals import add_totals
@@ -26,6 +29,11 @@ _BLOCK_CELLS = 2**19
 # data seldom flows into and out of a Python worker at the same time.
 _HELD_BYTES = 2**27
 
+# Arrow batches of short rows are bounded by their row count alone, which spares Spark a size check
+# per row. Those of blocks are kept small, since large buffers cost more to allocate than to fill.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_UNCHECKED, _SMALL = 2**31 - 1, 2**20
+
 # The most partial sums that a pass collects. Those of more tasks are first added in Spark.
 MAX_PARTIALS = 32
 
@@ -46,6 +54,10 @@ class SampleBlocks(CachedSamples):
         blocks = rows.mapInArrow(partial(_pack, dim), "part long, rows long, cells binary")
         super().__init__(blocks, F.col("rows"), dim)
 
+    def __enter__(self) -> Self:
+        with _batch_bytes(self.spark, _UNCHECKED if self.dim <= MAX_UNROLLED_DIM else _SMALL):
+            return super().__enter__()
+
     def totals(self, rules: np.ndarray, weights: np.ndarray, on_probability: bool) -> np.ndarray:
         """Make one pass for any number of models."""
         summarise = partial(add_totals, rules, weights, on_probability=on_probability)
@@ -70,12 +82,24 @@ class SampleBlocks(CachedSamples):
                 .groupBy("slot", "branch")
                 .agg(F.expr(f"array({sums})").alias("sums"))
             )
-        with np.errstate(all="ignore"):
+        with np.errstate(all="ignore"), _batch_bytes(self.spark, _SMALL):
             for row in partials.collect():
                 total[row.slot] += row.sums
         return total
 
 
+@contextmanager
+def _batch_bytes(spark: SparkSession, size: int) -> Iterator[None]:
+    """Size the Arrow batches of this thread's jobs. A size that the session sets comes first."""
+    context = spark.sparkContext
+    before = context.getLocalProperty(_BATCH_BYTES)
+    context.setLocalProperty(_BATCH_BYTES, str(size))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_BATCH_BYTES, before)
+
+
 def _pack(dim: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, held_bytes = [], 0
     for block in _block_rows(dim, batches):

@@ -21,7 +21,7 @@ def add_totals(
         for slots, features, labels in labelled_slices(rules, blocks):
             residuals = np.subtract(output(weights[slots], features), labels, dtype=np.float64)
             totals[slots, N] += features.shape[1]
-            totals[slots, SSE] += np.einsum("ms,ms->m", residuals, residuals)
+            totals[slots, SSE] += np.vecdot(residuals, residuals)
             totals[slots, GRADIENT] += residuals @ features.T
     return totals
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cutline.functions.vectors import numbered
 from cutline.operators.diagnostics import class_balance, describe_features
-from cutline.operators.lines import audit_files, malformed_lines, parse_lines
+from cutline.operators.lines import audit_files, lines_of_files, malformed_lines, parse_lines
 from cutline.operators.samples import threshold_label, to_samples, validate, with_verdicts
 from cutline.plans.inputs import age, complete, labelled_text, sweep_samples, whole_cutoff
 from cutline.settings import LABELLED_DIM, SAMPLE_DIM
@@ -13,7 +13,10 @@ from cutline.sources.runs import write_tables
 from cutline.sources.tables import read_table
 from cutline.sources.text import read_line_folders, read_samples, write_line_folders
 from cutline.sources.versioned import VersionedTable
-from cutline.sources.workspace import new_folder
+from cutline.sources.workspace import cut_lineage, new_folder
+
+# The columns that identify an input file of the search.
+_FILE = ("folder", "file_name")
 
 
 def read_labelled_samples(
@@ -55,8 +58,19 @@ def quarantine_malformed_lines(
 
 def validate_files_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each input file of the search: whether a strict run would accept it, or where not."""
-    lines = read_table(spark, data_dir, "sweep_lines")
-    return audit_files(lines, SAMPLE_DIM, ["folder", "file_name"])
+    return audit_files(read_table(spark, data_dir, "sweep_lines"), SAMPLE_DIM, _FILE)
+
+
+def read_files_strict(spark: SparkSession, data_dir: str, accepted: bool = True) -> DataFrame:
+    """Read strictly the files that :func:`validate_files_strict` accepts, trusting no other.
+
+    Asked for the files that are not ``accepted``, it fails and names a malformed line.
+    """
+    files = validate_files_strict(spark, data_dir).where(F.col("accepted") == accepted)
+    lines = lines_of_files(read_table(spark, data_dir, "sweep_lines"), cut_lineage(files), _FILE)
+    place = F.format_string("%s/%s, line %d", *_FILE, "line_no")
+    samples = parse_lines(lines, SAMPLE_DIM, labelled=False, on_malformed="fail", place=place)
+    return samples.select("line_id", *_FILE, *numbered("features", "x", SAMPLE_DIM))
 
 
 def profiles_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,11 @@ SELECT folder, file_name, count(*) AS n_lines, count(*) FILTER (bad) AS n_malfor
 FROM (SELECT *, NOT {complete("numbers")} AS bad FROM {fields("sweep_lines", 7)})
 GROUP BY folder, file_name"""
 
+READ_FILES_STRICT = f"""
+SELECT line_id, folder, file_name, {X7}
+FROM {SWEEP_ROWS} JOIN sweep_lines USING (line_id, folder)
+JOIN ({VALIDATE_FILES_STRICT}) USING (folder, file_name) WHERE accepted"""
+
 PROFILES_TO_SAMPLES = f"""
 SELECT subject_id,
        [1e0, age::DOUBLE, baseline::DOUBLE, is_member::DOUBLE, {number("intake_score")}]

@@ -46,10 +46,11 @@ def train_from_saved_weights(
     Stores the last weights as ``models`` and the states that cannot be used as ``unusable``.
     """
     output = output or new_folder(spark, "resumed")
-    states = parse_states(_states_of(spark, data_dir, SINGLE))
+    states = parse_states(read_table(spark, data_dir, "saved_states"))
+    starts = state_models(states).where(F.col("trainer") == SINGLE)
     samples = labelled_samples(read_table(spark, data_dir, "labelled_lines"))
-    models = fit(samples, LABELLED_DIM, init=state_models(states)).models
-    unusable = states.where(~F.col("usable")).select("state_id")
+    models = fit(samples, LABELLED_DIM, init=starts).models
+    unusable = states.where(~F.col("usable")).select("state_id", "trainer")
     write_tables({"models": models, "unusable": unusable}, output, "overwrite")
     log.info("The states that were not trained are in the table 'unusable' at %s", output)
     return _by_state(models, "n", *outcome_columns(), *weight_columns(LABELLED_DIM))
@@ -79,14 +80,10 @@ def advance_search_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_state(advanced, *columns)
 
 
-def _states_of(spark: SparkSession, data_dir: str, trainer: str) -> DataFrame:
-    return read_table(spark, data_dir, "saved_states").where(F.col("trainer") == trainer)
-
-
 def _state_files(spark: SparkSession, data_dir: str, trainer: str) -> str:
     """Export one trainer's states unchanged to a new states folder, and return that."""
-    folder = new_folder(spark, "states")
-    write_state_files(_states_of(spark, data_dir, trainer), folder)
+    states, folder = read_table(spark, data_dir, "saved_states"), new_folder(spark, "states")
+    write_state_files(states.where(F.col("trainer") == trainer), folder)
     return folder
 
 

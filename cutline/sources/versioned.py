@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 from cutline.sources.files import SharedPath
 
+# The writes that a merged table lets pile up before it folds them into one.
+MAX_UNFOLDED = 32
+
 
 class Versions:
     """The records of the completed writes under a path."""
@@ -108,7 +111,7 @@ class MergedTable(VersionedTable):
         spark: SparkSession,
         path: str,
         combine: Callable[[DataFrame], DataFrame],
-        max_folders: int = 32,
+        max_folders: int = MAX_UNFOLDED,
     ):
         super().__init__(spark, path)
         self._combine = combine

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cutline.operators.waves import wave_table
-from cutline.sources.versioned import MergedTable, VersionedTable
+from cutline.sources.versioned import MAX_UNFOLDED, MergedTable, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -66,12 +66,15 @@ def merge_into_table(
     folder: str,
     combine: Callable[[DataFrame], DataFrame],
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    few_keys: bool = False,
 ) -> StreamJob:
     """Merge each batch, or what ``prepare`` makes of it, into a ``MergedTable`` exactly once.
 
     The table is the only state. Nothing waits for a watermark, so a row counts however late.
+    A table of ``few_keys`` is rewritten by every batch, so that its files hold the plain result.
     """
-    table = MergedTable(stream.sparkSession, f"{folder}/table", combine)
+    max_folders = 1 if few_keys else MAX_UNFOLDED
+    table = MergedTable(stream.sparkSession, f"{folder}/table", combine, max_folders)
 
     def merge(batch: DataFrame, change: str) -> None:
         table.merge(prepare(batch), change)

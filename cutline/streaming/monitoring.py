@@ -27,7 +27,7 @@ def daily_errors(samples: DataFrame, models: DataFrame, dim: int, folder: str) -
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("model_id", "observed_on").agg(*merged_error_sums())
 
-    return _with_mean_error(merge_into_table(errors, folder, add_up))
+    return _with_mean_error(merge_into_table(errors, folder, add_up, few_keys=True))
 
 
 def running_gradients(
@@ -42,7 +42,7 @@ def running_gradients(
     def totals(batch: DataFrame) -> DataFrame:
         return gradient(batch, models, dim, source)
 
-    return _with_mean_error(merge_into_table(samples, folder, add_up, prepare=totals))
+    return _with_mean_error(merge_into_table(samples, folder, add_up, totals, few_keys=True))
 
 
 def lowest_errors(entries: DataFrame, folder: str) -> StreamJob:

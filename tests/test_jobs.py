@@ -255,6 +255,14 @@ def test_every_sample_is_stored_as_valid_or_quarantined(spark, awkward_tables, t
         preparation.validate_samples(spark, awkward_tables, on_malformed="fail")
 
 
+def test_a_strict_read_of_the_rejected_files_names_a_malformed_line(spark, small_tables):
+    with pytest.raises(SparkRuntimeException) as failure:
+        preparation.read_files_strict(spark, small_tables, accepted=False).count()
+    malformed = preparation.quarantine_malformed_lines(spark, small_tables).collect()
+    places = (f"/{row.file_name}, line {row.line_no}: '{row.line}'" for row in malformed)
+    assert any(place in str(failure.value) for place in places)
+
+
 def test_saved_states_become_models_that_scoring_can_load(spark, small_tables, tmp_path):
     states = saved_states.read_saved_states(spark, small_tables, str(tmp_path))
     for trainer, samples in (("single", SEPARABLE), ("sweep", by_hand.with_cutoff(AGES, 2, 9))):
@@ -268,8 +276,10 @@ def test_unusable_states_are_reported(spark, small_tables, tmp_path):
     trained = saved_states.train_from_saved_weights(spark, small_tables, str(tmp_path))
     singles = read_table(spark, small_tables, "saved_states").where("trainer = 'single'")
     assert read_models(spark, str(tmp_path), 3).count() == trained.count()
+    unusable = read_run_table(spark, str(tmp_path), "unusable")
+    assert not unusable.where("trainer <> 'single'").isEmpty()
     assert_same_rows(
-        read_run_table(spark, str(tmp_path), "unusable").select("state_id").collect(),
+        unusable.where("trainer = 'single'").select("state_id").collect(),
         singles.select("state_id").subtract(trained.select("state_id")).collect(),
     )
 
