@@ -2,7 +2,6 @@
 
 import hashlib
 import json
-import logging
 from collections.abc import Callable, Sequence
 from itertools import islice
 
@@ -17,8 +16,6 @@ from cutline.settings import Schedule
 from cutline.sources.files import SharedPath
 from cutline.sources.ledger import Ledger
 
-log = logging.getLogger(__name__)
-
 # A stored round also says how many malformed lines were passed over.
 _ROUND = HISTORY.append(pa.field("skipped", pa.int64()))
 
@@ -83,8 +80,6 @@ class Progress:
     def _store(self, round_no: int, rows: pa.Table, skipped: int) -> list[dict]:
         rows = rows.append_column("skipped", pa.repeat(skipped, len(rows)))
         self._rounds.put(f"round-{round_no:09d}", rows)
-        lowest = min(rows["mse"].to_pylist())
-        log.info("Round %d: %d model(s), lowest error %.6g", round_no, len(rows), lowest)
         return rows.to_pylist()
 
 

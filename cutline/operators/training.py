@@ -5,6 +5,7 @@ mean: the batch perceptron rule. A round costs one pass over the cached samples
 models take part, and only a few sums per model leave each task.
 """
 
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from cutline.passes.descent import HISTORY, descend
 from cutline.settings import AGE_CUTOFFS, CLASSIFIER, SEARCH, Schedule
 from cutline.sources.workspace import gather
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -130,6 +133,8 @@ def train_rounds(
 
     for outcome in descend(measure_slots, weights, schedule, steps, first_round):
         present = [candidates[slot] for slot in outcome.slots]
+        round_no, lowest = outcome.round_no[0], outcome.mse.min()
+        log.info("Round %d: %d model(s), lowest error %.6g", round_no, len(present), lowest)
         yield outcome.history([c.model_id for c in present], [c.cutoff for c in present])
 
 

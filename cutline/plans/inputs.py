@@ -1,5 +1,8 @@
 """The selections of rows and models that many plans start from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from cutline.operators.scoring import predict
 from cutline.settings import AGE_POSITION, LABELLED_DIM, SAMPLE_DIM
 from cutline.sources.tables import read_table
 from cutline.sources.text import write_line_folders, write_lines
-from cutline.sources.workspace import new_folder
+from cutline.sources.workspace import scratch_folder
 
 # The positions of all features but the age.
 READINGS = [position for position in range(SAMPLE_DIM) if position != AGE_POSITION]
@@ -96,14 +99,16 @@ def binary_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict(samples, stored_label_models(spark, data_dir), SAMPLE_DIM)
 
 
-def labelled_text(spark: SparkSession, data_dir: str) -> str:
-    """Export ``labelled_lines`` unchanged to a new folder of text, and return that."""
-    folder = new_folder(spark, "labelled-text")
-    write_lines(read_table(spark, data_dir, "labelled_lines"), folder)
-    return folder
+@contextmanager
+def labelled_text(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """``labelled_lines`` exported unchanged to a folder of text, for a ``with`` statement."""
+    with scratch_folder(spark, "labelled-text") as folder:
+        write_lines(read_table(spark, data_dir, "labelled_lines"), folder)
+        yield folder
 
 
-def sweep_text(spark: SparkSession, data_dir: str) -> list[str]:
-    """Export ``sweep_lines`` unchanged to a new text folder per ``folder``, and return those."""
-    root = new_folder(spark, "sweep-text")
-    return write_line_folders(read_table(spark, data_dir, "sweep_lines"), root)
+@contextmanager
+def sweep_text(spark: SparkSession, data_dir: str) -> Iterator[list[str]]:
+    """``sweep_lines`` exported unchanged to a text folder per ``folder``, likewise."""
+    with scratch_folder(spark, "sweep-text") as root:
+        yield write_line_folders(read_table(spark, data_dir, "sweep_lines"), root)

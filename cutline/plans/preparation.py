@@ -7,13 +7,13 @@ from cutline.functions.vectors import numbered
 from cutline.operators.diagnostics import class_balance, describe_features
 from cutline.operators.lines import audit_files, lines_of_files, malformed_lines, parse_lines
 from cutline.operators.samples import threshold_label, to_samples, validate, with_verdicts
-from cutline.plans.inputs import age, complete, labelled_text, sweep_samples, whole_cutoff
+from cutline.plans.inputs import age, complete, sweep_samples, whole_cutoff
 from cutline.settings import LABELLED_DIM, SAMPLE_DIM
 from cutline.sources.runs import write_tables
 from cutline.sources.tables import read_table
-from cutline.sources.text import read_line_folders, read_samples, write_line_folders
+from cutline.sources.text import read_line_folders, read_samples, write_line_folders, write_lines
 from cutline.sources.versioned import VersionedTable
-from cutline.sources.workspace import cut_lineage, new_folder
+from cutline.sources.workspace import cut_lineage, new_folder, scratch_folder
 
 # The columns that identify an input file of the search.
 _FILE = ("folder", "file_name")
@@ -23,7 +23,8 @@ def read_labelled_samples(
     spark: SparkSession, data_dir: str, on_malformed: str = "drop"
 ) -> DataFrame:
     """Read a folder of labelled text: three features and the label for each well-formed line."""
-    text = labelled_text(spark, data_dir)
+    text = new_folder(spark, "labelled-text")
+    write_lines(read_table(spark, data_dir, "labelled_lines"), text)
     samples = read_samples(spark, text, LABELLED_DIM, on_malformed=on_malformed)
     return samples.select(*numbered("features", "x", LABELLED_DIM), "label")
 
@@ -32,12 +33,13 @@ def read_sweep_folders(
     spark: SparkSession, data_dir: str, output: str | None = None, on_malformed: str = "drop"
 ) -> DataFrame:
     """Read many folders of unlabelled text as one data set, repeats kept, and store it typed."""
-    root = new_folder(spark, "sweep-text")
-    write_line_folders(read_table(spark, data_dir, "sweep_lines"), root)
-    lines = read_line_folders(spark, root)
-    samples = parse_lines(lines, SAMPLE_DIM, labelled=False, on_malformed=on_malformed)
-    typed = samples.select("folder", *numbered("features", "x", SAMPLE_DIM))
-    return VersionedTable(spark, output or new_folder(spark, "typed")).replace(typed).read()
+    table = VersionedTable(spark, output or new_folder(spark, "typed"))
+    with scratch_folder(spark, "sweep-text") as root:
+        write_line_folders(read_table(spark, data_dir, "sweep_lines"), root)
+        lines = read_line_folders(spark, root)
+        samples = parse_lines(lines, SAMPLE_DIM, labelled=False, on_malformed=on_malformed)
+        table.replace(samples.select("folder", *numbered("features", "x", SAMPLE_DIM)))
+    return table.read()
 
 
 def quarantine_malformed_lines(

@@ -58,24 +58,26 @@ def train_from_saved_weights(
 
 def update_weight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every usable weight file one full-batch step in place; show gradient and new weights."""
-    text, states = labelled_text(spark, data_dir), _state_files(spark, data_dir, SINGLE)
-    updated = update_weights(spark, text, states, "first", on_malformed="drop")
+    states = _state_files(spark, data_dir, SINGLE)
+    with labelled_text(spark, data_dir) as text:
+        updated = update_weights(spark, text, states, "first", on_malformed="drop")
     gradient = numbered("gradient", "g", LABELLED_DIM)
     return _by_state(updated, "n", *gradient, *weight_columns(LABELLED_DIM))
 
 
 def report_saved_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Measure every usable weight file on the labelled text and say whether training may stop."""
-    text, states = labelled_text(spark, data_dir), _state_files(spark, data_dir, SINGLE)
-    output = output or new_folder(spark, "errors")
-    errors = report_errors(spark, text, states, output, on_malformed="drop")
+    states, output = _state_files(spark, data_dir, SINGLE), output or new_folder(spark, "errors")
+    with labelled_text(spark, data_dir) as text:
+        errors = report_errors(spark, text, states, output, on_malformed="drop")
     return _by_state(errors, "n", "sse", "mse", "converged")
 
 
 def advance_search_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one round on every usable search state, keeping the lower of its old and new error."""
-    text, states = sweep_text(spark, data_dir), _state_files(spark, data_dir, SWEEP)
-    advanced = advance_searches(spark, text, states, "first", on_malformed="drop")
+    states = _state_files(spark, data_dir, SWEEP)
+    with sweep_text(spark, data_dir) as text:
+        advanced = advance_searches(spark, text, states, "first", on_malformed="drop")
     columns = (whole_cutoff(), "n", "mse", "converged", "best_mse", *weight_columns())
     return _by_state(advanced, *columns)
 

@@ -38,9 +38,9 @@ def classify_text_folders(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Classify folders of raw text with the newest sound model, without a typed table between."""
-    text, model = sweep_text(spark, data_dir), newest_label_model(spark, data_dir)
-    output = output or new_folder(spark, "classified")
-    classified = classify_with_models(spark, text, model, output, on_malformed="drop")
+    model, output = newest_label_model(spark, data_dir), output or new_folder(spark, "classified")
+    with sweep_text(spark, data_dir) as text:
+        classified = classify_with_models(spark, text, model, output, on_malformed="drop")
     return classified.select(*numbered("features", "x", SAMPLE_DIM), "margin", "prediction")
 
 

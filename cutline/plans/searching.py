@@ -37,8 +37,8 @@ from cutline.sources.workspace import new_folder
 def search_best_cutoff(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Search folders of text for the age that a classifier fits best; show the stored answer."""
     output = output or new_folder(spark, "answer")
-    text, weights = sweep_text(spark, data_dir), new_folder(spark, "weights")
-    search_text(spark, text, weights, output, on_malformed="drop")
+    with sweep_text(spark, data_dir) as text:
+        search_text(spark, text, new_folder(spark, "weights"), output, on_malformed="drop")
     return read_run_table(spark, output, "best").select(
         whole_cutoff(), "best_mse", F.col("round_no").alias("best_round"), "n", *weight_columns()
     )
@@ -46,10 +46,11 @@ def search_best_cutoff(spark: SparkSession, data_dir: str, output: str | None =
 
 def search_cutoff_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pause :func:`search_best_cutoff` after one round, start it again, and show every cutoff."""
-    folders = sweep_text(spark, data_dir), new_folder(spark, "weights"), new_folder(spark, "answer")
-    status = search_text(spark, *folders, on_malformed="drop", max_new_rounds=1)
-    if not status.finished:
-        status = search_text(spark, *folders, on_malformed="drop")
+    folders = new_folder(spark, "weights"), new_folder(spark, "answer")
+    with sweep_text(spark, data_dir) as text:
+        status = search_text(spark, text, *folders, on_malformed="drop", max_new_rounds=1)
+        if not status.finished:
+            status = search_text(spark, text, *folders, on_malformed="drop")
     last = F.max_by(F.struct("n", "converged", "weights"), "round_no").alias("last")
     return (
         status.run.history.groupBy("cutoff")

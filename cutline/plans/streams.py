@@ -4,7 +4,6 @@ Each plan catches up with the files that its tables hold now. Run again with the
 it continues from its stored progress and takes only the files that were added since.
 """
 
-from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ from cutline.plans.inputs import (
 from cutline.settings import CLASSIFIER, LABELLED_DIM, SAMPLE_DIM
 from cutline.sources.tables import read_table, stream_table
 from cutline.sources.versioned import VersionedTable
-from cutline.sources.workspace import new_folder
+from cutline.sources.workspace import new_folder, scratch_folder
 from cutline.streaming.ingest import LineIngest
 from cutline.streaming.live import keep_predicting, keep_training
 from cutline.streaming.monitoring import daily_errors, lowest_errors, running_gradients
@@ -115,14 +114,14 @@ def stream_predict_while_training(spark: SparkSession, data_dir: str) -> DataFra
     Gives each complete sample's prediction and the model that made it. Which publication a month
     meets depends on timing, but it is always a complete one.
     """
-    folder = new_folder(spark, "live")
-    replay = Replay(read_table(spark, data_dir, "samples"), "received_at", "month")
-    published = VersionedTable(spark, f"{folder}/model")
-    trainer = keep_training(trainable(replay.stream), published, SAMPLE_DIM, f"{folder}/trainer")
-    classifier = keep_predicting(complete(replay.stream), published, SAMPLE_DIM, f"{folder}/scores")
-    with ExitStack() as running:
-        queries = [running.enter_context(job.running()) for job in (trainer, classifier)]
-        for _ in replay.deliveries():
-            for query in queries:
-                query.processAllAvailable()
+    samples, folder = read_table(spark, data_dir, "samples"), new_folder(spark, "live")
+    model = VersionedTable(spark, f"{folder}/model")
+    with scratch_folder(spark, "replay") as landing:
+        replay = Replay(samples, "received_at", "month", landing)
+        trainer = keep_training(trainable(replay.stream), model, SAMPLE_DIM, f"{folder}/trainer")
+        classifier = keep_predicting(complete(replay.stream), model, SAMPLE_DIM, f"{folder}/scores")
+        with trainer.running() as training, classifier.running() as classifying:
+            for _ in replay.deliveries():
+                training.processAllAvailable()
+                classifying.processAllAvailable()
     return classifier.result().select("sample_id", "model_id", "margin", "prediction", "label")

@@ -34,7 +34,8 @@ STEP_SIZES = (0.1, 0.05, 0.001, 0.00001, 0.0000001)
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one classifier from a folder of labelled text and a weight file; show how it ended."""
-    status = train_from_text(spark, *_training_folders(spark, data_dir), on_malformed="drop")
+    with labelled_text(spark, data_dir) as text:
+        status = train_from_text(spark, text, *_new_run_folders(spark), on_malformed="drop")
     rounds = F.col("round_no").alias("rounds")
     columns = (rounds, "n", "skipped", "mse", "converged", *weight_columns(LABELLED_DIM))
     return status.run.models.select(*columns)
@@ -42,9 +43,10 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_classifier_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pause :func:`train_classifier` after one round, start it again, and show every round."""
-    folders = _training_folders(spark, data_dir)
-    train_from_text(spark, *folders, on_malformed="drop", max_new_rounds=1)
-    history = train_from_text(spark, *folders, on_malformed="drop").run.history
+    folders = _new_run_folders(spark)
+    with labelled_text(spark, data_dir) as text:
+        train_from_text(spark, text, *folders, on_malformed="drop", max_new_rounds=1)
+        history = train_from_text(spark, text, *folders, on_malformed="drop").run.history
     return history.select("round_no", "n", "sse", "mse", "converged", *weight_columns(LABELLED_DIM))
 
 
@@ -158,11 +160,11 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return trainable(read_table(spark, data_dir, "samples"))
 
 
-def _training_folders(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
-    """The data, weight and output folders of a new run that starts from all ones."""
+def _new_run_folders(spark: SparkSession) -> tuple[str, str]:
+    """The weight and output folders of a new run that starts from all ones."""
     run = new_folder(spark, "training")
     WorkingFolder(spark, f"{run}/weights").write_weights([1.0] * LABELLED_DIM)
-    return labelled_text(spark, data_dir), f"{run}/weights", f"{run}/output"
+    return f"{run}/weights", f"{run}/output"
 
 
 def _weight_rows(models: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import copy
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -22,7 +25,7 @@ class SharedPath:
     def __str__(self) -> str:
         return self._path.toString()
 
-    def __truediv__(self, name: str) -> "SharedPath":
+    def __truediv__(self, name: str) -> Self:
         child = copy.copy(self)
         child._path = self._new_path(self._path, name)
         return child
@@ -35,6 +38,16 @@ class SharedPath:
         """Create the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
 
+    @contextmanager
+    def temporary_folder(self, purpose: str) -> Iterator[Self]:
+        """Make a new folder inside this one, and remove that again after the ``with`` statement."""
+        folder = self / f"{purpose}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones. A missing folder has none."""
         if not self.exists():
@@ -45,7 +58,7 @@ class SharedPath:
         names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def move_to(self, target: "SharedPath") -> None:
+    def move_to(self, target: Self) -> None:
         """Rename the file or folder to a path that does not exist yet."""
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"Cannot move {self} to {target}")

@@ -3,11 +3,14 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cutline.sources.files import SharedPath
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of an unused folder under the shared ``spark.checkpoint.dir``.
@@ -15,13 +18,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     Only a local session may leave that setting out. It then gets a temporary folder, which is
     removed when the process ends.
     """
+    return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A :func:`new_folder` for files that are not needed after the ``with`` statement."""
+    with SharedPath(spark, _shared_root(spark)).temporary_folder("scratch") as folder:
+        yield str(folder / purpose)
+
+
+def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        root = f"file://{_local_root().name}"
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    if root:
+        return root.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    return f"file://{_local_root().name}"
 
 
 @functools.cache

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutline.sources.files import SharedPath
-from cutline.sources.workspace import new_folder
 
 
 class Replay:
     """A table's rows, unchanged, delivered to ``stream`` by ``period`` of their ``time``."""
 
-    def __init__(self, rows: DataFrame, time: str, period: str = "month"):
+    def __init__(self, rows: DataFrame, time: str, period: str, folder: str):
         spark = rows.sparkSession
-        folder = SharedPath(spark, new_folder(spark, "replay"))
-        self._waiting, self._landed = folder / "waiting", folder / "landed"
+        root = SharedPath(spark, folder)
+        self._waiting, self._landed = root / "waiting", root / "landed"
         periods = rows.withColumn("period", F.trunc(F.col(time).cast("date"), period))
         periods.write.partitionBy("period").parquet(str(self._waiting))
         self._landed.make_folder()

@@ -11,7 +11,7 @@ from cutline.sources.files import SharedPath
 from cutline.sources.state_files import WorkingFolder, read_state_files, write_state_files
 from cutline.sources.tables import read_table
 from cutline.sources.versioned import MergedTable, VersionedTable
-from cutline.sources.workspace import new_folder
+from cutline.sources.workspace import new_folder, scratch_folder
 from tests.by_hand import AGES, SEPARABLE
 from tests.support import assert_same_rows, failing_write, labelled, models_table, unlabelled
 
@@ -119,6 +119,17 @@ def test_working_folders_are_under_the_shared_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scratch_folder_is_removed_even_after_a_failure_and_nothing_else_is(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    spark.range(1).write.parquet(new_folder(spark, "kept"))
+    before = set(shared.iterdir())
+    with pytest.raises(ZeroDivisionError), scratch_folder(spark, "text") as folder:
+        spark.range(1).write.parquet(folder)
+        assert Path(folder).is_relative_to(shared)
+        raise ZeroDivisionError
+    assert set(shared.iterdir()) == before
+
+
 def test_only_a_local_session_may_lack_a_shared_folder():
     local = new_folder(session_without_shared_folder("local[2]"), "work")
     assert Path(local.removeprefix("file://")).parent.is_dir()

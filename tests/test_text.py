@@ -1,13 +1,16 @@
 """Reading and writing folders of text. The malformed lines are made up for the tests."""
 
 import gzip
+import itertools
 import math
+import re
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from cutline import read_samples
 from cutline.operators.lines import audit_files, malformed_lines, parse_lines
+from cutline.plans.inputs_sql import NUMBER
 from cutline.sources.text import read_line_folders, read_lines, write_line_folders
 from tests.awkward_tables import FOLDERS, NOT_NUMBERS
 from tests.support import assert_same_rows, frame, plan_of, text_folder
@@ -55,6 +58,15 @@ def test_what_is_not_a_number(spark):
     assert found == [("not_a_number", 1)] * len(NOT_NUMBERS)
 
 
+def test_every_short_field_is_read_by_the_grammar_of_numbers(spark):
+    pieces = ["0", "17", ".", "+", "-", "e", "E", " ", "\x1f", "_", "NaN", "Infinity"]
+    fields = {"".join(parts) for parts in itertools.product(["", *pieces], repeat=4)}
+    matches = ((field, re.fullmatch(NUMBER, field)) for field in fields)
+    expected = [(field, [float(match[1])]) for field, match in matches if match]
+    parsed = parse_lines(lines_of(spark, fields), 1, labelled=False, on_malformed="drop")
+    assert_same_rows(parsed.collect(), expected)
+
+
 def test_reason_is_the_first_that_applies(spark):
     expected = [(" \t", "blank", 0), ("1,2", "too_few_fields", 2), ("x,2", "too_few_fields", 0)]
     lines = lines_of(spark, [line for line, _, _ in expected])
