@@ -16,8 +16,8 @@ from cutline.settings import Schedule
 from cutline.sources.files import SharedPath
 from cutline.sources.ledger import Ledger
 
-# A stored round also says how many malformed lines were passed over.
-_ROUND = HISTORY.append(pa.field("skipped", pa.int64()))
+# A stored round also has each model's lowest error so far, and the malformed lines passed over.
+_ROUND = pa.schema([*HISTORY, ("best_mse", pa.float64()), ("skipped", pa.int64())])
 
 
 class Progress:
@@ -44,7 +44,7 @@ class Progress:
         return bool(rows) and all(row["finished"] for row in rows)
 
     def history(self) -> DataFrame:
-        """The history rows of all stored rounds, with ``skipped``."""
+        """The history rows of all stored rounds, with ``best_mse`` and ``skipped``."""
         return self._rounds.read()
 
     def advance(
@@ -72,15 +72,19 @@ class Progress:
         if candidates:
             with cache:
                 rounds = train_rounds(cache, candidates, schedule, first_round)
-                for round_no, rows in enumerate(islice(rounds, max_new_rounds), first_round):
-                    after_round(self._store(round_no, rows, cache.skipped))
+                for history in islice(rounds, max_new_rounds):
+                    stored = self._store(history.to_pylist(), stored, cache.skipped)
+                    after_round(stored)
         if self.finished():
             self._closed.write_bytes(b"")
 
-    def _store(self, round_no: int, rows: pa.Table, skipped: int) -> list[dict]:
-        rows = rows.append_column("skipped", pa.repeat(skipped, len(rows)))
-        self._rounds.put(f"round-{round_no:09d}", rows)
-        return rows.to_pylist()
+    def _store(self, rows: list[dict], previous: list[dict], skipped: int) -> list[dict]:
+        lowest = {row["model_id"]: row["best_mse"] for row in previous}
+        for row in rows:
+            row["best_mse"] = min(lowest.get(row["model_id"], row["mse"]), row["mse"])
+            row["skipped"] = skipped
+        self._rounds.put(f"round-{rows[0]['round_no']:09d}", pa.Table.from_pylist(rows, _ROUND))
+        return rows
 
 
 def _unfinished(rows: list[dict]) -> list[Candidate]:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cutline.functions import matrices
+from cutline.functions.batches import of_features
 from cutline.functions.linear import prediction_of
 from cutline.functions.vectors import dot
 from cutline.operators.lookups import with_rank
@@ -22,6 +23,7 @@ from cutline.operators.waves import waves
 from cutline.sources.workspace import cut_lineage, gather
 
 _VOTES = "struct<votes: long, highest_passed: double, lowest_failed: double>"
+_LEADER = "struct<deficit: double, model_id: long>"
 _AGREEMENT = "model_a long, model_b long, n long, a_right long, b_right long, both_right long"
 
 # A wave of models to compare counts this many values per model at least, which bounds its pairs.
@@ -36,19 +38,14 @@ def vote_across_cutoffs(samples: DataFrame, models: DataFrame, dim: int) -> Data
     """
 
     def add_votes(rows: DataFrame, wave: list[Row]) -> DataFrame:
-        weights = weight_matrix(wave, dim)
         cutoffs = np.array([model.cutoff for model in wave])
-
-        @F.arrow_udf(_VOTES)
-        def count_votes(features: pa.Array) -> pa.Array:
-            return _count_votes(weights, cutoffs, matrices.to_matrix(features, dim))
-
+        votes = of_features(partial(_count_votes, weight_matrix(wave, dim), cutoffs), dim, _VOTES)
         tally = {
             "votes": F.col("votes") + F.col("_wave.votes"),
             "highest_passed": F.greatest("highest_passed", "_wave.highest_passed"),
             "lowest_failed": F.least("lowest_failed", "_wave.lowest_failed"),
         }
-        voted = rows.withColumn("_wave", count_votes("features")).withColumns(tally).drop("_wave")
+        voted = rows.withColumn("_wave", votes).withColumns(tally).drop("_wave")
         return voted if wave else rows.limit(0)
 
     unknown = F.lit(None).cast("double")
@@ -63,18 +60,11 @@ def strongest_model(samples: DataFrame, models: DataFrame, dim: int) -> DataFram
 
     def challenge(rows: DataFrame, wave: list[Row]) -> DataFrame:
         wave = sorted(wave, key=lambda model: model.model_id)
-        weights, ids = weight_matrix(wave, dim), np.array([model.model_id for model in wave])
-
-        @F.arrow_udf(rows.schema["_leader"].dataType)
-        def leader(features: pa.Array) -> pa.Array:
-            margins = np.fmax(matrices.margins(weights, matrices.to_matrix(features, dim)), -np.inf)
-            leading = [-margins.max(axis=0), ids[margins.argmax(axis=0)]]
-            return pa.StructArray.from_arrays(leading, ["deficit", "model_id"])
+        ids = np.array([model.model_id for model in wave])
+        leader = of_features(partial(_find_leader, weight_matrix(wave, dim), ids), dim, _LEADER)
+        return rows.withColumn("_leader", F.least("_leader", leader)) if wave else rows
 
-        return rows.withColumn("_leader", F.least("_leader", leader("features"))) if wave else rows
-
-    nobody = F.lit(None).cast("struct<deficit: double, model_id: long>")
-    start = samples.withColumn("_leader", nobody)
+    start = samples.withColumn("_leader", F.lit(None).cast(_LEADER))
     led = _fold_waves(start, checked_models(models, dim), dim, challenge)
     return led.withColumn("model_id", F.col("_leader.model_id")).drop("_leader")
 
@@ -148,6 +138,13 @@ def _count_votes(weights: np.ndarray, cutoffs: np.ndarray, features: np.ndarray)
     return pa.StructArray.from_arrays([votes, highest, lowest], names)
 
 
+def _find_leader(weights: np.ndarray, ids: np.ndarray, features: np.ndarray) -> pa.Array:
+    """The negated largest margin and its model, so that the least of several is the strongest."""
+    margins = np.fmax(matrices.margins(weights, features), -np.inf)
+    leading = [-margins.max(axis=0), ids[margins.argmax(axis=0)]]
+    return pa.StructArray.from_arrays(leading, ["deficit", "model_id"])
+
+
 def _count_agreement(
     wave_a: list[Row], wave_b: list[Row], dim: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cutline.functions import matrices
+from cutline.functions.batches import full_batches, held_back
 from cutline.operators.models import checked_models, weight_matrix
 from cutline.operators.waves import waves
 from cutline.sources.workspace import gather
@@ -20,6 +21,8 @@ from cutline.sources.workspace import gather
 # The feature values in a chunk.
 _CHUNK_CELLS = 2**21
 
+_THINNED = "model_id long, margins array<double>"
+
 
 def margin_quantiles(
     samples: DataFrame,
@@ -43,7 +46,7 @@ def margin_quantiles(
     def quantiles_of(wave: list[Row]) -> DataFrame:
         thin = partial(_thinned_margins, wave, dim, chunk_rows, stride)
         return (
-            rows.mapInArrow(thin, "model_id long, margins array<double>")
+            rows.mapInArrow(lambda batches: held_back(thin(batches)), _THINNED)
             .select("model_id", F.explode("margins").alias("margin"))
             .groupBy("model_id")
             .agg(quantiles.alias("margin"))
@@ -57,7 +60,7 @@ def margin_quantiles(
 def _thinned_margins(
     wave: list[Row], dim: int, chunk_rows: int, stride: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in matrices.full_batches(batches, chunk_rows):
+    for chunk in full_batches(batches, chunk_rows):
         features = matrices.to_matrix(chunk["features"], dim)
         for model, weights in zip(wave, weight_matrix(wave, dim)):
             kept = np.sort(matrices.margins(weights[None], features))[:, stride // 2 :: stride]

@@ -3,12 +3,14 @@
 import json
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cutline.functions import matrices
+from cutline.functions.batches import of_features
 from cutline.functions.linear import label_of, prediction_of, probability_of
 from cutline.functions.vectors import MAX_UNROLLED_DIM, dot
 from cutline.operators.models import MODEL_COLUMNS, checked_models, weight_matrix
@@ -75,11 +77,11 @@ def _score_long_vectors(
     """Compute all margins of a sample in one matrix operation, then give each its own row."""
     weights = weight_matrix(wave, dim)
 
-    @F.arrow_udf("array<double>")
-    def all_margins(features: pa.Array) -> pa.Array:
-        return matrices.to_vectors(matrices.margins(weights, matrices.to_matrix(features, dim)).T)
+    def all_margins(features: np.ndarray) -> pa.Array:
+        return matrices.to_vectors(matrices.margins(weights, features).T)
 
-    scored = samples.select("*", F.posexplode(all_margins("features")).alias("_slot", "margin"))
+    margins = of_features(all_margins, dim, "array<double>")
+    scored = samples.select("*", F.posexplode(margins).alias("_slot", "margin"))
     model = F.get(wave_literal(wave, schema), "_slot")
     return scored.withColumns({"model_id": model.model_id, "cutoff": model.cutoff}).drop("_slot")
 

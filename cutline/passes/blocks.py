@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from cutline.functions.matrices import Block, full_batches, to_matrix, to_vectors
+from cutline.functions.batches import full_batches, held_back
+from cutline.functions.matrices import Block, to_matrix, to_vectors
 from cutline.functions.vectors import MAX_UNROLLED_DIM
 from cutline.passes.cache import CachedSamples, training_rows
 from cutline.passes.candidates import parts_seen
@@ -25,10 +26,6 @@ from cutline.passes.totals import add_totals
 # The numbers in a full block.
 _BLOCK_CELLS = 2**19
 
-# A task hands on its blocks when it has read all its rows or holds this many bytes, so that bulk
-# data seldom flows into and out of a Python worker at the same time.
-_HELD_BYTES = 2**27
-
 # Arrow batches of short rows are bounded by their row count alone, which spares Spark a size check
 # per row. Those of blocks are kept small, since large buffers cost more to allocate than to fill.
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -101,14 +98,7 @@ def _batch_bytes(spark: SparkSession, size: int) -> Iterator[None]:
 
 
 def _pack(dim: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, held_bytes = [], 0
-    for block in _block_rows(dim, batches):
-        held.append(block)
-        held_bytes += block.nbytes
-        if held_bytes >= _HELD_BYTES:
-            yield from _by_part(held)
-            held, held_bytes = [], 0
-    yield from _by_part(held)
+    return held_back(_block_rows(dim, batches), arrange=_by_part)
 
 
 def _by_part(blocks: list[pa.RecordBatch]) -> list[pa.RecordBatch]:

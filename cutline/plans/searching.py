@@ -51,13 +51,9 @@ def search_cutoff_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         status = search_text(spark, text, *folders, on_malformed="drop", max_new_rounds=1)
         if not status.finished:
             status = search_text(spark, text, *folders, on_malformed="drop")
-    last = F.max_by(F.struct("n", "converged", "weights"), "round_no").alias("last")
-    return (
-        status.run.history.groupBy("cutoff")
-        .agg(last, F.max("round_no").alias("rounds"), F.min("mse").alias("best_mse"))
-        .select("*", "last.*")
-        .select(whole_cutoff(), "n", "rounds", "best_mse", "converged", *weight_columns())
-    )
+    rounds = F.col("round_no").alias("rounds")
+    columns = (whole_cutoff(), "n", rounds, "best_mse", "converged", *weight_columns())
+    return status.run.models.select(*columns)
 
 
 def store_search_run(

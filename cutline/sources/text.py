@@ -13,7 +13,10 @@ _NAME_PREFIX = "n-"
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Every ``line`` in one or more folders or files, repeats kept, with its ``file``."""
+    """Every ``line`` in one or more folders or files, repeats kept, with its ``file``.
+
+    To read the subfolders of a folder, name them or give a pattern such as ``folder/*``.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
     return spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")

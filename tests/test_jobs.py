@@ -132,6 +132,9 @@ def test_a_search_answers_only_when_all_cutoffs_are_finished(spark, tmp_path, mo
         for cutoff in range(46)
         for outcome in by_hand.train(by_hand.with_cutoff(AGES, 2, cutoff), STRICT_SEARCH)
     )
+    assert dict(status.run.models.select("cutoff", "best_mse").collect()) == {
+        cutoff: by_hand.lowest_error(AGES, 2, cutoff, STRICT_SEARCH) for cutoff in range(46)
+    }
     assert (tmp_path / "weights" / "cutoff.txt").read_text() == "9\n"
     assert read_run_table(spark, arguments[2], "errors").count() == 46
 

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from cutline.functions import matrices
+from cutline.functions import batches, matrices
 from tests import by_hand
 
 # Values whose sums depend on the order of addition, or land right on the boundary.
@@ -31,3 +31,17 @@ def test_a_slice_of_vectors_becomes_a_matrix():
 def test_incomplete_vectors_are_refused(vectors):
     with pytest.raises(ValueError, match="2 non-null features"):
         matrices.to_matrix(pa.array(vectors), 2)
+
+
+@pytest.mark.parametrize("limit, read_before_each", [(10**6, [5] * 5), (16, [2, 2, 4, 4, 5])])
+def test_results_wait_for_the_end_of_the_input_within_a_limit(monkeypatch, limit, read_before_each):
+    monkeypatch.setattr(batches, "MAX_HELD_BYTES", limit)
+    read = []
+
+    def results():
+        for number in range(5):
+            read.append(number)
+            yield pa.array([number])
+
+    handed_back = [(result[0].as_py(), len(read)) for result in batches.held_back(results())]
+    assert handed_back == list(enumerate(read_before_each))

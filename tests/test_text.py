@@ -81,6 +81,13 @@ def test_folders_are_one_input_with_repeats(spark, tmp_path):
     assert sorted(row.features for row in samples.collect()) == [[1, 2]] * 4 + [[3, 4]]
 
 
+def test_a_pattern_reads_the_subfolders(spark, tmp_path):
+    for number, name in enumerate([".", "early", "late"]):
+        text_folder(tmp_path / name, [f"{number},1"])
+    samples = read_samples(spark, f"{tmp_path}/*", 1)
+    assert sorted(row.features[0] for row in samples.collect()) == [0, 1, 2]
+
+
 def test_line_endings_and_compression(spark, tmp_path):
     (tmp_path / "mixed.csv").write_bytes(b"1,0\r\n2,1\r3,0")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"4,1\n"))

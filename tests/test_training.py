@@ -20,6 +20,7 @@ from cutline import (
     sweep_groups,
     write_run,
 )
+from cutline.functions import batches
 from cutline.operators import grouped, training
 from cutline.operators.tuning import cross_validate
 from cutline.passes import blocks, cache
@@ -85,7 +86,7 @@ def test_partitioning_does_not_matter(spark, monkeypatch, layout, partitions, ta
 
 def test_a_partition_of_more_blocks_than_a_task_holds(spark, monkeypatch):
     monkeypatch.setattr(blocks, "_BLOCK_CELLS", 80)
-    monkeypatch.setattr(blocks, "_HELD_BYTES", 1000)
+    monkeypatch.setattr(batches, "MAX_HELD_BYTES", 1000)
     rows = by_hand.noisy_rows(random.Random(2), 400)
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
         run = fit(labelled(spark, rows).repartition(2), 3, models_table(spark, [1.0] * 3), SHORT)
