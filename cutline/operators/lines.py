@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.functions.numbers import leading_numbers
-from cutline.functions.vectors import is_complete
+from cutline.functions.vectors import MAX_UNROLLED_DIM, is_complete
 from cutline.operators.samples import enforce
 from cutline.operators.skew import lookup
 
@@ -56,7 +56,7 @@ def malformed_lines(lines: DataFrame, fields: int) -> DataFrame:
     numbers = F.col("_numbers")
     reason = (
         F.when(~F.col("line").rlike(r"[^\x00-\x20]"), "blank")
-        .when(F.size(numbers) < fields, "too_few_fields")
+        .when(F.size(F.split("line", ",", fields)) < fields, "too_few_fields")
         .otherwise("not_a_number")
     )
     missing = F.array_append(F.transform(numbers, lambda number: number.isNull()), True)
@@ -91,5 +91,20 @@ def lines_of_files(lines: DataFrame, files: DataFrame, file: Sequence[str]) -> D
 
 
 def _with_numbers(lines: DataFrame, fields: int) -> DataFrame:
-    """Parse each line once. Catalyst would copy a plain projection into every filter on it."""
-    return lines.withColumn("_numbers", F.explode(F.array(leading_numbers(F.col("line"), fields))))
+    """Add the first ``fields`` of each line as ``_numbers``, valid up to the first null or gap."""
+    if fields > MAX_UNROLLED_DIM:
+        read, numbers = lines, leading_numbers(F.col("line"), fields)
+    else:
+        # A failed cast costs as much as several good lines, so none is tried after the first.
+        read = lines.selectExpr(
+            "*",
+            f"split(line, ',', {fields + 1}) AS _fields",
+            "try_cast(_fields[0] AS double) AS _n0",
+            *(
+                f"if(_n{j - 1} IS NULL, NULL, try_cast(get(_fields, {j}) AS double)) AS _n{j}"
+                for j in range(1, fields)
+            ),
+        )
+        numbers = F.array(*(f"_n{j}" for j in range(fields)))
+    # Catalyst would copy a plain projection into every filter on it, and so parse lines again.
+    return read.select(lines["*"], F.explode(F.array(numbers)).alias("_numbers"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from cutline import read_samples
+from cutline.functions.vectors import MAX_UNROLLED_DIM
 from cutline.operators.lines import audit_files, malformed_lines, parse_lines
 from cutline.plans.inputs_sql import NUMBER
 from cutline.sources.text import read_line_folders, read_lines, write_line_folders
@@ -67,6 +68,17 @@ def test_every_short_field_is_read_by_the_grammar_of_numbers(spark):
     assert_same_rows(parsed.collect(), expected)
 
 
+@pytest.mark.parametrize("dim", [MAX_UNROLLED_DIM - 1, 130])
+def test_long_lines(spark, dim):
+    good = [str(number) for number in range(dim + 1)]
+    bad = [good[:-1], [*good[:20], "NA", *good[21:]]]
+    lines = lines_of(spark, [",".join(fields) for fields in (good, *bad)])
+    (sample,) = parse_lines(lines, dim, on_malformed="drop").collect()
+    assert (sample.features, sample.label) == (list(range(dim)), dim)
+    found = malformed_lines(lines, dim + 1).select("reason", "bad_field").collect()
+    assert found == [("too_few_fields", dim), ("not_a_number", 20)]
+
+
 def test_reason_is_the_first_that_applies(spark):
     expected = [(" \t", "blank", 0), ("1,2", "too_few_fields", 2), ("x,2", "too_few_fields", 0)]
     lines = lines_of(spark, [line for line, _, _ in expected])
