@@ -26,6 +26,12 @@ from cutline.settings import AGE_CUTOFFS
 _LEAST_GAIN = 1e-10
 _MAX_PASSES = 200
 
+# For steps that promise nothing: how many a model gets, the mean loss that makes them pointless,
+# and the share by which rounding may let one raise the loss.
+_MAX_PROBES = 25
+_NO_LOSS = 1e-7
+_ROUNDING = 1e-12
+
 # The rows and the precision for finding starting weights, and the least saving that is worth it.
 _START_ROWS_PER_FEATURE = 5000
 _LEAST_START_GAIN = 1e-5
@@ -107,33 +113,45 @@ def _newton(
 ) -> tuple[np.ndarray, _Sums]:
     """Step until every model has converged. A step that raises the loss is tried at half length.
 
-    A start that is worse than knowing nothing is replaced by zeros.
+    A start that is worse than knowing nothing is replaced by zeros. The curvature of one far
+    outlier can hide what the other rows have to gain, so while a model's curvature is still
+    fading, it probes on in ever longer steps even though they promise nothing.
     """
     everyone = np.arange(len(start))
     sums = measure(everyone, start)
     weights = np.where((sums.loss <= sums.n * np.log(2))[:, None], start, 0.0)
     if (weights != start).any():
         sums = measure(everyone, weights)
-    lengths = np.ones(len(weights))
+    lengths, fading = np.ones(len(weights)), np.zeros(len(weights), bool)
+    probes = np.zeros(len(weights), int)
     for _ in range(_MAX_PASSES):
         slopes = sums.gradient + ridge * weights
         steps = lengths[:, None] * _solve(sums.curvature + np.diag(ridge), slopes)
-        active = np.flatnonzero((slopes * steps).sum(axis=1) / 2 > least_gain * sums.n)
+        promising = (slopes * steps).sum(axis=1) / 2 > least_gain * sums.n
+        probing = ~promising & fading & (lengths >= 1) & (sums.loss > _NO_LOSS * sums.n)
+        probes += probing
+        active = np.flatnonzero(promising | (probing & (probes <= _MAX_PROBES)))
         if not len(active):
             return weights, sums
         trial = weights[active] - steps[active]
         at_trial = measure(active, trial)
         added_penalty = (trial**2 - weights[active] ** 2) @ ridge / 2
-        better = at_trial.loss + added_penalty < sums.loss[active]
-        for kept, tried in zip((weights, *sums), (trial, *at_trial)):
+        better = at_trial.loss + added_penalty < (sums.loss * (1 + _ROUNDING * probing))[active]
+        faded = _diagonal(at_trial.curvature) < _diagonal(sums.curvature[active]) / 2
+        for kept, tried in zip((weights, fading, *sums), (trial, faded.any(axis=1), *at_trial)):
             kept[active[better]] = tried[better]
-        lengths[active] = np.where(better, 1.0, lengths[active] / 2)
+        after_success = np.where(probing, 2 * lengths, 1.0)
+        lengths[active] = np.where(better, after_success[active], lengths[active] / 2)
     raise RuntimeError(f"The logistic fit did not converge in {_MAX_PASSES} passes")
 
 
+def _diagonal(curvature: np.ndarray) -> np.ndarray:
+    return np.einsum("mjj->mj", curvature)
+
+
 def _solve(curvature: np.ndarray, slopes: np.ndarray) -> np.ndarray:
     """Newton steps that tolerate features of any scale, always zero, or repeated."""
-    scale = np.sqrt(np.einsum("mjj->mj", curvature))
+    scale = np.sqrt(_diagonal(curvature))
     scale[scale == 0] = 1
     balanced = curvature / scale[:, :, None] / scale[:, None, :]
     inverse = np.linalg.pinv(balanced, rcond=1e-13, hermitian=True)
@@ -166,12 +184,13 @@ def _sum_derivatives(
         margins = weights[slots] @ features
         odds = np.exp(-np.abs(margins))
         likelier = 1 / (1 + odds)
-        probability = 0.5 + np.copysign(likelier - 0.5, margins)
+        # The probability less the label, in a form that stays accurate for far rows.
+        residuals = (1.0 - np.signbit(margins) - labels) - np.copysign(odds * likelier, margins)
         sums.n[slots] += features.shape[1]
         sums.positives[slots] += labels.sum(axis=1)
         sums.errors[slots] += (matrices.predictions(weights[slots], features) != labels).sum(axis=1)
         sums.loss[slots] += (np.maximum(margins, 0) - labels * margins + np.log1p(odds)).sum(axis=1)
-        sums.gradient[slots] += (probability - labels) @ features.T
+        sums.gradient[slots] += residuals @ features.T
         sums.curvature[slots] += _weighted_scatter(odds * likelier**2, features)
     return matrix
 

@@ -64,6 +64,7 @@ NOISY = by_hand.noisy_rows(random.Random(6), 500)
         pytest.param(EXCLUSIVE_OR, id="nothing to learn"),
         pytest.param(SEPARABLE[:3], id="one class"),
         pytest.param([(0.0, 1.0)], id="all zeros"),
+        pytest.param([(row[-1] * (row[1] > 4), *row) for row in NOISY], id="partly separable"),
         pytest.param([(0.0, row[1], *row) for row in NOISY], id="zero and repeated features"),
         pytest.param([(c, 1e9 * a, 1e-9 * b, y) for c, a, b, y in NOISY], id="unequal scales"),
         pytest.param([*NOISY, (1.0, 1e6, 0.0, 1.0), (1.0, 0.0, 1e4, 1.0)], id="outliers"),
@@ -78,6 +79,13 @@ def test_logistic_fit_on_hard_rows(spark, monkeypatch, rows, start_rows):
     assert_converged(values[:, :-1], values[:, -1], model.weights, model.log_loss)
 
 
+@pytest.mark.parametrize("far", [1e10, 1e30])
+def test_a_far_row_on_the_right_side_does_not_end_the_fit_early(spark, far):
+    model = fit_logistic(labelled(spark, [*NOISY, (1.0, far, 0.0, 1.0)]), 3).first()
+    others = np.array(NOISY)
+    assert model.log_loss <= lowest_log_loss(others[:, :-1], others[:, -1])
+
+
 @pytest.mark.parametrize("size", ["awkward_tables", "small_tables"])
 def test_logistic_cutoff_search(spark, request, size):
     tables = request.getfixturevalue(size)
