@@ -1,50 +1,78 @@
-"""How a Python task takes in its Arrow batches and hands back its results."""
+"""How a Python task takes in its Arrow batches and hands back its results.
+
+A task answers each batch as soon as it is done, so it holds about one batch at a time.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from cutline.functions.matrices import to_matrix
 
-# The most output that a task holds back. A partition of the usual size gives less.
-MAX_HELD_BYTES = 2**29
+# The session setting that makes a task answer only when it has read all its input. Answering early
+# can fill its connection in both directions, which some Linux kernels leave stalled for good.
+# It is off on a cluster and on in a session on a single machine.
+HOLD_BACK_OUTPUT = "spark.cutline.holdBackOutput"
 
 
-def full_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """Join a task's batches until they have this many rows, to make fewer and larger matrices."""
-    return map(pa.concat_batches, _piles(batches, len, rows))
+def holds_back(spark: SparkSession) -> bool:
+    """Whether the session's Python tasks keep their output until their input ends."""
+    on_one_machine = spark.sparkContext.master.startswith("local")
+    return spark.conf.get(HOLD_BACK_OUTPUT, str(on_one_machine)).lower() == "true"
 
 
-def held_back[T: (pa.RecordBatch, pa.Array)](
-    results: Iterable[T], arrange: Callable[[list[T]], list[T]] = list
-) -> Iterator[T]:
-    """A task's results, handed back only when its input is used up or too many have piled up.
+def handed_back[T](results: Iterable[T], hold_back: bool) -> Iterator[T]:
+    """A task's results, one by one as they are made or else all at the end."""
+    yield from list(results) if hold_back else results
 
-    Spark reads from a Python worker only once it can write no more to it. Answering early thus
-    fills the connection in both directions, and some Linux kernels leave it stalled for good.
-    """
-    piles = _piles(results, lambda result: result.nbytes, MAX_HELD_BYTES)
-    return chain.from_iterable(map(arrange, piles))
 
+def map_batches(
+    rows: DataFrame,
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """The rows that ``transform`` makes of each task's batches."""
+    hold_back = holds_back(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: handed_back(transform(batches), hold_back), schema)
 
-def of_features(
-    compute: Callable[[np.ndarray], pa.Array], dim: int, result_type: DataType | str
+
+def computed(
+    spark: SparkSession,
+    compute: Callable[[pa.Array], pa.Array],
+    values: str | Column,
+    result_type: DataType | str,
 ) -> Column:
-    """The column that ``compute`` makes of each batch's matrix of ``features``."""
+    """The column that ``compute`` makes of each batch of ``values``."""
+    hold_back = holds_back(spark)
 
     @F.arrow_udf(result_type)
     def per_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return held_back(compute(to_matrix(features, dim)) for features in batches)
+        return handed_back(map(compute, batches), hold_back)
+
+    return per_task(values)
+
 
-    return per_task("features")
+def of_features(
+    spark: SparkSession,
+    compute: Callable[[np.ndarray], pa.Array],
+    dim: int,
+    result_type: DataType | str,
+) -> Column:
+    """The column that ``compute`` makes of each batch's matrix of ``features``."""
+    return computed(spark, lambda batch: compute(to_matrix(batch, dim)), "features", result_type)
+
+
+def full_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join a task's batches until they have this many rows, to make fewer and larger matrices."""
+    return map(pa.concat_batches, piles(batches, len, rows))
 
 
-def _piles[T](items: Iterable[T], size_of: Callable[[T], int], full: int) -> Iterator[list[T]]:
+def piles[T](items: Iterable[T], size_of: Callable[[T], int], full: int) -> Iterator[list[T]]:
+    """The items in order, in lists that end with the item that brings their size up to ``full``."""
     pile, size = [], 0
     for item in items:
         pile.append(item)

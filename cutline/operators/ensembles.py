@@ -39,7 +39,8 @@ def vote_across_cutoffs(samples: DataFrame, models: DataFrame, dim: int) -> Data
 
     def add_votes(rows: DataFrame, wave: list[Row]) -> DataFrame:
         cutoffs = np.array([model.cutoff for model in wave])
-        votes = of_features(partial(_count_votes, weight_matrix(wave, dim), cutoffs), dim, _VOTES)
+        count = partial(_count_votes, weight_matrix(wave, dim), cutoffs)
+        votes = of_features(rows.sparkSession, count, dim, _VOTES)
         tally = {
             "votes": F.col("votes") + F.col("_wave.votes"),
             "highest_passed": F.greatest("highest_passed", "_wave.highest_passed"),
@@ -61,7 +62,8 @@ def strongest_model(samples: DataFrame, models: DataFrame, dim: int) -> DataFram
     def challenge(rows: DataFrame, wave: list[Row]) -> DataFrame:
         wave = sorted(wave, key=lambda model: model.model_id)
         ids = np.array([model.model_id for model in wave])
-        leader = of_features(partial(_find_leader, weight_matrix(wave, dim), ids), dim, _LEADER)
+        find = partial(_find_leader, weight_matrix(wave, dim), ids)
+        leader = of_features(rows.sparkSession, find, dim, _LEADER)
         return rows.withColumn("_leader", F.least("_leader", leader)) if wave else rows
 
     start = samples.withColumn("_leader", F.lit(None).cast(_LEADER))

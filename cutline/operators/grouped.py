@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
-from cutline.functions.batches import full_batches, held_back
+from cutline.functions.batches import full_batches, map_batches
 from cutline.functions.linear import BOUNDARY
 from cutline.functions.matrices import to_matrix
 from cutline.operators.samples import as_column
@@ -150,8 +150,7 @@ def _train_within_tasks(rows: DataFrame, training: _GroupTraining) -> DataFrame:
     """Shuffle the rows by key, which is safe only once the groups are known to be small."""
     schema = StructType([rows.schema[training.key], *from_arrow_schema(HISTORY)])
     clustered = rows.repartition(training.key).sortWithinPartitions(training.key)
-    train = partial(_train_small_groups, training)
-    return clustered.mapInArrow(lambda batches: held_back(train(batches)), schema)
+    return map_batches(clustered, partial(_train_small_groups, training), schema)
 
 
 def _train_small_groups(

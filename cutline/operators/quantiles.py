@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cutline.functions import matrices
-from cutline.functions.batches import full_batches, held_back
+from cutline.functions.batches import full_batches, map_batches
 from cutline.operators.models import checked_models, weight_matrix
 from cutline.operators.waves import waves
 from cutline.sources.workspace import gather
@@ -46,7 +46,7 @@ def margin_quantiles(
     def quantiles_of(wave: list[Row]) -> DataFrame:
         thin = partial(_thinned_margins, wave, dim, chunk_rows, stride)
         return (
-            rows.mapInArrow(lambda batches: held_back(thin(batches)), _THINNED)
+            map_batches(rows, thin, _THINNED)
             .select("model_id", F.explode("margins").alias("margin"))
             .groupBy("model_id")
             .agg(quantiles.alias("margin"))

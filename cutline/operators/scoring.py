@@ -80,7 +80,7 @@ def _score_long_vectors(
     def all_margins(features: np.ndarray) -> pa.Array:
         return matrices.to_vectors(matrices.margins(weights, features).T)
 
-    margins = of_features(all_margins, dim, "array<double>")
+    margins = of_features(samples.sparkSession, all_margins, dim, "array<double>")
     scored = samples.select("*", F.posexplode(margins).alias("_slot", "margin"))
     model = F.get(wave_literal(wave, schema), "_slot")
     return scored.withColumns({"model_id": model.model_id, "cutoff": model.cutoff}).drop("_slot")

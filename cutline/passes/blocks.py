@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from cutline.functions.batches import full_batches, held_back
+from cutline.functions.batches import full_batches, map_batches
 from cutline.functions.matrices import Block, to_matrix, to_vectors
 from cutline.functions.vectors import MAX_UNROLLED_DIM
 from cutline.passes.cache import CachedSamples, training_rows
@@ -48,7 +48,10 @@ class SampleBlocks(CachedSamples):
         part: str | Column | None = None,
     ):
         rows = training_rows(samples, target, part)
-        blocks = rows.mapInArrow(partial(_pack, dim), "part long, rows long, cells binary")
+        blocks = map_batches(rows, partial(_block_rows, dim), "part long, rows long, cells binary")
+        if part is not None:
+            # With each part's blocks side by side, a pass over one part can skip cached batches.
+            blocks = blocks.sortWithinPartitions("part")
         super().__init__(blocks, F.col("rows"), dim)
 
     def __enter__(self) -> Self:
@@ -97,15 +100,6 @@ def _batch_bytes(spark: SparkSession, size: int) -> Iterator[None]:
         context.setLocalProperty(_BATCH_BYTES, before)
 
 
-def _pack(dim: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return held_back(_block_rows(dim, batches), arrange=_by_part)
-
-
-def _by_part(blocks: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    """Put each part's blocks side by side, so that a pass over one part can skip cached batches."""
-    return sorted(blocks, key=lambda block: block["part"][0].as_py() or 0)
-
-
 def _block_rows(dim: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in full_batches(batches, max(_BLOCK_CELLS // (dim + 1), 1)):
         usable = rows.drop_null() if any(column.null_count for column in rows.columns) else rows

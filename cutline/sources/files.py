@@ -30,6 +30,10 @@ class SharedPath:
         child._path = self._new_path(self._path, name)
         return child
 
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme, as other libraries expect it."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._fs.exists(self._path)
@@ -48,6 +52,13 @@ class SharedPath:
         finally:
             self._fs.delete(folder._path, True)
 
+    def session_folder(self, purpose: str) -> Self:
+        """Make a new folder inside this one, which is removed when the Spark application ends."""
+        folder = self / f"{purpose}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        self._fs.deleteOnExit(folder._path)
+        return folder
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones. A missing folder has none."""
         if not self.exists():

@@ -3,9 +3,9 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import chain
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession, purpose: str) -> str:
+    """A :func:`new_folder` for files that are not needed after the Spark application ends."""
+    return str(SharedPath(spark, _shared_root(spark)).session_folder("work") / purpose)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A :func:`new_folder` for files that are not needed after the ``with`` statement."""
@@ -44,8 +49,19 @@ def _local_root() -> tempfile.TemporaryDirectory:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """The same rows, read back from a working table instead of being computed again."""
-    return _stored([rows])
+    """The same rows, read back from a working table instead of being computed again.
+
+    The table lasts as long as the Spark application.
+    """
+    return _stored([rows], session_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`cut_lineage` whose tables go at the end of the ``with`` statement."""
+    with scratch_folder(spark, "rows") as folder:
+        numbers = count()
+        yield lambda rows: _stored([rows], f"{folder}/{next(numbers)}")
 
 
 def gather(frames: Iterable[DataFrame]) -> DataFrame:
@@ -55,12 +71,12 @@ def gather(frames: Iterable[DataFrame]) -> DataFrame:
     """
     frames = iter(frames)
     first, second = next(frames), next(frames, None)
-    return first if second is None else _stored(chain([first, second], frames))
+    if second is None:
+        return first
+    return _stored(chain([first, second], frames), session_folder(first.sparkSession, "rows"))
 
 
-def _stored(frames: Iterable[DataFrame]) -> DataFrame:
-    folder = None
+def _stored(frames: Iterable[DataFrame], folder: str) -> DataFrame:
     for frame in frames:
-        folder = folder or new_folder(frame.sparkSession, "rows")
         frame.write.mode("append").parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

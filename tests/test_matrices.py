@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -33,15 +35,29 @@ def test_incomplete_vectors_are_refused(vectors):
         matrices.to_matrix(pa.array(vectors), 2)
 
 
-@pytest.mark.parametrize("limit, read_before_each", [(10**6, [5] * 5), (16, [2, 2, 4, 4, 5])])
-def test_results_wait_for_the_end_of_the_input_within_a_limit(monkeypatch, limit, read_before_each):
-    monkeypatch.setattr(batches, "MAX_HELD_BYTES", limit)
+@pytest.mark.parametrize("hold_back, read_before_each", [(False, [1, 2, 3]), (True, [3, 3, 3])])
+def test_results_wait_for_the_end_of_the_input_only_on_request(hold_back, read_before_each):
     read = []
 
     def results():
-        for number in range(5):
+        for number in range(3):
             read.append(number)
-            yield pa.array([number])
+            yield number
 
-    handed_back = [(result[0].as_py(), len(read)) for result in batches.held_back(results())]
+    handed_back = [(result, len(read)) for result in batches.handed_back(results(), hold_back)]
     assert handed_back == list(enumerate(read_before_each))
+
+
+@pytest.mark.parametrize(
+    "master, setting, expected",
+    [
+        ("yarn", None, False),
+        ("yarn", "true", True),
+        ("local[4]", None, True),
+        ("local[4]", "false", False),
+    ],
+)
+def test_a_cluster_holds_nothing_back_unless_it_is_set_to(master, setting, expected):
+    settings = {} if setting is None else {batches.HOLD_BACK_OUTPUT: setting}
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master=master), conf=settings)
+    assert batches.holds_back(session) == expected
