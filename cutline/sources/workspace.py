@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cutline.sources.files import SharedPath
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of an unused folder under the shared ``spark.checkpoint.dir``.
@@ -64,6 +66,17 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         yield lambda rows: _stored([rows], f"{folder}/{next(numbers)}")
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the ``with`` statement, Spark frees a query's shuffle files as soon as it ends."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def gather(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more DataFrames that are made one after the other.
 

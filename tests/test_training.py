@@ -84,11 +84,14 @@ def test_partitioning_does_not_matter(spark, monkeypatch, layout, partitions, ta
     assert rounds_of(run.history) == by_hand.train(rows, SHORT)
 
 
-def test_a_partition_of_more_blocks_than_a_task_holds(spark, monkeypatch):
+@pytest.mark.parametrize("hold_back", ["false", "true"])
+def test_a_partition_of_many_blocks(spark, monkeypatch, hold_back):
     monkeypatch.setattr(blocks, "_BLOCK_CELLS", 80)
-    monkeypatch.setattr(batches, "MAX_HELD_BYTES", 1000)
     rows = by_hand.noisy_rows(random.Random(2), 400)
-    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+    with (
+        session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7),
+        session_setting(spark, batches.HOLD_BACK_OUTPUT, hold_back),
+    ):
         run = fit(labelled(spark, rows).repartition(2), 3, models_table(spark, [1.0] * 3), SHORT)
     assert rounds_of(run.history) == by_hand.train(rows, SHORT)
 
