@@ -1,0 +1,126 @@
+"""The words of a language model, and which shard of it each n-gram belongs to.
+
+A token is a word with A-Z lower-cased, or the end of a text. It is known by its 64-bit hash. The
+most frequent tokens get small ids, and this bounded table is all that every task is sent. The
+others share the id :data:`RARE` in n-grams, and their own exact counts are spread over the shards.
+"""
+
+from collections.abc import Iterable, Iterator
+from functools import cached_property
+from typing import Self
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cutline.functions.batches import map_batches, piles
+from cutline.llm.trie import ID_BITS, join_ids, runs, split_ids
+from cutline.sources.workspace import scratch_tables
+
+RARE = 1
+_FIRST_WORD = 2
+MAX_WORDS = 2**ID_BITS - _FIRST_WORD
+
+# The tokens that a task counts at once.
+_COUNTED_TOKENS = 2**22
+
+# No word is empty, so this can stand for the end of a text.
+_END = b""
+
+
+def tokens_of(text: bytes) -> np.ndarray:
+    """The hashes of a text's words and of its end."""
+    words = text.lower().split()
+    words.append(_END)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+class Lexicon:
+    """Frequent ``words`` in the order of their ids, with their ``counts`` among all ``tokens``.
+
+    Shards take the n-grams in order, each about ``shard_tokens`` of them. A previous word that is
+    too frequent for one shard is split by the word before it, and each of its shards estimates the
+    bigrams from its own share.
+    """
+
+    def __init__(
+        self, words: np.ndarray, counts: np.ndarray, tokens: int, distinct: int, shard_tokens: int
+    ):
+        self.words, self.tokens, self.distinct = words, tokens, distinct
+        self.counts = np.concatenate([[0, tokens - counts.sum()], counts])
+        self.shard_tokens, self.shards = shard_tokens, tokens // shard_tokens + 1
+
+    @classmethod
+    def count(cls, texts: DataFrame, max_words: int, shard_tokens: int) -> Self:
+        """Count all tokens of a column of UTF-8 texts. Words of equal count share their fate."""
+        if not 0 <= max_words <= MAX_WORDS:
+            raise ValueError(f"max_words must be from 0 to {MAX_WORDS}")
+        partial_counts = map_batches(texts, _counted, "word long, n long")
+        with scratch_tables(texts.sparkSession) as store:
+            counts = store(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
+            # N tokens have fewer than sqrt(2N) different counts.
+            spectrum = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+            n, words = (column.to_numpy() for column in spectrum.columns)
+            too_rare = n[np.cumsum(words) > max_words].max(initial=0)
+            frequent = counts.where(F.col("n") > int(too_rare)).toArrow()
+        frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
+        hashes, totals = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
+        return cls(hashes, totals, int(n @ words), int(words.sum()), shard_tokens)
+
+    def base_probability(self, counts: np.ndarray) -> np.ndarray:
+        """The probability of tokens with these counts. Each gains a half, as does the unseen."""
+        return (counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
+
+    @cached_property
+    def unigram(self) -> np.ndarray:
+        """The base probability of each id. That of :data:`RARE` covers all tokens that have it."""
+        probabilities = self.base_probability(self.counts)
+        probabilities[RARE] += (self.distinct - len(self.words)) * self.base_probability(0)
+        return probabilities
+
+    @cached_property
+    def log_unigram(self) -> np.ndarray:
+        """The base-10 logarithms of :attr:`unigram`."""
+        return np.log10(self.unigram)
+
+    def ids_of(self, tokens: np.ndarray) -> np.ndarray:
+        """Each token's id."""
+        return (self._index.get_indexer(tokens) + _FIRST_WORD).astype(np.int32)
+
+    def trigrams_of(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Each token of some texts with the two before it. A text starts after two ends."""
+        previous = np.roll(ids, 1)
+        earlier = np.roll(previous, 1)
+        earlier[np.cumsum(lengths) - lengths] = ids[-1]
+        return join_ids(previous, earlier, ids)
+
+    def shards_of_trigrams(self, trigrams: np.ndarray) -> np.ndarray:
+        """Each trigram's shard. It never falls as the trigram rises."""
+        previous, earlier, _ = split_ids(trigrams)
+        ways = self.counts[previous] // self.shard_tokens
+        share = (self._before[earlier] / (self.tokens + 1) * ways).astype(np.int64)
+        return self._before[previous] // self.shard_tokens + share
+
+    def shards_of_words(self, hashes: np.ndarray) -> np.ndarray:
+        """Each rare word's shard. It never falls as the hash rises."""
+        return ((hashes >> 32) * np.uint64(self.shards) >> 32).astype(np.int64)
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.words)
+
+    @cached_property
+    def _before(self) -> np.ndarray:
+        return np.cumsum(self.counts) - self.counts
+
+
+def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = (tokens_of(text.as_py()) for batch in batches for text in batch.column(0))
+    for pile in piles(texts, len, _COUNTED_TOKENS):
+        tokens = np.concatenate(pile).view(np.int64)
+        tokens.sort()
+        starts, sizes = runs(tokens)
+        yield pa.record_batch({"word": tokens[starts], "n": sizes})
