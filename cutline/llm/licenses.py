@@ -37,6 +37,9 @@ _LICENSE_FILE = (
 # The comments at the top of a file. All repeats are possessive, so no length can exhaust the stack.
 _HEADER = r'(?s)\A(?:\s*+(?:/\*.*?\*/|<!--.*?-->|""".*?"""|(?:#|//|--|;|%)[^\n]*+))++'
 
+# The folder of files without a path. Every real folder's name is empty or ends in a slash.
+_NOWHERE = "?"
+
 # A term is a word or a version number, or two of them in a row.
 _WORD = r"\d++(?:\.\d++)*+|\p{L}++"
 
@@ -66,8 +69,7 @@ def scan_licenses(
         files.select(
             "doc_id",
             "path",
-            # Every real folder's name is empty or ends in a slash.
-            F.coalesce(let(steps, lambda s: _folder(s, F.size(s) - 1)), F.lit("?")).alias("folder"),
+            F.coalesce(_folder(steps, F.size(steps) - 1), F.lit(_NOWHERE)).alias("folder"),
             is_license_file.alias("is_license_file"),
             _passages(or_empty("text"), is_license_file).alias("passages"),
             F.monotonically_increasing_id().alias("file"),
@@ -187,8 +189,11 @@ def _inheritance(stated: DataFrame) -> DataFrame:
         .agg(F.min(grant).finding.alias("finding"))
     )
     folders, steps = stated.select("folder").distinct(), F.split("folder", "/")
-    ancestors = folders.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(steps) - 1)))
-    ancestors = ancestors.withColumn("ancestor", _folder(steps, F.col("depth")))
+    ancestors = (
+        folders.where(F.col("folder") != _NOWHERE)
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(steps) - 1)))
+        .withColumn("ancestor", _folder(steps, F.col("depth")))
+    )
     granted = lookup(ancestors, grants, "ancestor").groupBy("folder")
     nearest = granted.agg(F.max_by("finding", "depth").alias("inherited"))
     return folders.join(nearest, "folder", "left")
