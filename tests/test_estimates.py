@@ -3,16 +3,19 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cutline import SEARCH, NoSamplesError
 from cutline.operators.estimates import estimate_best_cutoff, estimate_errors, sample_size
 from cutline.operators.quantiles import margin_quantiles
+from cutline.passes.blocks import SampleBlocks
 from cutline.plans import estimates, inputs_sql, searching_sql, streams_sql
 from tests import by_hand
 from tests.awkward_tables import write_awkward_tables
-from tests.support import frame, models_table, run_sql
+from tests.support import count_calls, frame, models_table, run_sql
 
 
 @pytest.fixture(params=["awkward_tables", "large_tables"])
@@ -106,6 +109,50 @@ def test_a_sampled_search_takes_the_steps_of_the_whole_input(spark):
     assert found.estimated_mse == pytest.approx(exact, abs=0.05)
 
 
+@pytest.fixture(scope="module")
+def many_lines(large_tables):
+    return pq.read_table(f"{large_tables}/sweep_lines.parquet")
+
+
+@pytest.fixture(scope="module")
+def many_rows(large_tables):
+    rows = run_sql(large_tables, f"SELECT {inputs_sql.X7} FROM {inputs_sql.SWEEP_ROWS}")
+    return np.column_stack(rows.columns)
+
+
+@np.errstate(all="ignore")
+def lowest_error(rows, cutoff):
+    labels, weights, errors = 1.0 * (rows[:, 2] >= cutoff), np.ones(7), []
+    while len(errors) < SEARCH.max_rounds and min(errors, default=1) > SEARCH.tol:
+        misses = (rows @ weights >= by_hand.BOUNDARY) - labels
+        weights = weights - SEARCH.step_size * np.einsum("i,ij->j", misses, rows)
+        errors.append(np.mean((rows @ weights >= by_hand.BOUNDARY) != labels))
+    return min(errors)
+
+
+@pytest.mark.parametrize("place", [0, 1000, -1])
+@pytest.mark.parametrize("value", ["NaN", "-Infinity", "1e12", "1000000000000"])
+def test_one_extreme_line_counts_wherever_it_lies(
+    spark, monkeypatch, tmp_path, many_lines, many_rows, value, place
+):
+    texts = many_lines["line"].to_pylist()
+    texts.insert(place, f"1,{value},20,0,0,0,0")
+    pq.write_table(pa.table({"line": texts}), tmp_path / "sweep_lines.parquet")
+    passes = count_calls(monkeypatch, SampleBlocks, "add_up")
+    ((cutoff, estimated_mse),) = estimates.approx_cutoff_search(spark, str(tmp_path)).collect()
+    rows = np.vstack([many_rows, [1, float(value), 20, 0, 0, 0, 0]])
+    exact = [lowest_error(rows, candidate) for candidate in range(46)]
+    assert exact[cutoff] <= min(exact) + 0.01
+    assert estimated_mse == pytest.approx(exact[cutoff], abs=0.01)
+    assert passes[0][0].n < len(rows) / 2
+
+
+def test_clean_input_is_still_sampled(spark, monkeypatch, large_tables, many_rows):
+    passes = count_calls(monkeypatch, SampleBlocks, "add_up")
+    estimates.approx_cutoff_search(spark, large_tables)
+    assert max(blocks.n for blocks, *_ in passes) < len(many_rows) / 2
+
+
 def test_without_usable_rows(spark, tmp_path):
     tables = write_awkward_tables(tmp_path, sweep_lines=[], samples=[])
     for plan in (
