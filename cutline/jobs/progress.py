@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cutline.operators.training import train_rounds
 from cutline.passes.cache import CachedSamples
@@ -15,6 +15,7 @@ from cutline.passes.descent import HISTORY
 from cutline.settings import Schedule
 from cutline.sources.files import SharedPath
 from cutline.sources.ledger import Ledger
+from cutline.sources.text import files_signature
 
 # A stored round also has each model's lowest error so far, and the malformed lines passed over.
 _ROUND = pa.schema([*HISTORY, ("best_mse", pa.float64()), ("skipped", pa.int64())])
@@ -23,15 +24,18 @@ _ROUND = pa.schema([*HISTORY, ("best_mse", pa.float64()), ("skipped", pa.int64()
 class Progress:
     """The stored rounds of one run. A round is stored for all its models at once or not at all.
 
-    A run is known by the files behind its samples and by its ``arguments``. A job that is started
-    with the same ones continues that run. Any others begin a new one.
+    A run is known by its ``arguments`` and by the names, sizes and modification times of the files
+    in its ``data`` folders. A job that is started with the same ones continues that run. Any others
+    begin a new one.
     """
 
-    def __init__(self, samples: DataFrame, weight_folder: str, *arguments):
-        identity = json.dumps([sorted(samples.inputFiles()), *arguments], default=repr)
+    def __init__(
+        self, spark: SparkSession, data: str | Sequence[str], weight_folder: str, *arguments
+    ):
+        identity = json.dumps([files_signature(spark, data), *arguments], default=repr)
         folder = f"{weight_folder}/runs/{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
-        self._rounds = Ledger(samples.sparkSession, folder, _ROUND)
-        self._closed = SharedPath(samples.sparkSession, folder) / "_closed"
+        self._rounds = Ledger(spark, folder, _ROUND)
+        self._closed = SharedPath(spark, folder) / "_closed"
 
     def last_round(self) -> list[dict]:
         """The history rows of the latest stored round, if any."""

@@ -58,7 +58,7 @@ def search_text(
     samples = read_samples(spark, data_folders, dim, labelled=False, on_malformed=policy)
     earlier_answer = Versions(spark, output_folder).folders()
     arguments = (output_folder, earlier_answer, dim, source_position, cutoffs, schedule)
-    progress = Progress(samples, weight_folder, *arguments)
+    progress = Progress(spark, data_folders, weight_folder, *arguments)
     progress.advance(
         SampleBlocks(samples, dim, F.get("features", source_position)),
         lambda: cutoff_candidates(cutoffs, [1.0] * dim),

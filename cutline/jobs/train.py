@@ -35,13 +35,13 @@ def train_from_text(
 
     The weight file is replaced after every round. The output folder gets the final error only if
     training converges. The same call continues a run that was stopped, by a failure or by
-    ``max_new_rounds``, and adds nothing to a finished one. Other settings or other input files
+    ``max_new_rounds``, and adds nothing to a finished one. Other settings or changed input files
     make a new run. That needs an output folder without an error in it, so that an old success is
     never taken for its own.
     """
     weights, output = WorkingFolder(spark, weight_folder), WorkingFolder(spark, output_folder)
     samples = read_samples(spark, data_folder, dim, on_malformed=counting_dropped(on_malformed))
-    progress = Progress(samples, weight_folder, output_folder, dim, schedule)
+    progress = Progress(spark, data_folder, weight_folder, output_folder, dim, schedule)
     if output.has_error() and not progress.finished():
         raise FileExistsError(f"{output_folder} holds the error of another run")
     progress.advance(

@@ -111,4 +111,4 @@ def labelled_text(spark: SparkSession, data_dir: str) -> Iterator[str]:
 def sweep_text(spark: SparkSession, data_dir: str) -> Iterator[list[str]]:
     """``sweep_lines`` exported unchanged to a text folder per ``folder``, likewise."""
     with scratch_folder(spark, "sweep-text") as root:
-        yield write_line_folders(read_table(spark, data_dir, "sweep_lines"), root)
+        yield write_line_folders(read_table(spark, data_dir, "sweep_lines"), root, with_names=False)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cutline.operators.lines import parse_lines
 from cutline.sources.files import SharedPath
 
-# Keeps an empty folder name apart from Spark's marker for a missing partition value.
+# Keeps Spark from taking a digest for a number.
 _NAME_PREFIX = "n-"
 
 
@@ -44,22 +44,36 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select("line").write.text(folder)
 
 
-def write_line_folders(lines: DataFrame, root: str) -> list[str]:
+def write_line_folders(lines: DataFrame, root: str, with_names: bool = True) -> list[str]:
     """Write ``line`` unchanged as text under a new root, one folder per value of ``folder``.
 
     Returns the folders. Rebalancing gives a small folder one file and splits a large one among
-    many tasks. Names are percent-encoded, since not every file system takes every character.
+    many tasks. No file system takes every name, so a folder is called by a digest of its name.
+    ``with_names`` also stores the names, for :func:`read_line_folders`.
     """
-    name = F.concat(F.lit(_NAME_PREFIX), F.url_encode("folder"))
-    named = lines.select(name.alias("folder"), "line").hint("rebalance", "folder")
-    named.write.partitionBy("folder").text(root)
-    return [f"{root}/{name}" for name in SharedPath(lines.sparkSession, root).names()]
+    digest = F.concat(F.lit(_NAME_PREFIX), F.sha2("folder", 256)).alias("digest")
+    placed = lines.select(digest, "line").hint("rebalance", "digest")
+    placed.write.partitionBy("digest").text(f"{root}/lines")
+    if with_names:
+        lines.select("folder").distinct().select(digest, "folder").write.parquet(f"{root}/names")
+    folders = SharedPath(lines.sparkSession, f"{root}/lines").names()
+    return [f"{root}/lines/{name}" for name in folders]
 
 
 def read_line_folders(spark: SparkSession, root: str) -> DataFrame:
     """``folder`` and ``line`` from all the folders that :func:`write_line_folders` made."""
-    lines = spark.read.text(root)
-    if "folder" not in lines.columns:
-        lines = lines.withColumn("folder", F.lit(_NAME_PREFIX))
-    name = F.url_decode(F.substr("folder", F.lit(len(_NAME_PREFIX) + 1)))
-    return lines.select(name.alias("folder"), F.col("value").alias("line"))
+    lines = spark.read.text(f"{root}/lines")
+    if "digest" not in lines.columns:
+        lines = lines.withColumn("digest", F.lit(_NAME_PREFIX))
+    names = spark.read.schema("digest string, folder string").parquet(f"{root}/names")
+    return lines.join(names, "digest", "left").select("folder", F.col("value").alias("line"))
+
+
+def files_signature(spark: SparkSession, paths: str | Sequence[str]) -> str:
+    """A short text that changes with the name, size or modification time of any of the files.
+
+    No file is read, and the list of files is reduced in the tasks.
+    """
+    files = spark.read.format("binaryFile").load([paths] if isinstance(paths, str) else list(paths))
+    stamp = F.xxhash64("path", "length", "modificationTime").cast("decimal(38)")
+    return "{} files, {}".format(*files.agg(F.count("*"), F.sum(stamp)).first())

@@ -28,6 +28,9 @@ _TYPES = {
 FOLDERS = ["plain", "Plain", "", " ", "007", "a/b=c%2F*", "站点", "_hidden"]
 FOLDERS += ["__HIVE_DEFAULT_PARTITION__"]
 
+# Folder names that are too long for a file system, at least once they are escaped.
+LONG_FOLDERS = ["Городская_поликлиника_номер_два", "市立第二综合门诊部" * 4, "x" * 300, "x" * 301]
+
 # Deliberately corrupted or unusual fields.
 NOT_NUMBERS = ["", " ", "NA", '"1"', "1 2", "1_0", " 1", "−1", "١", "1e", ".", "+", "1 "]
 ODD_NUMBERS = [" 2 ", "\t-.5", "2.", "+1.5E1", "25e-2", "-0", "\x001\x1f", "0003"]

@@ -118,6 +118,30 @@ def test_a_new_run_goes_on_from_the_weight_file_but_needs_a_free_output(spark, t
     assert numbers_in(tmp_path / "weights" / "weights.txt") == expected[-1][2]
 
 
+@pytest.mark.parametrize(
+    "rows",
+    [EXCLUSIVE_OR, [(*row[:-1], 1 - row[-1]) for row in SEPARABLE]],
+    ids=["another size", "the same size"],
+)
+def test_an_overwritten_file_is_not_taken_for_a_finished_run(spark, tmp_path, rows):
+    arguments, schedule = folders(tmp_path, SEPARABLE), replace(CLASSIFIER, max_rounds=4)
+    assert train_from_text(spark, *arguments, schedule=schedule).converged
+    text_folder(tmp_path / "data", rows)
+    with pytest.raises(FileExistsError):
+        train_from_text(spark, *arguments, schedule=schedule)
+    (tmp_path / "out" / "error.txt").unlink()
+    status = train_from_text(spark, *arguments, schedule=schedule)
+    assert rounds_of(status) == by_hand.train(rows, schedule, UNBROKEN[-1][2])
+
+
+def test_a_stopped_search_begins_anew_when_a_file_has_been_overwritten(spark, tmp_path):
+    arguments = folders(tmp_path, AGES)
+    search_text(spark, *arguments, schedule=STRICT_SEARCH, max_new_rounds=1)
+    text_folder(tmp_path / "data", AGES[:3])
+    history = search_text(spark, *arguments, schedule=STRICT_SEARCH).run.history
+    assert history.select("n").distinct().collect() == [(3,)]
+
+
 def test_a_search_answers_only_when_all_cutoffs_are_finished(spark, tmp_path, monkeypatch):
     arguments = folders(tmp_path, AGES)
     assert not search_text(spark, *arguments, schedule=STRICT_SEARCH, max_new_rounds=1).finished

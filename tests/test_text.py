@@ -13,7 +13,7 @@ from cutline.functions.vectors import MAX_UNROLLED_DIM
 from cutline.operators.lines import audit_files, malformed_lines, parse_lines
 from cutline.plans.inputs_sql import NUMBER
 from cutline.sources.text import read_line_folders, read_lines, write_line_folders
-from tests.awkward_tables import FOLDERS, NOT_NUMBERS
+from tests.awkward_tables import FOLDERS, LONG_FOLDERS, NOT_NUMBERS
 from tests.support import assert_same_rows, frame, plan_of, text_folder
 
 WELL_FORMED = ["1,2,3,1", "1,2,3,0,99", "1,2,3,1,", " 1 , 2 ,3e0,0"]
@@ -108,10 +108,11 @@ def test_line_endings_and_compression(spark, tmp_path):
 
 
 def test_folders_and_lines_survive_a_round_trip(spark, tmp_path):
-    rows = [(folder, line) for folder in FOLDERS for line in ("", ' a,"b" ', "é ", "1", "1")]
+    names = FOLDERS + LONG_FOLDERS
+    rows = [(folder, line) for folder in names for line in ("", ' a,"b" ', "é ", "1", "1")]
     root = str(tmp_path / "text")
     folders = write_line_folders(frame(spark, rows, "folder string, line string"), root)
-    assert len(folders) == len(FOLDERS)
+    assert len(folders) == len(names)
     assert_same_rows(read_line_folders(spark, root).collect(), rows)
     assert read_lines(spark, folders).count() == len(rows)
 
