@@ -3,9 +3,13 @@
 A pass sums each model's loss, gradient and curvature. That is more arithmetic than a gradient
 alone, but it takes a handful of passes whatever the scale of the features, and passes are what
 costs on a large table.
+
+A row that lies absurdly far out acts as a wall: all that matters is to stay on its right side. Such
+rows are first drawn in to a distance at which they still act so but no longer swamp the sums.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -26,33 +30,53 @@ from cutline.settings import AGE_CUTOFFS
 _LEAST_GAIN = 1e-10
 _MAX_PASSES = 200
 
-# For steps that promise nothing: how many a model gets, the mean loss that makes them pointless,
-# and the share by which rounding may let one raise the loss.
-_MAX_PROBES = 25
+# For steps that promise nothing: the mean loss that makes them pointless, and the share by which
+# rounding may let one raise the loss.
 _NO_LOSS = 1e-7
 _ROUNDING = 1e-12
 
-# The rows and the precision for finding starting weights, and the least saving that is worth it.
-_START_ROWS_PER_FEATURE = 5000
+# The rows per feature and the precision for finding starting weights, and the least saving that
+# is worth it.
+WARM_START_ROWS = 5000
 _LEAST_START_GAIN = 1e-5
 _LEAST_STRIDE = 4
 
+# In units of its features' usual sizes, a row is far out beyond the larger of these: a distance,
+# and a distance per row of the table, so that it outweighs all the others.
+_FAR, _FAR_PER_ROW = 2.0**30, 64
+
+# A fit with far rows drawn in stands if putting them back moves its mean loss by less than this.
+_SAME_LOSS = 1e-6
+
+# The binary exponents of doubles, and the largest that a feature may keep for its square to fit.
+_EXPONENTS = np.arange(-1073, 1025)
+_MAX_EXPONENT = 490
 
-def fit_logistic(samples: DataFrame, dim: int, penalty: float = 0.0) -> DataFrame:
+
+def fit_logistic(
+    samples: DataFrame, dim: int, penalty: float = 0.0, warm_start_rows: int = WARM_START_ROWS
+) -> DataFrame:
     """Fit finite features to labels of 0 and 1. Gives a models table of one row.
 
     The row also has ``n``, ``positives``, and the exact ``log_loss`` and ``error_rate`` of its
     weights. ``penalty`` is the strength of a ridge on the weights as they would be for features
-    of unit variance, so a constant feature is free. Raises ``NoSamplesError`` without samples.
+    of unit variance, so a constant feature is free.
+
+    A table with at least four times ``warm_start_rows`` rows per feature gets its starting weights
+    from about that many, evenly spread; 0 turns this off. The fit itself always uses all rows.
+    Raises ``NoSamplesError`` without samples, and ``RuntimeError`` if the fit does not converge.
     """
     with SampleBlocks(samples, dim) as blocks:
         blocks.require_rows()
-        ridge = penalty * _variances(blocks) if penalty else np.zeros(dim)
-        return _fit(blocks, [Candidate(0, np.zeros(dim))], ridge)
+        return _fit(blocks, [Candidate(0, np.zeros(dim))], penalty, warm_start_rows)
 
 
 def sweep_logistic(
-    samples: DataFrame, dim: int, source: str | Column, cutoffs: Iterable[float] = AGE_CUTOFFS
+    samples: DataFrame,
+    dim: int,
+    source: str | Column,
+    cutoffs: Iterable[float] = AGE_CUTOFFS,
+    warm_start_rows: int = WARM_START_ROWS,
 ) -> DataFrame:
     """:func:`fit_logistic` for every cutoff on ``source`` that has both classes, with ``gain``.
 
@@ -63,7 +87,7 @@ def sweep_logistic(
         candidates = cutoff_candidates(cutoffs, np.zeros(dim))
         positives = blocks.add_up(partial(count_positives, rules_of(candidates)))[:, 0]
         mixed = [c for c, count in zip(candidates, positives) if 0 < count < blocks.n]
-        fitted = _fit(blocks, mixed, np.zeros(dim))
+        fitted = _fit(blocks, mixed, 0.0, warm_start_rows)
     share = F.col("positives") / F.col("n")
     entropy = -share * F.log(share) - (1 - share) * F.log1p(-share)
     return fitted.withColumn("gain", 1 - F.col("log_loss") / entropy)
@@ -90,55 +114,107 @@ class _Sums(NamedTuple):
         return np.zeros((models * (dim + 1), max(dim + 1, 4)))
 
 
-def _fit(blocks: SampleBlocks, candidates: Sequence[Candidate], ridge: np.ndarray) -> DataFrame:
+class _View(NamedTuple):
+    """Every ``stride``-th row, in ``units`` of each feature and drawn in to at most ``reach``."""
+
+    units: np.ndarray
+    reach: float = math.inf
+    stride: int = 1
+
+    def of(self, blocks: Iterable[Block]) -> Iterator[Block]:
+        for part, features, target in blocks:
+            features, units = features[:, :: self.stride], self.units[:, None]
+            if self.reach < math.inf:
+                features = features / np.abs(features / self.reach / units).max(axis=0, initial=1)
+            yield Block(part, features / units, target[:: self.stride])
+
+
+def _fit(
+    blocks: SampleBlocks, candidates: Sequence[Candidate], penalty: float, warm_start_rows: int
+) -> DataFrame:
     """Fit to all rows. On a large table, cheap passes over some rows first find where to start."""
     rules, weights = rules_of(candidates), starting_weights(candidates, blocks.dim)
+    near, whole = _views(blocks)
+    ridge = penalty * _variances(blocks, near) if penalty else np.zeros(blocks.dim)
 
-    def measure(stride: int, slots: np.ndarray, trial: np.ndarray) -> _Sums:
-        summarise = partial(_sum_derivatives, rules[slots], trial, stride)
+    def measure(view: _View, slots: np.ndarray, trial: np.ndarray) -> _Sums:
+        summarise = partial(_sum_derivatives, rules[slots], trial, view)
         return _Sums.of(blocks.add_up(summarise), blocks.dim)
 
-    stride = blocks.n // (_START_ROWS_PER_FEATURE * blocks.dim)
+    stride = warm_start_rows and blocks.n // (warm_start_rows * blocks.dim)
     if stride >= _LEAST_STRIDE:
-        weights, _ = _newton(partial(measure, stride), weights, ridge / stride, _LEAST_START_GAIN)
-    weights, sums = _newton(partial(measure, 1), weights, ridge, _LEAST_GAIN)
-    return blocks.spark.createDataFrame(_fitted_models(candidates, weights, sums))
+        on_some = partial(measure, near._replace(stride=stride))
+        weights, _ = _newton(on_some, weights, ridge / stride, _LEAST_START_GAIN)
+    weights, sums = _newton(partial(measure, near), weights, ridge, _LEAST_GAIN)
+    if near.reach < math.inf:
+        weights *= whole.units / near.units
+        weights, sums = _newton(partial(measure, whole), weights, ridge, _LEAST_GAIN, sums.loss)
+    return blocks.spark.createDataFrame(_fitted_models(candidates, weights / whole.units, sums))
+
+
+def _views(blocks: SampleBlocks) -> tuple[_View, _View]:
+    """The rows with far ones drawn in, if there are any, and all of them where they lie.
+
+    A unit is near its feature's median size, or in the second view larger if squares would
+    overflow. Units are powers of two, so they change no margin.
+    """
+    running = blocks.add_up(partial(_count_exponents, blocks.dim)).cumsum(axis=0)
+    median, highest = (
+        np.where(running[-1] > 0, _EXPONENTS[(running >= share * running[-1]).argmax(axis=0)], 0)
+        for share in (0.5, 1)
+    )
+    usual, far = np.maximum(median - 1, -2 * _MAX_EXPONENT), max(_FAR, _FAR_PER_ROW * blocks.n)
+    reach = far if (highest - usual).max() > math.log2(far) else math.inf
+    return _View(2.0**usual, reach), _View(2.0 ** np.maximum(usual, highest - _MAX_EXPONENT))
+
 
+def _count_exponents(dim: int, blocks: Iterable[Block]) -> np.ndarray:
+    counts = np.zeros((len(_EXPONENTS), dim))
+    for block in blocks:
+        for column, values in zip(counts.T, block.features):
+            _, exponents = np.frexp(values[values != 0])
+            column += np.bincount(exponents - _EXPONENTS[0], minlength=len(_EXPONENTS))
+    return counts
 
+
+@np.errstate(all="ignore")
 def _newton(
     measure: Callable[[np.ndarray, np.ndarray], _Sums],
     start: np.ndarray,
     ridge: np.ndarray,
     least_gain: float,
+    known_loss: np.ndarray | float = math.nan,
 ) -> tuple[np.ndarray, _Sums]:
     """Step until every model has converged. A step that raises the loss is tried at half length.
 
-    A start that is worse than knowing nothing is replaced by zeros. The curvature of one far
-    outlier can hide what the other rows have to gain, so while a model's curvature is still
-    fading, it probes on in ever longer steps even though they promise nothing.
+    A start with the ``known_loss`` is left as it is, and one that is worse than knowing nothing is
+    replaced by zeros. The curvature of one outlier can hide what the other rows have to gain, so
+    while a weight's curvature is still fading, it probes on in ever longer steps even though they
+    promise nothing.
     """
     everyone = np.arange(len(start))
     sums = measure(everyone, start)
-    weights = np.where((sums.loss <= sums.n * np.log(2))[:, None], start, 0.0)
+    settled = np.abs(sums.loss - known_loss) <= _SAME_LOSS * sums.n
+    weights = np.where((settled | (sums.loss <= sums.n * np.log(2)))[:, None], start, 0.0)
     if (weights != start).any():
         sums = measure(everyone, weights)
-    lengths, fading = np.ones(len(weights)), np.zeros(len(weights), bool)
-    probes = np.zeros(len(weights), int)
+    lengths, fading = np.ones(len(weights)), np.zeros(weights.shape, bool)
     for _ in range(_MAX_PASSES):
         slopes = sums.gradient + ridge * weights
-        steps = lengths[:, None] * _solve(sums.curvature + np.diag(ridge), slopes)
+        steps = _solve(sums.curvature + np.diag(ridge), slopes)
+        steps *= np.where(fading, lengths[:, None], np.minimum(lengths[:, None], 1))
         promising = (slopes * steps).sum(axis=1) / 2 > least_gain * sums.n
-        probing = ~promising & fading & (lengths >= 1) & (sums.loss > _NO_LOSS * sums.n)
-        probes += probing
-        active = np.flatnonzero(promising | (probing & (probes <= _MAX_PROBES)))
+        probing = fading.any(axis=1) & (lengths >= 1) & (sums.loss > _NO_LOSS * sums.n)
+        probing &= ~promising
+        active = np.flatnonzero((promising | probing) & ~settled)
         if not len(active):
             return weights, sums
         trial = weights[active] - steps[active]
         at_trial = measure(active, trial)
-        added_penalty = (trial**2 - weights[active] ** 2) @ ridge / 2
+        added_penalty = -(ridge * steps[active] * (trial + weights[active])).sum(axis=1) / 2
         better = at_trial.loss + added_penalty < (sums.loss * (1 + _ROUNDING * probing))[active]
         faded = _diagonal(at_trial.curvature) < _diagonal(sums.curvature[active]) / 2
-        for kept, tried in zip((weights, fading, *sums), (trial, faded.any(axis=1), *at_trial)):
+        for kept, tried in zip((weights, fading, *sums), (trial, faded, *at_trial)):
             kept[active[better]] = tried[better]
         after_success = np.where(probing, 2 * lengths, 1.0)
         lengths[active] = np.where(better, after_success[active], lengths[active] / 2)
@@ -154,8 +230,9 @@ def _solve(curvature: np.ndarray, slopes: np.ndarray) -> np.ndarray:
     scale = np.sqrt(_diagonal(curvature))
     scale[scale == 0] = 1
     balanced = curvature / scale[:, :, None] / scale[:, None, :]
-    inverse = np.linalg.pinv(balanced, rcond=1e-13, hermitian=True)
-    return np.einsum("mjk,mk->mj", inverse, slopes / scale) / scale
+    # Elimination keeps a tiny component of the step exact, which an eigenbasis would blur.
+    balanced += _ROUNDING * np.eye(slopes.shape[1])
+    return np.linalg.solve(balanced, (slopes / scale)[:, :, None])[:, :, 0] / scale
 
 
 def _fitted_models(candidates: Sequence[Candidate], weights: np.ndarray, sums: _Sums) -> pa.Table:
@@ -173,14 +250,12 @@ def _fitted_models(candidates: Sequence[Candidate], weights: np.ndarray, sums: _
 
 
 def _sum_derivatives(
-    rules: np.ndarray, weights: np.ndarray, stride: int, blocks: Iterable[Block]
+    rules: np.ndarray, weights: np.ndarray, view: _View, blocks: Iterable[Block]
 ) -> np.ndarray:
     dim = weights.shape[1]
     matrix = _Sums.zeros(len(weights), dim)
     sums = _Sums.of(matrix, dim)
-    if stride > 1:
-        blocks = (Block(b.part, b.features[:, ::stride].copy(), b.target[::stride]) for b in blocks)
-    for slots, features, labels in labelled_slices(rules, blocks):
+    for slots, features, labels in labelled_slices(rules, view.of(blocks)):
         margins = weights[slots] @ features
         odds = np.exp(-np.abs(margins))
         likelier = 1 / (1 + odds)
@@ -189,7 +264,7 @@ def _sum_derivatives(
         sums.n[slots] += features.shape[1]
         sums.positives[slots] += labels.sum(axis=1)
         sums.errors[slots] += (matrices.predictions(weights[slots], features) != labels).sum(axis=1)
-        sums.loss[slots] += (np.maximum(margins, 0) - labels * margins + np.log1p(odds)).sum(axis=1)
+        sums.loss[slots] += (np.maximum((1 - 2 * labels) * margins, 0) + np.log1p(odds)).sum(axis=1)
         sums.gradient[slots] += residuals @ features.T
         sums.curvature[slots] += _weighted_scatter(odds * likelier**2, features)
     return matrix
@@ -202,13 +277,13 @@ def _weighted_scatter(factors: np.ndarray, features: np.ndarray) -> np.ndarray:
     return np.tensordot(factors, features[:, None, :] * features, axes=(1, 2))
 
 
-def _variances(blocks: SampleBlocks) -> np.ndarray:
-    means, mean_squares = blocks.add_up(partial(_sum_powers, blocks.dim)) / blocks.n
+def _variances(blocks: SampleBlocks, view: _View) -> np.ndarray:
+    means, mean_squares = blocks.add_up(partial(_sum_powers, view)) / blocks.n
     return np.maximum(mean_squares - means**2, 0)
 
 
-def _sum_powers(dim: int, blocks: Iterable[Block]) -> np.ndarray:
-    sums = np.zeros((2, dim))
-    for block in blocks:
+def _sum_powers(view: _View, blocks: Iterable[Block]) -> np.ndarray:
+    sums = np.zeros((2, len(view.units)))
+    for block in view.of(blocks):
         sums += [block.features.sum(axis=1), (block.features**2).sum(axis=1)]
     return sums

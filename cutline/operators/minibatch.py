@@ -3,6 +3,9 @@
 Every partition runs through its own rows in small random batches, and the partitions' weights
 are averaged after each pass (McDonald, Hall and Mann, "Distributed Training Strategies for the
 Structured Perceptron", 2010). Frequent updates thus cost no extra Spark jobs.
+
+Gradients can stall where the classes lie very close together. The updates then change to turning
+the boundary on larger batches, which needs none (:mod:`cutline.passes.pivots`).
 """
 
 from collections.abc import Iterable
@@ -12,16 +15,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cutline.functions import matrices
 from cutline.functions.matrices import Block
+from cutline.operators.training import measure
 from cutline.passes.blocks import SampleBlocks
+from cutline.passes.candidates import Candidate
+from cutline.passes.pivots import best_boundary, directions_of, inverse_root
+from cutline.passes.totals import SSE
 from cutline.settings import CLASSIFIER
 
 _BATCHES_PER_BLOCK = 256
 _SMALLEST_BATCH = 8
 _PASSES_IN_PLACE = 6
 
+# The feature values in the batch on which the boundary is turned.
+_TURNING_CELLS = 2**17
+
 # Rows have unit length and no preferred direction, so one rate suits every table.
 _LEARNING_RATE = 4.0
 
@@ -39,14 +50,19 @@ def fit_minibatch(
     """Train on finite samples until the error is at most ``tol``. Gives a models table of one row.
 
     The row has the best weights seen, with ``n``, their exact ``mse`` on all rows, ``converged``
-    and ``passes``. Averaging works best if every partition holds a fair share of all kinds of
-    rows. They are shuffled to make it so, and given ``max_passes`` anew, only if a few passes
-    over them as they lie fall short. Raises ``NoSamplesError`` without samples.
+    and ``passes``. If a few passes over the rows as they lie fall short, the boundary is turned on
+    one random batch. If that falls short too, the rows are shuffled, so that every partition holds
+    all kinds of them, and given ``max_passes`` anew. Raises ``NoSamplesError`` without samples.
     """
     rows = samples.select("features", "label")
-    tries = [_train(rows, dim, tol, min(_PASSES_IN_PLACE, max_passes), seed)]
-    if tries[0].mse > tol:
-        tries.append(_train(rows.hint("rebalance"), dim, tol, max_passes, seed))
+    with SampleBlocks(rows, dim) as blocks:
+        blocks.require_rows()
+        tries = [_train(blocks, tol, min(_PASSES_IN_PLACE, max_passes), seed)]
+        if tries[-1].mse > tol and dim > 1:
+            tries.append(_turn(rows, blocks, seed))
+    if tries[-1].mse > tol:
+        with SampleBlocks(rows.hint("rebalance"), dim) as blocks:
+            tries.append(_train(blocks, tol, max_passes, seed))
     best = min(tries, key=lambda outcome: outcome.mse)
     model = {
         "model_id": [0],
@@ -60,23 +76,31 @@ def fit_minibatch(
     return samples.sparkSession.createDataFrame(pa.table(model))
 
 
-def _train(rows: DataFrame, dim: int, tol: float, max_passes: int, seed: int) -> _Outcome:
-    weights, whitening = np.zeros(dim), np.eye(dim)
+def _train(blocks: SampleBlocks, tol: float, max_passes: int, seed: int) -> _Outcome:
+    weights, whitening = np.zeros(blocks.dim), np.eye(blocks.dim)
     best_mse, best_weights = np.inf, weights
-    with SampleBlocks(rows, dim) as blocks:
-        blocks.require_rows()
-        for passes in range(1, max_passes + 1):
-            local_pass = partial(_local_pass, weights, whitening, seed + passes)
-            means = blocks.add_up(local_pass) / blocks.n
-            mse, averaged, scatter = means[0, 0], means[1], means[2:]
-            if mse < best_mse:
-                best_mse, best_weights = mse, weights
-            if best_mse <= tol:
-                break
-            weights, whitening = averaged, _inverse_root(dim * scatter) @ whitening
+    for passes in range(1, max_passes + 1):
+        local_pass = partial(_local_pass, weights, whitening, seed + passes)
+        means = blocks.add_up(local_pass) / blocks.n
+        mse, averaged, scatter = means[0, 0], means[1], means[2:]
+        if mse < best_mse:
+            best_mse, best_weights = mse, weights
+        if best_mse <= tol:
+            break
+        weights, whitening = averaged, inverse_root(blocks.dim * scatter) @ whitening
     return _Outcome(blocks.n, best_mse, best_weights, passes)
 
 
+def _turn(rows: DataFrame, blocks: SampleBlocks, seed: int) -> _Outcome:
+    """The best boundary for a batch of bounded size, and its error on all rows."""
+    size = max(_TURNING_CELLS // blocks.dim, 1)
+    batch = rows.dropna().orderBy(F.rand(seed)).limit(size).toArrow()
+    features = matrices.to_matrix(batch["features"].combine_chunks(), blocks.dim)
+    weights = best_boundary(features, batch["label"].to_numpy(), np.random.default_rng(seed))
+    (totals,) = measure(blocks, [Candidate(0, weights)])
+    return _Outcome(blocks.n, totals[SSE] / blocks.n, weights, passes=2)
+
+
 def _local_pass(
     weights: np.ndarray, whitening: np.ndarray, seed: int, blocks: Iterable[Block]
 ) -> np.ndarray:
@@ -91,8 +115,7 @@ def _local_pass(
     local = np.linalg.solve(whitening.T, weights)
     for _, features, labels in blocks:
         sums[0, 0] += ((matrices.predictions(weights[None], features) - labels) ** 2).sum()
-        whitened = whitening @ features
-        directions = np.nan_to_num(whitened / np.linalg.norm(whitened, axis=0)).T
+        directions = directions_of(whitening @ features)
         sums[2:] += directions.T @ directions
         rows += len(labels)
         targets = labels.clip(0, 1)
@@ -103,9 +126,3 @@ def _local_pass(
             local -= _LEARNING_RATE * dim * (slope @ directions[batch]) / len(batch)
     sums[1] = rows * (whitening.T @ local)
     return sums
-
-
-def _inverse_root(scatter: np.ndarray) -> np.ndarray:
-    """The map that evens out a scatter matrix. It leaves directions without any rows alone."""
-    spreads, axes = np.linalg.eigh(scatter)
-    return axes / np.sqrt(np.where(spreads > 1e-14, spreads, 1.0)) @ axes.T

@@ -13,6 +13,9 @@ from cutline.functions.linear import label_of
 from cutline.functions.numbers import is_finite, to_number
 from cutline.functions.vectors import has_no_null, is_all_finite, is_complete
 
+# The most hash slots with repeated keys that are sent to every task.
+_COPY_SLOTS = 2**22
+
 
 def as_column(column: str | Column) -> Column:
     """The column itself, or the column of that name."""
@@ -78,6 +81,19 @@ def with_verdicts(samples: DataFrame, dim: int) -> DataFrame:
     return samples.withColumns({"verdict": verdict, "finite": finite})
 
 
+def drop_copies(samples: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """One row per ``key``, for wide rows that are rarely repeated.
+
+    ``keys`` is cheap to read and has each key at least as often. It tells which of a fixed number
+    of hash slots hold a repeat, and only the samples in those slots are shuffled.
+    """
+    slot = F.pmod(F.hash(key), _COPY_SLOTS)
+    repeated = keys.groupBy(key).count().where(F.col("count") > 1)
+    slots = F.broadcast(repeated.select(slot.alias("_slot")).distinct())
+    single, suspect = (samples.join(slots, slot == F.col("_slot"), how) for how in ("anti", "semi"))
+    return single.union(suspect.dropDuplicates([key]))
+
+
 def threshold_label(table: DataFrame, source: str | Column, cutoff: Column | float) -> DataFrame:
     """Set ``label`` to 1 where ``source`` reaches the cutoff and to 0 elsewhere, also for NaN."""
     return table.withColumn("label", label_of(as_column(source), cutoff))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cutline.operators.logistic import fit_logistic, sweep_logistic
 from cutline.operators.minibatch import fit_minibatch
+from cutline.operators.samples import drop_copies
 from cutline.operators.scoring import score
 from cutline.passes.cache import NoSamplesError
 from cutline.plans.inputs import (
@@ -56,10 +57,11 @@ def learn_logistic_cutoff_search(spark: SparkSession, data_dir: str) -> DataFram
 
 def learn_wide_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from four fifths of the labelled long vectors and classify all others, each once."""
-    vectors = finite(read_table(spark, data_dir, "wide_samples"), WIDE_DIM).drop("category")
+    delivered = read_table(spark, data_dir, "wide_samples")
+    vectors, all_ids = finite(delivered, WIDE_DIM).drop("category"), delivered.select("vector_id")
     held_out = F.pmod("vector_id", _HOLDOUT_EVERY) == 0
     trains = (F.col("label").isin(0.0, 1.0) & ~held_out).eqNullSafe(True)
-    training = vectors.where(trains).dropDuplicates(["vector_id"])
+    training = drop_copies(vectors.where(trains), "vector_id", all_ids)
     model = fit_logistic(training, WIDE_DIM, _WIDE_PENALTY)
     n, positives = model.select("n", "positives").first()
     if positives in (0, n):

@@ -70,22 +70,59 @@ NOISY = by_hand.noisy_rows(random.Random(6), 500)
         pytest.param([*NOISY, (1.0, 1e6, 0.0, 1.0), (1.0, 0.0, 1e4, 1.0)], id="outliers"),
     ],
 )
-@pytest.mark.parametrize("start_rows", [2, 10**6], ids=["misleading start", "no start"])
-def test_logistic_fit_on_hard_rows(spark, monkeypatch, rows, start_rows):
-    monkeypatch.setattr(logistic, "_START_ROWS_PER_FEATURE", start_rows)
-    model = fit_logistic(labelled(spark, rows), len(rows[0]) - 1).first()
+@pytest.mark.parametrize("start_rows", [2, 0], ids=["misleading start", "no start"])
+def test_logistic_fit_on_hard_rows(spark, rows, start_rows):
+    samples = labelled(spark, rows)
+    model = fit_logistic(samples, len(rows[0]) - 1, warm_start_rows=start_rows).first()
     values = np.array(rows, float)
     assert np.isfinite(model.weights).all()
     assert_converged(values[:, :-1], values[:, -1], model.weights, model.log_loss)
 
 
-@pytest.mark.parametrize("far", [1e10, 1e30])
+@pytest.mark.parametrize("far", [1e10, 1e30, 1e60, 1e160, 1.7e308])
 def test_a_far_row_on_the_right_side_does_not_end_the_fit_early(spark, far):
-    model = fit_logistic(labelled(spark, [*NOISY, (1.0, far, 0.0, 1.0)]), 3).first()
+    model = fit_logistic(labelled(spark, [*NOISY, (1.0, far, 0.0, 1.0)]).coalesce(1), 3).first()
     others = np.array(NOISY)
     assert model.log_loss <= lowest_log_loss(others[:, :-1], others[:, -1])
 
 
+@pytest.mark.parametrize("far", [1e60, 1e160])
+def test_the_fit_goes_along_a_far_row_that_it_must_not_cross(spark, far):
+    rows = np.array([*NOISY, (1.0, far, far, 1.0)])
+    model = fit_logistic(labelled(spark, rows.tolist()).coalesce(1), 3).first()
+    ones, first, second, labels = rows[:-1].T
+    along = lowest_log_loss(np.column_stack([ones, first - second]), labels)
+    assert model.log_loss == pytest.approx(along, abs=0.001)
+    assert model.log_loss == pytest.approx(log_loss(rows[:, :3], rows[:, 3], model.weights))
+
+
+def test_far_rows_that_contradict_each_other_cost_only_their_feature(spark):
+    rows = [*NOISY, (1.0, 1e160, 0.0, 1.0), (1.0, 1e160, 0.0, 0.0)]
+    model, others = fit_logistic(labelled(spark, rows).coalesce(1), 3).first(), np.array(NOISY)
+    without = lowest_log_loss(others[:, [0, 2]], others[:, -1])
+    assert model.log_loss == pytest.approx((len(NOISY) * without + 2 * np.log(2)) / len(rows))
+
+
+@pytest.mark.parametrize("far", ["1e60", "1e160"])
+def test_a_far_line_leaves_every_cutoff_near_its_best(spark, tmp_path, far):
+    line_id, *place, _ = awkward_rows()["sweep_lines"][0]
+    rows = np.array([(1, a, 20 + round(a + 2 * y), b, 0, 0, 0) for _, a, b, y in NOISY])
+    texts = [*(",".join(map(str, row)) for row in rows), f"1,{far},20,0,0,0,0"]
+    lines = [(line_id + number, *place, text) for number, text in enumerate(texts)]
+    tables = write_awkward_tables(tmp_path, sweep_lines=lines)
+    for row in learning.learn_logistic_cutoff_search(spark, tables).collect():
+        # Where the far line has label 0, it forbids the positive weight that the others want.
+        usable = [0, 1, 3] if row.cutoff <= 20 else [0, 3]
+        best = lowest_log_loss(rows[:, usable], 1.0 * (rows[:, 2] >= row.cutoff))
+        assert row.log_loss <= best + 0.001
+
+
+def test_an_unfinished_fit_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_logistic(labelled(spark, NOISY), 3)
+
+
 @pytest.mark.parametrize("size", ["awkward_tables", "small_tables"])
 def test_logistic_cutoff_search(spark, request, size):
     tables = request.getfixturevalue(size)
@@ -124,10 +161,21 @@ def nearly_separable(transform=lambda a, b: (a, b), flipped=lambda dice, a: dice
     return rows
 
 
+def narrow_gap(noise):
+    """Rows that the sign of the last feature separates, over a quarter of them by a hair."""
+    dice, rows = random.Random(9), []
+    for _ in range(6000):
+        b = dice.uniform(10, 1000) if dice.random() < 0.72 else dice.choice([1 / 16, -1 / 16])
+        rows.append((1.0, dice.uniform(-100, 100), b, float((b > 0) != (dice.random() < noise))))
+    return rows
+
+
 @pytest.mark.parametrize(
     "rows",
     [
         pytest.param(SEPARABLE, id="six rows"),
+        pytest.param(narrow_gap(0), id="a narrow gap"),
+        pytest.param(narrow_gap(0.06), id="a narrow gap and noise"),
         pytest.param(sorted(nearly_separable(), key=lambda row: row[-1]), id="sorted by label"),
         pytest.param(nearly_separable(lambda a, b: (1e6 * a, 1e-4 * b)), id="unequal scales"),
         pytest.param(nearly_separable(lambda a, b: (a + 5000, b - 300)), id="far from the origin"),
