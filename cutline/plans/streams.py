@@ -24,13 +24,12 @@ from cutline.plans.inputs import (
     weight_columns,
 )
 from cutline.settings import CLASSIFIER, LABELLED_DIM, SAMPLE_DIM
-from cutline.sources.tables import read_table, stream_table
+from cutline.sources.tables import stream_table
 from cutline.sources.versioned import VersionedTable
-from cutline.sources.workspace import new_folder, scratch_folder
+from cutline.sources.workspace import new_folder
 from cutline.streaming.ingest import LineIngest
-from cutline.streaming.live import keep_predicting, keep_training
+from cutline.streaming.live import catch_up_side_by_side, keep_predicting, keep_training
 from cutline.streaming.monitoring import daily_errors, lowest_errors, running_gradients
-from cutline.streaming.replay import Replay
 from cutline.streaming.scoring import late_label_residuals, latest_predictions, predict_once
 from cutline.streaming.weekly import train_weekly
 
@@ -108,20 +107,17 @@ def stream_lowest_error_merge(
     return lowest_errors(entries, output or new_folder(spark, "lowest-errors")).catch_up()
 
 
-def stream_predict_while_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the samples month by month to a trainer and a classifier that run side by side.
+def stream_predict_while_training(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Classify arriving samples beside a trainer that publishes a new model after every batch.
 
-    Gives each complete sample's prediction and the model that made it. Which publication a month
-    meets depends on timing, but it is always a complete one.
+    Gives each complete sample's prediction and the id of the model that made it, one of those in
+    the table ``models``. Which one a batch meets depends on timing, but it is always a trained one.
     """
-    samples, folder = read_table(spark, data_dir, "samples"), new_folder(spark, "live")
-    model = VersionedTable(spark, f"{folder}/model")
-    with scratch_folder(spark, "replay") as landing:
-        replay = Replay(samples, "received_at", "month", landing)
-        trainer = keep_training(trainable(replay.stream), model, SAMPLE_DIM, f"{folder}/trainer")
-        classifier = keep_predicting(complete(replay.stream), model, SAMPLE_DIM, f"{folder}/scores")
-        with trainer.running() as training, classifier.running() as classifying:
-            for _ in replay.deliveries():
-                training.processAllAvailable()
-                classifying.processAllAvailable()
-    return classifier.result().select("sample_id", "model_id", "margin", "prediction", "label")
+    samples, output = stream_table(spark, data_dir, "samples"), output or new_folder(spark, "live")
+    models = VersionedTable(spark, f"{output}/models")
+    trainer = keep_training(trainable(samples), models, SAMPLE_DIM, f"{output}/trainer")
+    classifier = keep_predicting(complete(samples), models, SAMPLE_DIM, f"{output}/classifier")
+    predicted = catch_up_side_by_side(trainer, classifier, models)
+    return predicted.select("sample_id", "model_id", "margin", "prediction", "label")

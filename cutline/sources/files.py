@@ -104,3 +104,16 @@ class SharedPath:
             options[position] = rename.OVERWRITE
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
         context.rename(draft, self._path, options)
+
+
+class OwnPath(SharedPath):
+    """A path that this run found unused and then filled itself."""
+
+    def __init__(self, parent: SharedPath, name: str):
+        vars(self).update(vars(parent / name))
+        if self.exists():
+            raise FileExistsError(f"{self} is in use")
+
+    def remove(self) -> None:
+        """Remove the file or folder again."""
+        self._fs.delete(self._path, True)

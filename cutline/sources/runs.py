@@ -1,10 +1,14 @@
 """Stored training runs and models tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cutline.operators.models import checked_models
 from cutline.operators.training import Run
+from cutline.sources.files import SharedPath
 from cutline.sources.versioned import Versions
 
 _MODES = ("errorifexists", "overwrite")
@@ -30,22 +34,34 @@ def write_models(models: DataFrame, path: str, mode: str = "errorifexists") -> N
 def write_tables(tables: dict[str, DataFrame], path: str, mode: str = "errorifexists") -> None:
     """Store named tables that belong together, all or none, for :func:`read_run_table`."""
     spark = next(iter(tables.values())).sparkSession
-    require_unused(spark, path, mode)
-    versions = Versions(spark, path)
-    folder = versions.new_folder()
-    for name, rows in tables.items():
-        rows.write.parquet(f"{folder}/{name}")
-    schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-    versions.commit([folder], schemas=schemas)
+    schemas = {name: rows.schema for name, rows in tables.items()}
+    with _new_version(spark, path, mode, schemas) as folder:
+        for name, rows in tables.items():
+            rows.write.parquet(f"{folder}/{name}")
+
+
+def write_split(
+    rows: DataFrame,
+    table: Column,
+    columns: dict[str, Sequence[str]],
+    path: str,
+    mode: str = "errorifexists",
+) -> None:
+    """:func:`write_tables` in one pass. Each row goes to its ``table``, with its ``columns``."""
+    schemas = {name: rows.select(*kept).schema for name, kept in columns.items()}
+    with _new_version(rows.sparkSession, path, mode, schemas, prefix="table=") as folder:
+        rows.withColumn("table", table).write.partitionBy("table").parquet(folder)
+        for name in columns:
+            SharedPath(rows.sparkSession, f"{folder}/table={name}").make_folder()
 
 
 def read_run_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """One of the tables stored at a path, such as ``history``, with all its columns."""
-    version = Versions(spark, path).current()
-    if table not in version.get("schemas", {}):
+    folders, details, _ = Versions(spark, path).current()
+    if table not in details.get("schemas", {}):
         raise FileNotFoundError(f"No table {table!r} has been stored at {path}")
-    reader = spark.read.schema(StructType.fromJson(version["schemas"][table]))
-    return reader.parquet(f"{version['folders'][0]}/{table}")
+    reader = spark.read.schema(StructType.fromJson(details["schemas"][table]))
+    return reader.parquet(f"{folders[0]}/{details.get('prefix', '')}{table}")
 
 
 def read_models(spark: SparkSession, path: str, dim: int, table: str = "models") -> DataFrame:
@@ -59,3 +75,17 @@ def require_unused(spark: SparkSession, path: str, mode: str) -> None:
         raise ValueError(f"mode must be one of {_MODES}, not {mode!r}")
     if mode == "errorifexists" and Versions(spark, path).exists():
         raise FileExistsError(f"{path} is in use; pass mode='overwrite' to replace what it holds")
+
+
+@contextmanager
+def _new_version(
+    spark: SparkSession, path: str, mode: str, schemas: dict[str, StructType], prefix: str = ""
+) -> Iterator[str]:
+    """A folder for tables named ``prefix`` plus their name, committed if all goes well."""
+    require_unused(spark, path, mode)
+    versions = Versions(spark, path)
+    current = versions.current()
+    folder = versions.new_folder(current)
+    yield folder
+    described = {name: schema.jsonValue() for name, schema in schemas.items()}
+    versions.commit(current, [folder], schemas=described, prefix=prefix)

@@ -2,22 +2,47 @@
 
 Every write goes to a new folder and counts only when a small record names that folder. A reader
 never sees half a write, a failed write costs no data, and a job can rewrite a table that it is
-reading. Nothing is deleted. A path takes one writer at a time.
+reading. A path takes one writer at a time.
+
+Nothing is deleted unless the session sets :data:`KEEP_VERSIONS`.
 """
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Callable, Sequence
-from typing import Self
+from typing import NamedTuple, Self
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cutline.sources.files import SharedPath
+from cutline.sources.files import OwnPath, SharedPath
+
+# The session setting for how many of its own versions a writer keeps, 2 or more. It then removes
+# the records and folders of older ones that it wrote itself, and forgets those changes' names.
+KEEP_VERSIONS = "spark.cutline.keepVersions"
+
+# The most folders that a table consists of.
+MAX_FOLDERS = 32
+
+
+class Version(NamedTuple):
+    """A completed write: its ``folders``, its ``details``, and the names of all records so far."""
+
+    folders: list[str]
+    details: dict
+    log: list[str]
 
-# The writes that a merged table lets pile up before it folds them into one.
-MAX_UNFOLDED = 32
+    @property
+    def number(self) -> int:
+        """How many writes have been completed."""
+        return int(self.log[-1].partition("-")[0]) if self.log else 0
+
+    def has(self, change: str | None) -> bool:
+        """Whether a write under this name is among them."""
+        names = (record.partition("-")[2] for record in self.log)
+        return change is not None and quote(change, safe="") in names
 
 
 class Versions:
@@ -26,7 +51,11 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._records = SharedPath(spark, path) / "_versions"
+        self._root = SharedPath(spark, path)
+        self._records = self._root / "_versions"
+        self._keep = int(spark.conf.get(KEEP_VERSIONS, "0"))
+        self._own_folders: dict[str, OwnPath] = {}
+        self._own_records: deque[tuple[OwnPath, Sequence[str]]] = deque()
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -34,30 +63,44 @@ class Versions:
 
     def has(self, change: str) -> bool:
         """Whether a write under this name has been completed."""
-        return quote(change, safe="") in (name.partition("-")[2] for name in self._records.names())
+        return self.current().has(change)
 
     def folders(self) -> list[str]:
         """The folders of the current version. All others under the path may be expired."""
-        return self.current()["folders"]
-
-    def new_folder(self) -> str:
-        """An unused folder to write to. Nobody reads it before it is committed."""
-        return f"{self.path}/{self._next_number()}-{uuid.uuid4().hex}"
+        return self.current().folders
 
-    def commit(self, folders: Sequence[str], change: str | None = None, **details) -> None:
-        """Make these folders the current version, noting the name of the ``change`` if any."""
-        record = {"folders": [folder.rpartition("/")[2] for folder in folders], **details}
-        name = f"{self._next_number()}-{quote(change or uuid.uuid4().hex, safe='')}"
-        (self._records / name).write_bytes(json.dumps(record).encode())
+    def current(self) -> Version:
+        """The last completed write, from one listing of the records."""
+        log = self._records.names()
+        record = json.loads((self._records / log[-1]).read_bytes()) if log else {"folders": []}
+        return Version([f"{self.path}/{name}" for name in record.pop("folders")], record, log)
 
-    def current(self) -> dict:
-        """The ``folders`` of the current version, and the details that were stored with it."""
-        names = self._records.names()
-        record = json.loads((self._records / names[-1]).read_bytes()) if names else {"folders": []}
-        return record | {"folders": [f"{self.path}/{name}" for name in record["folders"]]}
-
-    def _next_number(self) -> str:
-        return f"{len(self._records.names()) + 1:010d}"
+    def new_folder(self, after: Version) -> str:
+        """An unused folder to write to. Nobody reads it before it is committed."""
+        name = f"{after.number + 1:010d}-{uuid.uuid4().hex}"
+        if self._keep:
+            self._own_folders[f"{self.path}/{name}"] = OwnPath(self._root, name)
+        return f"{self.path}/{name}"
+
+    def commit(
+        self, after: Version, folders: Sequence[str], change: str | None = None, **details
+    ) -> None:
+        """Make these folders the next version, noting the name of the ``change`` if any."""
+        name = f"{after.number + 1:010d}-{quote(change or uuid.uuid4().hex, safe='')}"
+        content = {"folders": [folder.rpartition("/")[2] for folder in folders], **details}
+        record = OwnPath(self._records, name)
+        record.write_bytes(json.dumps(content).encode())
+        if self._keep:
+            self._own_records.append((record, folders))
+            self._expire()
+
+    def _expire(self) -> None:
+        while len(self._own_records) > max(self._keep, 2):
+            record, _ = self._own_records.popleft()
+            record.remove()
+        in_use = {folder for _, folders in self._own_records for folder in folders}
+        for folder in self._own_folders.keys() - in_use:
+            self._own_folders.pop(folder).remove()
 
 
 class VersionedTable(Versions):
@@ -65,45 +108,65 @@ class VersionedTable(Versions):
 
     A write may name its ``change``. A second write under that name does nothing, which makes a
     retried job or a replayed streaming batch harmless.
+
+    Before the table would exceed ``max_folders``, its newest folders are folded into one. An older
+    one joins them only once they hold as many writes as it does, so a row is rarely rewritten.
     """
 
+    def __init__(self, spark: SparkSession, path: str, max_folders: int = MAX_FOLDERS):
+        super().__init__(spark, path)
+        self._max_folders = max_folders
+
     def read(self) -> DataFrame:
         """The rows as of the last completed write."""
-        return self._read(self.current())
+        version = self.current()
+        return self._read(version, version.folders)
 
     def read_last_write(self) -> DataFrame:
         """Only the rows that the last completed write brought."""
-        current = self.current()
-        return self._read(current | {"folders": current["folders"][-1:]})
+        version = self.current()
+        return self._read(version, version.folders[-1:])
 
     def replace(self, rows: DataFrame, change: str | None = None) -> Self:
         """Make ``rows`` the table's only rows."""
-        return self._write(rows, change, kept=[])
+        return self._append(self.current()._replace(folders=[], details={}), rows, change)
 
     def append(self, rows: DataFrame, change: str | None = None) -> Self:
         """Add ``rows`` to the table."""
-        return self._write(rows, change, kept=self.folders())
+        return self._append(self.current(), rows, change)
+
+    def _append(self, version: Version, rows: DataFrame, change: str | None) -> Self:
+        if version.has(change):
+            return self
+        folders = list(version.folders)
+        writes = version.details.get("writes", [1] * len(folders))
+        if len(folders) >= max(self._max_folders, 2):
+            older = range(len(folders) - 1)
+            first = next((at for at in older if writes[at] <= sum(writes[at + 1 :])), older[-1])
+            folders[first:] = [self._store(version, self._read(version, folders[first:]))]
+            writes = [*writes[:first], sum(writes[first:])]
+        folders.append(self._store(version, rows))
+        self.commit(version, folders, change, schema=rows.schema.jsonValue(), writes=[*writes, 1])
+        return self
+
+    def _store(self, version: Version, rows: DataFrame) -> str:
+        folder = self.new_folder(version)
+        rows.write.parquet(folder)
+        return folder
 
-    def _read(self, version: dict) -> DataFrame:
-        if "schema" not in version:
+    def _read(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        if "schema" not in version.details:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        reader = self.spark.read.schema(StructType.fromJson(version["schema"]))
-        return reader.parquet(*version["folders"])
-
-    def _write(self, rows: DataFrame, change: str | None, kept: list[str]) -> Self:
-        if change is None or not self.has(change):
-            folder = self.new_folder()
-            rows.write.parquet(folder)
-            self.commit([*kept, folder], change, schema=rows.schema.jsonValue())
-        return self
+        reader = self.spark.read.schema(StructType.fromJson(version.details["schema"]))
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
 
 class MergedTable(VersionedTable):
     """A table with one row per key, into which changes are merged without rewriting it each time.
 
     ``combine`` reduces any mix of stored and new rows to one row per key with the same columns,
-    in any order: a sum, a minimum or the latest row. Changes are stored beside the older rows
-    and combined on reading. Once ``max_folders`` have piled up they are folded into one.
+    in any order: a sum, a minimum or the latest row. Changes are stored beside the older rows, and
+    combined on reading and on folding. With ``max_folders`` of 1, every merge rewrites the table.
     """
 
     def __init__(
@@ -111,22 +174,19 @@ class MergedTable(VersionedTable):
         spark: SparkSession,
         path: str,
         combine: Callable[[DataFrame], DataFrame],
-        max_folders: int = MAX_UNFOLDED,
+        max_folders: int = MAX_FOLDERS,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, max_folders)
         self._combine = combine
-        self._max_folders = max_folders
 
     def merge(self, rows: DataFrame, change: str | None = None) -> Self:
         """Merge ``rows`` by key, unless the named ``change`` has been merged before."""
-        changes = self._combine(rows)
-        if len(self.folders()) < self._max_folders:
-            self.append(changes, change)
-        else:
-            stored = super()._read(self.current())
-            self.replace(self._combine(stored.unionByName(changes)), change)
-        return self
-
-    def _read(self, version: dict) -> DataFrame:
-        rows = super()._read(version)
-        return self._combine(rows) if len(version["folders"]) > 1 else rows
+        version, changes = self.current(), self._combine(rows)
+        if self._max_folders == 1 and version.folders:
+            changes = self._combine(self._read(version, version.folders).unionByName(changes))
+            version = version._replace(folders=[], details={})
+        return self._append(version, changes, change)
+
+    def _read(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        rows = super()._read(version, folders)
+        return self._combine(rows) if len(folders) > 1 else rows

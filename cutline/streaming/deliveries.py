@@ -1,38 +1,24 @@
 """Keeping the first delivery of each row of a stream, however late its copies come."""
 
-from collections.abc import Sequence
-from typing import NamedTuple, Self
+from collections.abc import Collection, Iterable, Sequence
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.sources.versioned import VersionedTable
+from cutline.sources.files import SharedPath
+from cutline.sources.versioned import MAX_FOLDERS, Version, VersionedTable
 
-# The stored day of each row's event time, counted from 1970.
-DAY = "day_no"
+# Rows are stored by the day of their event time, counted from 1970.
+_DAY = "day_no"
 
-_NEVER = 2**30
+# The most keys of a batch that are sent to the tasks that read the stored keys.
+_MAX_BROADCAST_KEYS = 2**20
 
 
-class Days(NamedTuple):
-    """The days from ``first`` to ``last``. There are none if the first is the later one."""
-
-    first: int
-    last: int
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> Self:
-        """The days that these rows span."""
-        first, last = rows.agg(F.min(DAY), F.max(DAY)).first()
-        return cls(_NEVER, -_NEVER) if first is None else cls(first, last)
-
-    def widened(self, before: int = 0, after: int = 0) -> Self:
-        """These days with some more at either end."""
-        return self._replace(first=self.first - before, last=self.last + after)
-
-    def overlap(self, other: Self) -> bool:
-        """Whether the two have a day in common."""
-        return max(self.first, other.first) <= min(self.last, other.last)
+def widened(days: Iterable[int], before: int = 0, after: int = 0) -> set[int]:
+    """These days with some more around each."""
+    return {near for day in days for near in range(day - before, day + after + 1)}
 
 
 class FirstDeliveries(VersionedTable):
@@ -40,36 +26,56 @@ class FirstDeliveries(VersionedTable):
 
     A state store would have to keep every key for good, and would send all copies of a row to one
     task. Here copies are merged before they are shuffled. A copy has the same event ``time`` as
-    its original, so a batch is compared only with the stored rows of the days that it spans.
+    its original, so a batch is compared only with the stored rows of the days that occur in it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], time: str):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        time: str,
+        max_folders: int = MAX_FOLDERS,
+    ):
+        super().__init__(spark, path, max_folders)
         self._key = list(key)
         self._time = time
 
     def add(self, rows: DataFrame, change: str) -> Self:
         """Append the rows with a new key, unless the named ``change`` has been added before."""
-        if self.has(change):
+        version = self.current()
+        if version.has(change):
             return self
-        dated = rows.withColumn(DAY, F.coalesce(F.unix_date(F.to_date(self._time)), F.lit(0)))
-        new, spans = dated.dropDuplicates(self._key), self.spans()
-        if spans:
-            known = self.read_days(Days.of(dated)).select(self._key)
-            new = new.join(known, self._key, "left_anti")
-        folder = self.new_folder()
-        new.write.parquet(folder)
-        spans.append(Days.of(self.spark.read.schema(new.schema).parquet(folder)))
-        self.commit([*self.folders(), folder], change, schema=dated.schema.jsonValue(), spans=spans)
-        return self
-
-    def spans(self) -> list[Days]:
-        """The days of each completed write, oldest first."""
-        return [Days(*span) for span in self.current().get("spans", [])]
-
-    def read_days(self, days: Days, with_last_write: bool = True) -> DataFrame:
-        """The rows of these days. Writes that hold none of them are not even listed."""
+        new = rows.dropDuplicates(self._key)
+        if version.folders:
+            rows_per_day = dict(rows.groupBy(self._day()).count().collect())
+            known = self._read_days(version, version.folders, rows_per_day).select(self._key)
+            if sum(rows_per_day.values()) <= _MAX_BROADCAST_KEYS:
+                known = known.join(F.broadcast(rows.select(self._key)), self._key, "left_semi")
+            new = new.join(known, self._key, "left_anti").select(rows.columns)
+        return self._append(version, new, change)
+
+    def days_of_last_write(self) -> set[int]:
+        """The days of the rows that the last completed write brought."""
+        return {day for folder in self.folders()[-1:] for day in self._days_in(folder)}
+
+    def read_days(self, days: Collection[int], with_last_write: bool = True) -> DataFrame:
+        """The rows of these days. The files of other days are not even listed."""
         version = self.current()
-        folders = version["folders"] if with_last_write else version["folders"][:-1]
-        needed = [folder for folder, span in zip(folders, self.spans()) if days.overlap(span)]
-        return self._read(version | {"folders": needed}).where(F.col(DAY).between(*days))
+        return self._read_days(version, version.folders[: None if with_last_write else -1], days)
+
+    def _day(self) -> Column:
+        return F.coalesce(F.unix_date(F.to_date(self._time)), F.lit(0))
+
+    def _days_in(self, folder: str) -> list[int]:
+        return [int(name.partition("=")[2]) for name in SharedPath(self.spark, folder).names()]
+
+    def _read_days(self, version: Version, folders: list[str], days: Collection[int]) -> DataFrame:
+        stored = ((folder, day) for folder in folders for day in self._days_in(folder))
+        return self._read(version, [f"{top}/{_DAY}={day}" for top, day in stored if day in days])
+
+    def _store(self, version: Version, rows: DataFrame) -> str:
+        folder = self.new_folder(version)
+        by_day = rows.withColumn(_DAY, self._day()).hint("rebalance", _DAY)
+        by_day.write.partitionBy(_DAY).parquet(folder)
+        return folder

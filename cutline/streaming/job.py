@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cutline.operators.waves import wave_table
-from cutline.sources.versioned import MAX_UNFOLDED, MergedTable, VersionedTable
+from cutline.sources.versioned import MAX_FOLDERS, MergedTable, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ def merge_into_table(
     The table is the only state. Nothing waits for a watermark, so a row counts however late.
     A table of ``few_keys`` is rewritten by every batch, so that its files hold the plain result.
     """
-    max_folders = 1 if few_keys else MAX_UNFOLDED
+    max_folders = 1 if few_keys else MAX_FOLDERS
     table = MergedTable(stream.sparkSession, f"{folder}/table", combine, max_folders)
 
     def merge(batch: DataFrame, change: str) -> None:

@@ -1,7 +1,7 @@
-"""Classifying a stream while a trainer keeps replacing the model.
+"""Classifying a stream while a trainer keeps publishing new models.
 
 The two jobs share nothing but a ``VersionedTable``, so they may run in different applications.
-The classifier looks the model up once per batch and can only ever find a complete one.
+The classifier looks the newest model up once per batch and can only ever find a complete one.
 """
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from cutline.operators.scoring import predict
 from cutline.operators.training import fit
 from cutline.passes.cache import NoSamplesError
+from cutline.passes.descent import HISTORY
 from cutline.settings import CLASSIFIER, Schedule
 from cutline.sources.versioned import VersionedTable
 from cutline.streaming.job import StreamJob, for_each_batch, no_rows_like
 
+# How often a classifier that waits for the first model looks for it.
+_POLL_SECONDS = 0.2
+
 
 def keep_training(
     samples: DataFrame,
@@ -22,43 +26,67 @@ def keep_training(
     folder: str,
     schedule: Schedule = CLASSIFIER,
 ) -> StreamJob:
-    """Resume the published model on each batch of labelled samples and publish the outcome.
+    """Resume the newest model on each batch of labelled samples, and append the outcome.
 
-    Its ``model_id`` counts the publications. The first, 0, has all ones as weights.
+    The first starts from all ones. ``model_id`` counts the publications from 1, and all of them
+    stay in the table, so any past prediction can be traced to its weights.
     """
-    untrained = samples.sparkSession.range(1, numPartitions=1).select(
-        F.col("id").alias("model_id"), F.array_repeat(F.lit(1.0), dim).alias("weights")
-    )
-    if not published.exists():
-        published.replace(untrained)
 
     def train(batch: DataFrame, change: str) -> None:
         if published.has(change):
             return
-        current = published.read().first()
+        newest = published.read_last_write().first() if published.exists() else None
         try:
-            trained = fit(batch, dim, current.weights, schedule).models
+            trained = fit(batch, dim, newest.weights if newest else None, schedule).models
         except NoSamplesError:
             return
-        next_id = F.lit(current.model_id + 1).cast("long")
-        published.replace(trained.withColumn("model_id", next_id), change)
+        model_id = F.lit(newest.model_id + 1 if newest else 1).cast("long")
+        published.append(trained.withColumn("model_id", model_id), change)
+
+    def result() -> DataFrame:
+        return published.read() if published.exists() else _no_models(samples)
 
-    return for_each_batch(samples.select("features", "label"), folder, train, published.read)
+    return for_each_batch(samples.select("features", "label"), folder, train, result)
 
 
 def keep_predicting(
     samples: DataFrame, published: VersionedTable, dim: int, folder: str
 ) -> StreamJob:
-    """Append each sample's ``margin`` and ``prediction``, and the ``model_id`` that made them."""
+    """Append each sample's ``margin`` and ``prediction``, and the ``model_id`` that made them.
+
+    A batch that comes before any model fails the job, and is taken again at its next start.
+    """
     predictions = VersionedTable(samples.sparkSession, f"{folder}/table")
 
-    def classified(batch: DataFrame) -> DataFrame:
-        return predict(batch, published.read(), dim).drop("features", "cutoff", "probability")
+    def classified(batch: DataFrame, model: DataFrame) -> DataFrame:
+        return predict(batch, model, dim).drop("features", "cutoff", "probability")
 
     def append(batch: DataFrame, change: str) -> None:
-        predictions.append(classified(batch), change)
+        predictions.append(classified(batch, published.read_last_write()), change)
 
     def result() -> DataFrame:
-        return predictions.read() if predictions.exists() else classified(no_rows_like(samples))
+        if predictions.exists():
+            return predictions.read()
+        return classified(no_rows_like(samples), _no_models(samples))
 
     return for_each_batch(samples, folder, append, result)
+
+
+def catch_up_side_by_side(
+    trainer: StreamJob, classifier: StreamJob, published: VersionedTable
+) -> DataFrame:
+    """Run both jobs over all that has arrived, the classifier from the first model on.
+
+    As long as nothing could be trained, the samples wait for a later start.
+    """
+    with trainer.running(availableNow=True) as training:
+        while not published.exists() and not training.awaitTermination(_POLL_SECONDS):
+            pass
+        if published.exists():
+            classifier.catch_up()
+        training.awaitTermination()
+    return classifier.result()
+
+
+def _no_models(samples: DataFrame) -> DataFrame:
+    return samples.sparkSession.createDataFrame(HISTORY.empty_table())

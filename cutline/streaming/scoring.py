@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cutline.operators.scoring import predict
 from cutline.operators.skew import lookup
 from cutline.sources.versioned import VersionedTable
-from cutline.streaming.deliveries import FirstDeliveries
+from cutline.streaming.deliveries import FirstDeliveries, widened
 from cutline.streaming.job import StreamJob, for_each_batch, merge_into_table, no_rows_like, pinned
 
 _PREDICTION_KEY = ("sample_id", "model_id")
@@ -92,15 +92,15 @@ class _ReportMatcher:
     def absorb(self, arrivals: DataFrame, change: str) -> None:
         """Store what is new on each side, then append the matches that have a new side."""
         predictions, reports = _sides(arrivals)
-        new_predictions = self.predictions.add(predictions, change).read_last_write()
+        self.predictions.add(predictions, change)
         new_reports = self.reports.add(reports, change).read_last_write()
-        reach, report_spans = self.window.days + 1, self.reports.spans()
-        in_reach = self.predictions.read_days(report_spans[-1].widened(before=reach))
-        matches = self.match(in_reach, new_reports)
-        if len(report_spans) > 1:
-            days = self.predictions.spans()[-1].widened(after=reach)
-            waiting = self.reports.read_days(days, with_last_write=False)
-            matches = matches.unionByName(self.match(new_predictions, waiting))
+        reach = self.window.days + 1
+        observed = widened(self.reports.days_of_last_write(), before=reach)
+        matches = self.match(self.predictions.read_days(observed), new_reports)
+        if len(self.reports.folders()) > 1:
+            reported = widened(self.predictions.days_of_last_write(), after=reach)
+            waiting = self.reports.read_days(reported, with_last_write=False)
+            matches = matches.unionByName(self.match(self.predictions.read_last_write(), waiting))
         self.residuals.append(matches, change)
 
     def match(self, predictions: DataFrame, reports: DataFrame) -> DataFrame:

@@ -10,10 +10,18 @@ from cutline import fit, predict, read_models, read_run_table, sweep, write_mode
 from cutline.sources.files import SharedPath
 from cutline.sources.state_files import WorkingFolder, read_state_files, write_state_files
 from cutline.sources.tables import read_table
-from cutline.sources.versioned import MergedTable, VersionedTable
+from cutline.sources.versioned import KEEP_VERSIONS, MergedTable, VersionedTable
 from cutline.sources.workspace import new_folder, scratch_folder
 from tests.by_hand import AGES, SEPARABLE
-from tests.support import assert_same_rows, failing_write, labelled, models_table, unlabelled
+from tests.support import (
+    assert_same_rows,
+    count_calls,
+    failing_write,
+    labelled,
+    models_table,
+    session_setting,
+    unlabelled,
+)
 
 
 def ids(table):
@@ -74,10 +82,34 @@ def test_a_failed_write_leaves_the_table_alone(spark, tmp_path):
     assert ids(table.append(spark.range(5, 6), "late")) == [0, 1, 5]
 
 
-def test_merged_changes_are_folded(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def test_many_writes_keep_records_and_stored_copies_bounded(spark, tmp_path, monkeypatch):
+    earlier = VersionedTable(spark, str(tmp_path)).append(spark.range(-1, 0, 1, 1)).folders()
+    with session_setting(spark, KEEP_VERSIONS, 2):
+        table = VersionedTable(spark, str(tmp_path), max_folders=5)
+    listings, first_folders = count_calls(monkeypatch, SharedPath, "names"), set()
+    for batch in range(40):
+        listings.clear()
+        table.append(spark.range(batch, batch + 1, 1, 1), f"batch-{batch}")
+        assert len(listings) == 1
+        records = list((tmp_path / "_versions").iterdir())
+        assert len(records) <= 3 and max(record.stat().st_size for record in records) < 500
+        assert len(list(tmp_path.iterdir())) <= 9
+        first_folders.add(table.folders()[0])
+    assert ids(table.append(spark.range(1), "batch-39")) == list(range(-1, 40))
+    assert len(first_folders) <= 5 and Path(earlier[0]).exists()
+
 
+def test_nothing_expires_unless_the_session_asks_for_it(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    versions = [table.replace(spark.range(size)).read() for size in range(4)]
+    assert [rows.count() for rows in versions] == [0, 1, 2, 3]
+
+
+def test_merged_changes_are_folded(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), add_up, max_folders=2)
     for batch in (1, 2, 3, 3, 4, 1):
         table.merge(spark.range(batch).withColumn("n", F.lit(1)), f"batch-{batch}")
