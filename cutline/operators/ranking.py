@@ -1,8 +1,8 @@
 """Exact measures that need each model's rows in order of margin, for labels of 0 and 1.
 
-One window per model would sort all its rows in one task. Instead equal margins are counted
-first, and the distinct margins are cut into ranges, none larger than a partition's even share.
-Each range is summed up on its own, and only the ranges' summaries are put in order.
+One window per model would sort all its rows in one task. Instead the margins are cut into ranges,
+none larger than a partition's even share. Each range is summed up on its own, and only the ranges'
+summaries are put in order.
 """
 
 import math
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from cutline.functions.linear import prediction_of
+from cutline.operators.buckets import with_buckets
 from cutline.operators.waves import wave_table, waves
 from cutline.sources.workspace import gather
 
@@ -27,22 +28,34 @@ def roc_auc(scored: DataFrame) -> DataFrame:
 
     It is the share of pairs of a positive and a negative row in which the positive has the
     larger margin, with ties counting half. A pair with a NaN margin counts nothing.
+
+    The margins are shuffled once, into buckets. The rows of a frequent margin, such as all those of
+    a model without weights, are only counted where they lie.
     """
-    ranked = F.col("margin").isNotNull()
-    wins = F.col("positives") * (F.col("ranked_negatives_below") + F.col("negatives") / 2)
-    ranges = _summarise_ranges(
-        scored,
-        {"ranked_negatives": F.when(ranked, F.col("negatives")).otherwise(0)},
-        F.sum("ranked_negatives").alias("ranked_negatives"),
-        F.sum(F.when(ranked, F.col("positives")).otherwise(0.0)).alias("ranked_positives"),
-        F.sum(F.when(ranked, wins).otherwise(0.0)).alias("wins"),
+    margins = scored.select("model_id", _ordered_margin().alias("margin"), "label")
+    rows, bucket = with_buckets(margins, "model_id", "margin"), ["model_id", "bucket"]
+    positives, negatives = F.col("positives"), F.col("negatives")
+    all_equal = F.col("bucket") % 2 != 0
+    totals = [F.sum(column).alias(column) for column in ("positives", "negatives", "wins")]
+    below = _sum_before(negatives, Window.partitionBy(*bucket).orderBy("margin"))
+    in_order = (
+        rows.where(~all_equal)
+        .repartition(*bucket)
+        .groupBy(*bucket, "margin")
+        .agg(*_class_sizes())
+        .withColumn("wins", positives * (below + negatives / 2))
+        .groupBy(bucket)
+        .agg(*totals)
     )
-    wins_across = F.col("ranked_positives") * _sum_before("ranked_negatives", _range_order())
-    pairs = F.col("positives").cast("double") * F.col("negatives")
+    tied = rows.where(all_equal).groupBy(bucket).agg(*_class_sizes())
+    ranked = (F.col("bucket") >= 0).cast("double")
+    before = _sum_before(ranked * negatives, Window.partitionBy("model_id").orderBy("bucket"))
+    pairs = positives.cast("double") * negatives
     return (
-        ranges.withColumn("wins", F.col("wins") + wins_across)
+        in_order.unionByName(tied.withColumn("wins", pairs / 2))
+        .withColumn("wins", ranked * (F.col("wins") + positives * before))
         .groupBy("model_id")
-        .agg(*(F.sum(column).alias(column) for column in ("positives", "negatives", "wins")))
+        .agg(*totals)
         .select("model_id", "positives", "negatives", F.try_divide("wins", pairs).alias("auc"))
     )
 
@@ -96,10 +109,24 @@ def _best_within(scored: DataFrame, stretches: DataFrame) -> DataFrame:
     """The result of :func:`best_threshold` for one wave of :func:`_promising_stretches`."""
     bounds = F.broadcast(stretches.select("model_id", "lowest", "highest"))
     inside = F.col("margin").between(F.col("lowest"), F.col("highest"))
-    ranges = _summarise_ranges(
-        scored.select("model_id", "margin", "label").join(bounds, "model_id").where(inside),
-        {"surplus": _surplus()},
-        F.min(F.struct("surplus_below", "margin")).alias("best"),
+    place = dict(zip(_RANGE, (F.spark_partition_id(), _band(F.col("margin")))))
+    within_range = Window.partitionBy("model_id", *_RANGE).orderBy("margin")
+    # Partitions bound the size of a range, and bands make ranges many enough to hash evenly.
+    ranges = (
+        scored.select("model_id", "margin", "label")
+        .join(bounds, "model_id")
+        .where(inside)
+        .groupBy("model_id", "margin")
+        .agg(*_class_sizes())
+        .repartitionByRange("model_id", "margin")
+        .withColumns(place)
+        .withColumn("surplus_below", _sum_before(_surplus(), within_range))
+        .groupBy("model_id", *_RANGE)
+        .agg(
+            F.sum("positives").alias("positives"),
+            F.sum("negatives").alias("negatives"),
+            F.min(F.struct("surplus_below", "margin")).alias("best"),
+        )
     )
     overall = F.col("best.surplus_below") + _sum_before(_surplus(), _range_order())
     best = (
@@ -116,26 +143,6 @@ def _best_within(scored: DataFrame, stretches: DataFrame) -> DataFrame:
     )
 
 
-def _summarise_ranges(scored: DataFrame, running: dict[str, Column], *summary: Column) -> DataFrame:
-    """Per model and range of margins: its class sizes and the aggregates in ``summary``.
-
-    These see one row per distinct margin, null for NaN, with ``positives``, ``negatives``, each
-    ``running`` value, and as ``<name>_below`` that value's sum over the range's lower margins.
-    Partitions bound the size of a range, and bands make ranges many enough to hash evenly.
-    """
-    place = dict(zip(_RANGE, (F.spark_partition_id(), _band(F.col("margin")))))
-    order = Window.partitionBy("model_id", *_RANGE).orderBy("margin")
-    return (
-        scored.groupBy("model_id", _ordered_margin().alias("margin"))
-        .agg(*_class_sizes())
-        .repartitionByRange("model_id", "margin")
-        .withColumns(place | running)
-        .withColumns({f"{name}_below": _sum_before(name, order) for name in running})
-        .groupBy("model_id", *_RANGE)
-        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"), *summary)
-    )
-
-
 def _ordered_margin() -> Column:
     """The margin with null for NaN, which puts it below every threshold."""
     return F.nanvl("margin", F.lit(None))
