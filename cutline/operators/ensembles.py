@@ -4,8 +4,9 @@ The samples are neither multiplied by the models nor shuffled: a task works out
 batch of rows at once and keeps only their summary.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from cutline.functions.vectors import dot
 from cutline.operators.lookups import with_rank
 from cutline.operators.models import checked_models, weight_matrix
 from cutline.operators.scoring import wave_literal
-from cutline.operators.waves import waves
-from cutline.sources.workspace import cut_lineage, gather
+from cutline.operators.waves import fold_waves, waves
+from cutline.sources.workspace import gather
 
 _VOTES = "struct<votes: long, highest_passed: double, lowest_failed: double>"
 _LEADER = "struct<deficit: double, model_id: long>"
@@ -51,7 +52,7 @@ def vote_across_cutoffs(samples: DataFrame, models: DataFrame, dim: int) -> Data
 
     unknown = F.lit(None).cast("double")
     start = {"votes": F.lit(0).cast("long"), "highest_passed": unknown, "lowest_failed": unknown}
-    voted = _fold_waves(samples.withColumns(start), checked_models(models, dim), dim, add_votes)
+    voted = fold_waves(samples.withColumns(start), checked_models(models, dim), dim, add_votes)
     contradictory = F.col("lowest_failed") < F.col("highest_passed")
     return voted.withColumn("consistent", ~contradictory.eqNullSafe(True))
 
@@ -67,7 +68,7 @@ def strongest_model(samples: DataFrame, models: DataFrame, dim: int) -> DataFram
         return rows.withColumn("_leader", F.least("_leader", leader)) if wave else rows
 
     start = samples.withColumn("_leader", F.lit(None).cast(_LEADER))
-    led = _fold_waves(start, checked_models(models, dim), dim, challenge)
+    led = fold_waves(start, checked_models(models, dim), dim, challenge)
     return led.withColumn("model_id", F.col("_leader.model_id")).drop("_leader")
 
 
@@ -90,7 +91,7 @@ def predict_as_of(samples: DataFrame, models: DataFrame, dim: int, time: str) ->
     start = samples.withColumn("_model", F.lit(None).cast(timeline.schema))
     prediction = prediction_of(dot(F.col("_model.weights"), F.col("features"), dim))
     return (
-        _fold_waves(start, timeline, dim, supersede)
+        fold_waves(start, timeline, dim, supersede)
         .withColumns({"model_id": F.col("_model.model_id"), "prediction": prediction})
         .drop("_model")
     )
@@ -115,19 +116,13 @@ def compare_pairs(samples: DataFrame, models: DataFrame, dim: int) -> DataFrame:
             F.sum(F.col("n") - a_right - b_right + both).alias("both_wrong"),
         )
 
-    return gather(compare(a, b) for a in waves(models, width) for b in waves(models, width))
-
-
-def _fold_waves(
-    rows: DataFrame,
-    models: DataFrame,
-    dim: int,
-    apply: Callable[[DataFrame, list[Row]], DataFrame],
-) -> DataFrame:
-    """Carry each row's summary through the waves of models, storing it between two waves."""
-    for number, wave in enumerate(waves(models, dim)):
-        rows = apply(cut_lineage(rows) if number else rows, wave)
-    return rows
+    # With the waves in the order of their ids, each has to meet only itself and the later ones.
+    in_order = models.orderBy("model_id")
+    return gather(
+        compare(wave, later)
+        for number, wave in enumerate(waves(in_order, width))
+        for later in islice(waves(in_order, width), number, None)
+    )
 
 
 def _count_votes(weights: np.ndarray, cutoffs: np.ndarray, features: np.ndarray) -> pa.Array:

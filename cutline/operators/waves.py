@@ -4,7 +4,7 @@ Such a table is nearly always small enough for one wave. A larger one is worked
 so what is collected and sent to the tasks never grows with the table.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import pyarrow as pa
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cutline.sources.workspace import cut_lineage
+
 # The session setting for the most numbers that are sent to every task at once, and its default.
 MAX_SHIPPED_VALUES = "spark.cutline.maxShippedValues"
 _DEFAULT_SHIPPED_VALUES = 2**16
@@ -38,6 +40,18 @@ def waves(table: DataFrame, width: int) -> Iterator[list[Row]]:
         yield from map(list, batched(table.toLocalIterator(), wave_size(table.sparkSession, width)))
 
 
+def fold_waves(
+    rows: DataFrame,
+    table: DataFrame,
+    width: int,
+    apply: Callable[[DataFrame, list[Row]], DataFrame],
+) -> DataFrame:
+    """Carry each row's summary through the waves of a table, storing it between two waves."""
+    for number, wave in enumerate(waves(table, width)):
+        rows = apply(cut_lineage(rows) if number else rows, wave)
+    return rows
+
+
 def small_table(spark: SparkSession, rows: pa.Table, schema: StructType | None = None) -> DataFrame:
     """Rows about one wave as a single partition: one file to write, and no shuffle to aggregate."""
     return spark.createDataFrame(rows, schema).coalesce(1)

@@ -6,9 +6,9 @@ from cutline.plans.inputs_sql import (
     FINITE_SAMPLES,
     LABEL_MODELS,
     NEWEST_MODEL,
+    RELABELLED_SAMPLES,
     SEVEN,
     W7,
-    X7,
     complete,
     each,
     finite,
@@ -110,15 +110,7 @@ SELECT model_id,
 FROM (SELECT DISTINCT model_id, sample_id, label, margin FROM {_BINARY} WHERE prediction <> label)
 QUALIFY place <= 100"""
 
-_RELABELLED = f"""(
-    SELECT {X7}, report_id IS NOT NULL AS reported, if(reported, r.label, s.label) AS label
-    FROM (SELECT DISTINCT ON (sample_id) * FROM {FINITE_SAMPLES}) AS s
-    LEFT JOIN (
-        SELECT DISTINCT ON (sample_id) * FROM label_reports
-        ORDER BY reported_at DESC, report_id DESC
-    ) AS r USING (sample_id))"""
-
 EVALUATE_WITH_REPORTED_LABELS = f"""
 SELECT model_id, count(*) AS n, count(*) FILTER (reported) AS n_reported,
        sum(pow(prediction - label, 2)) AS sse, sse / n AS mse
-FROM {scored(_RELABELLED, LABEL_MODELS)} WHERE isfinite(label) GROUP BY model_id"""
+FROM {scored(RELABELLED_SAMPLES, LABEL_MODELS)} WHERE isfinite(label) GROUP BY model_id"""

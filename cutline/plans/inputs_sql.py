@@ -77,6 +77,15 @@ FINITE_SAMPLES = samples(finite("features"))
 TRAINABLE_SAMPLES = samples(f"{finite('features')} AND isfinite(label)")
 BINARY_SAMPLES = samples(f"{finite('features')} AND label IN (0, 1)")
 
+RELABELLED_SAMPLES = f"""(
+    SELECT received_at, {X7}, report_id IS NOT NULL AS reported,
+           if(reported, r.label, s.label) AS label
+    FROM (SELECT DISTINCT ON (sample_id) * FROM {FINITE_SAMPLES}) AS s
+    LEFT JOIN (
+        SELECT DISTINCT ON (sample_id) * FROM label_reports
+        ORDER BY reported_at DESC, report_id DESC
+    ) AS r USING (sample_id))"""
+
 
 def models(where: str, positions: Sequence[int] = SEVEN) -> str:
     """Stored models with their weights as the columns ``w#``."""

@@ -7,13 +7,14 @@ from cutline.functions.vectors import numbered
 from cutline.operators.diagnostics import class_balance, describe_features
 from cutline.operators.lines import audit_files, lines_of_files, malformed_lines, parse_lines
 from cutline.operators.samples import threshold_label, to_samples, validate, with_verdicts
+from cutline.operators.shift import feature_shift
 from cutline.plans.inputs import age, complete, sweep_samples, whole_cutoff
 from cutline.settings import LABELLED_DIM, SAMPLE_DIM
-from cutline.sources.runs import write_tables
+from cutline.sources.runs import write_split
 from cutline.sources.tables import read_table
 from cutline.sources.text import read_line_folders, read_samples, write_line_folders, write_lines
 from cutline.sources.versioned import VersionedTable
-from cutline.sources.workspace import cut_lineage, new_folder, scratch_folder
+from cutline.sources.workspace import cut_lineage, new_folder, scratch_folder, session_folder
 
 # The columns that identify an input file of the search.
 _FILE = ("folder", "file_name")
@@ -23,7 +24,7 @@ def read_labelled_samples(
     spark: SparkSession, data_dir: str, on_malformed: str = "drop"
 ) -> DataFrame:
     """Read a folder of labelled text: three features and the label for each well-formed line."""
-    text = new_folder(spark, "labelled-text")
+    text = session_folder(spark, "labelled-text")
     write_lines(read_table(spark, data_dir, "labelled_lines"), text)
     samples = read_samples(spark, text, LABELLED_DIM, on_malformed=on_malformed)
     return samples.select(*numbered("features", "x", LABELLED_DIM), "label")
@@ -87,12 +88,12 @@ def validate_samples(
 ) -> DataFrame:
     """Store the typed samples as ``valid`` and ``quarantine`` tables, and give each its verdict."""
     samples = read_table(spark, data_dir, "samples")
-    judged = with_verdicts(samples, SAMPLE_DIM)
-    tables = {
-        "valid": validate(samples, SAMPLE_DIM, on_malformed),
-        "quarantine": judged.where(F.col("verdict") != "valid").drop("finite"),
-    }
-    write_tables(tables, output or new_folder(spark, "validated"), "overwrite")
+    judged, valid = with_verdicts(samples, SAMPLE_DIM), F.col("verdict") == "valid"
+    checked = judged if on_malformed == "drop" else validate(judged, SAMPLE_DIM, on_malformed)
+    table = F.when(valid, "valid").otherwise("quarantine")
+    columns = {"valid": samples.columns, "quarantine": [*samples.columns, "verdict"]}
+    output = output or new_folder(spark, "validated")
+    write_split(checked.drop("finite"), table, columns, output, "overwrite")
     return judged.select("sample_id", "verdict", "finite")
 
 
@@ -111,3 +112,8 @@ def cutoff_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's gaps, signs and scale, to find those that would spoil training."""
     return describe_features(read_table(spark, data_dir, "samples"), SAMPLE_DIM)
+
+
+def folder_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each folder's features lie from all other folders', to see if they may be pooled."""
+    return feature_shift(sweep_samples(read_table(spark, data_dir, "sweep_lines")), "folder")

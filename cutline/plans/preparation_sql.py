@@ -75,3 +75,22 @@ FROM (SELECT *, CASE WHEN isfinite(x) THEN x END AS v
       FROM (SELECT unnest(range(7)) AS feature_no, unnest(features) AS x
             FROM samples WHERE len(features) = 7))
 GROUP BY feature_no"""
+
+FOLDER_FEATURE_SHIFT = f"""
+WITH cells AS (
+    SELECT folder, feature_no, CASE WHEN isfinite(x) THEN x + 0 END AS v, count(v) AS here
+    FROM (SELECT folder, unnest(range(7))::INTEGER AS feature_no, unnest([{X7}]) AS x
+          FROM {SWEEP_ROWS})
+    GROUP BY folder, feature_no, v),
+steps AS (
+    SELECT folder, feature_no, sum(coalesce(here, 0)) OVER up_to AS own,
+           sum(everywhere) OVER up_to - own AS others
+    FROM (SELECT feature_no, v, sum(here) AS everywhere FROM cells GROUP BY ALL)
+    CROSS JOIN (SELECT DISTINCT folder FROM cells) LEFT JOIN cells USING (folder, feature_no, v)
+    WINDOW up_to AS (PARTITION BY folder, feature_no ORDER BY v)),
+sizes AS (
+    SELECT folder, feature_no, max(own)::BIGINT AS n, max(others)::BIGINT AS n_others
+    FROM steps GROUP BY ALL)
+SELECT folder, feature_no, n, n_others,
+       max(abs(own / nullif(n, 0) - others / nullif(n_others, 0))) AS distance
+FROM steps JOIN sizes USING (folder, feature_no) GROUP BY ALL"""

@@ -1,14 +1,19 @@
 """Applying the stored models to samples, row by row."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cutline.functions.numbers import is_finite
 from cutline.functions.vectors import numbered
 from cutline.jobs.classify import classify_with_models
 from cutline.operators.ensembles import predict_as_of, vote_across_cutoffs
 from cutline.operators.models import newest_per_cutoff, usable_models
+from cutline.operators.recalibration import apply_monotone_map, fit_monotone_map
 from cutline.operators.scoring import predict, residuals, score
+from cutline.operators.waves import fetched
 from cutline.plans.inputs import (
     complete,
+    finite,
     newest_label_model,
     stored_cutoff_models,
     stored_label_models,
@@ -75,5 +80,23 @@ def predict_with_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame
     return predicted.select("sample_id", "model_id", "prediction")
 
 
+def recalibrate_probabilities(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store a monotone ``map`` from the newest model's margins to outcomes, and apply it.
+
+    The ``probabilities`` that it gives all samples are stored in place of earlier ones.
+    """
+    output = output or new_folder(spark, "recalibrated")
+    model = fetched(newest_label_model(spark, data_dir), SAMPLE_DIM)
+    scored = score(finite(read_table(spark, data_dir, "samples")), model, SAMPLE_DIM)
+    scored = scored.where(is_finite(F.col("margin")))
+    model_id = model.select("model_id").scalar().alias("model_id")
+    steps = fit_monotone_map(scored).select(model_id, "*")
+    stored = VersionedTable(spark, f"{output}/map").replace(steps).read()
+    rows = apply_monotone_map(scored.select("sample_id", "model_id", "margin"), stored)
+    return VersionedTable(spark, f"{output}/probabilities").replace(rows).read()
+
+
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete(read_table(spark, data_dir, "samples"))

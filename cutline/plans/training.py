@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from cutline.functions.numbers import is_finite
 from cutline.jobs.model_tables import retrain_by_month
+from cutline.jobs.promotion import challenge_newest_model
 from cutline.jobs.train import train_from_text
 from cutline.operators.categories import fit_categories
 from cutline.operators.diagnostics import standardize
 from cutline.operators.ensembles import strongest_model
 from cutline.operators.grouped import fit_groups
+from cutline.operators.labels import latest_reports, relabel
 from cutline.operators.skew import lookup
 from cutline.operators.training import fit
 from cutline.operators.tuning import ablate_features, compare_step_sizes, cross_validate
@@ -27,7 +29,8 @@ from cutline.settings import LABELLED_DIM, SAMPLE_DIM, WIDE_DIM
 from cutline.sources.runs import read_models, read_run_table, write_models, write_run
 from cutline.sources.state_files import WorkingFolder
 from cutline.sources.tables import read_table
-from cutline.sources.workspace import new_folder
+from cutline.sources.versioned import VersionedTable
+from cutline.sources.workspace import new_folder, scratch_tables
 
 STEP_SIZES = (0.1, 0.05, 0.001, 0.00001, 0.0000001)
 
@@ -156,6 +159,36 @@ def retrain_monthly(spark: SparkSession, data_dir: str, output: str | None = Non
     return months.select("month_start", "n", "mse_before", rounds, "mse", *weight_columns())
 
 
+def retrain_and_promote(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_id: str = "first",
+    tested_from: str = "2025-06-01",
+) -> DataFrame:
+    """Retrain the newest model on corrected labels, and publish it if later samples favour it.
+
+    ``output`` holds the ``decisions`` and a copy of the ``models``. A ``run_id`` counts once.
+    """
+    output = output or new_folder(spark, "promotion")
+    models, decisions = (VersionedTable(spark, f"{output}/{x}") for x in ("models", "decisions"))
+    if not models.exists():
+        models.replace(read_table(spark, data_dir, "stored_models"))
+    earlier = (F.col("received_at") < F.lit(tested_from).cast("timestamp_ntz")).alias("earlier")
+    samples = finite(read_table(spark, data_dir, "samples"))
+    reports = latest_reports(read_table(spark, data_dir, "label_reports"))
+    corrected = relabel(samples.select("sample_id", "features", "label", earlier), reports)
+    with scratch_tables(spark) as store:
+        usable = store(corrected.where(is_finite(F.col("label"))))
+        training, test = usable.where(F.col("earlier")), usable.where(~F.col("earlier"))
+        decision = challenge_newest_model(models, decisions, training, test, SAMPLE_DIM, run_id)
+    return decision.select(
+        *("incumbent_id", "n_train", "n_test", "rounds", "train_mse"),
+        *weight_columns(),
+        *("test_mse", "incumbent_test_mse", "promoted"),
+    )
+
+
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return trainable(read_table(spark, data_dir, "samples"))
 

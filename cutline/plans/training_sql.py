@@ -4,6 +4,7 @@ from cutline.plans.inputs_sql import (
     LABEL_MODELS,
     LABELLED_ROWS,
     NEWEST_MODEL,
+    RELABELLED_SAMPLES,
     SEVEN,
     THREE,
     TRAINABLE_SAMPLES,
@@ -136,3 +137,21 @@ SELECT month_start, n, mse_before, rounds, mse, {W7}
 FROM outcome
 JOIN (SELECT model_id, mse AS mse_before FROM passes WHERE round_no = 0) USING (model_id)
 JOIN (SELECT DISTINCT month_no AS model_id, month_start FROM data) USING (model_id)"""
+
+
+def _corrected(comparison: str) -> str:
+    condition = f"isfinite(label) AND received_at {comparison} TIMESTAMP '2025-06-01'"
+    return f"(FROM {RELABELLED_SAMPLES} WHERE {condition})"
+
+
+def _test_error(model: str) -> str:
+    return f"(SELECT avg(pow(prediction - label, 2)) FROM {scored(_corrected('>='), model)})"
+
+
+RETRAIN_AND_PROMOTE = f"""
+{training(_corrected("<"), starts=f"SELECT model_id, {W7} FROM {NEWEST_MODEL}")}
+SELECT *, test_mse < incumbent_test_mse AS promoted FROM (
+    SELECT model_id AS incumbent_id, n AS n_train,
+           (SELECT count(*) FROM {_corrected(">=")}) AS n_test, rounds, mse AS train_mse, {W7},
+           {_test_error("outcome")} AS test_mse, {_test_error(NEWEST_MODEL)} AS incumbent_test_mse
+    FROM outcome)"""

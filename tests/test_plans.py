@@ -1,13 +1,14 @@
 """Every plan with an exact result against its DuckDB statement."""
 
 import importlib.util
+import itertools
 
 import pytest
 
 from cutline import NoSamplesError
 from cutline.plans.catalog import all_plans
 from cutline.sources.tables import SCHEMAS
-from tests.awkward_tables import START, awkward_rows, write_awkward_tables
+from tests.awkward_tables import LONG_FOLDERS, START, awkward_rows, write_awkward_tables
 from tests.support import assert_same_table, run_sql
 
 
@@ -30,6 +31,7 @@ NEED_SAMPLES = {
     "fit_wide_samples",
     "fit_with_profiles",
     "resume_stored_models",
+    "retrain_and_promote",
     "search_best_cutoff",
     "search_cutoff_lift",
     "search_cutoff_restart",
@@ -96,7 +98,11 @@ def test_no_samples(spark, empty_tables, name):
 
 @pytest.mark.parametrize("name", reading("stored_models", "saved_states"))
 def test_no_models(spark, tables_without_models, name):
-    check(spark, name, tables_without_models)
+    if name == "retrain_and_promote":
+        with pytest.raises(NoSamplesError):
+            check(spark, name, tables_without_models)
+    else:
+        check(spark, name, tables_without_models)
 
 
 @pytest.mark.parametrize("name", reading("stored_models", "saved_states", "category"))
@@ -107,3 +113,19 @@ def test_more_models_than_fit_in_a_wave(spark, awkward_tables, tiny_waves, name)
 @pytest.mark.parametrize("name", reading("sweep_lines", "labelled_lines"))
 def test_non_finite_lines(spark, tables_with_non_finite_lines, name):
     check(spark, name, tables_with_non_finite_lines)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "read_sweep_folders",
+        "search_best_cutoff",
+        "search_cutoff_restart",
+        "advance_search_state",
+        "classify_text_folders",
+    ],
+)
+def test_long_folder_names(spark, tmp_path, name):
+    names = itertools.cycle(LONG_FOLDERS)
+    lines = [(line_id, next(names), *rest) for line_id, _, *rest in awkward_rows()["sweep_lines"]]
+    assert len(check(spark, name, write_awkward_tables(tmp_path, sweep_lines=lines)))
