@@ -35,7 +35,7 @@ def documents(spark, rows):
 
 
 def with_clashes(rows, *names):
-    """The rows with extra columns of these names, one with an awkward name and one that is a map."""
+    """The rows with extra columns of these names, one with an awkward name, and a map."""
     extra = {name: F.lit("extra") for name in (*names, "a.b c")}
     return rows.withColumns(extra | {"tags": F.create_map(F.lit("key"), F.lit(1))})
 

@@ -56,7 +56,7 @@ def test_nearly_all_links_are_found_and_no_others(spark, matrix, index):
 
 def test_odd_rows(spark):
     same = [1.0, 2.0, 3.0]
-    unusable = [None, [], [0.0, -0.0, 0.0], *([bad, 2.0, 3.0] for bad in (None, math.nan, math.inf))]
+    unusable = [None, [], [0.0, -0.0, 0.0], *([x, 2.0, 3.0] for x in (None, math.nan, math.inf))]
     alone = [(20 + number, vector, "a") for number, vector in enumerate(2 * unusable)]
     alone += [(10, same, None), (11, same, None), (12, same, "b"), (13, [*same, 0.0], "a")]
     linked = [(5, same, "a"), (5, same, "a"), (None, same, "a")]

@@ -20,6 +20,7 @@ def commented(text, mark):
 
 
 BSD_FILE = "Copyright 2020 Nobody\nAll rights reserved.\n" + FULL_TEXTS["BSD-3-Clause"]
+LATE_NOTICE = "# x\n" * 50_000 + "y\nLicensed under CC BY-NC 4.0."
 LONG_GPL = "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n" + "Other terms.\n" * 500
 
 # Each file's path and text, then the licence, its origin and where it is stated.
@@ -34,7 +35,7 @@ TREE = [
     ("a/h.py", commented(FULL_TEXTS["Apache-2.0"], "#"), "Apache-2.0", "notice", "a/h.py"),
     ("a/h.c", f"/* {FULL_TEXTS['GPL-2.0']} */\nint x;", "GPL-2.0", "notice", "a/h.c"),
     ("a/h.rs", commented(FULL_TEXTS["LGPL-3.0"], "//"), "LGPL-3.0", "notice", "a/h.rs"),
-    ("long", "# x\n" * 50_000 + "y\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "notice", "long"),
+    ("long", LATE_NOTICE, "CC-BY-NC-4.0", "notice", "long"),
     ("ab/x.py", "print(1)", None, None, None),
     ("c/license.py", "All rights reserved.", RESERVED, "notice", "c/license.py"),
     ("c/x.py", "print(1)", None, None, None),

@@ -12,6 +12,7 @@ from tests.llm.corpus import odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, frame, session_setting
 
 SIZED = "doc_id long, source string, tokens long"
+TEXTS = "doc_id long, text string, source string"
 
 # In the order of their code points, which is not that of UTF-16.
 SOURCES = ["", "B", "a", "\uffee", "😀", None]
@@ -23,7 +24,7 @@ def targets_by_hand(sizes, weights, share=1.0):
     while rest:
         left = share * sum(sizes.values()) - sum(targets.values())
         fair = {source: left * weights[source] / sum(map(weights.get, rest)) for source in rest}
-        capped = {source: 3.0 * sizes[source] for source in rest if fair[source] > 3 * sizes[source]}
+        capped = {source: 3 * sizes[source] for source in rest if fair[source] > 3 * sizes[source]}
         targets |= capped or fair
         rest -= targets.keys()
     return targets
@@ -46,7 +47,8 @@ def test_each_source_is_cut_at_its_exact_budget(spark, share):
     plan = plan_mix(docs, F.col("tokens"), repeating_weights([5, 2, 1]), share).collect()
     assert_same_rows([row[:3] for row in plan], rows)
     for source, target in targets_by_hand(sizes, WEIGHTS, share).items():
-        own = sorted((row for row in plan if row.source == source), key=lambda r: (r.offset, r.size))
+        own = [row for row in plan if row.source == source]
+        own.sort(key=lambda row: (row.offset, row.size))
         assert {(row.source_size, row.key) for row in own} == {(sizes[source], "extra")}
         assert own[0].target == pytest.approx(target)
         assert [row.offset for row in own] == [0, *accumulate(row.size for row in own[:-1])]
@@ -79,7 +81,7 @@ def test_the_mixed_documents_hold_the_target_words(spark):
     dice = random.Random(2)
     rows = [(doc_id, text, "a") for doc_id, text in odd_rows()]
     rows += [(100 + n, f" {prose(dice, 900)}\n", SOURCES[n % 6]) for n in range(60)]
-    docs = with_clashes(frame(spark, rows, "doc_id long, text string, source string"), "size", "rest")
+    docs = with_clashes(frame(spark, rows, TEXTS), "size", "rest")
     mixed = mix_sources(docs, repeating_weights([5, 2, 1]))
     found, originals = mixed.collect(), {doc_id: text for doc_id, text, _ in rows}
     targets = targets_by_hand(words_by_source(rows), WEIGHTS)
@@ -91,5 +93,5 @@ def test_the_mixed_documents_hold_the_target_words(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]])
 def test_no_words(spark, rows):
-    docs = frame(spark, rows, "doc_id long, text string, source string")
+    docs = frame(spark, rows, TEXTS)
     assert mix_sources(docs, F.lit(1)).collect() == []

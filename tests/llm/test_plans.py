@@ -52,7 +52,8 @@ def library():
 def test_near_duplicates(spark, small_tables):
     texts = by_id(small_tables, "documents", "text")
     rows = plans.group_near_duplicates(spark, small_tables).collect()
-    assert_same_rows([row[:2] for row in rows], [(i, f"{simhash(t):016x}") for i, t in texts.items()])
+    expected = [(doc_id, f"{simhash(text):016x}") for doc_id, text in texts.items()]
+    assert_same_rows([row[:2] for row in rows], expected)
     assert len({row.component_id for row in rows}) <= len(set(texts.values())) < len(rows)
 
 
@@ -90,7 +91,8 @@ def test_similar_embeddings(spark, large_tables):
     label = np.array([labels[row.vec_id] for row in rows])
     exact = ((matrix @ matrix.T >= 0.98) & (label == label[:, None])).sum(axis=1) - 1
     found = np.array([row.n_links for row in rows])
-    assert len(rows) == len(vectors) and (found <= exact).all() and found.sum() >= 0.95 * exact.sum()
+    assert len(rows) == len(vectors) and (found <= exact).all()
+    assert found.sum() >= 0.95 * exact.sum()
 
 
 def test_source_mix(spark, small_tables):

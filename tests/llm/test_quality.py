@@ -24,8 +24,8 @@ def text_of(dice, good, words):
 
 def labelled_rows(seed, count):
     dice = random.Random(seed)
-    qualities = [int(dice.random() < 0.8) for _ in range(count)]
-    return [(n, text_of(dice, good, dice.randint(10, 300)), good) for n, good in enumerate(qualities)]
+    qualities = enumerate([int(dice.random() < 0.8) for _ in range(count)])
+    return [(n, text_of(dice, good, dice.randint(10, 300)), good) for n, good in qualities]
 
 
 def train(spark, rows, extra_labels=(), **options):
@@ -44,7 +44,8 @@ def test_held_out_texts_are_told_apart_with_calibrated_scores(spark, classifier)
     docs = with_clashes(documents(spark, [row[:2] for row in rows]), "score", "row")
     scores = np.array([row.score for row in score_quality(docs, classifier).collect()])
     assert np.mean((scores - [row[2] for row in rows]) ** 2) < 0.01
-    assert keep_good(docs, classifier).collect() == [d for d, r in zip(docs.collect(), rows) if r[2]]
+    good = [doc for doc, row in zip(docs.collect(), rows) if row[2]]
+    assert keep_good(docs, classifier).collect() == good
 
 
 def test_a_long_text_is_judged_as_a_whole(classifier):
@@ -55,7 +56,8 @@ def test_a_long_text_is_judged_as_a_whole(classifier):
 
 
 def test_odd_rows(spark, classifier):
-    scores = [row.score for row in score_quality(documents(spark, odd_rows()), classifier).collect()]
+    scored = score_quality(documents(spark, odd_rows()), classifier)
+    scores = [row.score for row in scored.collect()]
     assert len(scores) == len(odd_rows()) and all(0 <= score <= 1 for score in scores)
     assert scores[0] == scores[1] == 0 and scores[6] == scores[-2]
     assert score_quality(documents(spark, []), classifier).collect() == []
@@ -64,7 +66,8 @@ def test_odd_rows(spark, classifier):
 def test_copies_ties_and_unusable_labels_change_nothing(spark, classifier):
     rows = labelled_rows(1, 300)
     copies = [(1000 + number, *rows[0][1:]) for number in range(200)]
-    odd = [(None, "no id", 0), (-1, None, 0), (-2, "", 1), (-3, "a", None), (-4, "b", 2), (-5, "c", 0)]
+    odd = [(None, "no id", 0), (-1, None, 0), (-2, "", 1), (-3, "a", None), (-4, "b", 2)]
+    odd.append((-5, "contradicted", 0))
     assert train(spark, [*reversed(rows), *copies, *odd], [(-5, 1), (-6, 1)]) == classifier
 
 

@@ -45,7 +45,8 @@ ROWS = odd_rows() + list(enumerate(drifting_copies(), 100))
 def expected():
     """Each row's id, fingerprint and group, by comparing all pairs."""
     codes = [simhash(text) for _, text in ROWS]
-    roots = components_of(codes, [p for p in combinations(codes, 2) if (p[0] ^ p[1]).bit_count() < 5])
+    links = [(a, b) for a, b in combinations(codes, 2) if (a ^ b).bit_count() <= 4]
+    roots = components_of(codes, links)
     named = sorted((row[0], roots[code]) for row, code in zip(ROWS, codes) if row[0] is not None)
     least = {root: doc_id for doc_id, root in reversed(named)}
     return [(row[0], signed(code), least.get(roots[code])) for row, code in zip(ROWS, codes)]
@@ -85,7 +86,8 @@ def test_a_crowd_is_cut_into_bounded_tiles_that_find_each_pair_once(spark, segme
         for pairs in index.matches(tile, radius):
             found += np.sort(tile["node"].to_numpy()[np.column_stack(pairs)]).tolist()
     pairs = combinations(range(len(codes)), 2)
-    assert sorted(found) == [[a, b] for a, b in pairs if (codes[a] ^ codes[b]).bit_count() <= radius]
+    close = [[a, b] for a, b in pairs if (codes[a] ^ codes[b]).bit_count() <= radius]
+    assert sorted(found) == close
 
 
 def test_components_that_no_task_sees_whole(spark, monkeypatch):

@@ -70,9 +70,10 @@ def test_the_longest_rule_that_fits_decides(spark):
 
 
 def test_wildcards_ties_and_the_default(spark):
-    rules = [UrlRule(ALLOW, "ad?.*.org"), UrlRule(ALLOW, "IO", "/**.pdf"), UrlRule(ALLOW, "a.io", "/*")]
+    rules = [UrlRule(ALLOW, "ad?.*.org"), UrlRule(ALLOW, "IO", "/**.pdf")]
+    rules += [UrlRule(ALLOW, "a.io", "/*"), UrlRule(BLOCK, "a.io", "/b")]
     urls = ["x://ads.b.org", "x://ads.b.organic", "x://b.io/c/d.pdf", "x://a.io/b"]
-    judged = judge(spark, urls, [*rules, UrlRule(BLOCK, "a.io", "/b")], default=BLOCK)
+    judged = judge(spark, urls, rules, default=BLOCK)
     assert judged.select("rule", "verdict").collect() == [
         ("ad?.*.org", ALLOW),
         (None, BLOCK),
