@@ -1,5 +1,6 @@
 """Cutting each key's values into ordered buckets of similar size, without a shuffle."""
 
+import json
 import math
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,8 @@ def with_buckets(rows: DataFrame, key: str, value: str) -> DataFrame:
     n, keys = rows.agg(F.count("*"), F.approx_count_distinct(key)).first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_key = math.ceil(_BUCKETS_PER_PARTITION * partitions / max(keys, 1))
-    shares = F.expr(f"array({', '.join(f'{at + 1}d / {per_key + 1}' for at in range(per_key))})")
+    shares = [(number + 1) / (per_key + 1) for number in range(per_key)]
+    shares = F.from_json(F.lit(json.dumps(shares)), "array<double>")
     quantiles = F.array_distinct(F.percentile_approx(value, shares, 10 * per_key)).alias("_bounds")
     sample = rows.sample(min(_SAMPLED_PER_BUCKET * per_key * keys / max(n, 1), 1.0), seed=0)
     bounded = rows.join(cut_lineage(sample.groupBy(key).agg(quantiles)), key, "left")
