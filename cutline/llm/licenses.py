@@ -11,14 +11,12 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cutline.llm.columns import let, or_empty
+from cutline.llm.columns import array_literal, let, or_empty
 from cutline.llm.license_texts import TEMPLATES
 from cutline.operators.skew import lookup
-from cutline.operators.waves import small_table
 from cutline.sources.workspace import cut_lineage, scratch_tables
 
 MIN_COSINE = 0.7
@@ -156,12 +154,9 @@ def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Data
     """Per ``template`` and ``term``: the term's ``idf``, and its part in the ``unit`` vector."""
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates may hold at most {MAX_TEMPLATE_CHARS} characters")
-    table = {
-        "template": pa.array(range(len(templates)), pa.int64()),
-        "license": pa.array([name for name, _ in templates], pa.string()),
-        "text": pa.array([text for _, text in templates], pa.string()),
-    }
-    terms = _terms(small_table(spark, pa.table(table)), "template", "license")
+    rows = [{"template": at, "license": x[0], "text": x[1]} for at, x in enumerate(templates)]
+    table = F.inline(array_literal(rows, "struct<template: long, license: string, text: string>"))
+    terms = _terms(spark.range(1, numPartitions=1).select(table), "template", "license")
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     idf = 1 + F.log(len(dict(templates)) / users)
     weighed = _unit_vectors(terms.withColumn("idf", idf), "template", F.col("tf") * F.col("idf"))
