@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from cutline.functions.batches import computed
 from cutline.llm.columns import text_bytes
+from cutline.llm.sampling import hash_sample
+from cutline.sources.workspace import scratch_tables
 
 THRESHOLD = 0.3
 
@@ -83,8 +85,10 @@ def train_quality_classifier(
         .agg(F.avg("quality").alias("good_share"))
         .where(F.col("good_share") != 0.5)
     )
+    with scratch_tables(docs.sparkSession) as store:
+        drawn = hash_sample(store(candidates), "digest", max_examples).collect()
     is_good, room = {}, max_bytes
-    for candidate in candidates.orderBy("digest").take(max_examples):
+    for candidate in drawn:
         if candidate.bytes <= room:
             is_good[candidate.digest] = candidate.good_share > 0.5
             room -= candidate.bytes
