@@ -153,6 +153,8 @@ def _check_supported(definition: dict) -> None:
         raise ValueError(f"The tokenizer may have at most {MAX_VOCABULARY} tokens")
     options = [(model, name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     for token in definition["added_tokens"]:
+        if re.search(r"\S[ \n]", token["content"]):
+            raise ValueError(f"The tokenizer's added token {token['content']!r} spans a gap")
         options += [(token, name) for name in ("single_word", "lstrip", "rstrip")]
         options += [(token, "normalized")] if definition["normalizer"] else []
     for owner, name in options:

@@ -74,5 +74,8 @@ def test_tokenizers_that_would_be_encoded_wrongly_are_refused():
     for part, change in ("model", {"dropout": 0.1}), ("pre_tokenizer", {"use_regex": False}):
         with pytest.raises(ValueError, match="tokenizer"):
             bpe.Vocabulary(json.dumps(definition | {part: definition[part] | change}))
+    definition["added_tokens"][0]["content"] = "the end"
+    with pytest.raises(ValueError, match="spans a gap"):
+        bpe.Vocabulary(json.dumps(definition))
     with pytest.raises(ValueError, match="rank after"):
         MergeTable([(2, 0, 3), (0, 1, 2)])
