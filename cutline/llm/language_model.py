@@ -3,45 +3,39 @@
 The model grows with the corpus and is never brought together. It is a folder of shards, each an
 Elias-Fano trie (:mod:`cutline.llm.trie`) that one task builds and others map into memory.
 
-Texts stay where they are. A task takes them in blocks, and sends each shard one compressed parcel
-with the block's n-grams for it. In training the shard counts them. In scoring it answers with a sum
-per text, and the answers of a block are added up.
+Texts stay where they are. A task takes them in blocks and sends their n-grams to the shards
+(:mod:`cutline.llm.mail`). In training a shard counts them. In scoring it answers with a sum per
+text, and the answers to a block are added up.
 """
 
-import io
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, count, groupby
-from operator import itemgetter
-from typing import NamedTuple
+from itertools import chain, groupby
+from operator import attrgetter
+from typing import Self
+from urllib.parse import unquote
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cutline.functions.batches import map_batches, piles
-from cutline.llm.columns import quoted, text_bytes
+from cutline.functions.batches import piles
+from cutline.llm.columns import quoted, row_hash, text_bytes
 from cutline.llm.lexicon import MAX_WORDS, RARE, Lexicon, tokens_of
+from cutline.llm.mail import BLOCK_TOKENS, NOTE, Hop, Letter, block_numbers, deliver, write_letters
+from cutline.llm.parcels import Parcel, add_answers, answer, in_order, pack, summed
 from cutline.llm.trie import Shard, runs
 from cutline.sources.files import SharedPath
 from cutline.sources.workspace import releasing_shuffles, session_folder
 
-# The tokens in a block of texts.
-_BLOCK_TOKENS = 2**20
-
-# The parcels for a shard are answered by at least this many tasks.
+# The questions to a shard are answered by at least this many tasks.
 _READERS = 4
 
-# A block's own summary travels beside its parcels, under this shard number.
-_SUMMARY = -1
-
-_MAIL = "shard long, salt long, block long, content binary"
+_LEXICON_FILE = "lexicon.npz"
 _SCORES = (
     StructType()
     .add("n_tokens", "long")
@@ -53,7 +47,7 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A lexicon, and the folder of the shards that go with it."""
+    """A lexicon, and the URI of the folder with the shards that go with it."""
 
     lexicon: Lexicon
     folder: str
@@ -62,14 +56,11 @@ class LanguageModel:
         """Where a shard is stored."""
         return f"{self.folder}/shard-{shard:08}.arrow"
 
-
-class _Parcel(NamedTuple):
-    """Sorted trigrams and rare words for one shard, each tagged with a count or a text's number."""
-
-    trigrams: np.ndarray
-    trigram_tags: np.ndarray
-    words: np.ndarray
-    word_tags: np.ndarray
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Open the model that a finished training has left in this ``folder``."""
+        home = SharedPath(spark, unquote(folder))
+        return cls(Lexicon.from_bytes((home / _LEXICON_FILE).read_bytes()), home.uri())
 
 
 def train_language_model(
@@ -80,24 +71,28 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from every token of every ``text``. No n-gram is pruned.
 
-    The shards go to a new folder inside ``folder``, or else to a working folder that lasts as long
-    as the Spark application. It must be mounted on the executors or be a store that PyArrow reaches.
-    Beyond the ``max_words`` most frequent, words are predicted as one class and then by their count.
+    The model goes to a new folder inside ``folder``, from where :meth:`LanguageModel.load` opens it
+    again, or else to a working folder that lasts as long as the Spark application. Either must be
+    mounted on the executors or be a store that PyArrow reaches. Words beyond the ``max_words`` most
+    frequent are predicted as one class, and within it by their counts.
 
     Repeated rows each count. A null text is empty, and so just an end. No other column is read.
     """
-    spark, texts = docs.sparkSession, docs.select(text_bytes())
+    spark, texts = docs.sparkSession, docs.select(text_bytes().alias("text"))
     name = session_folder(spark, "ngrams") if folder is None else f"{folder}/ngrams-{uuid4().hex}"
     home = SharedPath(spark, name)
     home.make_folder()
     with releasing_shuffles(spark):
         model = LanguageModel(Lexicon.count(texts, max_words, shard_tokens), home.uri())
-        mail = map_batches(texts, partial(_mail_counts, model.lexicon), _MAIL)
-        mail = map_batches(_delivered(mail, "shard", "salt"), _merge_counts, _MAIL)
-        blank = F.lit(_pack(_summed([]))).alias("content")
-        every_shard = spark.range(model.lexicon.shards).select(F.col("id").alias("shard"), blank)
-        mail = _delivered(mail.select("shard", "content").union(every_shard), "shard")
-        mail.mapInArrow(partial(_build_shards, model), "shard long").count()
+        first, *later = Hop.all_for(model.lexicon)
+        mail = write_letters(_in_fixed_order(texts), partial(_mail_counts, first))
+        for handle in [*(hop.relay_counts for hop in later), _merge_counts]:
+            mail = deliver(mail, handle, "address", "salt")
+        zero, nothing = F.lit(0), F.lit(pack(summed([])))
+        to_every_shard = spark.range(model.lexicon.shards).select(zero, zero, "id", zero, nothing)
+        deliver(mail.union(to_every_shard), partial(_build_shards, model), "address").count()
+    if folder is not None:
+        (home / _LEXICON_FILE).write_bytes(model.lexicon.to_bytes())
     return model
 
 
@@ -114,124 +109,62 @@ def score_texts(
     """
     kept = docs.select(*map(quoted, keep))
     rows = docs.select(F.struct(*map(quoted, keep)).alias("kept"), text_bytes().alias("text"))
-    # In a fixed order, a task that has to run again makes the same blocks.
-    rows = rows.sortWithinPartitions(F.xxhash64("text"), "kept")
-    questions = map_batches(rows, partial(_mail_questions, model.lexicon), _MAIL)
-    answers = map_batches(_delivered(questions, "shard", "salt"), partial(_answer, model), _MAIL)
+    first, *later = Hop.all_for(model.lexicon)
+    mail = write_letters(_in_fixed_order(rows), partial(_mail_questions, first))
+    for hop in later:
+        mail = deliver(mail, partial(hop.relay_questions, _READERS), "address", "salt")
+    mail = deliver(mail, partial(_answer_questions, model), "address", "salt")
+    for hop in reversed(later):
+        mail = deliver(mail, hop.return_answers, "hop", "block")
     schema = StructType([*kept.schema.toNullable(), *_SCORES])
-    return answers.groupBy("block").applyInArrow(_add_answers, schema)
-
-
-def _delivered(mail: DataFrame, *address: str) -> DataFrame:
-    return mail.repartition(*address).sortWithinPartitions("shard")
-
+    return mail.groupBy("block").applyInArrow(_scores_of_block, schema)
 
-def _letter(shard: int, salt: int, block: int, content: bytes) -> pa.RecordBatch:
-    return pa.record_batch(
-        {"shard": [shard], "salt": [salt], "block": [block], "content": [content]}
-    )
 
-
-def _by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[dict]]]:
-    letters = (letter for batch in batches for letter in batch.to_pylist())
-    return groupby(letters, itemgetter("shard"))
-
-
-def _pack(arrays: Iterable[np.ndarray]) -> bytes:
-    """Compress arrays byte plane by byte plane, since sorted or small numbers share high bytes."""
-    compressor, parts = zstandard.ZstdCompressor(level=1).compressobj(), []
-    for array in arrays:
-        parts.append(compressor.compress(f"{array.dtype.str} {len(array)}\n".encode()))
-        for plane in np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T:
-            parts.append(compressor.compress(plane.tobytes()))
-            parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*parts, compressor.flush()])
-
-
-def _unpack(content: bytes) -> Iterator[np.ndarray]:
-    stream = io.BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(content))
-    while header := stream.readline().decode().split():
-        dtype, length = np.dtype(header[0]), int(header[1])
-        planes = np.frombuffer(stream.read(dtype.itemsize * length), np.uint8)
-        yield planes.reshape(dtype.itemsize, length).T.ravel().view(dtype)
+def _in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Sorted so that a task that has to run again makes the same blocks, and so the same mail."""
+    return rows.sortWithinPartitions(*(row_hash(F.col(name)) for name in rows.columns))
 
 
 def _blocks(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The tokens of one block of whole texts after the other, and how many each text has."""
-    for pile in piles(map(tokens_of, texts), len, _BLOCK_TOKENS):
+    for pile in piles(map(tokens_of, texts), len, BLOCK_TOKENS):
         yield np.concatenate(pile), np.array([len(tokens) for tokens in pile])
 
 
-def _block_numbers() -> Iterator[int]:
-    """Numbers that no other task uses, and whose remainders differ from task to task."""
-    partition = TaskContext.get().partitionId()
-    return count((partition << 32) + partition)
-
-
-def _mail(lexicon: Lexicon, block: int, whole: _Parcel, ways: int) -> pa.RecordBatch:
-    """Cut a block's parcel into one per shard. Large ones are salted, so a hot shard is shared."""
-    trigram_shards = lexicon.shards_of_trigrams(whole.trigrams)
-    word_shards = lexicon.shards_of_words(whole.words)
-    addressed = {*trigram_shards[runs(trigram_shards)[0]], *word_shards[runs(word_shards)[0]]}
-    letters = []
-    for shard in addressed:
-        trigrams = slice(*trigram_shards.searchsorted([shard, shard + 1]))
-        words = slice(*word_shards.searchsorted([shard, shard + 1]))
-        parcel = [array[part] for array, part in zip(whole, (trigrams, trigrams, words, words))]
-        oversize = len(parcel[0]) * len(addressed) // (2 * len(whole.trigrams)) + 1
-        letters.append(_letter(shard, block % (ways * oversize), block, _pack(parcel)))
-    return pa.concat_batches(letters)
-
-
-def _summed(parcels: Iterable[_Parcel]) -> _Parcel:
-    """Add up the counts in any number of parcels, holding only a few at a time."""
-
-    def merged(keys: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
-        keys, counts = np.concatenate(keys), np.concatenate(counts)
-        order = np.argsort(keys, kind="stable")
-        starts, _ = runs(keys[order])
-        return keys[order[starts]], np.add.reduceat(counts[order], starts)
-
-    total = _Parcel(*[np.empty(0, np.uint64), np.empty(0, np.int64)] * 2)
-    for pile in piles(parcels, lambda parcel: len(parcel.trigrams), 2 * _BLOCK_TOKENS):
-        trigrams, trigram_counts, words, word_counts = zip(total, *pile)
-        total = _Parcel(*merged(trigrams, trigram_counts), *merged(words, word_counts))
-    return total
-
-
-def _opened(letters: Iterable[dict]) -> Iterator[_Parcel]:
-    return (_Parcel(*_unpack(letter["content"])) for letter in letters)
-
-
-def _mail_counts(lexicon: Lexicon, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mail_counts(hop: Hop, batches: Iterable[pa.RecordBatch]) -> Iterator[Letter]:
     def counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys.sort()
         starts, sizes = runs(keys)
         return keys[starts], sizes.astype(np.min_scalar_type(sizes.max(initial=0)))
 
-    texts = (text.as_py() for batch in batches for text in batch.column(0))
-    for block, (tokens, lengths) in zip(_block_numbers(), _blocks(texts)):
-        ids = lexicon.ids_of(tokens)
-        whole = _Parcel(*counted(lexicon.trigrams_of(ids, lengths)), *counted(tokens[ids == RARE]))
-        yield _mail(lexicon, block, whole, ways=1)
+    texts = (text.as_py() for batch in batches for text in batch["text"])
+    for block, (tokens, lengths) in zip(block_numbers(), _blocks(texts)):
+        ids = hop.lexicon.ids_of(tokens)
+        trigrams, words = hop.lexicon.trigrams_of(ids, lengths), tokens[ids == RARE]
+        yield from hop.cut(block, Parcel(*counted(trigrams), *counted(words)), readers=1)
+
 
+def _totals(groups: Iterable[Iterator[Letter]]) -> Iterator[tuple[Letter, Parcel]]:
+    """Each group's first letter, and the sum of all its counts."""
+    for letters in groups:
+        first = next(letters)
+        yield first, summed(map(Letter.parcel, chain([first], letters)))
 
-def _merge_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard, letters in _by_shard(batches):
-        yield _letter(shard, 0, 0, _pack(_summed(_opened(letters))))
 
+def _merge_counts(groups: Iterable[Iterator[Letter]]) -> Iterator[Letter]:
+    return (first._replace(content=pack(total)) for first, total in _totals(groups))
 
-def _build_shards(
-    model: LanguageModel, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for shard, letters in _by_shard(batches):
-        trigrams, counts, *rare = _summed(_opened(letters))
-        Shard.build(trigrams, counts, model.lexicon.unigram, *rare).write(model.shard_uri(shard))
-        yield pa.record_batch({"shard": [shard]})
 
+def _build_shards(model: LanguageModel, groups: Iterable[Iterator[Letter]]) -> Iterator[Letter]:
+    for first, (trigrams, counts, *rare) in _totals(groups):
+        shard = Shard.build(trigrams, counts, model.lexicon.unigram, *rare)
+        shard.write(model.shard_uri(first.address))
+        yield first._replace(content=b"")
 
-def _mail_questions(lexicon: Lexicon, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    numbers = _block_numbers()
+
+def _mail_questions(hop: Hop, batches: Iterable[pa.RecordBatch]) -> Iterator[Letter]:
+    """Each block's questions, and as its note the result as far as the lexicon gives it."""
+    lexicon, numbers = hop.lexicon, block_numbers()
     for batch in batches:
         kept = pa.RecordBatch.from_struct_array(batch["kept"])
         for tokens, lengths in _blocks(text.as_py() for text in batch["text"]):
@@ -240,53 +173,40 @@ def _mail_questions(lexicon: Lexicon, batches: Iterable[pa.RecordBatch]) -> Iter
             known = np.add.reduceat(~rare, starts, dtype=np.int64)
             base = np.add.reduceat(np.where(rare, 0, lexicon.log_unigram[ids]), starts)
             columns = [*kept[: len(lengths)].columns, lengths, known, base, np.zeros(len(lengths))]
-            summary = pa.record_batch(columns, names=[*kept.schema.names, *_SCORES.names])
-            yield _letter(_SUMMARY, block, block, _serialised(summary))
+            so_far = pa.record_batch(columns, names=[*kept.schema.names, *_SCORES.names])
+            note = b"".join([so_far.schema.serialize(), so_far.serialize()])
+            yield Letter(hop.number, block, NOTE, block, note)
             kept = kept[len(lengths) :]
 
             texts = np.arange(len(lengths), dtype=np.min_scalar_type(len(lengths))).repeat(lengths)
-            trigrams, words = lexicon.trigrams_of(ids, lengths), np.flatnonzero(rare)
-            order, words = np.argsort(trigrams), words[np.argsort(tokens[words])]
-            whole = _Parcel(trigrams[order], texts[order], tokens[words], texts[words])
-            yield _mail(lexicon, block, whole, _READERS)
-
+            whole = Parcel(lexicon.trigrams_of(ids, lengths), texts, tokens[rare], texts[rare])
+            yield from hop.cut(block, in_order(whole), _READERS)
 
-def _serialised(batch: pa.RecordBatch) -> bytes:
-    return batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()
 
-
-def _answer(model: LanguageModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, letters in _by_shard(batches):
-        shard = None if number == _SUMMARY else Shard.open(model.shard_uri(number))
+def _answer_questions(model: LanguageModel, groups: Iterable[Iterable[Letter]]) -> Iterator[Letter]:
+    for address, letters in groupby(chain.from_iterable(groups), attrgetter("address")):
+        if address == NOTE:
+            yield from letters
+            continue
+        shard = Shard.open(model.shard_uri(address))
         for letter in letters:
-            content = letter["content"]
-            if shard is not None:
-                content = _pack(_sums_per_text(model.lexicon, shard, _Parcel(*_unpack(content))))
-            yield _letter(number, 0, letter["block"], content)
+            parcel = letter.parcel()
+            in_context = shard.log_probabilities(parcel.trigrams, model.lexicon.log_unigram)
+            yield letter._replace(content=_sums_per_text(model.lexicon, shard, parcel, in_context))
 
 
-def _sums_per_text(lexicon: Lexicon, shard: Shard, parcel: _Parcel) -> Iterator[np.ndarray]:
-    """Texts' numbers and what the shard adds to their ``n_known``, ``base_score`` and ``score``."""
+def _sums_per_text(lexicon: Lexicon, shard: Shard, parcel: Parcel, in_context: np.ndarray) -> bytes:
+    """What a parcel adds to its texts' ``n_known``, ``base_score`` and ``score``."""
     counts = shard.counts_of(parcel.words)
     base = np.log10(lexicon.base_probability(counts))
-    in_context = shard.log_probabilities(parcel.trigrams, lexicon.log_unigram)
     among_the_rare = base - lexicon.log_unigram[RARE]
-    all_tags = np.concatenate([parcel.trigram_tags, parcel.word_tags])
-    for tags, terms, precision in (
-        (parcel.word_tags, counts > 0, np.int32),
-        (parcel.word_tags, base, np.float64),
-        (all_tags, np.concatenate([in_context, among_the_rare]), np.float32),
-    ):
-        sums = np.bincount(tags, terms)
-        texts = np.flatnonzero(sums)
-        yield from (texts.astype(tags.dtype), sums[texts].astype(precision))
-
-
-def _add_answers(letters: pa.Table) -> pa.Table:
-    summary, *answers = letters.sort_by("shard")["content"].to_pylist()
-    summary = pa.ipc.open_stream(summary).read_all()
-    totals = [column.to_numpy().copy() for column in summary.columns[-3:]]
-    for answer in answers:
-        for total, (texts, sums) in zip(totals, batched(_unpack(answer), 2)):
-            total[texts] += sums
-    return pa.table([*summary.columns[:-3], *totals], names=summary.column_names)
+    score = np.append(parcel.trigram_tags, parcel.word_tags), np.append(in_context, among_the_rare)
+    return answer([(parcel.word_tags, counts > 0), (parcel.word_tags, base), score])
+
+
+def _scores_of_block(letters: pa.Table) -> pa.Table:
+    note, *answers = letters.sort_by("address")["content"].to_pylist()
+    so_far = pa.ipc.open_stream(note).read_all()
+    totals = [column.to_numpy().copy() for column in so_far.columns[-3:]]
+    add_answers(totals, answers)
+    return pa.table([*so_far.columns[:-3], *totals], names=so_far.column_names)

@@ -5,6 +5,7 @@ most frequent tokens get small ids, and this bounded table is all that every tas
 others share the id :data:`RARE` in n-grams, and their own exact counts are spread over the shards.
 """
 
+import io
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from typing import Self
@@ -70,6 +71,18 @@ class Lexicon:
         hashes, totals = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
         return cls(hashes, totals, int(n @ words), int(words.sum()), shard_tokens)
 
+    def to_bytes(self) -> bytes:
+        """The lexicon as the content of a NumPy archive."""
+        content, sizes = io.BytesIO(), [self.tokens, self.distinct, self.shard_tokens]
+        np.savez(content, words=self.words, counts=self.counts[_FIRST_WORD:], sizes=sizes)
+        return content.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Self:
+        """The lexicon that :meth:`to_bytes` was called on."""
+        arrays = np.load(io.BytesIO(content))
+        return cls(arrays["words"], arrays["counts"], *arrays["sizes"].tolist())
+
     def base_probability(self, counts: np.ndarray) -> np.ndarray:
         """The probability of tokens with these counts. Each gains a half, as does the unseen."""
         return (counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))

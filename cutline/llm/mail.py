@@ -1,0 +1,153 @@
+"""Shuffling blocks of n-grams to the shards of a language model, and their answers back.
+
+A block is cut into one parcel per address, and each parcel is one row, a *letter*. With very many
+shards those parcels would be tiny. So a block is cut only into a bounded number of ranges of
+shards. The parcels for a range are merged into new blocks and cut again, in as many *hops* as it
+takes, and answers return along the same way.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import count, groupby
+from operator import attrgetter
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from cutline.functions.batches import map_batches, piles
+from cutline.llm.lexicon import Lexicon
+from cutline.llm.parcels import Parcel, add_answers, answer, pack, renumbered, summed, unpack
+from cutline.llm.trie import runs
+
+# The tokens in a block, and the most parcels that it is cut into.
+BLOCK_TOKENS = 2**20
+FAN_OUT = 256
+
+# The address of a block's note to itself, which waits among the letters for the block's answers.
+NOTE = -1
+
+_LETTERS = "hop long, block long, address long, salt long, content binary"
+
+
+class Letter(NamedTuple):
+    """Some ``content`` from or for a block. Letters to one address may differ in their ``salt``."""
+
+    hop: int
+    block: int
+    address: int
+    salt: int
+    content: bytes
+
+    def parcel(self) -> Parcel:
+        """The content as a parcel."""
+        return Parcel(*unpack(self.content))
+
+
+def write_letters(
+    rows: DataFrame, write: Callable[[Iterable[pa.RecordBatch]], Iterable[Letter]]
+) -> DataFrame:
+    """The letters that ``write`` makes of each task's batches."""
+
+    def as_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pile in piles(write(batches), lambda letter: len(letter.content), 2**20):
+            yield pa.record_batch(list(map(list, zip(*pile))), names=Letter._fields)
+
+    return map_batches(rows, as_batches, _LETTERS)
+
+
+def deliver(
+    mail: DataFrame, handle: Callable[[Iterator[Iterator[Letter]]], Iterable[Letter]], *by: str
+) -> DataFrame:
+    """The letters that ``handle`` makes of a task's letters, grouped ``by`` some fields.
+
+    Their order is fixed, so a task that has to run again writes the same letters.
+    """
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterable[Letter]:
+        letters = (Letter(**row) for batch in batches for row in batch.to_pylist())
+        return handle(group for _, group in groupby(letters, attrgetter(*by)))
+
+    order = dict.fromkeys([*by, "hop", "block", "address", "salt"])
+    return write_letters(mail.repartition(*by).sortWithinPartitions(*order), write)
+
+
+def block_numbers() -> Iterator[int]:
+    """Numbers that no other task uses, and whose remainders differ from task to task."""
+    partition = TaskContext.get().partitionId()
+    return count((partition << 32) + partition)
+
+
+@dataclass(frozen=True)
+class Hop:
+    """A step on the way to the shards, at which an address stands for ``width`` of them."""
+
+    lexicon: Lexicon
+    number: int
+    width: int
+
+    @classmethod
+    def all_for(cls, lexicon: Lexicon) -> list[Self]:
+        """The hops that lead to the lexicon's shards, in order."""
+        hops = next(hops for hops in count(1) if FAN_OUT**hops >= lexicon.shards)
+        return [cls(lexicon, number, FAN_OUT ** (hops - 1 - number)) for number in range(hops)]
+
+    def cut(self, block: int, whole: Parcel, readers: int) -> Iterator[Letter]:
+        """A block's letters, salted for so many ``readers`` per shard, or more where it is hot."""
+        for_trigrams = self.lexicon.shards_of_trigrams(whole.trigrams) // self.width
+        for_words = self.lexicon.shards_of_words(whole.words) // self.width
+        addresses = {*for_trigrams[runs(for_trigrams)[0]], *for_words[runs(for_words)[0]]}
+        for address in addresses:
+            trigrams = slice(*for_trigrams.searchsorted([address, address + 1]))
+            words = slice(*for_words.searchsorted([address, address + 1]))
+            parcel = [array[part] for array, part in zip(whole, [trigrams] * 2 + [words] * 2)]
+            oversize = len(parcel[0]) * len(addresses) // (2 * len(whole.trigrams) + 1) + 1
+            salt = block % (readers * self.width * oversize)
+            yield Letter(self.number, block, address, salt, pack(parcel))
+
+    def relay_counts(self, groups: Iterable[Iterable[Letter]]) -> Iterator[Letter]:
+        """Add up the counts from the hop before in blocks, and send those on."""
+        for block, (_, parcels) in zip(block_numbers(), _blocks_of(groups)):
+            yield from self.cut(block, summed(parcels), readers=1)
+
+    def relay_questions(self, readers: int, groups: Iterable[Iterable[Letter]]) -> Iterator[Letter]:
+        """Merge the questions from the hop before into blocks. A note says whose each text is."""
+        numbers = block_numbers()
+        for is_note, letters in (run for group in groups for run in groupby(group, _is_note)):
+            if is_note:
+                yield from letters
+                continue
+            for senders, parcels in _blocks_of([letters]):
+                block, (merged, texts) = next(numbers), renumbered(parcels)
+                origins = np.array([(letter.block, letter.address) for letter in senders]).ravel()
+                yield Letter(self.number, block, NOTE, block, pack([origins, *texts]))
+                yield from self.cut(block, merged, readers)
+
+    def return_answers(self, blocks: Iterable[Iterable[Letter]]) -> Iterator[Letter]:
+        """Add up the answers to each of this hop's blocks, and give its senders their shares."""
+        for note, *answers in blocks:
+            if note.hop != self.number:
+                yield note
+                continue
+            origins, *texts = unpack(note.content)
+            ends = np.cumsum([len(own) for own in texts])
+            totals = np.zeros((3, ends[-1]))
+            add_answers(totals, (letter.content for letter in answers))
+            for origin, own, sums in zip(origins.reshape(-1, 2), texts, np.hsplit(totals, ends)):
+                yield Letter(self.number - 1, *origin, 0, answer((own, row) for row in sums))
+
+
+def _is_note(letter: Letter) -> bool:
+    return letter.address == NOTE
+
+
+def _blocks_of(
+    groups: Iterable[Iterable[Letter]],
+) -> Iterator[tuple[tuple[Letter, ...], tuple[Parcel, ...]]]:
+    """The letters of each group and their parcels, about a block's worth at a time."""
+    for letters in groups:
+        opened = ((letter, letter.parcel()) for letter in letters)
+        for pile in piles(opened, lambda pair: pair[1].size(), BLOCK_TOKENS):
+            yield tuple(zip(*pile))

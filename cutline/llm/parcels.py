@@ -1,0 +1,101 @@
+"""The compressed batches in which n-grams travel to the shards of a language model and back."""
+
+import io
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
+from typing import NamedTuple
+
+import numpy as np
+import zstandard
+
+from cutline.functions.batches import piles
+from cutline.llm.trie import runs
+
+# The trigrams that are merged into running counts at once.
+_MERGED_TRIGRAMS = 2**21
+
+# An answer holds what it adds to some texts' known tokens, base scores and scores.
+_ANSWER_TYPES = np.int32, np.float64, np.float32
+
+
+class Parcel(NamedTuple):
+    """Sorted trigrams and sorted rare words, each tagged with a count or with a text's number."""
+
+    trigrams: np.ndarray
+    trigram_tags: np.ndarray
+    words: np.ndarray
+    word_tags: np.ndarray
+
+    def size(self) -> int:
+        """The number of trigrams and words."""
+        return len(self.trigrams) + len(self.words)
+
+
+def in_order(parcel: Parcel) -> Parcel:
+    """The parcel with its trigrams and words sorted."""
+    by_trigram, by_word = np.argsort(parcel.trigrams), np.argsort(parcel.words)
+    return Parcel(*(a[order] for a, order in zip(parcel, [by_trigram] * 2 + [by_word] * 2)))
+
+
+def renumbered(parcels: Iterable[Parcel]) -> tuple[Parcel, list[np.ndarray]]:
+    """One parcel in which the texts of several are numbered through, and each one's old numbers."""
+    parts, old_numbers, first = [], [], 0
+    for trigrams, trigram_tags, words, word_tags in parcels:
+        texts, tags = np.unique(np.append(trigram_tags, word_tags), return_inverse=True)
+        tags, first = (tags + first).astype(np.uint32), first + len(texts)
+        parts.append((trigrams, tags[: len(trigrams)], words, tags[len(trigrams) :]))
+        old_numbers.append(texts)
+    return in_order(Parcel(*map(np.concatenate, zip(*parts)))), old_numbers
+
+
+def summed(parcels: Iterable[Parcel]) -> Parcel:
+    """Add up the counts in any number of parcels, holding only a few at a time."""
+
+    def merged(keys: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
+        keys, counts = np.concatenate(keys), np.concatenate(counts)
+        order = np.argsort(keys, kind="stable")
+        starts, _ = runs(keys[order])
+        return keys[order[starts]], np.add.reduceat(counts[order], starts)
+
+    total = Parcel(*[np.empty(0, np.uint64), np.empty(0, np.int64)] * 2)
+    for pile in piles(parcels, Parcel.size, _MERGED_TRIGRAMS):
+        trigrams, trigram_counts, words, word_counts = zip(total, *pile)
+        total = Parcel(*merged(trigrams, trigram_counts), *merged(words, word_counts))
+    return total
+
+
+def answer(terms: Iterable[tuple[np.ndarray, np.ndarray]]) -> bytes:
+    """Pack three pairs of tags and terms as their sums per tag."""
+    arrays = []
+    for (tags, values), precision in zip(terms, _ANSWER_TYPES, strict=True):
+        sums = np.bincount(tags, values)
+        present = np.flatnonzero(sums)
+        arrays += present.astype(tags.dtype), sums[present].astype(precision)
+    return pack(arrays)
+
+
+def add_answers(totals: Sequence[np.ndarray], answers: Iterable[bytes]) -> None:
+    """Add the sums in some answers to three arrays that have a place for each tag."""
+    for content in answers:
+        for total, (tags, sums) in zip(totals, batched(unpack(content), 2)):
+            total[tags] += sums
+
+
+def pack(arrays: Iterable[np.ndarray]) -> bytes:
+    """Compress arrays byte plane by byte plane, since sorted or small numbers share high bytes."""
+    compressor, parts = zstandard.ZstdCompressor(level=1).compressobj(), []
+    for array in arrays:
+        parts.append(compressor.compress(f"{array.dtype.str} {len(array)}\n".encode()))
+        for plane in np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T:
+            parts.append(compressor.compress(plane.tobytes()))
+            parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*parts, compressor.flush()])
+
+
+def unpack(content: bytes) -> Iterator[np.ndarray]:
+    """The arrays that :func:`pack` was given."""
+    stream = io.BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(content))
+    while header := stream.readline().decode().split():
+        dtype, length = np.dtype(header[0]), int(header[1])
+        planes = np.frombuffer(stream.read(dtype.itemsize * length), np.uint8)
+        yield planes.reshape(dtype.itemsize, length).T.ravel().view(dtype)

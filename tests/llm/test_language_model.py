@@ -11,9 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cutline.llm import language_model
+from cutline.llm import language_model, mail
 from cutline.llm.elias_fano import EliasFano
-from cutline.llm.language_model import score_texts, train_language_model
+from cutline.llm.language_model import LanguageModel, score_texts, train_language_model
 from cutline.llm.lexicon import RARE
 from cutline.llm.trie import Shard, join_ids
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
@@ -107,7 +107,7 @@ def scored(spark, model):
 def test_scores_equal_the_plain_model_but_for_quantisation(spark, tmp_path):
     model = train_language_model(documents(spark, TRAINING), str(tmp_path / "with space"))
     texts = dict(TRAINING + HELD_OUT)
-    for row in scored(spark, model):
+    for row in scored(spark, LanguageModel.load(spark, model.folder)):
         exact = sum(math.log10(PLAIN.probability(one)) for one in trigrams_of(texts[row.doc_id]))
         assert row.score == pytest.approx(exact, abs=0.012 * row.n_tokens)
 
@@ -116,7 +116,7 @@ def test_scores_equal_the_plain_model_but_for_quantisation(spark, tmp_path):
 def sharded(spark):
     """A model with a class of rare words, and with words too frequent for one shard."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(language_model, "_BLOCK_TOKENS", 3000)
+        patch.setattr(language_model, "BLOCK_TOKENS", 3000)
         docs = documents(spark, TRAINING).repartition(3)
         yield train_language_model(docs, max_words=800, shard_tokens=2000)
 
@@ -127,6 +127,15 @@ def test_small_shards_blocks_and_lexicon_lose_no_count(spark, sharded):
     scored(spark, sharded)
 
 
+def test_more_shards_than_one_hop_reaches_give_the_same_scores(spark, monkeypatch, sharded):
+    direct = {row.doc_id: row.score for row in scored(spark, sharded)}
+    monkeypatch.setattr(mail, "FAN_OUT", 4)
+    monkeypatch.setattr(mail, "BLOCK_TOKENS", 500)
+    assert len(mail.Hop.all_for(sharded.lexicon)) == 3
+    relayed = train_language_model(documents(spark, TRAINING), max_words=800, shard_tokens=2000)
+    assert {row.doc_id: row.score for row in scored(spark, relayed)} == pytest.approx(direct)
+
+
 def test_the_probabilities_after_any_two_words_add_up_to_one(sharded):
     lexicon = sharded.lexicon
     words = np.arange(RARE, len(lexicon.counts))
