@@ -35,6 +35,9 @@ from cutline.sources.workspace import releasing_shuffles, session_folder
 # The questions to a shard are answered by at least this many tasks.
 _READERS = 4
 
+# The compressed size of the parcels that a task answers together.
+_ANSWERED_BYTES = 2**20
+
 _LEXICON_FILE = "lexicon.npz"
 _SCORES = (
     StructType()
@@ -189,10 +192,19 @@ def _answer_questions(model: LanguageModel, groups: Iterable[Iterable[Letter]])
             yield from letters
             continue
         shard = Shard.open(model.shard_uri(address))
-        for letter in letters:
-            parcel = letter.parcel()
-            in_context = shard.log_probabilities(parcel.trigrams, model.lexicon.log_unigram)
-            yield letter._replace(content=_sums_per_text(model.lexicon, shard, parcel, in_context))
+        for pile in piles(letters, lambda letter: len(letter.content), _ANSWERED_BYTES):
+            yield from _answer_together(model.lexicon, shard, pile)
+
+
+def _answer_together(lexicon: Lexicon, shard: Shard, letters: list[Letter]) -> Iterator[Letter]:
+    """Sorted into one list, the trigrams of many parcels share most of their way down the trie."""
+    parcels = [letter.parcel() for letter in letters]
+    trigrams = np.concatenate([parcel.trigrams for parcel in parcels])
+    order, scores = np.argsort(trigrams), np.empty(len(trigrams))
+    scores[order] = shard.log_probabilities(trigrams[order], lexicon.log_unigram)
+    ends = np.cumsum([len(parcel.trigrams) for parcel in parcels])
+    for letter, parcel, in_context in zip(letters, parcels, np.split(scores, ends)):
+        yield letter._replace(content=_sums_per_text(lexicon, shard, parcel, in_context))
 
 
 def _sums_per_text(lexicon: Lexicon, shard: Shard, parcel: Parcel, in_context: np.ndarray) -> bytes:
