@@ -49,10 +49,18 @@ def array_literal(values: Sequence, element_type: str) -> Column:
 
 
 def row_hash(row: Column) -> Column:
-    """A hash of a struct with fields of any type, to decide ties alike in every run."""
+    """A hash of a value of any type, even with maps in it, to decide ties alike in every run."""
     return F.xxhash64(row.cast("string"))
 
 
+def typed_like(key: Column, stored: DataFrame, name: str) -> Column:
+    """A struct with the type that it has as the column ``name`` of a stored table.
+
+    Storing makes all its fields nullable. A join would cast it, and so shuffle its rows again.
+    """
+    return key.cast(stored.schema[name].dataType).alias(name)
+
+
 def quoted(name: str) -> Column:
     """The column of this name, whatever characters it holds."""
     return F.col("`" + name.replace("`", "``") + "`")

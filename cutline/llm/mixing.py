@@ -12,7 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cutline.llm.columns import first_words, or_empty, quoted, row_hash, unpacked, word_count
+from cutline.llm.columns import (
+    first_words,
+    or_empty,
+    quoted,
+    row_hash,
+    typed_like,
+    unpacked,
+    word_count,
+)
 from cutline.sources.workspace import cut_lineage
 
 # A source has this many ranges per shuffle partition, so that one alone can fill them evenly.
@@ -86,6 +94,7 @@ def plan_mix(
     )
     range_sizes = cut_lineage(keyed.groupBy("range").agg(F.sum("size").alias("range_size")))
     starts = _range_starts(range_sizes, weight, share, max_epochs)
+    keyed = keyed.withColumn("range", typed_like(F.col("range"), starts, "range"))
 
     within = Window.partitionBy("range").orderBy("key", row_hash(F.col("row")))
     size, source_size = F.col("size"), F.col("source_size")

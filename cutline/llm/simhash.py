@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutline.functions.batches import computed
-from cutline.llm.columns import row_hash, text_bytes
+from cutline.llm.columns import row_hash, text_bytes, typed_like
 from cutline.llm.components import connected_components, unite
 from cutline.llm.hamming import TILE, MultiIndex
 from cutline.operators.skew import lookup
@@ -69,7 +69,7 @@ def drop_near_duplicates(
     kept = grouped.where(F.col("id") == F.col("least_id")).select("id").distinct()
     among_repeats = Window.partitionBy("id").orderBy(row_hash(F.col("row")))
     return (
-        docs.select(F.struct("*").alias("row"), identity.alias("id"))
+        docs.select(F.struct("*").alias("row"), typed_like(identity, kept, "id"))
         .withColumn("repeat", F.row_number().over(among_repeats))
         .where(F.col("repeat") == 1)
         .join(kept, "id", "left_semi")
