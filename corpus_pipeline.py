@@ -2,14 +2,19 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus
 tables. All but the last return the columns of ``documents``.
+
+Every stage takes nulls, repeated rows and extra columns as its operator does. No rows give none.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.llm import bpe, mixing, plans, quality, simhash
 from cutline.llm.tables import read_corpus_table
-from cutline.sources.workspace import cut_lineage, scratch_tables
+from cutline.sources.workspace import cut_lineage, releasing_shuffles, scratch_tables
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,26 +36,47 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row into ``doc_id``, ``lang``, ``source``, its token ``ids`` and ``n_tokens``."""
-    encoded = bpe.encode(docs, plans.standard_vocabulary(spark))
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return encoded.select("doc_id", "lang", "source", "ids", n_tokens)
+def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Turn each row into ``doc_id``, ``lang``, ``source``, its token ``ids`` and ``n_tokens``.
+
+    ``decoded_sha256`` digests what the ids decode to, so that a reader can check its tokenizer. A
+    null text has no ids.
+    """
+    vocabulary = plans.standard_vocabulary(spark)
+    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+        *("doc_id", "lang", "source", "ids"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
     ("quality_classifier", filter_by_quality),
     ("simhash_near_dedup", drop_near_duplicates),
     ("mix_sources", mix_sources),
-    ("bpe_encode", encode),
+    ("bpe_encode_and_decode", encode_and_decode),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written as Parquet and read again."""
+    """Apply the stages to ``documents``. Each reads what the one before wrote as Parquet."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    with scratch_tables(spark) as store:
-        for _, stage in STAGES[:-1]:
+    *early, last_but_one, last = (stage for _, stage in STAGES)
+    with releasing_shuffles(spark), scratch_tables(spark) as store:
+        for stage in early:
             docs = store(stage(spark, docs, sf_dir))
-        _, last_stage = STAGES[-1]
-        return cut_lineage(last_stage(spark, docs, sf_dir))
+        docs = cut_lineage(last_but_one(spark, docs, sf_dir))
+    return last(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    folders = parser.parse_args(arguments)
+    run(SparkSession.builder.getOrCreate(), folders.tables).write.parquet(folders.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -2,8 +2,10 @@
 
 import hashlib
 import os
+import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -139,4 +141,14 @@ def test_the_stages_take_odd_rows_and_extra_columns(spark, tmp_path):
 
 def test_the_pipeline_of_no_documents(spark, tmp_path):
     tables = write_corpus(spark, tmp_path, documents=[], labels=[])
-    assert corpus_pipeline.run(spark, tables).collect() == []
+    corpus_pipeline.main([tables, str(tmp_path / "tokens")])
+    assert spark.read.parquet(str(tmp_path / "tokens")).select("doc_id", "ids").collect() == []
+
+
+def test_the_example_in_the_guide_runs(spark, small_tables):
+    guide = Path(plans.__file__).with_name("README.md").read_text("utf-8")
+    docs, labels = (read_corpus_table(spark, small_tables, x) for x in ("documents", "labels"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], plans.TOKENIZER_FILE)
+    names = {"spark": spark, "docs": docs, "labels": labels, "tokenizer_path": path}
+    exec(re.search(r"```python\n(.*?)```", guide, re.DOTALL)[1], names)
+    assert names["tokens"].select("ids").first().ids
