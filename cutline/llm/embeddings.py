@@ -1,14 +1,17 @@
 """Grouping near-duplicate embeddings: binary codes find candidates, and exact cosines decide.
 
-The codes come from iterative quantisation (Gong and Lazebnik, 2011), which rotates the centred
-vectors so that taking signs loses as little as it can. The search runs on the codes alone. Only
-vectors that have a candidate are then sent to the tile that found it, which reports their numbers
-of links and a spanning forest, but no pairs.
+The search runs on the codes of :mod:`cutline.llm.quantiser` alone. Only vectors that have a
+candidate are then sent to the tile that found it, which reports their numbers of links and a
+spanning forest, but no pairs.
+
+Copies never cost their square. Equal vectors are merged first. A crowd of near copies shows in a
+very common code, and all vectors within half the linking angle of its centre link with each other,
+so those links are counted rather than checked.
 """
 
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
-from typing import Self
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,9 @@ from pyspark.sql import functions as F
 
 from cutline.functions.batches import computed
 from cutline.llm.components import connected_components, unite
-from cutline.llm.hamming import TILE, MultiIndex
+from cutline.llm.hamming import NO_CLIQUE, TILE, MultiIndex
+from cutline.llm.quantiser import Quantiser, scaled_rows, unit_rows
+from cutline.llm.sampling import hash_sample
 from cutline.operators.skew import lookup
 from cutline.sources.workspace import cut_lineage, scratch_tables
 
@@ -27,47 +32,17 @@ MIN_COSINE = 0.98
 INDEX = MultiIndex(segments=4, radius=7, slice_rows=2048)
 MAX_CODE_DISTANCE = 14
 
-_BITS = 64
-_ROTATION_ROUNDS = 30
+# Only vectors that agree in these are compared.
+_WITHIN = "label", "length"
 
-# Centring balances the bits but widens angles, without limit if the vectors all lie close together.
-# A centre no longer than this widens them by half at most.
-_MAX_CENTRE = 1 / 3
+# This many vectors with one code are a crowd, and about as many are drawn to find its centre. Only
+# the largest crowds get a centre. The others are compared pair by pair.
+_CROWD, _MAX_CENTRES = 32, 256
 
 # The vector components that are multiplied at once.
 _CELLS = 2**20
 
 
-@dataclass(frozen=True)
-class Quantiser:
-    """Gives a unit vector the 64 signs of ``(vector - centre) @ projection``."""
-
-    centre: np.ndarray
-    projection: np.ndarray
-
-    @classmethod
-    def fit(cls, vectors: pa.ListArray, seed: int = 0) -> Self:
-        """Learn the principal axes of a sample, and the rotation that suits their signs best."""
-        lengths = vectors.value_lengths().to_numpy()
-        units = _unit_rows(vectors, np.bincount(lengths).argmax() if len(lengths) else 1)
-        mean = units.sum(axis=0) / max(len(units), 1)
-        centre = mean * _MAX_CENTRE / max(np.linalg.norm(mean), _MAX_CENTRE)
-        centred = units - centre
-        axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_BITS:]
-        reduced = centred @ axes
-        rotation = _orthonormal(np.random.default_rng(seed).normal(size=(axes.shape[1], _BITS)))
-        for _ in range(_ROTATION_ROUNDS):
-            signs = np.where(reduced @ rotation >= 0, 1.0, -1.0)
-            # The old rotation settles the directions that a small sample leaves open.
-            rotation = _orthonormal(reduced.T @ signs + rotation)
-        return cls(centre, axes @ rotation)
-
-    def codes(self, vectors: pa.ListArray) -> pa.Array:
-        """Each vector's code as a long."""
-        signs = (_unit_rows(vectors, len(self.centre)) - self.centre) @ self.projection >= 0
-        return pa.array(np.packbits(signs).view(np.int64))
-
-
 def embedding_groups(
     vectors: DataFrame,
     min_cosine: float = MIN_COSINE,
@@ -87,20 +62,22 @@ def embedding_groups(
     Null ids are passed over when a group is named, and are kept only if the group has no other.
     """
     vector, usable = F.col("embedding"), _is_usable(F.col("embedding")) & F.isnotnull("label")
-    digest = F.struct(F.xxhash64("label", vector), F.xxhash64(vector, "label", F.lit(1)))
-    rows = vectors.select("vec_id", "label", vector, F.when(usable, digest).alias("digest"))
-    members = cut_lineage(rows.select("vec_id", F.col("digest").cast("string")))
+    halves = F.xxhash64("label", vector), F.xxhash64(vector, "label", F.lit(1))
+    digest = F.when(usable, F.concat_ws(" ", *halves)).alias("digest")
+    members = cut_lineage(vectors.select("vec_id", digest))
 
     with scratch_tables(vectors.sparkSession) as store:
         nodes = store(
-            rows.where(usable)
-            .groupBy(F.col("digest").cast("string").alias("digest"), "label", vector)
+            vectors.select("vec_id", "label", vector, digest)
+            .where(usable)
+            .groupBy("digest", "label", vector)
             .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
             .withColumns({"length": F.size(vector), "node": F.monotonically_increasing_id()})
         )
-        sample = nodes.orderBy("digest").limit(sample_rows).select(vector).toArrow()
-        quantiser = Quantiser.fit(sample["embedding"].combine_chunks())
-        linked = store(_links(nodes, quantiser, index, max_code_distance, min_cosine, store))
+        codes = _codes(nodes, sample_rows, min_cosine, store)
+        tiles = index.tiles(codes.drop("digest", "copies"), store, _WITHIN)
+        checked = _checked_links(tiles, nodes, index, max_code_distance, min_cosine)
+        linked = store(checked.unionByName(_counted_links(codes)))
         links = F.col("copies") - 1 + F.zeroifnull("links")
         rooted = store(
             nodes.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -117,17 +94,68 @@ def embedding_groups(
 
 
 def _is_usable(vector: Column) -> Column:
-    finite = F.forall(vector, lambda x: (F.abs(x) < float("inf")).eqNullSafe(True))
+    finite = F.forall(vector, lambda x: (F.abs(x) < math.inf).eqNullSafe(True))
     return (finite & F.exists(vector, lambda x: x != 0)).eqNullSafe(True)
 
 
-def _links(
-    nodes: DataFrame,
-    quantiser: Quantiser,
-    index: MultiIndex,
-    max_code_distance: int,
-    min_cosine: float,
-    store: Callable[[DataFrame], DataFrame],
+def _codes(
+    nodes: DataFrame, sample_rows: int, min_cosine: float, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Each node's ``code``, and as its ``clique`` the number of the centre that it is close to."""
+    spark, kept = nodes.sparkSession, [*_WITHIN, "node", "digest", "copies"]
+    sample = hash_sample(nodes, "digest", sample_rows).select("embedding").toArrow()
+    quantiser = Quantiser.fit(sample["embedding"].combine_chunks())
+    code = computed(spark, quantiser.codes, "embedding", "long").alias("code")
+    codes = store(nodes.select(*kept, code, F.lit(NO_CLIQUE).alias("clique")))
+
+    # A little under half the angle, so that rounding cannot make a link.
+    close = math.cos(math.acos(min_cosine) / 2) + 1e-9
+    centres = _crowd_centres(codes, nodes, len(quantiser.centre), close)
+    if not len(centres):
+        return codes
+    clique = computed(spark, partial(_first_close, centres, close), "embedding", "int")
+    return store(nodes.select(*kept, code, clique.alias("clique")))
+
+
+def _crowd_centres(codes: DataFrame, nodes: DataFrame, dim: int, close: float) -> np.ndarray:
+    """The mean directions of the most common codes, but for those ``close`` to an earlier one."""
+    codes = codes.where(F.col("length") == dim)
+    common = codes.groupBy("code").count().where(F.col("count") >= _CROWD)
+    largest = F.broadcast(common.orderBy(F.desc("count"), "code").limit(_MAX_CENTRES))
+    centres = np.empty((0, dim))
+    if common.isEmpty():
+        return centres
+    drawn = codes.join(largest, "code").where(F.pmod(F.xxhash64("digest"), "count") < _CROWD)
+    drawn = F.broadcast(drawn.select("node", "code", "count").limit(4 * _CROWD * _MAX_CENTRES))
+    sample = nodes.join(drawn, "node").select("count", "code", "digest", "embedding").toArrow()
+    sample = sample.sort_by([("count", "descending"), ("digest", "ascending")])
+    units = unit_rows(sample["embedding"].combine_chunks(), dim)
+    for code in dict.fromkeys(sample["code"].to_pylist()):
+        total = units[sample["code"].to_numpy() == code].sum(axis=0)
+        centre = total / max(np.linalg.norm(total), 1e-300)
+        if (centres @ centre < close).all():
+            centres = np.vstack([centres, centre])
+    return centres
+
+
+def _first_close(centres: np.ndarray, close: float, vectors: pa.ListArray) -> pa.Array:
+    dim = centres.shape[1]
+    near = unit_rows(vectors, dim) @ centres.T >= close
+    belongs = near.any(axis=1) & (vectors.value_lengths().to_numpy() == dim)
+    return pa.array(np.where(belongs, near.argmax(axis=1), NO_CLIQUE), pa.int32())
+
+
+def _counted_links(codes: DataFrame) -> DataFrame:
+    """Per ``node`` in a clique: the rows that it ``links`` with there, and their ``root``."""
+    clique = F.to_json(F.struct(*_WITHIN, "clique"))
+    members = codes.where(F.col("clique") != NO_CLIQUE).withColumn("clique", clique)
+    totals = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("n"))
+    links = (F.col("n") - F.col("copies")).alias("links")
+    return lookup(members, totals, "clique").select("node", "root", links)
+
+
+def _checked_links(
+    tiles: DataFrame, nodes: DataFrame, index: MultiIndex, max_code_distance: int, min_cosine: float
 ) -> DataFrame:
     """Per tile and linked ``node``: the rows that it ``links`` with there, and their ``root``."""
 
@@ -139,7 +167,7 @@ def _links(
 
     def reranked(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
-        matrix = _scaled_rows(tile["embedding"].combine_chunks(), tile["length"][0].as_py())
+        matrix = scaled_rows(tile["embedding"].combine_chunks(), tile["length"][0].as_py())
         norms, copies = np.linalg.norm(matrix, axis=1), tile["copies"].to_numpy()
         roots, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
         for first, second in index.matches(tile, max_code_distance):
@@ -151,14 +179,11 @@ def _links(
         columns = {"node": tile["node"], "root": tile["node"].take(roots), "links": links}
         return pa.table(columns).filter(links > 0)
 
-    within = ["label", "length"]
-    code = computed(nodes.sparkSession, quantiser.codes, "embedding", "long")
-    tiles = index.tiles(store(nodes.select(*within, "node", code.alias("code"))), store, within)
     return (
-        tiles.groupBy(*within, *TILE)
+        tiles.groupBy(*_WITHIN, *TILE)
         .applyInArrow(with_candidates, tiles.schema.toNullable())
         .join(nodes.select("node", "embedding", "copies"), "node")
-        .groupBy(*within, *TILE)
+        .groupBy(*_WITHIN, *TILE)
         .applyInArrow(reranked, "node long, root long, links long")
     )
 
@@ -168,28 +193,3 @@ def _dots(matrix: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarr
     steps = len(first) * matrix.shape[1] // _CELLS + 1
     pairs = zip(np.array_split(first, steps), np.array_split(second, steps))
     return np.concatenate([np.einsum("ij,ij->i", matrix[a], matrix[b]) for a, b in pairs])
-
-
-def _scaled_rows(vectors: pa.ListArray, dim: int) -> np.ndarray:
-    """Vectors as a matrix, each scaled by a power of two so that its square cannot overflow.
-
-    A vector of another length is padded with zeros or wrapped around, which keeps close ones close.
-    """
-    lengths = vectors.value_lengths().to_numpy()
-    values = vectors.flatten().to_numpy().astype(np.float64)
-    starts, rows = np.cumsum(lengths) - lengths, np.arange(len(lengths)).repeat(lengths)
-    _, exponents = np.frexp(np.maximum.reduceat(np.abs(values), starts))
-    cells = rows * dim + (np.arange(len(values)) - starts[rows]) % dim
-    sums = np.bincount(cells, np.ldexp(values, -exponents[rows]), len(lengths) * dim)
-    return sums.reshape(-1, dim)
-
-
-def _unit_rows(vectors: pa.ListArray, dim: int) -> np.ndarray:
-    matrix = _scaled_rows(vectors, dim)
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
-
-
-def _orthonormal(matrix: np.ndarray) -> np.ndarray:
-    """The nearest matrix with orthonormal rows."""
-    left, _, right = np.linalg.svd(matrix, full_matrices=False)
-    return left @ right

@@ -8,6 +8,9 @@ The tables are spread over the cluster in *cells*, by the leading bits of their
 stored in one cell per table, and visits the few others that its ball reaches. A cell with too many
 rows is cut into slices, and every two slices meet in a *tile* of their own. So a task holds a
 bounded number of rows, however many codes crowd together, and no match is lost.
+
+The caller may know that all rows of some *clique* belong together. They are then not matched with
+each other, and slices that hold only one clique never meet, so its cost is linear in its size.
 """
 
 import math
@@ -26,6 +29,9 @@ from cutline.llm.columns import array_literal
 # The columns that name a tile, beside those that the search is confined to.
 TILE = ("segment", "cell", "low_slice", "high_slice")
 
+SLICE_ROWS = 8192
+NO_CLIQUE = -1
+
 # The keys that are looked up at once, and the matches that are checked at once.
 _BATCH = 2**18
 
@@ -51,7 +57,7 @@ class MultiIndex:
 
     segments: int
     radius: int
-    slice_rows: int = 8192
+    slice_rows: int = SLICE_ROWS
 
     def __post_init__(self):
         if not 2 <= self.segments <= 64 or self.radius < 0:
@@ -63,25 +69,28 @@ class MultiIndex:
         store: Callable[[DataFrame], DataFrame],
         within: Sequence[str] = (),
     ) -> DataFrame:
-        """Deal out rows with a unique ``node`` and a ``code`` to every tile that needs them.
+        """Deal out rows of a unique ``node``, a ``code`` and perhaps a ``clique`` to their tiles.
 
         Only rows that agree in the non-null columns ``within`` meet. Those and :data:`TILE` name a
-        tile. ``store`` keeps the small table of crowded cells.
+        tile. ``store`` keeps the small table of the cells that are cut.
         """
+        if "clique" not in codes.columns:
+            codes = codes.withColumn("clique", F.lit(NO_CLIQUE))
         largest = codes.groupBy(*within).count().agg(F.max("count")).first()[0] or 1
         cell_bits = max(math.ceil(math.log2(largest * _CELLS_PER_SLICE / self.slice_rows)), 0)
-        visits = self._visits(codes, cell_bits)
-        cell = [*within, "segment", "cell"]
-        sizes = visits.groupBy(*cell).agg(F.ceil(F.count("*") / self.slice_rows).alias("slices"))
-        crowded = store(sizes.where(F.col("slices") > 1))
-        slices = F.coalesce(F.col("slices"), F.lit(1))
+        visits, cell = self._visits(codes, cell_bits), [*within, "segment", "cell"]
+        mixed, pure = F.nvl("mixed", F.lit(1)), F.zeroifnull("pure")
+        apart, lot = F.col("clique") == F.col("main_clique"), F.xxhash64("node")
+        own_slice = F.when(apart, mixed + F.pmod(lot, pure)).otherwise(F.pmod(lot, mixed))
+        partners = F.when(apart, mixed).otherwise(mixed + pure)
         return (
-            visits.join(crowded, cell, "left")
-            .withColumn("slice", F.pmod(F.xxhash64("node"), slices))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), slices - 1)))
+            visits.join(store(self._slices(visits, cell)), cell, "left")
+            .where(partners > 0)
+            .withColumn("slice", own_slice)
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
             .withColumn("low_slice", F.least("slice", "partner"))
             .withColumn("high_slice", F.greatest("slice", "partner"))
-            .drop("slices", "partner")
+            .drop("main_clique", "mixed", "pure", "partner")
         )
 
     def matches(self, tile: pa.Table, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -91,7 +100,7 @@ class MultiIndex:
         """
         *earlier, segment = self._layout()[: tile["segment"][0].as_py() + 1]
         codes, nodes = tile["code"].to_numpy().view(np.uint64), tile["node"].to_numpy()
-        slices, stored = tile["slice"].to_numpy(), tile["stored"].to_numpy()
+        slices, stored, cliques = (tile[name].to_numpy() for name in ("slice", "stored", "clique"))
         low, high = tile["low_slice"][0].as_py(), tile["high_slice"][0].as_py()
         keys, ball = segment.keys(codes), np.array(_ball(segment.width, segment.radius), np.uint64)
         for asking, answering in {(low, high), (high, low)}:
@@ -101,6 +110,7 @@ class MultiIndex:
                 probe, entry = probe[close], entry[close]
                 difference = codes[probe] ^ codes[entry]
                 new = (keys[probe] != keys[entry]) | (nodes[probe] > nodes[entry])
+                new &= (cliques[probe] != cliques[entry]) | (cliques[probe] == NO_CLIQUE)
                 for other in earlier:
                     new &= np.bitwise_count(other.keys(difference)) > other.radius
                 yield probe[new], entry[new]
@@ -114,6 +124,18 @@ class MultiIndex:
             shift += width
         return layout
 
+    def _slices(self, visits: DataFrame, cell: list[str]) -> DataFrame:
+        """Per cell that is cut: the ``pure`` slices of its ``main_clique``, and the ``mixed``."""
+        main = F.max(F.when(F.col("clique") != NO_CLIQUE, F.struct("count", "clique")))
+        sizes = visits.groupBy(*cell, "clique").count().groupBy(cell)
+        in_main = F.zeroifnull(main["count"])
+        slices = sizes.agg(
+            main.clique.alias("main_clique"),
+            F.ceil(in_main / self.slice_rows).alias("pure"),
+            F.ceil((F.sum("count") - in_main) / self.slice_rows).alias("mixed"),
+        )
+        return slices.where((F.col("mixed") > 1) | (F.col("pure") > 0))
+
     def _visits(self, codes: DataFrame, cell_bits: int) -> DataFrame:
         """Each row in its own cells and in the lower ones that its balls reach."""
         moves = []

@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cutline.llm.embeddings import INDEX, Quantiser, embedding_groups
+from cutline.llm import embeddings
+from cutline.llm.embeddings import INDEX, embedding_groups
 from cutline.llm.hamming import MultiIndex
+from cutline.llm.quantiser import Quantiser
 from tests.llm.corpus import components_of, with_clashes
 from tests.support import assert_same_rows, frame
 
@@ -54,6 +56,32 @@ def test_nearly_all_links_are_found_and_no_others(spark, matrix, index):
     assert np.mean([row.component_id == roots[row.vec_id] for row in found]) >= 0.95
 
 
+def test_links_within_tight_crowds_are_counted_and_only_those_of_their_rims_checked(
+    spark, monkeypatch
+):
+    dice, sizes = np.random.default_rng(3), [3000, 200, 30]
+    noise = np.repeat([0.01, 0.01, 0.15], sizes)[:, None] * dice.normal(size=(sum(sizes), 64))
+    matrix, labels = 1 + noise, dice.choice(["a", "a", "b"], sum(sizes))
+    matrix[3000:3200, 0] += 1.2
+    matrix[1] = matrix[0]
+    rows = list(zip(range(len(matrix)), matrix.tolist(), labels.tolist()))
+    dealt, check = [], embeddings._checked_links
+
+    def counted(tiles, *arguments):
+        dealt.append(tiles.count())
+        return check(tiles, *arguments)
+
+    monkeypatch.setattr(embeddings, "_checked_links", counted)
+    index = MultiIndex(4, 7, slice_rows=200)
+    found = sorted(embedding_groups(frame(spark, rows, VECTORS), index=index).collect())
+    linked = (units(matrix) @ units(matrix).T >= 0.98) & (labels == labels[:, None])
+    exact = linked.sum(axis=1) - 1
+    n_links = np.array([row.n_links for row in found])
+    assert (n_links <= exact).all() and n_links.sum() > 0.995 * exact.sum()
+    assert len({row.component_id for row in found[:3200]}) == 2
+    assert dealt[0] < 25 * len(rows)
+
+
 def test_odd_rows(spark):
     same = [1.0, 2.0, 3.0]
     unusable = [None, [], [0.0, -0.0, 0.0], *([x, 2.0, 3.0] for x in (None, math.nan, math.inf))]
