@@ -1,11 +1,10 @@
 """Grouping near-duplicate documents by the Hamming distance of their SimHash fingerprints.
 
-Texts are read once and never shuffled. Equal fingerprints are merged before the search, and a task
-reports only a spanning forest of the links that it finds, so a large group of copies costs about as
-many rows as it has members.
+Grouping reads the texts once and never shuffles them. Equal fingerprints are merged before the
+search, and a task reports only a spanning forest of the links that it finds, so a large group of
+copies costs about as many rows as it has members.
 """
 
-from functools import partial
 from itertools import repeat
 
 import numpy as np
@@ -17,12 +16,15 @@ from pyspark.sql import functions as F
 from cutline.functions.batches import computed
 from cutline.llm.columns import row_hash, text_bytes, typed_like
 from cutline.llm.components import connected_components, unite
-from cutline.llm.hamming import TILE, MultiIndex
+from cutline.llm.hamming import SLICE_ROWS, TILE, MultiIndex
 from cutline.operators.skew import lookup
 from cutline.sources.workspace import cut_lineage, scratch_tables
 
 SHINGLE_WORDS = 4
-INDEX = MultiIndex(segments=3, radius=4)
+MAX_DISTANCE = 4
+
+# With more fingerprints than this, three segments give too many chance matches, and two are used.
+_MANY_FINGERPRINTS = 2**28
 
 _SEED = 42
 
@@ -43,29 +45,36 @@ def with_simhash(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 
 def simhash_groups(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, index: MultiIndex = INDEX
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the least id that links lead to.
 
-    Fingerprints link if they differ in at most ``index.radius`` bits, and every such link is found.
+    Fingerprints link if they differ in at most ``max_distance`` bits, and every such link is found.
+    A task searches about twice ``slice_rows`` of them at a time, which does not affect the result.
+
     Repeated rows each keep their row. Null ids are passed over when a group is named, so only a
     group with no other has a null ``component_id``. Other columns are not read.
     """
-    grouped = _grouped(docs, F.col("doc_id"), shingle_words, index)
-    return grouped.select("id", "fingerprint", "least_id").toDF(
-        "doc_id", "fingerprint", "component_id"
-    )
+    grouped = _grouped(_signed(docs, F.col("doc_id"), shingle_words), max_distance, slice_rows)
+    names = {"id": "doc_id", "least_id": "component_id"}
+    return grouped.select("id", "fingerprint", "least_id").withColumnsRenamed(names)
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, index: MultiIndex = INDEX
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Exactly one row, unchanged, of each of the :func:`simhash_groups`: that with the least id.
 
     Null ids come last. Ties are decided by hashes of the text and of the whole row.
     """
     identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
-    grouped = _grouped(docs, identity, shingle_words, index)
+    grouped = _grouped(_signed(docs, identity, shingle_words), max_distance, slice_rows)
     kept = grouped.where(F.col("id") == F.col("least_id")).select("id").distinct()
     among_repeats = Window.partitionBy("id").orderBy(row_hash(F.col("row")))
     return (
@@ -86,15 +95,18 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 
 
-def _grouped(docs: DataFrame, identity: Column, shingle_words: int, index: MultiIndex) -> DataFrame:
-    """Each row's ``id`` and ``fingerprint``, and the ``least_id`` of its group."""
+def _signed(docs: DataFrame, identity: Column, shingle_words: int) -> DataFrame:
     signed = with_simhash(docs.select(identity.alias("id"), "text"), shingle_words)
-    signed = cut_lineage(signed.drop("text"))
-    with scratch_tables(docs.sparkSession) as store:
+    return cut_lineage(signed.drop("text"))
+
+
+def _grouped(signed: DataFrame, max_distance: int, slice_rows: int) -> DataFrame:
+    """Each row's ``id`` and ``fingerprint``, and the ``least_id`` of its group."""
+    with scratch_tables(signed.sparkSession) as store:
         nodes = store(signed.groupBy("fingerprint").agg(F.min("id")).toDF("node", "id"))
-        tiles = index.tiles(nodes.select("node", F.col("node").alias("code")), store)
-        span = partial(_spanning_forest, index)
-        forest = tiles.groupBy(*TILE).applyInArrow(lambda tile: span(tile), "node long, root long")
+        index = MultiIndex(2 if nodes.count() > _MANY_FINGERPRINTS else 3, max_distance, slice_rows)
+        tiles = index.tiles(nodes.select("node", F.col("node").alias("code")), store).groupBy(*TILE)
+        forest = tiles.applyInArrow(lambda tile: _spanning(index, tile), "node long, root long")
         roots = connected_components(store(forest))
         rooted = store(nodes.join(roots, "node", "left").withColumn("root", F.nvl("root", "node")))
         leaders = rooted.groupBy("root").agg(F.min("id").alias("least_id"))
@@ -103,7 +115,8 @@ def _grouped(docs: DataFrame, identity: Column, shingle_words: int, index: Multi
     return lookup(signed, groups, "fingerprint")
 
 
-def _spanning_forest(index: MultiIndex, tile: pa.Table) -> pa.Table:
+def _spanning(index: MultiIndex, tile: pa.Table) -> pa.Table:
+    """One link per node that leaves the tile's nodes connected as all their links would."""
     tile = tile.sort_by("node")
     nodes, roots = tile["node"].to_numpy(), np.arange(len(tile))
     for first, second in index.matches(tile, index.radius):

@@ -52,10 +52,11 @@ def expected():
     return [(row[0], signed(code), least.get(roots[code])) for row, code in zip(ROWS, codes)]
 
 
-@pytest.mark.parametrize("index", [MultiIndex(3, 4), MultiIndex(5, 4, slice_rows=8)])
-def test_groups_equal_comparing_all_pairs(spark, expected, index):
+@pytest.mark.parametrize("many, slice_rows", [(10**6, 10**6), (10**6, 16), (0, 100)])
+def test_groups_equal_comparing_all_pairs(spark, monkeypatch, expected, many, slice_rows):
+    monkeypatch.setattr("cutline.llm.simhash._MANY_FINGERPRINTS", many)
     docs = with_clashes(documents(spark, ROWS), "fingerprint", "id", "node", "component_id")
-    assert_same_rows(simhash_groups(docs, index=index).collect(), expected)
+    assert_same_rows(simhash_groups(docs, slice_rows=slice_rows).collect(), expected)
     assert 15 < len({group for *_, group in expected}) < 60
 
 
