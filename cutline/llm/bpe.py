@@ -11,7 +11,7 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable
-from itertools import count, pairwise
+from itertools import chain, count, pairwise
 from typing import Self
 
 import numpy as np
@@ -29,8 +29,9 @@ from cutline.sources.files import SharedPath
 # The largest vocabulary. It is sent to every task.
 MAX_VOCABULARY = 2**20
 
-# The bytes of text whose words are merged together.
+# The bytes of text whose words are merged together, and those that are cut or spelt out at once.
 _BLOCK_BYTES = 2**25
+_PART_BYTES = 2**20
 
 # In UTF-8, the last byte but one of every white-space character beyond ASCII is one of these.
 _IN_WIDE_SPACES = [0x80, 0x81, 0x9A, 0xC2]
@@ -74,6 +75,7 @@ class Vocabulary:
         self.decodes_to_bytes = parsed["decoder"] is not None
         by_id = {number: token for token, number in (ids | self._added).items()}
         self.tokens = [by_id.get(number) for number in range(max(by_id) + 1)]
+        self._id_type = pa.from_numpy_dtype(np.min_scalar_type(max(by_id)))
 
         phrases = _phrases(pa.array([_SPACING_PROBE])).values.to_pylist()
         in_phrases = [word for phrase in phrases for word in self._words(phrase)]
@@ -87,22 +89,26 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        block_of = np.cumsum(pc.binary_length(texts).to_numpy()) // _BLOCK_BYTES
-        cuts = [0, *np.flatnonzero(np.diff(block_of)) + 1, len(texts)]
-        return pa.concat_arrays([self._encode_block(texts[a:b]) for a, b in pairwise(cuts)])
-
-    def _encode_block(self, texts: pa.Array) -> pa.ListArray:
-        phrases = _phrases(texts)
-        coded = phrases.values.dictionary_encode()
-        phrases_per_text = pa.ListArray.from_arrays(phrases.offsets, coded.indices)
-        words, words_per_phrase = _numbered(self._words(one.as_py()) for one in coded.dictionary)
+        blocks = map(self._encode_block, _in_blocks(texts, _BLOCK_BYTES))
+        parts = [pa.array([], pa.list_(self._id_type)), *chain.from_iterable(blocks)]
+        return pa.concat_arrays(parts).cast(pa.list_(pa.int32()))
+
+    def _encode_block(self, texts: pa.Array) -> list[pa.ListArray]:
+        phrases, parts = _numbered_phrases(texts)
+        symbols, offsets, words_per_phrase = self._distinct_words(phrases)
+        ids, offsets = self._merges.apply(symbols, offsets)
+        ids_per_word = pa.ListArray.from_arrays(offsets, pa.array(ids, self._id_type))
+        ids_per_phrase = _spelt_out(words_per_phrase, ids_per_word)
+        return [_spelt_out(phrases_per_text, ids_per_phrase) for phrases_per_text in parts]
+
+    def _distinct_words(self, phrases: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """The ids of their letters end to end, where each starts, and which each phrase has."""
+        words, words_per_phrase = _numbered(self._words(phrase.as_py()) for phrase in phrases)
         offsets = np.append(0, np.cumsum([len(word) for word in words], dtype=np.int64))
         letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         symbols, last = self._letter_ids[letters, 0], offsets[1:] - 1
         symbols[last] = self._letter_ids[letters[last], 1]
-        ids, offsets = self._merges.apply(symbols, offsets)
-        ids_per_word = pa.ListArray.from_arrays(offsets, ids)
-        return _spelt_out(phrases_per_text, _spelt_out(words_per_phrase, ids_per_word))
+        return symbols, offsets, words_per_phrase
 
     def _words(self, phrase: str) -> list[str]:
         words = []
@@ -166,12 +172,28 @@ def _bytes_of(token: str) -> bytes:
     return bytes(map(_BYTE_OF.get, token)) if set(token) <= _BYTE_OF.keys() else token.encode()
 
 
+def _in_blocks(texts: pa.Array, size: int) -> list[pa.Array]:
+    """The texts in runs of about ``size`` bytes."""
+    block_of = np.cumsum(pc.binary_length(texts).to_numpy()) // size
+    cuts = [0, *np.flatnonzero(np.diff(block_of)) + 1, len(texts)]
+    return [texts[start:stop] for start, stop in pairwise(cuts) if stop > start]
+
+
+def _numbered_phrases(texts: pa.Array) -> tuple[pa.Array, list[pa.ListArray]]:
+    """The distinct :func:`_phrases`, and part by part the texts as positions among them."""
+    parts = [_phrases(part) for part in _in_blocks(texts, _PART_BYTES)]
+    coded = pa.chunked_array([part.values for part in parts]).dictionary_encode().chunks
+    lists = [pa.ListArray.from_arrays(part.offsets, own.indices) for part, own in zip(parts, coded)]
+    return coded[-1].dictionary, lists
+
+
 def _phrases(texts: pa.Array) -> pa.ListArray:
     """Each text cut where a space or line feed follows a visible character, which no word spans."""
-    texts = pa.concat_arrays([texts.cast(pa.string())])
-    text_starts = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
-    content = texts.buffers()[2]
-    data = np.frombuffer(content, np.uint8, text_starts[-1])
+    texts = texts.cast(pa.string())
+    _, offsets, content = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
+    text_starts, content = offsets - offsets[0], content[offsets[0] : offsets[-1]]
+    data = np.frombuffer(content, np.uint8)
     gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     last, last_but_one = data[gaps - 1], data[gaps - 2]
     visible = np.where(last < 0x80, last > ord(" "), ~np.isin(last_but_one, _IN_WIDE_SPACES))

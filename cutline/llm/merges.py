@@ -14,6 +14,8 @@ import numpy as np
 # Marks a symbol that was merged into its left neighbour, and the want of a neighbour.
 _NONE = -1
 
+_ENTERED_AT_ONCE = 2**17
+
 
 class MergeTable:
     """Merges as ids ``(left, right, merged)``, in the order of their ranks."""
@@ -45,7 +47,8 @@ class MergeTable:
         for rank, positions in index.by_ascending_rank():
             index.merge(positions, *self.merges[rank].tolist())
         alive = index.symbols != _NONE
-        return index.symbols[alive], np.append(0, np.cumsum(alive))[offsets]
+        lengths = np.add.reduceat(alive, offsets[:-1], dtype=np.int32)
+        return index.symbols[alive], np.append(0, np.cumsum(lengths))
 
 
 class _PairIndex:
@@ -57,7 +60,8 @@ class _PairIndex:
         self._previous[offsets[:-1]] = self._next[offsets[1:] - 1] = _NONE
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active: list[int] = []
-        self._enter(everywhere)
+        for start in range(0, len(symbols), _ENTERED_AT_ONCE):
+            self._enter(everywhere[start : start + _ENTERED_AT_ONCE])
 
     def by_ascending_rank(self) -> Iterator[tuple[int, np.ndarray]]:
         """Take out the lowest rank and its positions, until none is left."""

@@ -46,6 +46,7 @@ def test_any_texts_get_the_ids_of_the_library(both, texts):
 def test_odd_rows_in_several_blocks(spark, both, monkeypatch):
     vocabulary, library = both
     monkeypatch.setattr(bpe, "_BLOCK_BYTES", 100)
+    monkeypatch.setattr(bpe, "_PART_BYTES", 8)
     rows = [*odd_rows(), (-1, "a" * 50_001 + "<|endoftext|>")]
     docs = with_clashes(documents(spark, rows), "ids", "decoded").coalesce(2)
     result = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
