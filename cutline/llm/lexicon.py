@@ -42,8 +42,8 @@ def tokens_of(text: bytes) -> np.ndarray:
 class Lexicon:
     """Frequent ``words`` in the order of their ids, with their ``counts`` among all ``tokens``.
 
-    Shards take the n-grams in order, each about ``shard_tokens`` of them. A previous word that is
-    too frequent for one shard is split by the word before it, and each of its shards estimates the
+    Shards take the n-grams in order, each about ``shard_tokens`` of them. A previous word that
+    reaches beyond one shard is split by the word before it, and each of its shards estimates the
     bigrams from its own share.
     """
 
@@ -113,9 +113,8 @@ class Lexicon:
     def shards_of_trigrams(self, trigrams: np.ndarray) -> np.ndarray:
         """Each trigram's shard. It never falls as the trigram rises."""
         previous, earlier, _ = split_ids(trigrams)
-        ways = self.counts[previous] // self.shard_tokens
-        share = (self._before[earlier] / (self.tokens + 1) * ways).astype(np.int64)
-        return self._before[previous] // self.shard_tokens + share
+        within = self._before[earlier] / (self.tokens + 1) * self.counts[previous]
+        return (self._before[previous] + within.astype(np.int64)) // self.shard_tokens
 
     def shards_of_words(self, hashes: np.ndarray) -> np.ndarray:
         """Each rare word's shard. It never falls as the hash rises."""
