@@ -30,7 +30,7 @@ from cutline.sources.files import SharedPath
 MAX_VOCABULARY = 2**20
 
 # The bytes of text whose words are merged together, and those that are cut or spelt out at once.
-_BLOCK_BYTES = 2**25
+_BLOCK_BYTES = 2**24
 _PART_BYTES = 2**20
 
 # In UTF-8, the last byte but one of every white-space character beyond ASCII is one of these.
@@ -91,7 +91,12 @@ class Vocabulary:
         """The ids of each text."""
         blocks = map(self._encode_block, _in_blocks(texts, _BLOCK_BYTES))
         parts = [pa.array([], pa.list_(self._id_type)), *chain.from_iterable(blocks)]
-        return pa.concat_arrays(parts).cast(pa.list_(pa.int32()))
+        lengths = np.concatenate([[0], *(part.value_lengths() for part in parts)])
+        ids = np.concatenate([part.values for part in parts], dtype=np.int32)
+        # A worker outlives its task, and would otherwise keep all that the blocks have used.
+        parts.clear()
+        pa.default_memory_pool().release_unused()
+        return pa.ListArray.from_arrays(np.cumsum(lengths), ids)
 
     def _encode_block(self, texts: pa.Array) -> list[pa.ListArray]:
         phrases, parts = _numbered_phrases(texts)
