@@ -74,8 +74,9 @@ def embedding_groups(
             .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
             .withColumns({"length": F.size(vector), "node": F.monotonically_increasing_id()})
         )
-        codes = _codes(nodes, sample_rows, min_cosine, store)
-        tiles = index.tiles(codes.drop("digest", "copies"), store, _WITHIN)
+        rows = nodes.groupBy(*_WITHIN).count().agg(F.max("count")).first()[0] or 0
+        codes = _codes(nodes, sample_rows, min_cosine, store).withColumn("code", F.array("code"))
+        tiles = index.tiles(codes.drop("digest", "copies"), rows, store, _WITHIN)
         checked = _checked_links(tiles, nodes, index, max_code_distance, min_cosine)
         linked = store(checked.unionByName(_counted_links(codes)))
         links = F.col("copies") - 1 + F.zeroifnull("links")

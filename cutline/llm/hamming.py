@@ -1,21 +1,22 @@
-"""Finding 64-bit codes that are close in Hamming distance, by multi-index hashing.
+"""Finding binary codes that are close in Hamming distance, by multi-index hashing.
 
 A code is cut into segments, and each segment keys a table. Two close codes must be very close in at
 least one segment, so it is enough to look up a small ball of keys in each table and then check the
 complete distance of what is found (Norouzi, Punjani and Fleet, 2012).
 
-The tables are spread over the cluster in *cells*, by the leading bits of their keys. A code is
-stored in one cell per table, and visits the few others that its ball reaches. A cell with too many
-rows is cut into slices, and every two slices meet in a *tile* of their own. So a task holds a
-bounded number of rows, however many codes crowd together, and no match is lost.
+A ball is shared out among a few *sheets*, which are copies of its table. Each sheet is spread over
+the cluster in *cells*, by the key bits that its share leaves alone, so no lookup leaves its cell. A
+cell with too many rows is cut into slices, and every two slices meet in a *tile* of their own. So a
+task holds a bounded number of rows, however many codes crowd together, and no match is lost.
 
 The caller may know that all rows of some *clique* belong together. They are then not matched with
 each other, and slices that hold only one clique never meet, so its cost is linear in its size.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import combinations
 from typing import NamedTuple
 
@@ -27,66 +28,85 @@ from pyspark.sql import functions as F
 from cutline.llm.columns import array_literal
 
 # The columns that name a tile, beside those that the search is confined to.
-TILE = ("segment", "cell", "low_slice", "high_slice")
+TILE = ("sheet", "cell", "low_slice", "high_slice")
 
+WORD_BITS = 64
 SLICE_ROWS = 8192
 NO_CLIQUE = -1
 
 # The keys that are looked up at once, and the matches that are checked at once.
 _BATCH = 2**18
 
-# Cells are made about so many times smaller than a slice, as visitors come on top.
-_CELLS_PER_SLICE = 8
+# The average cell is at least so many times smaller than a slice, so that few have to be cut.
+_CELLS_PER_SLICE = 4
 
 
 class _Segment(NamedTuple):
-    shift: int
-    width: int
+    word: int
+    bits: range
     radius: int
 
     def keys(self, codes: np.ndarray) -> np.ndarray:
-        return codes >> np.uint64(self.shift) & np.uint64(2**self.width - 1)
+        return codes[self.word] & np.uint64(_mask(self.bits))
+
+
+class _Sheet(NamedTuple):
+    """The ``flips`` of a segment's ball that are looked up together, and the bits they spare."""
+
+    segment: int
+    flips: np.ndarray
+    steady: np.uint64
 
 
 @dataclass(frozen=True)
 class MultiIndex:
     """Tables that find all pairs within ``radius`` bits, and some that are farther apart.
 
-    Fewer ``segments`` mean more lookups but fewer chance matches, which suits more rows.
+    A code is an array of so many ``words``, which are longs. Longer segments mean more lookups but
+    fewer chance matches, which suits more rows.
     """
 
     segments: int
     radius: int
     slice_rows: int = SLICE_ROWS
+    words: int = 1
 
     def __post_init__(self):
-        if not 2 <= self.segments <= 64 or self.radius < 0:
-            raise ValueError("An index needs 2 to 64 segments and a radius of at least 0")
+        if not 0 < 2 * self.words <= self.segments <= self.bits or self.segments % self.words:
+            raise ValueError("An index needs the same number of segments, 2 to 64, in each word")
+        if self.radius < 0:
+            raise ValueError("An index needs a radius of at least 0")
+
+    @property
+    def bits(self) -> int:
+        """The length of a code."""
+        return WORD_BITS * self.words
 
     def tiles(
         self,
         codes: DataFrame,
+        rows: int,
         store: Callable[[DataFrame], DataFrame],
         within: Sequence[str] = (),
     ) -> DataFrame:
         """Deal out rows of a unique ``node``, a ``code`` and perhaps a ``clique`` to their tiles.
 
         Only rows that agree in the non-null columns ``within`` meet. Those and :data:`TILE` name a
-        tile. ``store`` keeps the small table of the cells that are cut.
+        tile. The most ``rows`` that so agree set the number of cells, but not what is found.
+        ``store`` keeps the small table of the cells that are cut.
         """
+        cell_bits = math.ceil(math.log2(max(rows * _CELLS_PER_SLICE / self.slice_rows, 1)))
         if "clique" not in codes.columns:
             codes = codes.withColumn("clique", F.lit(NO_CLIQUE))
-        largest = codes.groupBy(*within).count().agg(F.max("count")).first()[0] or 1
-        cell_bits = max(math.ceil(math.log2(largest * _CELLS_PER_SLICE / self.slice_rows)), 0)
-        visits, cell = self._visits(codes, cell_bits), [*within, "segment", "cell"]
+        placed, cell = self._in_cells(codes, cell_bits), [*within, "sheet", "cell"]
         mixed, pure = F.nvl("mixed", F.lit(1)), F.zeroifnull("pure")
         apart, lot = F.col("clique") == F.col("main_clique"), F.xxhash64("node")
         own_slice = F.when(apart, mixed + F.pmod(lot, pure)).otherwise(F.pmod(lot, mixed))
         partners = F.when(apart, mixed).otherwise(mixed + pure)
         return (
-            visits.join(store(self._slices(visits, cell)), cell, "left")
+            placed.join(store(self._slices(placed, cell)), cell, "left")
             .where(partners > 0)
-            .withColumn("slice", own_slice)
+            .withColumns({"slice": own_slice, "cell_bits": F.lit(cell_bits)})
             .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
             .withColumn("low_slice", F.least("slice", "partner"))
             .withColumn("high_slice", F.greatest("slice", "partner"))
@@ -98,36 +118,38 @@ class MultiIndex:
 
         Over all tiles, a pair comes once: from the first table that finds it.
         """
-        *earlier, segment = self._layout()[: tile["segment"][0].as_py() + 1]
-        codes, nodes = tile["code"].to_numpy().view(np.uint64), tile["node"].to_numpy()
-        slices, stored, cliques = (tile[name].to_numpy() for name in ("slice", "stored", "clique"))
-        low, high = tile["low_slice"][0].as_py(), tile["high_slice"][0].as_py()
-        keys, ball = segment.keys(codes), np.array(_ball(segment.width, segment.radius), np.uint64)
-        for asking, answering in {(low, high), (high, low)}:
-            entries = np.flatnonzero(stored & (slices == answering))
-            for probe, entry in _lookups(keys, np.flatnonzero(slices == asking), entries, ball):
-                close = np.bitwise_count(codes[probe] ^ codes[entry]) <= max_distance
-                probe, entry = probe[close], entry[close]
-                difference = codes[probe] ^ codes[entry]
+        layout, (place,) = self._layout(), tile.select([*TILE, "cell_bits"])[:1].to_pylist()
+        sheet = _sheets(layout, place["cell_bits"])[place["sheet"]]
+        *earlier, segment = layout[: sheet.segment + 1]
+        words = tile["code"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        codes = words.reshape(-1, self.words).T.copy()
+        nodes, slices, cliques = (tile[name].to_numpy() for name in ("node", "slice", "clique"))
+        keys, low, high = segment.keys(codes), place["low_slice"], place["high_slice"]
+        for sides in {(low, high), (high, low)}:
+            probes, entries = (np.flatnonzero(slices == side) for side in sides)
+            for probe, entry in _lookups(keys, probes, entries, sheet.flips):
+                difference = codes.take(probe, axis=1) ^ codes.take(entry, axis=1)
+                close = np.flatnonzero(np.bitwise_count(difference).sum(axis=0) <= max_distance)
+                probe, entry, difference = probe[close], entry[close], difference[:, close]
                 new = (keys[probe] != keys[entry]) | (nodes[probe] > nodes[entry])
                 new &= (cliques[probe] != cliques[entry]) | (cliques[probe] == NO_CLIQUE)
                 for other in earlier:
                     new &= np.bitwise_count(other.keys(difference)) > other.radius
                 yield probe[new], entry[new]
 
-    def _layout(self) -> list[_Segment]:
+    def _layout(self) -> tuple[_Segment, ...]:
         """Segments whose radii are such that a pair beyond all of them is beyond ``radius``."""
-        layout, shift = [], 0
+        layout, per_word = [], self.segments // self.words
         for number in range(min(self.segments, self.radius + 1)):
-            width = len(range(number, 64, self.segments))
-            layout.append(_Segment(shift, width, (self.radius - number) // self.segments))
-            shift += width
-        return layout
+            word, place = divmod(number, per_word)
+            bits = range(*(math.ceil(WORD_BITS * edge / per_word) for edge in (place, place + 1)))
+            layout.append(_Segment(word, bits, (self.radius - number) // self.segments))
+        return tuple(layout)
 
-    def _slices(self, visits: DataFrame, cell: list[str]) -> DataFrame:
+    def _slices(self, placed: DataFrame, cell: list[str]) -> DataFrame:
         """Per cell that is cut: the ``pure`` slices of its ``main_clique``, and the ``mixed``."""
         main = F.max(F.when(F.col("clique") != NO_CLIQUE, F.struct("count", "clique")))
-        sizes = visits.groupBy(*cell, "clique").count().groupBy(cell)
+        sizes = placed.groupBy(*cell, "clique").count().groupBy(cell)
         in_main = F.zeroifnull(main["count"])
         slices = sizes.agg(
             main.clique.alias("main_clique"),
@@ -136,44 +158,56 @@ class MultiIndex:
         )
         return slices.where((F.col("mixed") > 1) | (F.col("pure") > 0))
 
-    def _visits(self, codes: DataFrame, cell_bits: int) -> DataFrame:
-        """Each row in its own cells and in the lower ones that its balls reach."""
-        moves = []
-        for number, (shift, width, radius) in enumerate(self._layout()):
-            bits = min(cell_bits, width)
-            place = {"segment": number, "shift": shift + width - bits, "mask": 2**bits - 1}
-            moves += [place | {"flip": flip} for flip in _ball(bits, radius)]
-        table = array_literal(moves, "struct<segment: int, shift: int, mask: long, flip: long>")
-        shifted = F.call_function("shiftrightunsigned", F.col("code"), F.col("shift"))
-        home = shifted.bitwiseAND(F.col("mask"))
+    def _in_cells(self, codes: DataFrame, cell_bits: int) -> DataFrame:
+        """Each row once per ``sheet``, with its ``cell`` there."""
+        layout = self._layout()
+        sheets = [
+            {"sheet": number, "word": layout[segment].word, "steady": int(steady.view(np.int64))}
+            for number, (segment, _, steady) in enumerate(_sheets(layout, cell_bits))
+        ]
+        table = array_literal(sheets, "struct<sheet: int, word: int, steady: long>")
+        lot = F.xxhash64(F.get("code", F.col("word")).bitwiseAND(F.col("steady")))
         return (
             codes.select("*", F.inline(table))
-            .withColumns({"cell": home.bitwiseXOR(F.col("flip")), "stored": F.col("flip") == 0})
-            .where(F.col("cell") <= home)
-            .drop("shift", "mask", "flip")
+            .withColumn("cell", F.pmod(lot, 2**cell_bits))
+            .drop("word", "steady")
         )
 
 
-def _ball(width: int, radius: int) -> list[int]:
-    """All numbers of ``width`` bits with at most ``radius`` bits set."""
-    return [
-        sum(1 << bit for bit in bits)
-        for count in range(radius + 1)
-        for bits in combinations(range(width), count)
-    ]
+@cache
+def _sheets(layout: tuple[_Segment, ...], cell_bits: int) -> list[_Sheet]:
+    """Sheets that keep ``cell_bits`` steady if they can, and between them hold each flip once.
+
+    A segment is cut into parts. A flip touches at most as many parts as its radius, so there is a
+    sheet for each choice of that many.
+    """
+    sheets = []
+    for number, (_, bits, radius) in enumerate(layout):
+        longest = max((len(bits) - cell_bits) // max(radius, 1), 1)
+        count = math.ceil(len(bits) / longest)
+        parts = [_mask(bits[start::count]) for start in range(count)]
+        ball = [_mask(some) for size in range(radius + 1) for some in combinations(bits, size)]
+        flips = np.array(ball, np.uint64)
+        for touched in combinations(parts, min(radius, count)):
+            steady = np.uint64(_mask(bits) - sum(touched))
+            sheets.append(_Sheet(number, flips[flips & steady == 0], steady))
+            flips = flips[flips & steady != 0]
+    return sheets
+
+
+def _mask(bits: Iterable[int]) -> int:
+    return sum(1 << bit for bit in bits)
 
 
 def _lookups(
-    keys: np.ndarray, probes: np.ndarray, entries: np.ndarray, ball: np.ndarray
+    keys: np.ndarray, probes: np.ndarray, entries: np.ndarray, flips: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pair each probe with the entries whose keys are in its ball and not above its own."""
-    if not len(entries):
-        return
+    """Pair each probe with the entries whose keys are one flip away and not above its own."""
     entries = entries[np.argsort(keys[entries])]
     table = keys[entries]
-    for some in np.array_split(probes, len(probes) * len(ball) // _BATCH + 1):
-        wanted = keys[some, None] ^ ball
-        useful = (wanted >= table[0]) & (wanted <= np.minimum(keys[some, None], table[-1]))
+    for some in np.array_split(probes, len(probes) * len(flips) // _BATCH + 1):
+        wanted = keys[some, None] ^ flips
+        useful = wanted <= keys[some, None]
         askers, wanted = some[useful.nonzero()[0]], wanted[useful]
         starts = table.searchsorted(wanted)
         counts = table.searchsorted(wanted, "right") - starts

@@ -104,8 +104,9 @@ def _grouped(signed: DataFrame, max_distance: int, slice_rows: int) -> DataFrame
     """Each row's ``id`` and ``fingerprint``, and the ``least_id`` of its group."""
     with scratch_tables(signed.sparkSession) as store:
         nodes = store(signed.groupBy("fingerprint").agg(F.min("id")).toDF("node", "id"))
-        index = MultiIndex(2 if nodes.count() > _MANY_FINGERPRINTS else 3, max_distance, slice_rows)
-        tiles = index.tiles(nodes.select("node", F.col("node").alias("code")), store).groupBy(*TILE)
+        codes, rows = nodes.select("node", F.array("node").alias("code")), nodes.count()
+        index = MultiIndex(2 if rows > _MANY_FINGERPRINTS else 3, max_distance, slice_rows)
+        tiles = index.tiles(codes, rows, store).groupBy(*TILE)
         forest = tiles.applyInArrow(lambda tile: _spanning(index, tile), "node long, root long")
         roots = connected_components(store(forest))
         rooted = store(nodes.join(roots, "node", "left").withColumn("root", F.nvl("root", "node")))

@@ -73,24 +73,57 @@ def test_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("segments, radius", [(2, 4), (3, 4), (4, 7), (8, 0)])
-def test_a_crowd_is_cut_into_bounded_tiles_that_find_each_pair_once(spark, segments, radius):
-    dice, index = random.Random(2), MultiIndex(segments, radius, slice_rows=64)
-    centres = [2**64 - 1, 0, *[dice.getrandbits(64)] * 4]
-    flips = (sum(2**bit for bit in dice.sample(range(64), dice.randrange(6))) for _ in range(400))
-    codes = [dice.choice(centres) ^ flip for flip in flips]
-    rows = frame(spark, list(enumerate(map(signed, codes))), "node long, code long")
-    dealt, found = index.tiles(rows, cut_lineage).toArrow(), []
+def crowded_codes(bits, most_flips):
+    """Codes around three centres, one of which has two thirds of them."""
+    dice = random.Random(2)
+    centres = [2**bits - 1, 0, *[dice.getrandbits(bits)] * 4]
+    flipped = (dice.sample(range(bits), dice.randint(0, most_flips)) for _ in range(400))
+    return [dice.choice(centres) ^ sum(2**bit for bit in some) for some in flipped]
+
+
+def dealt_out(spark, index, codes, rows):
+    """The tiles of the codes, as if they were among so many rows."""
+    words = ([signed((code >> 64 * at) % 2**64) for at in range(index.words)] for code in codes)
+    table = frame(spark, list(enumerate(words)), "node long, code array<long>")
+    dealt = index.tiles(table, rows, cut_lineage).toArrow().combine_chunks()
     _, tile_of = np.unique(np.column_stack(dealt.select(TILE).columns), axis=0, return_inverse=True)
-    for tile in (dealt.filter(tile_of == number) for number in set(tile_of)):
+    return [dealt.filter(tile_of == number) for number in set(tile_of)]
+
+
+def assert_each_close_pair_is_found_once(index, codes, tiles):
+    found = []
+    for tile in tiles:
         assert len(tile) < 3 * index.slice_rows
-        for pairs in index.matches(tile, radius):
+        for pairs in index.matches(tile, index.radius):
             found += np.sort(tile["node"].to_numpy()[np.column_stack(pairs)]).tolist()
     pairs = combinations(range(len(codes)), 2)
-    close = [[a, b] for a, b in pairs if (codes[a] ^ codes[b]).bit_count() <= radius]
+    close = [[a, b] for a, b in pairs if (codes[a] ^ codes[b]).bit_count() <= index.radius]
     assert sorted(found) == close
 
 
+@pytest.mark.parametrize(
+    "segments, radius, words", [(2, 4, 1), (3, 4, 1), (4, 7, 1), (8, 0, 1), (9, 17, 3)]
+)
+def test_a_crowd_is_cut_into_bounded_tiles_that_find_each_pair_once(spark, segments, radius, words):
+    index = MultiIndex(segments, radius, slice_rows=64, words=words)
+    codes = crowded_codes(index.bits, 5 * words)
+    assert_each_close_pair_is_found_once(index, codes, dealt_out(spark, index, codes, len(codes)))
+
+
+@pytest.mark.parametrize("segments, rows, copies", [(3, 0, 3), (3, 2**28, 12), (2, 2**35, 32)])
+def test_a_code_among_billions_is_copied_only_a_few_times(spark, segments, rows, copies):
+    index, codes = MultiIndex(segments, radius=4), crowded_codes(64, 5)
+    tiles = dealt_out(spark, index, codes, rows)
+    assert sum(map(len, tiles)) == copies * len(codes)
+    assert_each_close_pair_is_found_once(index, codes, tiles)
+
+
+@pytest.mark.parametrize("segments, radius, words", [(1, 4, 1), (65, 4, 1), (5, 4, 2), (3, -1, 1)])
+def test_an_impossible_index_is_refused(segments, radius, words):
+    with pytest.raises(ValueError, match="An index needs"):
+        MultiIndex(segments, radius, words=words)
+
+
 def test_components_that_no_task_sees_whole(spark, monkeypatch):
     nodes = random.Random(3).sample(range(-1000, 1000), 200)
     links = [*zip(nodes[:60], nodes[1:61]), *((5000, leaf) for leaf in nodes[100:]), (7000, 7000)]
