@@ -28,15 +28,18 @@ from cutline.sources.workspace import cut_lineage, scratch_tables
 
 MIN_COSINE = 0.98
 
-# At that cosine, codes differ in about 4 bits on average and very rarely in more than 14.
-INDEX = MultiIndex(segments=4, radius=7, slice_rows=2048)
-MAX_CODE_DISTANCE = 14
+# At that cosine, codes differ in about one bit in 16. These tables of 32-bit keys find about 98% of
+# such pairs, and match only one in several million pairs of unrelated vectors.
+INDEX = MultiIndex(segments=8, radius=15, slice_rows=2048, words=4)
+
+# A match is dropped unchecked if more than this share of the bits of its codes differ.
+MAX_CODE_DIFFERENCE = 0.22
 
 # Only vectors that agree in these are compared.
 _WITHIN = "label", "length"
 
-# This many vectors with one code are a crowd, and about as many are drawn to find its centre. Only
-# the largest crowds get a centre. The others are compared pair by pair.
+# This many vectors whose codes start with the same word are a crowd, and about as many are drawn to
+# find its centre. Only the largest crowds get a centre. The others are compared pair by pair.
 _CROWD, _MAX_CENTRES = 32, 256
 
 # The vector components that are multiplied at once.
@@ -47,7 +50,7 @@ def embedding_groups(
     vectors: DataFrame,
     min_cosine: float = MIN_COSINE,
     index: MultiIndex = INDEX,
-    max_code_distance: int = MAX_CODE_DISTANCE,
+    max_code_difference: float = MAX_CODE_DIFFERENCE,
     sample_rows: int = 8192,
 ) -> DataFrame:
     """Per row of ``vec_id``, ``embedding`` and ``label``: its near duplicates under that label.
@@ -55,7 +58,8 @@ def embedding_groups(
     Gives ``vec_id``, ``n_links`` (other rows found at ``min_cosine`` or more, in double precision),
     ``component_id`` (the least id that links lead to) and ``kept``, whether that is its own. The
     quantiser is fitted on at most ``sample_rows`` distinct vectors, and every row is indexed. A
-    link is missed only if its codes are far apart; a lower cosine needs a wider index and distance.
+    link is missed only if its codes differ in every segment of the ``index``. A lower cosine needs
+    an index with a larger radius, and a larger ``max_code_difference``.
 
     A row links with nothing if its label is null, or its vector is null, zero or has a null or
     non-finite component. Vectors of different lengths never link. Repeated rows are linked copies.
@@ -75,8 +79,9 @@ def embedding_groups(
             .withColumns({"length": F.size(vector), "node": F.monotonically_increasing_id()})
         )
         rows = nodes.groupBy(*_WITHIN).count().agg(F.max("count")).first()[0] or 0
-        codes = _codes(nodes, sample_rows, min_cosine, store).withColumn("code", F.array("code"))
+        codes = _codes(nodes, index.words, sample_rows, min_cosine, store)
         tiles = index.tiles(codes.drop("digest", "copies"), rows, store, _WITHIN)
+        max_code_distance = int(max_code_difference * index.bits)
         checked = _checked_links(tiles, nodes, index, max_code_distance, min_cosine)
         linked = store(checked.unionByName(_counted_links(codes)))
         links = F.col("copies") - 1 + F.zeroifnull("links")
@@ -100,13 +105,17 @@ def _is_usable(vector: Column) -> Column:
 
 
 def _codes(
-    nodes: DataFrame, sample_rows: int, min_cosine: float, store: Callable[[DataFrame], DataFrame]
+    nodes: DataFrame,
+    words: int,
+    sample_rows: int,
+    min_cosine: float,
+    store: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Each node's ``code``, and as its ``clique`` the number of the centre that it is close to."""
     spark, kept = nodes.sparkSession, [*_WITHIN, "node", "digest", "copies"]
     sample = hash_sample(nodes, "digest", sample_rows).select("embedding").toArrow()
-    quantiser = Quantiser.fit(sample["embedding"].combine_chunks())
-    code = computed(spark, quantiser.codes, "embedding", "long").alias("code")
+    quantiser = Quantiser.fit(sample["embedding"].combine_chunks(), words)
+    code = computed(spark, quantiser.codes, "embedding", "array<long>").alias("code")
     codes = store(nodes.select(*kept, code, F.lit(NO_CLIQUE).alias("clique")))
 
     # A little under half the angle, so that rounding cannot make a link.
@@ -120,7 +129,7 @@ def _codes(
 
 def _crowd_centres(codes: DataFrame, nodes: DataFrame, dim: int, close: float) -> np.ndarray:
     """The mean directions of the most common codes, but for those ``close`` to an earlier one."""
-    codes = codes.where(F.col("length") == dim)
+    codes = codes.where(F.col("length") == dim).withColumn("code", F.get("code", 0))
     common = codes.groupBy("code").count().where(F.col("count") >= _CROWD)
     largest = F.broadcast(common.orderBy(F.desc("count"), "code").limit(_MAX_CENTRES))
     centres = np.empty((0, dim))

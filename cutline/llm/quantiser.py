@@ -10,7 +10,8 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
-_BITS = 64
+from cutline.llm.hamming import WORD_BITS
+
 _ROTATION_ROUNDS = 30
 
 # Centring balances the bits but widens angles, without limit if the vectors all lie close together.
@@ -20,32 +21,36 @@ _MAX_CENTRE = 1 / 3
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Gives a unit vector the 64 signs of ``(vector - centre) @ projection``."""
+    """Gives a unit vector the signs of ``(vector - centre) @ projection``."""
 
     centre: np.ndarray
     projection: np.ndarray
 
     @classmethod
-    def fit(cls, vectors: pa.ListArray, seed: int = 0) -> Self:
-        """Learn the principal axes of a sample, and the rotation that suits their signs best."""
-        lengths = vectors.value_lengths().to_numpy()
+    def fit(cls, vectors: pa.ListArray, words: int = 1, seed: int = 0) -> Self:
+        """Learn the principal axes of a sample, and the rotation that suits their signs best.
+
+        A code has so many ``words`` of 64 bits. Shorter vectors are rotated into that many axes.
+        """
+        lengths, bits = vectors.value_lengths().to_numpy(), WORD_BITS * words
         units = unit_rows(vectors, np.bincount(lengths).argmax() if len(lengths) else 1)
         mean = units.sum(axis=0) / max(len(units), 1)
         centre = mean * _MAX_CENTRE / max(np.linalg.norm(mean), _MAX_CENTRE)
         centred = units - centre
-        axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_BITS:]
+        axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -bits:]
         reduced = centred @ axes
-        rotation = _orthonormal(np.random.default_rng(seed).normal(size=(axes.shape[1], _BITS)))
+        rotation = _orthonormal(np.random.default_rng(seed).normal(size=(axes.shape[1], bits)))
         for _ in range(_ROTATION_ROUNDS):
             signs = np.where(reduced @ rotation >= 0, 1.0, -1.0)
             # The old rotation settles the directions that a small sample leaves open.
             rotation = _orthonormal(reduced.T @ signs + rotation)
         return cls(centre, axes @ rotation)
 
-    def codes(self, vectors: pa.ListArray) -> pa.Array:
-        """Each vector's code as a long."""
+    def codes(self, vectors: pa.ListArray) -> pa.ListArray:
+        """Each vector's code as a list of longs."""
         signs = (unit_rows(vectors, len(self.centre)) - self.centre) @ self.projection >= 0
-        return pa.array(np.packbits(signs).view(np.int64))
+        codes = np.packbits(signs, axis=1).view(np.int64)
+        return pa.ListArray.from_arrays(np.arange(len(codes) + 1) * codes.shape[1], codes.ravel())
 
 
 def scaled_rows(vectors: pa.ListArray, dim: int) -> np.ndarray:

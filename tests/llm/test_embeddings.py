@@ -1,6 +1,7 @@
 """Groups of similar embeddings against comparing all pairs."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 
 from cutline.llm import embeddings
 from cutline.llm.embeddings import INDEX, embedding_groups
-from cutline.llm.hamming import MultiIndex
+from cutline.llm.hamming import TILE, MultiIndex
 from cutline.llm.quantiser import Quantiser
 from tests.llm.corpus import components_of, with_clashes
 from tests.support import assert_same_rows, frame
@@ -20,13 +21,13 @@ def units(matrix):
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def planted_pairs(dim, common):
+def planted_pairs(dim, common, lowest=0.977, highest=0.99):
     """Vectors that share a direction by ``common``, each with a partner close to the threshold."""
     dice = np.random.default_rng(dim)
     first = units(units(dice.normal(size=(500, dim))) + common * np.eye(dim)[0])
     aside = dice.normal(size=first.shape)
     aside = units(aside - first * (aside * first).sum(axis=1, keepdims=True))
-    cosines = dice.uniform(0.977, 0.99, (len(first), 1))
+    cosines = dice.uniform(lowest, highest, (len(first), 1))
     return np.vstack([first, 3 * (cosines * first + np.sqrt(1 - cosines**2) * aside)])
 
 
@@ -43,6 +44,7 @@ def one_crowd():
         pytest.param(planted_pairs(200, 1.5), INDEX, id="long and lopsided"),
         pytest.param(planted_pairs(6, 0), INDEX, id="short"),
         pytest.param(one_crowd(), MultiIndex(4, 7, slice_rows=80), id="a crowd in slices"),
+        pytest.param(one_crowd(), replace(INDEX, slice_rows=80), id="long codes in slices"),
     ],
 )
 def test_nearly_all_links_are_found_and_no_others(spark, matrix, index):
@@ -82,6 +84,28 @@ def test_links_within_tight_crowds_are_counted_and_only_those_of_their_rims_chec
     assert dealt[0] < 25 * len(rows)
 
 
+def table_matches(spark, matrix):
+    """The pairs of row numbers that the standard index fetches, before any distance is checked."""
+    vectors = pa.array(matrix.tolist())
+    codes = {"node": range(len(matrix)), "code": Quantiser.fit(vectors, INDEX.words).codes(vectors)}
+    tiles = INDEX.tiles(spark.createDataFrame(pa.table(codes)), len(matrix), lambda rows: rows)
+    dealt, pairs = tiles.toArrow(), []
+    for positions in dealt.select(TILE).to_pandas().groupby(list(TILE)).indices.values():
+        tile = dealt.take(positions)
+        for ends in INDEX.matches(tile, INDEX.bits):
+            pairs.append(tile["node"].to_numpy()[np.column_stack(ends)])
+    return np.vstack(pairs)
+
+
+@pytest.mark.parametrize("dim, common, by_chance", [(64, 0, 1e-5), (200, 1.5, 1e-3)])
+def test_the_index_finds_pairs_at_the_threshold_and_few_others(spark, dim, common, by_chance):
+    matrix = planted_pairs(dim, common, lowest=0.98, highest=0.98)
+    first, second = table_matches(spark, matrix).T
+    planted = abs(first - second) == len(matrix) // 2
+    assert planted.sum() >= 0.9 * (len(matrix) // 2)
+    assert (~planted).sum() <= by_chance * math.comb(len(matrix), 2)
+
+
 def test_odd_rows(spark):
     same = [1.0, 2.0, 3.0]
     unusable = [None, [], [0.0, -0.0, 0.0], *([x, 2.0, 3.0] for x in (None, math.nan, math.inf))]
@@ -106,7 +130,8 @@ def test_the_learned_rotation_balances_the_bits_and_loses_less_than_a_random_one
     matrix = units(dice.normal(size=(3000, 64)) * 0.9 ** np.arange(64) + 0.05)
     vectors = pa.array(matrix.tolist())
     quantiser = Quantiser.fit(vectors)
-    shares = np.unpackbits(quantiser.codes(vectors).to_numpy().view(np.uint8)).reshape(-1, 64)
+    codes = quantiser.codes(vectors).flatten().to_numpy()
+    shares = np.unpackbits(codes.view(np.uint8)).reshape(-1, 64)
     assert abs(shares.mean(axis=0) - 0.5).max() < 0.05
     centred, unlearned = matrix - quantiser.centre, np.linalg.qr(dice.normal(size=(64, 64))).Q
     assert abs(centred @ quantiser.projection).sum() > 1.02 * abs(centred @ unlearned).sum()
