@@ -76,7 +76,7 @@ def scan_licenses(
     with scratch_tables(files.sparkSession) as store:
         passages = scanned.select("file", F.explode("passages").alias("text"))
         passages = passages.withColumn("passage", F.md5("text"))
-        matches = store(match_templates(passages.drop("file").distinct(), templates, min_cosine))
+        matches = store(match_templates(passages, templates, min_cosine))
         best = F.min(F.struct((-F.col("overlap")).alias("rank"), "license", "cosine"))
         by_file = lookup(passages.drop("text"), matches, "passage").groupBy("file")
         stated = scanned.join(cut_lineage(by_file.agg(best.alias("own"))), "file", "left")
@@ -90,15 +90,18 @@ def scan_licenses(
 def match_templates(
     passages: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float
 ) -> DataFrame:
-    """Per unique ``passage`` whose ``text`` is near a template: ``license`` and ``cosine``.
+    """Per distinct ``passage`` whose ``text`` is near a template: ``license`` and ``cosine``.
 
     ``overlap`` is the length of the passage's vector along that template. A term weighs more the
     fewer licences use it, and one that none uses weighs as little as one that all do.
+
+    The passages are shuffled once, to drop their repeats. Their terms then stay where they are.
     """
     postings = _postings(passages.sparkSession, templates)
-    idf = F.broadcast(postings.select("term", "idf").distinct())
+    idf = F.broadcast(postings.select("term", "idf").coalesce(1).distinct())
     weight = F.col("tf") * F.coalesce(F.col("idf"), F.lit(1.0))
-    terms = _terms(passages, "passage").join(idf, "term", "left")
+    distinct = passages.select("passage", "text").dropDuplicates(["passage"])
+    terms = _terms(distinct, "passage").join(idf, "term", "left")
     vectors = _unit_vectors(terms, "passage", weight)
     against = postings.select("term", "template", "license", F.col("unit").alias("template_unit"))
     # Rounded, so that ties do not depend on the order in which terms are added.

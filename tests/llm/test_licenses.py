@@ -7,9 +7,9 @@ from collections import Counter
 import pytest
 
 from cutline.llm.license_texts import FULL_TEXTS, TEMPLATES
-from cutline.llm.licenses import match_templates, scan_licenses
+from cutline.llm.licenses import MIN_COSINE, match_templates, scan_licenses
 from tests.llm.corpus import assert_native, with_clashes
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of
 
 FILES = "doc_id long, path string, text string"
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -100,3 +100,12 @@ def test_cosines_equal_those_of_dense_vectors(spark):
     found = sorted(match_templates(passages, TEMPLATES, 0.5).collect())
     assert [(row.license, row.cosine) for row in found] == list(map(nearest, texts))
     assert [row.license for row in found] == list(FULL_TEXTS)
+
+
+def test_repeated_passages_are_scored_once_and_their_terms_are_not_shuffled(spark):
+    name, text = TEMPLATES[0]
+    passages = frame(spark, 3 * [("only", text)], "passage string, text string")
+    matches = match_templates(passages.union(passages), TEMPLATES, MIN_COSINE)
+    shuffles = [line for line in plan_of(matches).splitlines() if "hashpartitioning" in line]
+    assert len(shuffles) == 1 and "term" not in shuffles[0]
+    assert matches.select("passage", "license", "cosine").collect() == [("only", name, 1.0)]
