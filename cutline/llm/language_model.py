@@ -1,18 +1,18 @@
 """Training a trigram model on a whole corpus, and scoring texts with it.
 
-The model grows with the corpus and is never brought together. It is a folder of shards, each an
-Elias-Fano trie (:mod:`cutline.llm.trie`) that one task builds and others map into memory.
+The model grows with the corpus and is never brought together. It is a folder of shards of trigrams,
+bigrams and words (:mod:`cutline.llm.trie`), which one task builds and others map into memory.
 
-Texts stay where they are. A task takes them in blocks and sends their n-grams to the shards
-(:mod:`cutline.llm.mail`). In training a shard counts them. In scoring it answers with a sum per
-text, and the answers to a block are added up.
+In training, tasks count the trigrams of blocks of texts, and Spark groups the counts by shard. The
+counts of bigrams and words are then added up over all shards in the same way. In scoring, a block
+asks the shards about its distinct n-grams, and Spark groups the answers with the block's texts.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import chain, groupby
-from operator import attrgetter
+from itertools import groupby
 from typing import Self
 from urllib.parse import unquote
 from uuid import uuid4
@@ -23,22 +23,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cutline.functions.batches import piles
+from cutline.functions.batches import map_batches, piles
 from cutline.llm.columns import quoted, row_hash, text_bytes
-from cutline.llm.lexicon import MAX_WORDS, RARE, Lexicon, tokens_of
-from cutline.llm.mail import BLOCK_TOKENS, NOTE, Hop, Letter, block_numbers, deliver, write_letters
-from cutline.llm.parcels import Parcel, add_answers, answer, in_order, pack, summed
-from cutline.llm.trie import Shard, runs
+from cutline.llm.ngrams import PLACES, NGrams, runs, sums, tokens_of
+from cutline.llm.trie import (
+    BigramShard,
+    TrigramCounts,
+    TrigramShard,
+    WordShard,
+    estimate_discounts,
+    open_shard,
+    write_shard,
+)
 from cutline.sources.files import SharedPath
-from cutline.sources.workspace import releasing_shuffles, session_folder
+from cutline.sources.workspace import gather, releasing_shuffles, scratch_folder, session_folder
+
+# The tokens or n-grams that a task takes on at once.
+BLOCK_TOKENS = 2**20
 
-# The questions to a shard are answered by at least this many tasks.
-_READERS = 4
+# More tokens than this are shuffled in several waves, each freeing its disk space for the next.
+WAVE_TOKENS = 2**23
+_TRAINING_WAVES, _SCORING_WAVES = 2, 6
 
-# The compressed size of the parcels that a task answers together.
-_ANSWERED_BYTES = 2**20
+# The usual size of a word with its space. It only decides into how many parts the work is cut.
+_TOKEN_BYTES = 6
 
-_LEXICON_FILE = "lexicon.npz"
+_SUMMARY_FILE = "model.json"
+_TERMS = {"kept": pa.float32(), "freed": pa.float32(), "total": pa.float32(), "count": pa.int64()}
+_KEYS = "block long, length long, shard long"
+_QUESTIONS = f"{_KEYS}, first array<long>, second array<long>, third array<long>"
+_ANSWERS = f"{_KEYS}, kept array<float>, freed array<float>, total array<float>, count array<long>"
 _SCORES = (
     StructType()
     .add("n_tokens", "long")
@@ -47,55 +61,134 @@ _SCORES = (
     .add("score", "double")
 )
 
+type Batches = Iterable[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A lexicon, and the URI of the folder with the shards that go with it."""
+class Shards:
+    """The URI of a folder that has this many shards of each kind."""
 
-    lexicon: Lexicon
     folder: str
+    shards: int
+
+    def open[T](self, kind: type[T], number: int) -> T:
+        """One of the shards."""
+        return open_shard(kind, self._uri(kind, number))
 
-    def shard_uri(self, shard: int) -> str:
-        """Where a shard is stored."""
-        return f"{self.folder}/shard-{shard:08}.arrow"
+    def write(self, shard: tuple, number: int) -> None:
+        """Store one of the shards."""
+        write_shard(shard, self._uri(type(shard), number))
+
+    def _uri(self, kind: type, number: int) -> str:
+        return f"{self.folder}/{kind.__name__}-{number:08}.arrow"
+
+
+@dataclass(frozen=True)
+class LanguageModel(Shards):
+    """The shards, the numbers of ``tokens`` and ``distinct`` ones, and the bigrams' discounts."""
+
+    tokens: int
+    distinct: int
+    discounts: list[float]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Open the model that a finished training has left in this ``folder``."""
         home = SharedPath(spark, unquote(folder))
-        return cls(Lexicon.from_bytes((home / _LEXICON_FILE).read_bytes()), home.uri())
+        return cls(**json.loads((home / _SUMMARY_FILE).read_bytes()) | {"folder": home.uri()})
+
+    def answers(self, questions: Batches) -> Iterator[pa.RecordBatch]:
+        """For each row of n-grams, a row of their terms. Rows sorted by shard are fastest."""
+        for (length, number), parts in _groups(questions, "length", "shard"):
+            shard = self.open((WordShard, BigramShard, TrigramShard)[length - 1], number)
+            discounts = [] if length == 3 else [np.array(self.discounts)]
+            for rows in _in_blocks(parts):
+                terms = shard.terms([_flat(rows[place]) for place in PLACES[:length]], *discounts)
+                offsets = np.append(0, np.cumsum(rows["first"].value_lengths()))
+                answers = rows.select(["block", "length", "shard"])
+                for name, kind in _TERMS.items():
+                    column = pa.nulls(len(rows), pa.list_(kind))
+                    if name in terms:
+                        column = pa.ListArray.from_arrays(offsets, terms[name])
+                    answers = answers.append_column(name, column)
+                yield answers
+
+
+class Questions:
+    """The distinct words, bigrams and trigrams that decide how likely some trigrams are."""
+
+    def __init__(self, model: LanguageModel, trigrams: NGrams):
+        self.model = model
+        trigrams, self.trigram_of = trigrams.distinct()
+        bigrams, self.bigram_of = trigrams.shortened().distinct()
+        self.ngrams = {1: trigrams.unigrams(), 2: bigrams, 3: trigrams}
+
+    def rows(self, block: int) -> Iterator[pa.RecordBatch]:
+        """A row of n-grams per ``length`` and ``shard``."""
+        for length, ngrams in self.ngrams.items():
+            rows = ngrams.rows(self.model.shards)
+            keys = [np.full(len(rows), key, np.int64) for key in (block, length)]
+            unused = [pa.nulls(len(rows), rows["first"].type) for _ in PLACES[length:]]
+            names = ["block", "length", "shard", *PLACES]
+            yield pa.record_batch([*keys, *rows.columns, *unused], names=names)
+
+    def results(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per last word: whether it is known, and its log10 probability alone and in context."""
+        answers = answers.sort_by("shard")
+        count, total, freed = self._terms(answers, 1, "count", "total", "freed")
+        # Each token's count gains a half, as does the unseen.
+        alone = (count + 0.5) / (self.model.tokens + 0.5 * (self.model.distinct + 1))
+        previous, last = self.ngrams[2].ids
+        (kept,) = self._terms(answers, 2, "kept")
+        after_one = (kept + freed[previous] * alone[last]) / total[previous]
+        kept, freed = self._terms(answers, 3, "kept", "freed")
+        after_two = kept + freed * after_one[self.bigram_of]
+        words = self.ngrams[3].ids[2][self.trigram_of]
+        return (count > 0)[words], np.log10(alone)[words], np.log10(after_two)[self.trigram_of]
+
+    def _terms(self, answers: pa.Table, length: int, *names: str) -> Iterator[np.ndarray]:
+        rows = answers.filter(answers["length"].to_numpy() == length)
+        order, _ = self.ngrams[length].by_shard(self.model.shards)
+        for name in names:
+            by_shard = _flat(rows[name].combine_chunks())
+            terms = np.empty_like(by_shard)
+            terms[order] = by_shard
+            yield terms
 
 
 def train_language_model(
-    docs: DataFrame,
-    folder: str | None = None,
-    max_words: int = MAX_WORDS,
-    shard_tokens: int = 2**20,
+    docs: DataFrame, folder: str | None = None, *, shard_tokens: int = 2**20
 ) -> LanguageModel:
-    """Learn from every token of every ``text``. No n-gram is pruned.
+    """Learn from every token of every ``text``. No word is merged and no n-gram is pruned.
 
     The model goes to a new folder inside ``folder``, from where :meth:`LanguageModel.load` opens it
-    again, or else to a working folder that lasts as long as the Spark application. Either must be
-    mounted on the executors or be a store that PyArrow reaches. Words beyond the ``max_words`` most
-    frequent are predicted as one class, and within it by their counts.
+    again, or else to a working folder that lasts as long as the Spark application. Both must be
+    mounted on the executors or be stores that PyArrow reaches. A shard has the n-grams of about
+    ``shard_tokens`` tokens. All estimates are those of the whole corpus, however it is sharded.
 
     Repeated rows each count. A null text is empty, and so just an end. No other column is read.
     """
     spark, texts = docs.sparkSession, docs.select(text_bytes().alias("text"))
     name = session_folder(spark, "ngrams") if folder is None else f"{folder}/ngrams-{uuid4().hex}"
-    home = SharedPath(spark, name)
-    home.make_folder()
-    with releasing_shuffles(spark):
-        model = LanguageModel(Lexicon.count(texts, max_words, shard_tokens), home.uri())
-        first, *later = Hop.all_for(model.lexicon)
-        mail = write_letters(_in_fixed_order(texts), partial(_mail_counts, first))
-        for handle in [*(hop.relay_counts for hop in later), _merge_counts]:
-            mail = deliver(mail, handle, "address", "salt")
-        zero, nothing = F.lit(0), F.lit(pack(summed([])))
-        to_every_shard = spark.range(model.lexicon.shards).select(zero, zero, "id", zero, nothing)
-        deliver(mail.union(to_every_shard), partial(_build_shards, model), "address").count()
+    size = _rough_tokens(texts)
+    shards, waves = size // shard_tokens + 1, min(size // WAVE_TOKENS + 1, _TRAINING_WAVES)
+    with releasing_shuffles(spark), scratch_folder(spark, "trigrams") as scratch_name:
+        home, scratch = SharedPath(spark, name), SharedPath(spark, scratch_name)
+        home.make_folder()
+        scratch.make_folder()
+        final, drafts = Shards(home.uri(), shards), Shards(scratch.uri(), shards)
+
+        trigrams = map_batches(texts, partial(_trigram_rows, shards), _arrays(*PLACES, "n"))
+        _, _, trigram_discounts = _build(trigrams, TrigramCounts, drafts, waves)
+        bigrams = _per_shard(spark, shards, partial(_bigram_rows, drafts), *PLACES[:2], "n")
+        _, _, bigram_discounts = _build(bigrams, BigramShard, final, waves)
+        word_rows = partial(_word_rows, drafts, final)
+        words = _per_shard(spark, shards, word_rows, PLACES[0], *WordShard._fields[1:])
+        tokens, distinct, _ = _build(words, WordShard, final, waves=1)
+        _per_shard(spark, shards, partial(_discount, drafts, final, trigram_discounts)).count()
+    model = LanguageModel(final.folder, shards, tokens, distinct, bigram_discounts.tolist())
     if folder is not None:
-        (home / _LEXICON_FILE).write_bytes(model.lexicon.to_bytes())
+        (home / _SUMMARY_FILE).write_bytes(json.dumps(asdict(model)).encode())
     return model
 
 
@@ -107,118 +200,156 @@ def score_texts(
     ``score`` is the text's log10 probability, and ``base_score`` the same by single tokens' counts
     alone. ``n_tokens`` counts the words and the end, and ``n_known`` those seen in training.
 
+    ``docs`` is read once for its size and once per wave, so store it first if it is costly to make
+    or differs from read to read. Several waves run straight away, into a working table.
+
     Every row stays, whatever its id, and a null text is empty. A model that has seen nothing gives
     all texts the score 0. Columns that are not kept may have any name.
     """
-    kept = docs.select(*map(quoted, keep))
-    rows = docs.select(F.struct(*map(quoted, keep)).alias("kept"), text_bytes().alias("text"))
-    first, *later = Hop.all_for(model.lexicon)
-    mail = write_letters(_in_fixed_order(rows), partial(_mail_questions, first))
-    for hop in later:
-        mail = deliver(mail, partial(hop.relay_questions, _READERS), "address", "salt")
-    mail = deliver(mail, partial(_answer_questions, model), "address", "salt")
-    for hop in reversed(later):
-        mail = deliver(mail, hop.return_answers, "hop", "block")
-    schema = StructType([*kept.schema.toNullable(), *_SCORES])
-    return mail.groupBy("block").applyInArrow(_scores_of_block, schema)
-
-
-def _in_fixed_order(rows: DataFrame) -> DataFrame:
-    """Sorted so that a task that has to run again makes the same blocks, and so the same mail."""
-    return rows.sortWithinPartitions(*(row_hash(F.col(name)) for name in rows.columns))
-
-
-def _blocks(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The tokens of one block of whole texts after the other, and how many each text has."""
-    for pile in piles(map(tokens_of, texts), len, BLOCK_TOKENS):
-        yield np.concatenate(pile), np.array([len(tokens) for tokens in pile])
-
-
-def _mail_counts(hop: Hop, batches: Iterable[pa.RecordBatch]) -> Iterator[Letter]:
-    def counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys.sort()
-        starts, sizes = runs(keys)
-        return keys[starts], sizes.astype(np.min_scalar_type(sizes.max(initial=0)))
-
-    texts = (text.as_py() for batch in batches for text in batch["text"])
-    for block, (tokens, lengths) in zip(block_numbers(), _blocks(texts)):
-        ids = hop.lexicon.ids_of(tokens)
-        trigrams, words = hop.lexicon.trigrams_of(ids, lengths), tokens[ids == RARE]
-        yield from hop.cut(block, Parcel(*counted(trigrams), *counted(words)), readers=1)
-
-
-def _totals(groups: Iterable[Iterator[Letter]]) -> Iterator[tuple[Letter, Parcel]]:
-    """Each group's first letter, and the sum of all its counts."""
-    for letters in groups:
-        first = next(letters)
-        yield first, summed(map(Letter.parcel, chain([first], letters)))
-
-
-def _merge_counts(groups: Iterable[Iterator[Letter]]) -> Iterator[Letter]:
-    return (first._replace(content=pack(total)) for first, total in _totals(groups))
-
-
-def _build_shards(model: LanguageModel, groups: Iterable[Iterator[Letter]]) -> Iterator[Letter]:
-    for first, (trigrams, counts, *rare) in _totals(groups):
-        shard = Shard.build(trigrams, counts, model.lexicon.unigram, *rare)
-        shard.write(model.shard_uri(first.address))
-        yield first._replace(content=b"")
-
-
-def _mail_questions(hop: Hop, batches: Iterable[pa.RecordBatch]) -> Iterator[Letter]:
-    """Each block's questions, and as its note the result as far as the lexicon gives it."""
-    lexicon, numbers = hop.lexicon, block_numbers()
-    for batch in batches:
-        kept = pa.RecordBatch.from_struct_array(batch["kept"])
-        for tokens, lengths in _blocks(text.as_py() for text in batch["text"]):
-            block, ids = next(numbers), lexicon.ids_of(tokens)
-            rare, starts = ids == RARE, np.cumsum(lengths) - lengths
-            known = np.add.reduceat(~rare, starts, dtype=np.int64)
-            base = np.add.reduceat(np.where(rare, 0, lexicon.log_unigram[ids]), starts)
-            columns = [*kept[: len(lengths)].columns, lengths, known, base, np.zeros(len(lengths))]
-            so_far = pa.record_batch(columns, names=[*kept.schema.names, *_SCORES.names])
-            note = b"".join([so_far.schema.serialize(), so_far.serialize()])
-            yield Letter(hop.number, block, NOTE, block, note)
-            kept = kept[len(lengths) :]
-
-            texts = np.arange(len(lengths), dtype=np.min_scalar_type(len(lengths))).repeat(lengths)
-            whole = Parcel(lexicon.trigrams_of(ids, lengths), texts, tokens[rare], texts[rare])
-            yield from hop.cut(block, in_order(whole), _READERS)
-
-
-def _answer_questions(model: LanguageModel, groups: Iterable[Iterable[Letter]]) -> Iterator[Letter]:
-    for address, letters in groupby(chain.from_iterable(groups), attrgetter("address")):
-        if address == NOTE:
-            yield from letters
-            continue
-        shard = Shard.open(model.shard_uri(address))
-        for pile in piles(letters, lambda letter: len(letter.content), _ANSWERED_BYTES):
-            yield from _answer_together(model.lexicon, shard, pile)
-
-
-def _answer_together(lexicon: Lexicon, shard: Shard, letters: list[Letter]) -> Iterator[Letter]:
-    """Sorted into one list, the trigrams of many parcels share most of their way down the trie."""
-    parcels = [letter.parcel() for letter in letters]
-    trigrams = np.concatenate([parcel.trigrams for parcel in parcels])
-    order, scores = np.argsort(trigrams), np.empty(len(trigrams))
-    scores[order] = shard.log_probabilities(trigrams[order], lexicon.log_unigram)
-    ends = np.cumsum([len(parcel.trigrams) for parcel in parcels])
-    for letter, parcel, in_context in zip(letters, parcels, np.split(scores, ends)):
-        yield letter._replace(content=_sums_per_text(lexicon, shard, parcel, in_context))
-
-
-def _sums_per_text(lexicon: Lexicon, shard: Shard, parcel: Parcel, in_context: np.ndarray) -> bytes:
-    """What a parcel adds to its texts' ``n_known``, ``base_score`` and ``score``."""
-    counts = shard.counts_of(parcel.words)
-    base = np.log10(lexicon.base_probability(counts))
-    among_the_rare = base - lexicon.log_unigram[RARE]
-    score = np.append(parcel.trigram_tags, parcel.word_tags), np.append(in_context, among_the_rare)
-    return answer([(parcel.word_tags, counts > 0), (parcel.word_tags, base), score])
-
-
-def _scores_of_block(letters: pa.Table) -> pa.Table:
-    note, *answers = letters.sort_by("address")["content"].to_pylist()
-    so_far = pa.ipc.open_stream(note).read_all()
-    totals = [column.to_numpy().copy() for column in so_far.columns[-3:]]
-    add_answers(totals, answers)
-    return pa.table([*so_far.columns[:-3], *totals], names=so_far.column_names)
+    kept = {f"kept{at}": quoted(name) for at, name in enumerate(keep)}
+    rows = docs.select(*kept.values(), text_bytes()).toDF(*kept, "text")
+    schema = StructType([*rows.drop("text").schema.toNullable(), *_SCORES])
+    size = _rough_tokens(rows)
+    blocks, waves = size // BLOCK_TOKENS + 1, min(size // WAVE_TOKENS + 1, _SCORING_WAVES)
+    lot = F.xxhash64("text", *(row_hash(F.col(name)) for name in kept))
+    rows = rows.withColumn("block", F.pmod(lot, F.lit(blocks)))
+    # Where there are more blocks than shards, several tasks answer from each shard.
+    reader = F.floor(F.col("block") / (waves * model.shards))
+
+    def scored(wave: int) -> DataFrame:
+        texts = rows.where(F.col("block") % waves == wave).repartition("block").groupBy("block")
+        asked = texts.applyInArrow(lambda block: _ask(model, block), _QUESTIONS)
+        asked = asked.repartition("length", "shard", reader).sortWithinPartitions("length", "shard")
+        answered = texts.cogroup(map_batches(asked, model.answers, _ANSWERS).groupBy("block"))
+        return answered.applyInArrow(lambda block, answers: _score(model, block, answers), schema)
+
+    with releasing_shuffles(docs.sparkSession):
+        return gather(map(scored, range(waves))).toDF(*keep, *_SCORES.names)
+
+
+def _rough_tokens(texts: DataFrame) -> int:
+    return int(texts.agg(F.sum(F.length("text") / _TOKEN_BYTES + 1)).first()[0] or 0)
+
+
+def _arrays(*names: str) -> str:
+    return ", ".join(["shard long", *(f"{name} array<long>" for name in names)])
+
+
+def _flat(arrays: pa.ListArray) -> np.ndarray:
+    return arrays.flatten().to_numpy()
+
+
+def _groups(batches: Batches, *keys: str) -> Iterator[tuple[list[int], Batches]]:
+    """The runs of rows with equal keys, each in one or more parts."""
+
+    def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        starts = sorted({int(at) for key in keys for at in runs(batch[key].to_numpy())[0]})
+        return (batch[start:stop] for start, stop in zip(starts, [*starts[1:], len(batch)]))
+
+    every_part = (part for batch in batches for part in parts(batch))
+    return groupby(every_part, lambda part: [part[key][0].as_py() for key in keys])
+
+
+def _in_blocks(parts: Batches) -> Iterator[pa.RecordBatch]:
+    blocks = piles(parts, lambda part: len(part["first"].flatten()), BLOCK_TOKENS)
+    return (pa.concat_batches(block) if len(block) > 1 else block[0] for block in blocks)
+
+
+def _per_shard(
+    spark: SparkSession, shards: int, rows_of: Callable[[int], Batches], *arrays: str
+) -> DataFrame:
+    def per_task(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                yield from rows_of(number)
+
+    return map_batches(spark.range(0, shards, numPartitions=shards), per_task, _arrays(*arrays))
+
+
+def _build(counts: DataFrame, kind: type, home: Shards, waves: int) -> tuple[int, int, np.ndarray]:
+    """Add up rows of counts and store all shards of a kind, empty ones too.
+
+    Gives the sum of the first kind of count, the number of n-grams, and their discounts.
+    """
+    nothing = [F.array().cast("array<long>")] * (len(counts.columns) - 1)
+    counts = counts.union(counts.sparkSession.range(0, home.shards, 1, 1).select("id", *nothing))
+    schema, totals = "total long, ngrams long, n1 long, n2 long, n3 long, n4 long", 0
+    for wave in range(min(waves, home.shards)):
+        rows = counts.where(F.col("shard") % waves == wave)
+        rows = rows.repartition("shard").sortWithinPartitions("shard")
+        built = map_batches(rows, partial(_build_shards, kind, home), schema)
+        totals += np.array(built.groupBy().sum().collect()[0])
+    return int(totals[0]), int(totals[1]), estimate_discounts(totals[2:])
+
+
+def _build_shards(kind: type, home: Shards, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for (number,), parts in _groups(batches, "shard"):
+        ngrams, counts = _summed(parts)
+        home.write(kind.build(ngrams, *counts), number)
+        how_many = {f"n{times}": [np.count_nonzero(counts[0] == times)] for times in range(1, 5)}
+        yield pa.record_batch({"total": [counts[0].sum()], "ngrams": [len(counts[0])], **how_many})
+
+
+def _summed(parts: Batches) -> tuple[NGrams, list[np.ndarray]]:
+    """The distinct n-grams of any number of rows and their counts, taking in a block at a time."""
+    ngrams, counts = None, []
+    for rows in _in_blocks(parts):
+        length = sum(name in PLACES for name in rows.schema.names)
+        columns = [_flat(column) for column in rows.columns[1:]]
+        if ngrams is not None:
+            columns = list(map(np.append, [*ngrams.words[ngrams.ids], *counts], columns))
+        ngrams, positions = NGrams.of_hashes(columns[:length]).distinct()
+        counts = [sums(positions, column) for column in columns[length:]]
+    return ngrams, counts
+
+
+def _trigram_rows(shards: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    texts = (tokens_of(text.as_py()) for batch in batches for text in batch["text"])
+    for block in piles(texts, len, BLOCK_TOKENS):
+        trigrams, positions = NGrams.of_texts(block).distinct()
+        yield trigrams.rows(shards, n=np.bincount(positions))
+
+
+def _bigram_rows(drafts: Shards, number: int) -> Iterator[pa.RecordBatch]:
+    """A bigram counts once for each word that it follows, and no trigram is in two shards."""
+    bigrams, positions = drafts.open(TrigramCounts, number).trie.trigrams().shortened().distinct()
+    yield bigrams.rows(drafts.shards, n=np.bincount(positions))
+
+
+def _word_rows(drafts: Shards, final: Shards, number: int) -> Iterator[pa.RecordBatch]:
+    """What a shard of trigrams adds to its last words, and a shard of bigrams to its first."""
+
+    def rows(words: np.ndarray, ids: np.ndarray, **counts: np.ndarray) -> pa.RecordBatch:
+        used = np.flatnonzero(np.bincount(ids))
+        totals = dict.fromkeys(WordShard._fields[1:], np.zeros(len(used), np.int64))
+        totals |= {name: sums(ids, values)[used] for name, values in counts.items()}
+        return NGrams(words, used[None]).rows(final.shards, **totals)
+
+    trie, counts = drafts.open(TrigramCounts, number)
+    yield rows(trie.words, trie.successors.nodes()[1], counts=counts)
+    words, successors, n = final.open(BigramShard, number)
+    first = np.arange(len(words)).repeat(successors.family_sizes())
+    yield rows(words, first, total=n, once=n == 1, twice=n == 2, more=n > 2)
+
+
+def _discount(drafts: Shards, final: Shards, discounts: np.ndarray, number: int) -> Batches:
+    final.write(TrigramShard.of(drafts.open(TrigramCounts, number), discounts), number)
+    return [pa.record_batch({"shard": [number]})]
+
+
+def _questions(model: LanguageModel, block: pa.Table) -> tuple[Questions, np.ndarray]:
+    """A block's questions, which do not depend on the order of its texts, and their lengths."""
+    texts = [tokens_of(text.as_py()) for text in block["text"]]
+    return Questions(model, NGrams.of_texts(texts)), np.array([len(tokens) for tokens in texts])
+
+
+def _ask(model: LanguageModel, block: pa.Table) -> pa.Table:
+    questions, _ = _questions(model, block)
+    return pa.Table.from_batches(questions.rows(block["block"][0].as_py()))
+
+
+def _score(model: LanguageModel, block: pa.Table, answers: pa.Table) -> pa.Table:
+    questions, lengths = _questions(model, block)
+    starts, kept = np.cumsum(lengths) - lengths, block.drop_columns(["text", "block"])
+    totals = [np.add.reduceat(per_token, starts) for per_token in questions.results(answers)]
+    return pa.table([*kept.columns, lengths, *totals], names=[*kept.column_names, *_SCORES.names])

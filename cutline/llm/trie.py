@@ -1,13 +1,15 @@
-"""One shard of a trigram model, as an Elias-Fano trie in a file that is mapped into memory.
+"""The shards of a trigram model, as Elias-Fano tries in files that are mapped into memory.
 
-The trie follows Pibiri and Venturini (2017). Its three levels are the previous word, the word
-before that, and the predicted word. Where the second is :data:`ANY`, the path stands for a bigram.
-So a word's trigram and the bigram that it backs off to always lie in the same shard.
+The tries follow Pibiri and Venturini (2017). A shard's first level is the sorted hashes of its own
+words, whose positions are their ids in that shard. Each further word of an n-gram is one level.
 
 Within a level, the children of a node are sorted by word id, and each id is stored on top of the
 last value before that node's children. That makes the whole level one monotone sequence, as its
-pointers are. Probabilities and back-off weights are interpolated modified Kneser-Ney estimates,
-quantised to a byte each.
+pointers are.
+
+Together the shards give the terms of interpolated modified Kneser-Ney: what an n-gram has ``kept``
+after its discount, and what its context has ``freed`` for the shorter n-gram. For trigrams these
+are shares of the context's total, quantised to a byte each. Bigrams and words have exact counts.
 """
 
 import uuid
@@ -15,38 +17,17 @@ from collections.abc import Iterator
 from typing import NamedTuple, Self, get_type_hints
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 
 from cutline.llm.elias_fano import EliasFano
-
-ANY = 0
-
-# An n-gram is one number, which sorts in the order of the levels. Ids start on whole half-bytes.
-ID_BITS = 20
-_SHIFTS = 44, 24, 0
+from cutline.llm.ngrams import NGrams, runs
 
 # The discounts of counts of 1, 2 and more, where there is too little text to estimate them.
 _DEFAULT_DISCOUNTS = 0.75, 1.0, 1.5
 
 
-def join_ids(*levels: np.ndarray) -> np.ndarray:
-    """N-grams from the ids of their previous words, the words before those and their last words."""
-    previous, earlier, word = (ids.astype(np.uint64) << at for ids, at in zip(levels, _SHIFTS))
-    return previous | earlier | word
-
-
-def split_ids(ngrams: np.ndarray) -> list[np.ndarray]:
-    """The ids that :func:`join_ids` was given."""
-    return [(ngrams >> at & 2**ID_BITS - 1).astype(np.int32) for at in _SHIFTS]
-
-
-def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and lengths of the runs of equal values."""
-    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
-    return starts, np.diff(starts, append=len(values))
-
-
 class Quantised(NamedTuple):
     """Base-10 logarithms, each stored as the number of the nearest of 256 evenly spaced steps."""
 
@@ -76,15 +57,15 @@ class Level(NamedTuple):
         """From the nodes' word ids, and how many of them belong to each parent in turn."""
         pointers = np.append(0, np.cumsum(family_sizes, dtype=np.int64))
         padded = np.append(0, words).astype(np.int64)
-        last_ids = padded[pointers[1:]]
+        last_ids = padded[pointers[1:]] * (family_sizes > 0)
         padded[1:] += (np.cumsum(last_ids) - last_ids).repeat(family_sizes)
         return cls(EliasFano.of(pointers), EliasFano.of(padded))
 
     def children(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Each parent's child with that word, or -1. Equal neighbours are looked up once."""
         nodes = np.full(len(parents), -1)
-        asked = np.flatnonzero(parents >= 0)
-        distinct, repeats = runs(parents[asked] << ID_BITS | words[asked])
+        asked = np.flatnonzero((parents >= 0) & (words >= 0))
+        distinct, repeats = runs(parents[asked].astype(np.int64) << 32 | words[asked])
         parents, words = parents[asked[distinct]], words[asked[distinct]]
         families, sizes = runs(parents)
         start, stop = self.pointers.at(parents[families]), self.pointers.at(parents[families] + 1)
@@ -94,82 +75,153 @@ class Level(NamedTuple):
         nodes[asked] = np.maximum(found - 1, -1).repeat(repeats)
         return nodes
 
+    def family_sizes(self) -> np.ndarray:
+        """How many children each parent has."""
+        return np.diff(_unpacked(self.pointers))
+
+    def nodes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every node's parent and word."""
+        sizes, values = self.family_sizes(), _unpacked(self.words)
+        before = values[np.cumsum(sizes) - sizes]
+        return np.arange(len(sizes)).repeat(sizes), values[1:] - before.repeat(sizes)
 
-class Shard(NamedTuple):
-    """The n-grams after some previous words, and the counts of some rare words by their hashes."""
 
-    previous: Level
+class Trie(NamedTuple):
+    """Some trigrams: their words, their contexts of two words, and what follows those."""
+
+    words: np.ndarray
     contexts: Level
     successors: Level
+
+    @classmethod
+    def of(cls, trigrams: NGrams) -> Self:
+        """From sorted distinct trigrams."""
+        words, (first, second, third) = trigrams
+        starts, sizes = runs(first.astype(np.int64) << 32 | second)
+        contexts = Level.of(second[starts], np.bincount(first[starts], minlength=len(words)))
+        return cls(words, contexts, Level.of(third, sizes))
+
+    def trigrams(self) -> NGrams:
+        """The trigrams that :meth:`of` was given."""
+        (first, second), (contexts, third) = self.contexts.nodes(), self.successors.nodes()
+        return NGrams(self.words, np.stack([first[contexts], second[contexts], third]))
+
+
+class TrigramCounts(NamedTuple):
+    """All trigrams of some contexts, waiting for the discounts of the whole corpus."""
+
+    trie: Trie
+    counts: np.ndarray
+
+    @classmethod
+    def build(cls, trigrams: NGrams, counts: np.ndarray) -> Self:
+        """From sorted distinct trigrams."""
+        return cls(Trie.of(trigrams), _narrow(counts))
+
+
+class TrigramShard(NamedTuple):
+    """All trigrams of some contexts, with discounted probabilities and back-off weights."""
+
+    trie: Trie
     backoffs: Quantised
     probabilities: Quantised
-    rare_words: np.ndarray
-    rare_counts: np.ndarray
 
     @classmethod
-    def build(
-        cls,
-        trigrams: np.ndarray,
-        counts: np.ndarray,
-        unigram: np.ndarray,
-        rare_words: np.ndarray,
-        rare_counts: np.ndarray,
-    ) -> Self:
-        """From sorted distinct trigrams, and the ``unigram`` probability of every id."""
-        ngrams, probabilities, backoffs = _kneser_ney(trigrams, counts, unigram)
-        context_starts, context_sizes = runs(ngrams >> _SHIFTS[1])
-        previous, earlier, _ = split_ids(ngrams[context_starts])
-        starts, sizes = runs(previous)
-        return cls(
-            Level.of(previous[starts], np.array([len(starts)])),
-            Level.of(earlier, sizes),
-            Level.of(split_ids(ngrams)[2], context_sizes),
-            Quantised.of(backoffs[context_starts]),
-            Quantised.of(probabilities),
-            rare_words,
-            rare_counts.astype(np.min_scalar_type(rare_counts.max(initial=0))),
-        )
-
-    def log_probabilities(self, trigrams: np.ndarray, log_unigram: np.ndarray) -> np.ndarray:
-        """The log10 probability of each trigram's last word. Sorted trigrams are fastest."""
-        previous, earlier, words = split_ids(trigrams)
-        parents = self.previous.children(np.zeros(len(words), np.int64), previous)
-        result, pending = np.zeros(len(words)), np.arange(len(words))
-        for second in (earlier, np.full(len(words), ANY)):
-            contexts = self.contexts.children(parents[pending], second[pending])
-            nodes = self.successors.children(contexts, words[pending])
-            seen, backing_off = nodes >= 0, (nodes < 0) & (contexts >= 0)
-            result[pending[seen]] += self.probabilities.at(nodes[seen])
-            result[pending[backing_off]] += self.backoffs.at(contexts[backing_off])
-            pending = pending[~seen]
-        result[pending] += log_unigram[words[pending]]
-        return result
-
-    def counts_of(self, rare_words: np.ndarray) -> np.ndarray:
-        """The count of each rare word, given by its hash. It is 0 for an unknown one."""
-        if not len(self.rare_words):
-            return np.zeros(len(rare_words), np.int64)
-        at = np.minimum(self.rare_words.searchsorted(rare_words), len(self.rare_words) - 1)
-        return np.where(self.rare_words[at] == rare_words, self.rare_counts[at], 0).astype(np.int64)
-
-    def write(self, uri: str) -> None:
-        """Store the shard as an uncompressed Arrow file. It appears whole or not at all."""
-        arrays = [pa.ListArray.from_arrays([0, len(a)], a) for a in _arrays(self)]
-        batch = pa.record_batch(arrays, names=[str(number) for number in range(len(arrays))])
-        system, path = fs.FileSystem.from_uri(uri)
-        draft = f"{path}.draft-{uuid.uuid4().hex}"
-        with system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as file:
-            file.write(batch)
-        system.move(draft, path)
+    def of(cls, counted: TrigramCounts, discounts: np.ndarray) -> Self:
+        """From the counts, and the discounts of counts of 0, 1, 2 and more."""
+        sizes, taken = counted.trie.successors.family_sizes(), discounts[counted.counts.clip(0, 3)]
+        contexts = np.arange(len(sizes)).repeat(sizes)
+        totals = np.bincount(contexts, counted.counts)
+        backoffs = Quantised.of(np.bincount(contexts, taken) / totals)
+        return cls(counted.trie, backoffs, Quantised.of((counted.counts - taken) / totals[contexts]))
+
+    def terms(self, places: list[np.ndarray]) -> dict[str, np.ndarray]:
+        """Per trigram of hashes: the shares ``kept`` and ``freed``. An unseen context frees all."""
+        (_, (first, second, third)), positions = _numbered(self.trie.words, places).distinct()
+        contexts = self.trie.contexts.children(first, second)
+        nodes = self.trie.successors.children(contexts, third)
+        kept, freed = np.zeros(len(nodes), np.float32), np.ones(len(nodes), np.float32)
+        kept[nodes >= 0] = 10 ** self.probabilities.at(nodes[nodes >= 0])
+        freed[contexts >= 0] = 10 ** self.backoffs.at(contexts[contexts >= 0])
+        return {"kept": kept[positions], "freed": freed[positions]}
+
+
+class BigramShard(NamedTuple):
+    """Some bigrams, with how many different words each has ``followed`` in the whole corpus."""
+
+    words: np.ndarray
+    successors: Level
+    followed: np.ndarray
 
     @classmethod
-    def open(cls, uri: str) -> Self:
-        """Map the file into memory. From a store that is not mounted, it is fetched instead."""
-        system, path = fs.FileSystem.from_uri(uri)
-        mounted = isinstance(system, fs.LocalFileSystem)
-        with pa.memory_map(path) if mounted else system.open_input_file(path) as source:
-            batch = pa.ipc.open_file(source).get_batch(0)
-        return _assembled(cls, (column.values.to_numpy() for column in batch.columns))
+    def build(cls, bigrams: NGrams, followed: np.ndarray) -> Self:
+        """From sorted distinct bigrams."""
+        words, (first, second) = bigrams
+        successors = Level.of(second, np.bincount(first, minlength=len(words)))
+        return cls(words, successors, _narrow(followed))
+
+    def terms(self, places: list[np.ndarray], discounts: np.ndarray) -> dict[str, np.ndarray]:
+        """Per bigram of hashes: what it has ``kept`` of its count."""
+        (_, ids), positions = _numbered(self.words, places).distinct()
+        counts = _or_zero(self.followed, self.successors.children(*ids))
+        return {"kept": (counts - discounts[counts.clip(0, 3)]).astype(np.float32)[positions]}
+
+
+class WordShard(NamedTuple):
+    """Some words with their ``counts``, and the sums over all bigrams that start with them.
+
+    Those are the bigrams' ``total``, and how many of them count ``once``, ``twice`` and ``more``.
+    """
+
+    words: np.ndarray
+    counts: np.ndarray
+    total: np.ndarray
+    once: np.ndarray
+    twice: np.ndarray
+    more: np.ndarray
+
+    @classmethod
+    def build(cls, unigrams: NGrams, *counts: np.ndarray) -> Self:
+        """From sorted distinct words."""
+        return cls(unigrams.words, *map(_narrow, counts))
+
+    def terms(self, places: list[np.ndarray], discounts: np.ndarray) -> dict[str, np.ndarray]:
+        """Per hash: its ``count``, and as a context its ``total`` and what it has ``freed``."""
+        (ids,) = _numbered(self.words, places).ids
+        count, total, *kinds = (_or_zero(counts, ids) for counts in self[1:])
+        freed = sum(discount * bigrams for discount, bigrams in zip(discounts[1:], kinds))
+        freed, total = np.where(total > 0, [freed, total], 1).astype(np.float32)
+        return {"count": count, "total": total, "freed": freed}
+
+
+def estimate_discounts(how_many: np.ndarray) -> np.ndarray:
+    """Chen and Goodman's for counts of 0 to 3, from how many n-grams occur once to four times."""
+    if how_many.all():
+        singles, times = how_many[0] / (how_many[0] + 2 * how_many[1]), np.arange(1, 4)
+        estimates = times - (times + 1) * singles * how_many[1:] / how_many[:-1]
+        if (estimates > 0).all():
+            return np.append(0, estimates)
+    return np.append(0, _DEFAULT_DISCOUNTS)
+
+
+def write_shard(shard: tuple, uri: str) -> None:
+    """Store a shard as an uncompressed Arrow file. It appears whole or not at all."""
+    arrays = [pa.ListArray.from_arrays([0, len(a)], a) for a in _arrays(shard)]
+    batch = pa.record_batch(arrays, names=[str(number) for number in range(len(arrays))])
+    system, path = fs.FileSystem.from_uri(uri)
+    draft = f"{path}.draft-{uuid.uuid4().hex}"
+    with system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as file:
+        file.write(batch)
+    system.move(draft, path)
+
+
+def open_shard[T](kind: type[T], uri: str) -> T:
+    """Map a shard's file into memory. From a store that is not mounted, it is fetched instead."""
+    system, path = fs.FileSystem.from_uri(uri)
+    mounted = isinstance(system, fs.LocalFileSystem)
+    with pa.memory_map(path) if mounted else system.open_input_file(path) as source:
+        batch = pa.ipc.open_file(source).get_batch(0)
+    return _assembled(kind, (column.values.to_numpy() for column in batch.columns))
 
 
 def _arrays(part: tuple | np.ndarray) -> Iterator[np.ndarray]:
@@ -186,38 +238,23 @@ def _assembled(kind: type, arrays: Iterator[np.ndarray]) -> tuple | np.ndarray:
     return kind(*(_assembled(member, arrays) for member in get_type_hints(kind).values()))
 
 
-def _kneser_ney(
-    trigrams: np.ndarray, counts: np.ndarray, unigram: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """All bigrams and trigrams in order, their probabilities, and their contexts' back-offs."""
-    shortened = trigrams & ~np.uint64(2**ID_BITS - 1 << _SHIFTS[1])
-    # A bigram counts once for each word that it follows.
-    bigrams, bigram_of, followed = np.unique(shortened, return_inverse=True, return_counts=True)
-    lower = _interpolated(bigrams, followed, unigram[split_ids(bigrams)[2]])
-    higher = _interpolated(trigrams, counts, lower[0][bigram_of])
-    ngrams = np.concatenate([bigrams, trigrams])
-    order = np.argsort(ngrams, kind="stable")
-    return ngrams[order], *(np.concatenate(both)[order] for both in zip(lower, higher))
-
-
-def _interpolated(
-    ngrams: np.ndarray, counts: np.ndarray, shorter: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per n-gram: its probability, and the weight that its context gives the ``shorter`` one."""
-    discounts = _discounts(counts)[np.minimum(counts, 3) - 1]
-    starts, sizes = runs(ngrams >> _SHIFTS[1])
-    totals = np.add.reduceat(counts, starts)
-    backoffs = (np.add.reduceat(discounts, starts) / totals).repeat(sizes)
-    probabilities = (counts - discounts) / totals.repeat(sizes) + backoffs * shorter
-    return probabilities.astype(np.float32), backoffs.astype(np.float32)
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Chen and Goodman's estimates, from how many n-grams occur once to four times."""
-    how_many, times = np.bincount(np.minimum(counts, 5), minlength=6)[1:5], np.arange(1, 4)
-    if how_many.all():
-        singles = how_many[0] / (how_many[0] + 2 * how_many[1])
-        estimates = times - (times + 1) * singles * how_many[1:] / how_many[:-1]
-        if (estimates > 0).all():
-            return estimates
-    return np.array(_DEFAULT_DISCOUNTS)
+def _numbered(words: np.ndarray, places: list[np.ndarray]) -> NGrams:
+    """N-grams of hashes by the ids of a shard's words. Any other word is -1."""
+    index = pd.Index(words)
+    ids = np.stack([index.get_indexer(hashes).astype(np.int32) for hashes in places])
+    # One more word, so that -1 cannot be taken for the last id where n-grams are sorted.
+    return NGrams(np.append(words, 0), ids)
+
+
+def _unpacked(sequence: EliasFano) -> np.ndarray:
+    return sequence.at(np.arange(sequence.shape[0]))
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
+def _or_zero(counts: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    found = np.zeros(len(positions), np.int64)
+    found[positions >= 0] = counts[positions[positions >= 0]]
+    return found

@@ -11,11 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cutline.llm import language_model, mail
+from cutline.llm import language_model
 from cutline.llm.elias_fano import EliasFano
-from cutline.llm.language_model import LanguageModel, score_texts, train_language_model
-from cutline.llm.lexicon import RARE
-from cutline.llm.trie import Shard, join_ids
+from cutline.llm.language_model import LanguageModel, Questions, score_texts, train_language_model
+from cutline.llm.ngrams import NGrams
+from cutline.llm.ngrams import tokens_of as hashes_of
+from cutline.llm.trie import TrigramShard
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows
 
@@ -114,44 +115,63 @@ def test_scores_equal_the_plain_model_but_for_quantisation(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def sharded(spark):
-    """A model with a class of rare words, and with words too frequent for one shard."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(language_model, "BLOCK_TOKENS", 3000)
-        docs = documents(spark, TRAINING).repartition(3)
-        yield train_language_model(docs, max_words=800, shard_tokens=2000)
+    """A model with words too frequent for one shard."""
+    return train_language_model(documents(spark, TRAINING).repartition(3), shard_tokens=2000)
 
 
-def test_small_shards_blocks_and_lexicon_lose_no_count(spark, sharded):
-    assert len(sharded.lexicon.words) <= 800 < sharded.lexicon.distinct
-    assert sharded.lexicon.counts.max() > 3 * 2000
+def test_small_shards_and_blocks_lose_no_count(spark, monkeypatch, sharded):
+    assert (sharded.tokens, sharded.distinct) == (PLAIN.tokens, len(PLAIN.counts))
+    assert max(PLAIN.counts.values()) > 3 * 2000
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 3000)
     scored(spark, sharded)
 
 
-def test_more_shards_than_one_hop_reaches_give_the_same_scores(spark, monkeypatch, sharded):
+def test_counts_add_up_over_the_blocks_of_a_task(monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 3000)
+    batch = pa.record_batch({"text": [(text or "").encode() for _, text in TRAINING]})
+    rows = list(language_model._trigram_rows(1, [batch]))
+    _, (counts,) = language_model._summed(rows)
+    expected = Counter(trigram for _, text in TRAINING for trigram in trigrams_of(text))
+    assert len(rows) > 3 and sorted(counts) == sorted(expected.values())
+
+
+def test_each_of_over_a_million_rare_words_has_its_own_ngrams(spark):
+    texts = [" ".join(f"w{text}x{at}" for at in range(1000)) for text in range(1100)]
+    model = train_language_model(documents(spark, list(enumerate(texts))))
+    phrases = documents(spark, [(0, "w7x1 w7x2 w7x3"), (1, "w7x1 w8x2 w7x3")])
+    trained, swapped = sorted(score_texts(phrases, model).collect())
+    assert trained.base_score == pytest.approx(swapped.base_score)
+    assert trained.score > swapped.score + 5
+
+
+def test_trigrams_stay_apart_where_three_ids_do_not_fit_one_number():
+    ids = np.array([[2**20, 0, 2**21, 0], [5, 5, 5, 5], [7, 7, 7, 7]])
+    distinct, positions = NGrams(np.arange(2**22), ids).distinct()
+    assert distinct.ids[0].tolist() == [0, 2**20, 2**21] and positions.tolist() == [1, 0, 2, 0]
+
+
+def test_many_blocks_and_waves_give_the_same_scores(spark, monkeypatch, sharded):
     direct = {row.doc_id: row.score for row in scored(spark, sharded)}
-    monkeypatch.setattr(mail, "FAN_OUT", 4)
-    monkeypatch.setattr(mail, "BLOCK_TOKENS", 500)
-    assert len(mail.Hop.all_for(sharded.lexicon)) == 3
-    relayed = train_language_model(documents(spark, TRAINING), max_words=800, shard_tokens=2000)
-    assert {row.doc_id: row.score for row in scored(spark, relayed)} == pytest.approx(direct)
+    monkeypatch.setattr(language_model, "WAVE_TOKENS", 30_000)
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 500)
+    in_waves = train_language_model(documents(spark, TRAINING), shard_tokens=2000)
+    assert {row.doc_id: row.score for row in scored(spark, in_waves)} == pytest.approx(direct)
 
 
 def test_the_probabilities_after_any_two_words_add_up_to_one(sharded):
-    lexicon = sharded.lexicon
-    words = np.arange(RARE, len(lexicon.counts))
-    for previous, earlier in [(2, 2), (2, 500), (RARE, 3), (40, 2), (400, 300)]:
-        trigrams = join_ids(np.full_like(words, previous), np.full_like(words, earlier), words)
-        (number,) = set(lexicon.shards_of_trigrams(trigrams))
-        shard = Shard.open(sharded.shard_uri(number))
-        total = (10 ** shard.log_probabilities(trigrams, lexicon.log_unigram)).sum()
-        assert total == pytest.approx(1, abs=0.02)
+    words = hashes_of(b" ".join([*PLAIN.counts, b"unseen"]))
+    for context in [b"w1 w1", b"w500 w1", b"w2 unseen", b"w1 w40", b"w300 w400"]:
+        before = [np.full_like(words, word) for word in hashes_of(context)[:2]]
+        questions = Questions(sharded, NGrams.of_hashes([*before, words]))
+        *_, scores = questions.results(pa.Table.from_batches(sharded.answers(questions.rows(0))))
+        assert (10**scores).sum() == pytest.approx(1, abs=0.02)
 
 
 def test_a_shard_is_mapped_and_not_read(sharded):
     before = pa.total_allocated_bytes()
-    shard = Shard.open(sharded.shard_uri(0))
+    shard = sharded.open(TrigramShard, 0)
     assert pa.total_allocated_bytes() == before and not shard.probabilities.codes.flags.owndata
-    assert len(list(Path(sharded.folder.removeprefix("file:")).iterdir())) == sharded.lexicon.shards
+    assert len(list(Path(sharded.folder.removeprefix("file:")).iterdir())) == 3 * sharded.shards
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
