@@ -178,3 +178,10 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark):
     model = train_language_model(documents(spark, []))
     assert score_texts(documents(spark, [(1, "two words")]), model).collect() == [(1, 3, 0, 0, 0)]
     assert score_texts(documents(spark, []), model).collect() == []
+
+
+def test_many_shards_score_like_the_plain_model_but_for_quantisation(spark, sharded):
+    texts = dict(TRAINING + HELD_OUT)
+    for row in scored(spark, sharded):
+        exact = sum(math.log10(PLAIN.probability(one)) for one in trigrams_of(texts[row.doc_id]))
+        assert row.score == pytest.approx(exact, abs=0.012 * row.n_tokens)
