@@ -18,7 +18,7 @@ from cutline.llm.ngrams import NGrams
 from cutline.llm.ngrams import tokens_of as hashes_of
 from cutline.llm.trie import TrigramShard
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -185,3 +185,10 @@ def test_many_shards_score_like_the_plain_model_but_for_quantisation(spark, shar
     for row in scored(spark, sharded):
         exact = sum(math.log10(PLAIN.probability(one)) for one in trigrams_of(texts[row.doc_id]))
         assert row.score == pytest.approx(exact, abs=0.012 * row.n_tokens)
+
+
+def test_spark_groups_typed_ngrams_by_shard_and_their_answers_by_block(spark, sharded):
+    plan = plan_of(score_texts(documents(spark, HELD_OUT), sharded))
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert any("shard" in line for line in shuffles)
+    assert "FlatMapCoGroupsInArrow" in plan and "third" in plan
