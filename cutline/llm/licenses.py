@@ -7,9 +7,7 @@ Texts are read once and never shuffled. A passage is scored once however many fi
 ancestors are looked up once per folder rather than per file.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,8 +22,8 @@ MIN_COSINE = 0.7
 # The most characters in all templates together. Their terms are sent to every task.
 MAX_TEMPLATE_CHARS = 2**23
 
-# Only a passage with one of these in it is worth comparing.
-_CUES = "licen", "copyright", "rights reserved", "public domain", "creative commons", "cc by", "gpl"
+# Terms' shares of a template are rounded up to powers of this, so that there are few of them.
+_SHARE_STEP = 1.25
 
 # Such as LICENSE, LICENSE-APACHE-2.0, Licence.md and COPYING.LESSER, but not license.py.
 _LICENSE_FILE = (
@@ -50,8 +48,8 @@ def scan_licenses(
     """Per row of ``doc_id``, ``path`` and ``text``: the ``license`` that applies, and why.
 
     ``templates`` are pairs of a licence and a text. Compared with them are the whole of a licence
-    file, any other file's leading comments, and every line anywhere in a text that speaks of
-    licences. Of the passages that reach ``min_cosine``, the one that matches the most text decides.
+    file, any other file's leading comments, and every line anywhere in a text that could reach
+    ``min_cosine``. Of the passages that do, the one that matches the most text decides.
 
     The result has ``doc_id``, ``path``, ``license``, ``cosine``, ``origin`` and ``stated_in``, the
     path of the file that states it. ``origin`` is ``license file``, ``notice`` or ``inherited``.
@@ -63,13 +61,15 @@ def scan_licenses(
     """
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     is_license_file = F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE).eqNullSafe(True)
+    promising = _promising_lines(_postings(files.sparkSession, templates), min_cosine)
+    lowered = files.select("doc_id", "path", F.lower(or_empty("text")).alias("text"))
     scanned = cut_lineage(
-        files.select(
+        lowered.withColumn("lines", _lines(F.col("text"))).select(
             "doc_id",
             "path",
             F.coalesce(_folder(steps, F.size(steps) - 1), F.lit(_NOWHERE)).alias("folder"),
             is_license_file.alias("is_license_file"),
-            _passages(or_empty("text"), is_license_file).alias("passages"),
+            _passages(F.col("text"), is_license_file, promising).alias("passages"),
             F.monotonically_increasing_id().alias("file"),
         )
     )
@@ -119,32 +119,56 @@ def match_templates(
     )
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """The distinct lower-cased parts of a text that may state a licence."""
+def _passages(text: Column, is_license_file: Column, lines: Column) -> Column:
+    """The distinct parts of a text to compare: these lines, and its header or licence text."""
+    whole_and_paragraphs = F.array_append(F.split(text, r"\n\s*\n"), text)
+    header = F.array(F.regexp_extract(text, _HEADER, 0))
+    blocks = F.when(is_license_file, whole_and_paragraphs).otherwise(header)
+    return F.array_remove(F.array_union(blocks, lines), "")
 
-    def has_cue(passage: Column) -> Column:
-        return reduce(operator.or_, (passage.contains(cue) for cue in _CUES))
 
-    def of_lower_case(lower: Column) -> Column:
-        whole_and_paragraphs = F.array_append(F.split(lower, r"\n\s*\n"), lower)
-        header = F.array(F.regexp_extract(lower, _HEADER, 0))
-        blocks = F.when(is_license_file, whole_and_paragraphs).otherwise(header)
-        cued = F.filter(F.concat(blocks, F.split(lower, "\n")), has_cue)
-        return F.when(has_cue(lower), F.array_distinct(cued))
+def _lines(text: Column) -> Column:
+    """Each line's ``text`` and ``terms``."""
+    return F.transform(
+        F.split(text, "\n"),
+        lambda line: F.struct(line.alias("text"), _terms_of(line).alias("terms")),
+    )
 
-    return let(F.lower(text), of_lower_case)
 
+def _promising_lines(postings: DataFrame, min_cosine: float) -> Column:
+    """The texts of the ``lines`` whose terms do not rule out ``min_cosine``.
 
-def _terms(texts: DataFrame, *keys: str) -> DataFrame:
-    """Per text and ``term``: its frequency ``tf``, on a logarithmic scale."""
+    A term's share of a template is the square of its part in the unit vector. By Cauchy-Schwarz, a
+    squared cosine is at most the sum of the shares of the terms in common, and so at most the sum
+    of the largest share that each of the line's terms has in any template.
+    """
+    power = F.ceil(F.log(_SHARE_STEP, F.max("unit") ** 2)).alias("power")
+    tiers = postings.groupBy("term").agg(power).groupBy("power").agg(F.collect_list("term"))
+    # As SQL, all terms reach the JVM in one call. No term has a character that needs escaping.
+    lists = {power: ", ".join(f"'{term}'" for term in terms) for power, terms in tiers.collect()}
+    if not lists:
+        return F.array().cast("array<string>")
+    shares = " ".join(f"WHEN term IN ({lists[at]}) THEN {_SHARE_STEP**at}D" for at in sorted(lists))
+    known = f"array_distinct(filter(line.terms, term -> term IN ({', '.join(lists.values())})))"
+    bound = f"sqrt(aggregate({known}, 0D, (total, term) -> total + CASE {shares} END))"
+    # The margin covers the rounding of cosines.
+    return F.expr(f"filter(lines, line -> {bound} >= {min_cosine - 1e-8}D).text")
+
+
+def _terms_of(lower: Column) -> Column:
+    """All terms of a lower-cased text, with their repeats."""
 
     def with_pairs(words: Column) -> Column:
         pairs = F.transform(words, lambda one, at: F.concat(one, F.lit(" "), F.get(words, at + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    one_spelling = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    terms = let(F.regexp_extract_all(one_spelling, F.lit(_WORD), 0), with_pairs)
-    occurrences = texts.select(*keys, F.explode(terms).alias("term"))
+    one_spelling = F.replace(lower, F.lit("licence"), F.lit("license"))
+    return let(F.regexp_extract_all(one_spelling, F.lit(_WORD), 0), with_pairs)
+
+
+def _terms(texts: DataFrame, *keys: str) -> DataFrame:
+    """Per text and ``term``: its frequency ``tf``, on a logarithmic scale."""
+    occurrences = texts.select(*keys, F.explode(_terms_of(F.lower("text"))).alias("term"))
     return occurrences.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 

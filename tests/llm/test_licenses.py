@@ -68,6 +68,29 @@ def test_a_licence_at_the_top_reaches_every_file_with_a_path(spark):
     scan(spark, [top, *below, (None, "", None, None, None)])
 
 
+def test_a_notice_needs_nothing_but_the_terms_of_a_template(spark):
+    tree = [
+        ("LICENSE", FULL_TEXTS["MIT"], "MIT", "license file", "LICENSE"),
+        ("line", "Some text.\nReleased under the CC-BY-SA 4.0", "CC-BY-SA-4.0", "notice", "line"),
+        ("header", "# CC\n# BY\n# NC\n# 4.0\nprint(1)", "CC-BY-NC-4.0", "notice", "header"),
+        ("a/LICENSE", "CC-BY-NC 4.0", "CC-BY-NC-4.0", "license file", "a/LICENSE"),
+        ("a/x", "", "CC-BY-NC-4.0", "inherited", "a/LICENSE"),
+    ]
+    scan(spark, tree)
+
+
+def test_every_line_that_matches_an_own_template_is_found(spark):
+    templates = [("Friends", "Share freely among friends, never sell"), ("Home", "Nur für daheim")]
+    words = "so share freely among friends never sell nur für daheim".split()
+    lines = list(enumerate(" ".join(words[a:b]) for b in range(11) for a in range(b)))
+    matches = match_templates(frame(spark, lines, "passage long, text string"), templates, 0.5)
+    files = frame(spark, [(at, f"f{at}", f"first\n{line}") for at, line in lines], FILES)
+    found = scan_licenses(files, templates, 0.5).select("doc_id", "license", "cosine").dropna()
+    expected = matches.drop("overlap").collect()
+    assert 0 < len(expected) < len(lines)
+    assert_same_rows(found.collect(), expected)
+
+
 def test_no_files(spark):
     scan(spark, [])
 
