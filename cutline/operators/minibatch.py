@@ -30,8 +30,8 @@ _BATCHES_PER_BLOCK = 256
 _SMALLEST_BATCH = 8
 _PASSES_IN_PLACE = 6
 
-# The feature values in the batch on which the boundary is turned.
-_TURNING_CELLS = 2**17
+# The feature values in the batch on which the boundary is turned, by default.
+TURNING_CELLS = 2**17
 
 # Rows have unit length and no preferred direction, so one rate suits every table.
 _LEARNING_RATE = 4.0
@@ -45,7 +45,12 @@ class _Outcome(NamedTuple):
 
 
 def fit_minibatch(
-    samples: DataFrame, dim: int, tol: float = CLASSIFIER.tol, max_passes: int = 50, seed: int = 0
+    samples: DataFrame,
+    dim: int,
+    tol: float = CLASSIFIER.tol,
+    max_passes: int = 50,
+    seed: int = 0,
+    turning_cells: int = TURNING_CELLS,
 ) -> DataFrame:
     """Train on finite samples until the error is at most ``tol``. Gives a models table of one row.
 
@@ -53,13 +58,17 @@ def fit_minibatch(
     and ``passes``. If a few passes over the rows as they lie fall short, the boundary is turned on
     one random batch. If that falls short too, the rows are shuffled, so that every partition holds
     all kinds of them, and given ``max_passes`` anew. Raises ``NoSamplesError`` without samples.
+
+    ``turning_cells`` bounds the feature values in that batch: at most ``turning_cells // dim``
+    rows, but at least one, are collected into the calling process. They only propose a boundary,
+    whose error is then measured on all rows.
     """
     rows = samples.select("features", "label")
     with SampleBlocks(rows, dim) as blocks:
         blocks.require_rows()
         tries = [_train(blocks, tol, min(_PASSES_IN_PLACE, max_passes), seed)]
         if tries[-1].mse > tol and dim > 1:
-            tries.append(_turn(rows, blocks, seed))
+            tries.append(_turn(rows, blocks, turning_cells, seed))
     if tries[-1].mse > tol:
         with SampleBlocks(rows.hint("rebalance"), dim) as blocks:
             tries.append(_train(blocks, tol, max_passes, seed))
@@ -91,9 +100,9 @@ def _train(blocks: SampleBlocks, tol: float, max_passes: int, seed: int) -> _Out
     return _Outcome(blocks.n, best_mse, best_weights, passes)
 
 
-def _turn(rows: DataFrame, blocks: SampleBlocks, seed: int) -> _Outcome:
+def _turn(rows: DataFrame, blocks: SampleBlocks, cells: int, seed: int) -> _Outcome:
     """The best boundary for a batch of bounded size, and its error on all rows."""
-    size = max(_TURNING_CELLS // blocks.dim, 1)
+    size = max(cells // blocks.dim, 1)
     batch = rows.dropna().orderBy(F.rand(seed)).limit(size).toArrow()
     features = matrices.to_matrix(batch["features"].combine_chunks(), blocks.dim)
     weights = best_boundary(features, batch["label"].to_numpy(), np.random.default_rng(seed))

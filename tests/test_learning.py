@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cutline import NoSamplesError, read_models
-from cutline.operators import logistic
+from cutline.operators import logistic, minibatch
 from cutline.operators.logistic import fit_logistic
 from cutline.operators.minibatch import fit_minibatch
 from cutline.plans import inputs_sql, learning
@@ -194,6 +194,19 @@ def test_minibatches_give_up_with_their_best_weights(spark):
     assert not model.converged and model.mse == by_hand.error(EXCLUSIVE_OR, model.weights) <= 0.5
 
 
+def test_the_turning_batch_has_the_given_size_and_the_error_covers_all_rows(spark, monkeypatch):
+    shapes, best_boundary, rows = [], minibatch.best_boundary, nearly_separable()
+
+    def recorded(features, *others):
+        shapes.append(features.shape)
+        return best_boundary(features, *others)
+
+    monkeypatch.setattr(minibatch, "best_boundary", recorded)
+    model = fit_minibatch(labelled(spark, rows), 3, tol=0, max_passes=1, turning_cells=300).first()
+    assert shapes == [(3, 100)]
+    assert (model.n, model.mse) == (len(rows), by_hand.error(rows, model.weights))
+
+
 def test_wide_classifier_beats_the_nearest_mean(spark, medium_tables):
     sql = f"SELECT DISTINCT * FROM wide_samples WHERE {inputs_sql.finite('features', 128)}"
     vectors = run_sql(medium_tables, sql).to_pylist()
