@@ -12,6 +12,9 @@ import numpy as np
 _EVERY_BYTE = np.uint64(0x0101010101010101)
 _BYTE_TOPS = np.uint64(0x8080808080808080)
 
+# With this many bits to find per word of a bit vector, it is faster to list all of its bits.
+_DENSE = 2
+
 # At 8 * byte + n: the position of the byte's set bit number n.
 _BIT_IN_BYTE = np.argsort(
     1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"),
@@ -51,8 +54,12 @@ class EliasFano(NamedTuple):
 
     def at(self, positions: np.ndarray) -> np.ndarray:
         """The values at these positions."""
-        high = self._select(positions, self.ones, flipped=False) - positions
-        return high << self.shape[1] | self._low(positions)
+        values = self._select(positions, self.ones, flipped=False)
+        values -= positions
+        if self.shape[1]:
+            values <<= self.shape[1]
+            values |= self._low(positions)
+        return values
 
     def find(self, values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """Each value's first position from ``start`` up to ``stop``, or -1.
@@ -62,19 +69,20 @@ class EliasFano(NamedTuple):
         """
         _, low_bits, highest = self.shape
         high, low = np.minimum(values >> low_bits, highest + 1), values & (1 << low_bits) - 1
-        before = self._select(np.maximum(high - 1, 0), self.zeros, flipped=True) - (high - 1)
-        start = np.maximum(start, np.where(high > 0, before, 0))
-        stop = np.minimum(stop, self._select(high, self.zeros, flipped=True) - high)
+        around = np.stack([np.maximum(high - 1, 0), high])
+        before, through = self._select(around, self.zeros, flipped=True) - around
+        start, stop = np.maximum(start, before * (high > 0)), np.minimum(stop, through)
 
+        # The longest searches come first, so that each step works on a prefix of the arrays.
         searching = np.flatnonzero(stop - start > 1)
+        steps = np.frexp(stop[searching] - start[searching] - 1)[1].astype(np.int8)
+        searching = searching[np.argsort(-steps, kind="stable")]
         first, last, wanted = start[searching], stop[searching] - 1, low[searching]
-        while len(searching):
-            middle = (first + last) >> 1
-            too_low = self._low(middle) < wanted
-            first, last = np.where(too_low, middle + 1, first), np.where(too_low, last, middle)
-            start[searching] = first
-            going = np.flatnonzero(first < last)
-            searching, first, last, wanted = (a[going] for a in (searching, first, last, wanted))
+        for step in reversed(range(steps.max(initial=0))):
+            going = slice(np.count_nonzero(steps > step))
+            probe = np.minimum(first[going] + (2**step - 1), last[going])
+            first[going] += (self._low(probe) < wanted[going]) * 2**step
+        start[searching] = first
         inside = start < stop
         return np.where(inside & (self._low(start * inside) == low), start, -1)
 
@@ -86,6 +94,9 @@ class EliasFano(NamedTuple):
 
     def _select(self, numbers: np.ndarray, counts: np.ndarray, flipped: bool) -> np.ndarray:
         """The positions of the set bits with these numbers, or of the clear ones if ``flipped``."""
+        if numbers.size >= _DENSE * len(self.highs):
+            in_bytes = (~self.highs if flipped else self.highs).view(np.uint8)
+            return np.flatnonzero(np.unpackbits(in_bytes, bitorder="little").view(bool))[numbers]
         numbers = numbers.astype(np.int32)
         index = counts.searchsorted(numbers, "right") - 1
         words = ~self.highs[index] if flipped else self.highs[index]

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from cutline.functions.batches import map_batches, piles
 from cutline.llm.columns import quoted, row_hash, text_bytes
-from cutline.llm.ngrams import PLACES, NGrams, runs, sums, tokens_of
+from cutline.llm.ngrams import PLACES, NGrams, by_shard, ranked, runs, sums
 from cutline.llm.trie import (
     BigramShard,
     TrigramCounts,
@@ -33,6 +33,7 @@ from cutline.llm.trie import (
     WordShard,
     estimate_discounts,
     open_shard,
+    pair_terms,
     write_shard,
 )
 from cutline.sources.files import SharedPath
@@ -49,10 +50,15 @@ _TRAINING_WAVES, _SCORING_WAVES = 2, 6
 _TOKEN_BYTES = 6
 
 _SUMMARY_FILE = "model.json"
-_TERMS = {"kept": pa.float32(), "freed": pa.float32(), "total": pa.float32(), "count": pa.int64()}
+_ASKED = dict.fromkeys(PLACES, pa.int64()) | {"sizes": pa.int32()}
+_TERMS = dict.fromkeys(["kept", "pair_kept", "freed", "total"], pa.float32())
+_TERMS |= {"count": pa.int64()}
 _KEYS = "block long, length long, shard long"
-_QUESTIONS = f"{_KEYS}, first array<long>, second array<long>, third array<long>"
-_ANSWERS = f"{_KEYS}, kept array<float>, freed array<float>, total array<float>, count array<long>"
+_QUESTIONS = f"{_KEYS}, first array<long>, second array<long>, third array<long>, sizes array<int>"
+_ANSWERS = (
+    f"{_KEYS}, kept array<float>, pair_kept array<float>, freed array<float>, "
+    "total array<float>, count array<long>"
+)
 _SCORES = (
     StructType()
     .add("n_tokens", "long")
@@ -100,59 +106,79 @@ class LanguageModel(Shards):
     def answers(self, questions: Batches) -> Iterator[pa.RecordBatch]:
         """For each row of n-grams, a row of their terms. Rows sorted by shard are fastest."""
         for (length, number), parts in _groups(questions, "length", "shard"):
-            shard = self.open((WordShard, BigramShard, TrigramShard)[length - 1], number)
-            discounts = [] if length == 3 else [np.array(self.discounts)]
-            for rows in _in_blocks(parts):
-                terms = shard.terms([_flat(rows[place]) for place in PLACES[:length]], *discounts)
-                offsets = np.append(0, np.cumsum(rows["first"].value_lengths()))
+            if length == 1:
+                asked, terms_of = ["first"], self.open(WordShard, number).terms
+            else:
+                shards = self.open(TrigramShard, number), self.open(BigramShard, number)
+                asked, terms_of = _ASKED, partial(pair_terms, *shards)
+            for rows in _in_blocks(parts, PLACES[length - 1]):
+                terms = terms_of([_flat(rows[name]) for name in asked], np.array(self.discounts))
                 answers = rows.select(["block", "length", "shard"])
                 for name, kind in _TERMS.items():
                     column = pa.nulls(len(rows), pa.list_(kind))
                     if name in terms:
+                        sizes = rows["third" if name == "kept" else "first"].value_lengths()
+                        offsets = np.append(0, np.cumsum(sizes))
                         column = pa.ListArray.from_arrays(offsets, terms[name])
                     answers = answers.append_column(name, column)
                 yield answers
 
 
 class Questions:
-    """The distinct words, bigrams and trigrams that decide how likely some trigrams are."""
+    """The distinct words, pairs and trigrams that decide how likely some trigrams are.
+
+    A pair is asked about once, both as a bigram and as a context, and brings its third words along.
+    """
 
     def __init__(self, model: LanguageModel, trigrams: NGrams):
-        self.model = model
-        trigrams, self.trigram_of = trigrams.distinct()
-        bigrams, self.bigram_of = trigrams.shortened().distinct()
-        self.ngrams = {1: trigrams.unigrams(), 2: bigrams, 3: trigrams}
+        self.model, self.words = model, trigrams.unigrams()
+        self.pairs, context_of, self.bigram_of = trigrams.pairs()
+        self.contexts, self.third, self.trigram_of = ranked(context_of, trigrams.ids[2])
+        self.word_shards = self.words.shard_numbers(model.shards)
+        self.pair_shards = self.pairs.shard_numbers(model.shards)
 
     def rows(self, block: int) -> Iterator[pa.RecordBatch]:
-        """A row of n-grams per ``length`` and ``shard``."""
-        for length, ngrams in self.ngrams.items():
-            rows = ngrams.rows(self.model.shards)
+        """Per ``shard``, a row of words (``length`` 1) and one of pairs with their third words."""
+        words, (first, second) = self.pairs
+        sizes = np.bincount(self.contexts, minlength=len(first)).astype(np.int32)
+        pairs = by_shard(self.pair_shards, first=words[first], second=words[second], sizes=sizes)
+        order = np.argsort(self.pair_shards[self.contexts], kind="stable")
+        offsets = np.append(0, np.cumsum(_flat(pairs["sizes"])))[pairs["sizes"].offsets]
+        third = pa.ListArray.from_arrays(offsets, words[self.third[order]])
+        asked = {1: by_shard(self.word_shards, first=words), 3: pairs.append_column("third", third)}
+        for length, rows in asked.items():
             keys = [np.full(len(rows), key, np.int64) for key in (block, length)]
-            unused = [pa.nulls(len(rows), rows["first"].type) for _ in PLACES[length:]]
-            names = ["block", "length", "shard", *PLACES]
-            yield pa.record_batch([*keys, *rows.columns, *unused], names=names)
+            arrays = [
+                rows[name] if name in rows.schema.names else pa.nulls(len(rows), pa.list_(kind))
+                for name, kind in _ASKED.items()
+            ]
+            names = ["block", "length", "shard", *_ASKED]
+            yield pa.record_batch([*keys, rows["shard"], *arrays], names=names)
 
     def results(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per last word: whether it is known, and its log10 probability alone and in context."""
-        answers = answers.sort_by("shard")
-        count, total, freed = self._terms(answers, 1, "count", "total", "freed")
+        answers = answers.sort_by([("length", "ascending"), ("shard", "ascending")])
+        split = np.count_nonzero(answers["length"].to_numpy() == 1)
+        of_words, of_pairs = answers[:split], answers[split:]
+        count, total, freed = self._terms(of_words, self.word_shards, "count", "total", "freed")
         # Each token's count gains a half, as does the unseen.
         alone = (count + 0.5) / (self.model.tokens + 0.5 * (self.model.distinct + 1))
-        previous, last = self.ngrams[2].ids
-        (kept,) = self._terms(answers, 2, "kept")
+        previous, last = self.pairs.ids
+        kept, pair_freed = self._terms(of_pairs, self.pair_shards, "pair_kept", "freed")
         after_one = (kept + freed[previous] * alone[last]) / total[previous]
-        kept, freed = self._terms(answers, 3, "kept", "freed")
+        (kept,) = self._terms(of_pairs, self.pair_shards[self.contexts], "kept")
+        kept, freed = kept[self.trigram_of], pair_freed[self.contexts][self.trigram_of]
         after_two = kept + freed * after_one[self.bigram_of]
-        words = self.ngrams[3].ids[2][self.trigram_of]
-        return (count > 0)[words], np.log10(alone)[words], np.log10(after_two)[self.trigram_of]
+        words = last[self.bigram_of]
+        return (count > 0)[words], np.log10(alone)[words], np.log10(after_two)
 
-    def _terms(self, answers: pa.Table, length: int, *names: str) -> Iterator[np.ndarray]:
-        rows = answers.filter(answers["length"].to_numpy() == length)
-        order, _ = self.ngrams[length].by_shard(self.model.shards)
+    @staticmethod
+    def _terms(rows: pa.Table, shard_numbers: np.ndarray, *names: str) -> Iterator[np.ndarray]:
+        order = np.argsort(shard_numbers, kind="stable")
         for name in names:
-            by_shard = _flat(rows[name].combine_chunks())
-            terms = np.empty_like(by_shard)
-            terms[order] = by_shard
+            answered = _flat(rows[name].combine_chunks())
+            terms = np.empty_like(answered)
+            terms[order] = answered
             yield terms
 
 
@@ -178,12 +204,19 @@ def train_language_model(
         scratch.make_folder()
         final, drafts = Shards(home.uri(), shards), Shards(scratch.uri(), shards)
 
-        trigrams = map_batches(texts, partial(_trigram_rows, shards), _arrays(*PLACES, "n"))
+        def trigrams(wave: slice) -> DataFrame:
+            rows_of = partial(_trigram_rows, shards, wave=wave)
+            return map_batches(texts, rows_of, _arrays(*PLACES, "n"))
+
+        def bigrams(wave: slice) -> DataFrame:
+            return _per_shard(spark, shards, partial(_bigram_rows, drafts, wave), *PLACES[:2], "n")
+
+        def words(wave: slice) -> DataFrame:
+            rows_of = partial(_word_rows, drafts, final, wave)
+            return _per_shard(spark, shards, rows_of, PLACES[0], *WordShard._fields[1:])
+
         _, _, trigram_discounts = _build(trigrams, TrigramCounts, drafts, waves)
-        bigrams = _per_shard(spark, shards, partial(_bigram_rows, drafts), *PLACES[:2], "n")
-        _, _, bigram_discounts = _build(bigrams, BigramShard, final, waves)
-        word_rows = partial(_word_rows, drafts, final)
-        words = _per_shard(spark, shards, word_rows, PLACES[0], *WordShard._fields[1:])
+        _, _, bigram_discounts = _build(bigrams, BigramShard, final, waves, tries=drafts)
         tokens, distinct, _ = _build(words, WordShard, final, waves=1)
         _per_shard(spark, shards, partial(_discount, drafts, final, trigram_discounts)).count()
     model = LanguageModel(final.folder, shards, tokens, distinct, bigram_discounts.tolist())
@@ -250,8 +283,13 @@ def _groups(batches: Batches, *keys: str) -> Iterator[tuple[list[int], Batches]]
     return groupby(every_part, lambda part: [part[key][0].as_py() for key in keys])
 
 
-def _in_blocks(parts: Batches) -> Iterator[pa.RecordBatch]:
-    blocks = piles(parts, lambda part: len(part["first"].flatten()), BLOCK_TOKENS)
+def _in_blocks(parts: Batches, last: str = "first") -> Iterator[pa.RecordBatch]:
+    """The parts joined until their first or ``last`` place holds a block of words."""
+
+    def size_of(part: pa.RecordBatch) -> int:
+        return max(len(part[place].flatten()) for place in ("first", last))
+
+    blocks = piles(parts, size_of, BLOCK_TOKENS)
     return (pa.concat_batches(block) if len(block) > 1 else block[0] for block in blocks)
 
 
@@ -266,26 +304,36 @@ def _per_shard(
     return map_batches(spark.range(0, shards, numPartitions=shards), per_task, _arrays(*arrays))
 
 
-def _build(counts: DataFrame, kind: type, home: Shards, waves: int) -> tuple[int, int, np.ndarray]:
-    """Add up rows of counts and store all shards of a kind, empty ones too.
+def _build(
+    counts_of: Callable[[slice], DataFrame],
+    kind: type,
+    home: Shards,
+    waves: int,
+    tries: Shards | None = None,
+) -> tuple[int, int, np.ndarray]:
+    """Add up the rows of counts of each wave's shards, and store those shards, empty ones too.
 
-    Gives the sum of the first kind of count, the number of n-grams, and their discounts.
+    Bigrams are built on the trigrams' ``tries``. Gives the sum of the first kind of count, the
+    number of n-grams, and their discounts.
     """
-    nothing = [F.array().cast("array<long>")] * (len(counts.columns) - 1)
-    counts = counts.union(counts.sparkSession.range(0, home.shards, 1, 1).select("id", *nothing))
     schema, totals = "total long, ngrams long, n1 long, n2 long, n3 long, n4 long", 0
     for wave in range(min(waves, home.shards)):
-        rows = counts.where(F.col("shard") % waves == wave)
-        rows = rows.repartition("shard").sortWithinPartitions("shard")
-        built = map_batches(rows, partial(_build_shards, kind, home), schema)
+        counts = counts_of(slice(wave, None, waves))
+        nothing = [F.array().cast("array<long>")] * (len(counts.columns) - 1)
+        empty = counts.sparkSession.range(wave, home.shards, waves, 1).select("id", *nothing)
+        rows = counts.union(empty).repartition("shard").sortWithinPartitions("shard")
+        built = map_batches(rows, partial(_build_shards, kind, home, tries), schema)
         totals += np.array(built.groupBy().sum().collect()[0])
     return int(totals[0]), int(totals[1]), estimate_discounts(totals[2:])
 
 
-def _build_shards(kind: type, home: Shards, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _build_shards(
+    kind: type, home: Shards, tries: Shards | None, batches: Batches
+) -> Iterator[pa.RecordBatch]:
     for (number,), parts in _groups(batches, "shard"):
         ngrams, counts = _summed(parts)
-        home.write(kind.build(ngrams, *counts), number)
+        trie = [tries.open(TrigramCounts, number).trie] if tries else []
+        home.write(kind.build(*trie, ngrams, *counts), number)
         how_many = {f"n{times}": [np.count_nonzero(counts[0] == times)] for times in range(1, 5)}
         yield pa.record_batch({"total": [counts[0].sum()], "ngrams": [len(counts[0])], **how_many})
 
@@ -303,33 +351,40 @@ def _summed(parts: Batches) -> tuple[NGrams, list[np.ndarray]]:
     return ngrams, counts
 
 
-def _trigram_rows(shards: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    texts = (tokens_of(text.as_py()) for batch in batches for text in batch["text"])
-    for block in piles(texts, len, BLOCK_TOKENS):
-        trigrams, positions = NGrams.of_texts(block).distinct()
+def _trigram_rows(
+    shards: int, batches: Batches, wave: slice = slice(None)
+) -> Iterator[pa.RecordBatch]:
+    texts = (text.as_py() for batch in batches for text in batch["text"])
+    for block in piles(texts, lambda text: len(text) // _TOKEN_BYTES + 1, BLOCK_TOKENS):
+        trigrams, positions = NGrams.of_texts(block)[0].within(shards, wave).distinct()
         yield trigrams.rows(shards, n=np.bincount(positions))
 
 
-def _bigram_rows(drafts: Shards, number: int) -> Iterator[pa.RecordBatch]:
+def _bigram_rows(drafts: Shards, wave: slice, number: int) -> Iterator[pa.RecordBatch]:
     """A bigram counts once for each word that it follows, and no trigram is in two shards."""
-    bigrams, positions = drafts.open(TrigramCounts, number).trie.trigrams().shortened().distinct()
+    bigrams = drafts.open(TrigramCounts, number).trie.bigrams()
+    bigrams, positions = bigrams.within(drafts.shards, wave).distinct()
     yield bigrams.rows(drafts.shards, n=np.bincount(positions))
 
 
-def _word_rows(drafts: Shards, final: Shards, number: int) -> Iterator[pa.RecordBatch]:
+def _word_rows(drafts: Shards, final: Shards, wave: slice, number: int) -> Iterator[pa.RecordBatch]:
     """What a shard of trigrams adds to its last words, and a shard of bigrams to its first."""
 
-    def rows(words: np.ndarray, ids: np.ndarray, **counts: np.ndarray) -> pa.RecordBatch:
-        used = np.flatnonzero(np.bincount(ids))
-        totals = dict.fromkeys(WordShard._fields[1:], np.zeros(len(used), np.int64))
-        totals |= {name: sums(ids, values)[used] for name, values in counts.items()}
-        return NGrams(words, used[None]).rows(final.shards, **totals)
+    def rows(
+        words: np.ndarray, counts: np.ndarray, first: np.ndarray, n: np.ndarray
+    ) -> pa.RecordBatch:
+        kinds = {"total": n, "once": n == 1, "twice": n == 2, "more": n > 2}
+        totals = {"counts": counts}
+        totals |= {name: sums(first, values, len(words)) for name, values in kinds.items()}
+        used = NGrams(words, np.flatnonzero(counts + totals["total"])[None])
+        used = used.within(final.shards, wave)
+        return used.rows(final.shards, **{name: of[used.ids[0]] for name, of in totals.items()})
 
-    trie, counts = drafts.open(TrigramCounts, number)
-    yield rows(trie.words, trie.successors.nodes()[1], counts=counts)
-    words, successors, n = final.open(BigramShard, number)
-    first = np.arange(len(words)).repeat(successors.family_sizes())
-    yield rows(words, first, total=n, once=n == 1, twice=n == 2, more=n > 2)
+    (trie, counts), bigrams = drafts.open(TrigramCounts, number), final.open(BigramShard, number)
+    counts = sums(trie.successors.nodes()[1], counts, len(trie.words))
+    yield rows(trie.words, counts, trie.contexts.parents(), bigrams.by_context)
+    counts = np.zeros_like(bigrams.words)
+    yield rows(bigrams.words, counts, bigrams.successors.parents(), bigrams.others)
 
 
 def _discount(drafts: Shards, final: Shards, discounts: np.ndarray, number: int) -> Batches:
@@ -339,8 +394,8 @@ def _discount(drafts: Shards, final: Shards, discounts: np.ndarray, number: int)
 
 def _questions(model: LanguageModel, block: pa.Table) -> tuple[Questions, np.ndarray]:
     """A block's questions, which do not depend on the order of its texts, and their lengths."""
-    texts = [tokens_of(text.as_py()) for text in block["text"]]
-    return Questions(model, NGrams.of_texts(texts)), np.array([len(tokens) for tokens in texts])
+    trigrams, lengths = NGrams.of_texts(block["text"].to_pylist())
+    return Questions(model, trigrams), lengths
 
 
 def _ask(model: LanguageModel, block: pa.Table) -> pa.Table:

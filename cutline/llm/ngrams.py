@@ -10,6 +10,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 # The columns with the hashes of an n-gram's words, in reading order.
@@ -23,14 +24,12 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 def tokens_of(text: bytes) -> np.ndarray:
     """The hashes of a text's words and of its end."""
-    words = text.lower().split()
-    words.append(_END)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+    return _hashes([*text.lower().split(), _END])
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and lengths of the runs of equal values."""
-    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    starts = np.flatnonzero(_starts_run(values))
     return starts, np.diff(starts, append=len(values))
 
 
@@ -39,6 +38,38 @@ def sums(groups: np.ndarray, counts: np.ndarray, size: int = 0) -> np.ndarray:
     return np.bincount(groups, counts, size).astype(np.int64)
 
 
+def ranked(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both halves of the different pairs of ids, in order, and each given pair's rank."""
+    minor_bits, place_bits = int(minor.max(initial=0)).bit_length(), len(minor).bit_length()
+    keys = np.left_shift(major, minor_bits, dtype=np.int64)
+    keys |= minor
+    if int(keys.max(initial=0)).bit_length() + place_bits < 64:
+        # Sorting keys that carry their places is several times faster than sorting the places.
+        keys <<= place_bits
+        keys |= np.arange(len(keys))
+        keys.sort()
+        order = keys & (1 << place_bits) - 1
+        keys >>= place_bits
+    else:
+        order = np.argsort(keys)
+        keys = keys[order]
+    new = _starts_run(keys)
+    ranks, keys = np.empty(len(keys), np.int32), keys.compress(new)
+    ranks[order] = np.cumsum(new, dtype=np.int32) - 1
+    minor = keys.astype(np.int32) & (1 << minor_bits) - 1
+    keys >>= minor_bits
+    return keys.astype(np.int32), minor, ranks
+
+
+def by_shard(numbers: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row per ``shard`` among the ``numbers``, with its part of each column as an array."""
+    order = np.argsort(numbers, kind="stable")
+    starts, _ = runs(numbers[order])
+    offsets = np.append(starts, len(order))
+    arrays = {name: pa.ListArray.from_arrays(offsets, of[order]) for name, of in columns.items()}
+    return pa.record_batch({"shard": numbers[order[starts]].astype(np.int64), **arrays})
+
+
 class NGrams(NamedTuple):
     """Sorted hashes of ``words``, and per place in the n-grams a row of ``ids`` into them."""
 
@@ -48,57 +79,91 @@ class NGrams(NamedTuple):
     @classmethod
     def of_hashes(cls, places: Sequence[np.ndarray]) -> Self:
         """From the hashes of the words at each place."""
-        ids, words = pd.factorize(np.concatenate(places), sort=True, size_hint=2**16)
-        return cls(words, ids.astype(np.int32).reshape(len(places), -1))
+        hashes = np.concatenate(places)
+        codes, hashes = pd.factorize(hashes, size_hint=len(hashes) // 8)
+        words, ids = np.unique(hashes, return_inverse=True)
+        return cls(words, ids.astype(np.int32)[codes].reshape(len(places), -1))
 
     @classmethod
-    def of_texts(cls, texts: Sequence[np.ndarray]) -> Self:
-        """Each token of some texts with the two before it. A text starts after two ends."""
-        words, (ids,) = cls.of_hashes([np.concatenate(texts)])
-        lengths = np.array([len(tokens) for tokens in texts])
+    def of_texts(cls, texts: Sequence[bytes]) -> tuple[Self, np.ndarray]:
+        """Each token of some texts with the two before it, and each text's number of tokens.
+
+        A text starts after two ends. Its tokens are those of :func:`tokens_of`, but a word is
+        hashed only once, however often it occurs.
+        """
+        # The space after a text splits off one empty word, which is its end.
+        closed = pa.array([(text.lower() + b" ").lstrip() for text in texts], pa.large_binary())
+        tokens = pc.ascii_split_whitespace(closed.view(pa.large_string()))
+        lengths = tokens.value_lengths().to_numpy().astype(np.int64)
+        encoded = tokens.flatten().view(pa.large_binary()).dictionary_encode()
+        hashes = _hashes(encoded.dictionary.to_numpy(zero_copy_only=False))
+        words, ids = np.unique(hashes, return_inverse=True)
+        ids = ids.astype(np.int32)[encoded.indices.to_numpy()]
         trigrams = np.stack([np.roll(ids, 2), np.roll(ids, 1), ids])
         trigrams[0, np.cumsum(lengths) - lengths] = ids[-1]
-        return cls(words, trigrams)
-
-    def shortened(self) -> Self:
-        """The n-grams without their first words."""
-        return self._replace(ids=self.ids[1:])
+        return cls(words, trigrams), lengths
+
+    def pairs(self) -> tuple[Self, np.ndarray, np.ndarray]:
+        """The different pairs in trigrams, and where each one's first and last two words are."""
+        contexts, bigrams = self.ids[:2], self.ids[1:]
+        # In running text nearly every context is the bigram before it, and is not sorted again.
+        others = np.flatnonzero((contexts != np.roll(bigrams, 1, axis=1)).any(axis=0))
+        pairs, positions = self._replace(ids=np.hstack([contexts[:, others], bigrams])).distinct()
+        bigram_of = positions[len(others) :]
+        context_of = np.roll(bigram_of, 1)
+        context_of[others] = positions[: len(others)]
+        return pairs, context_of, bigram_of
 
     def unigrams(self) -> Self:
         """Each of the words once."""
         return self._replace(ids=np.arange(len(self.words))[None])
 
+    def where(self, wanted: np.ndarray) -> Self:
+        """The n-grams for which ``wanted`` is true."""
+        return self._replace(ids=self.ids.compress(wanted, axis=1))
+
     def distinct(self) -> tuple[Self, np.ndarray]:
         """The different n-grams in order, and where each of the given ones is among them."""
-        keys = self.ids[0].astype(np.int64)
-        for ids in self.ids[1:]:
-            if (int(keys.max(initial=0)) + 1) * len(self.words) >= 2**63:
-                keys = np.unique(keys, return_inverse=True)[1]
-            keys = keys * len(self.words) + ids
-        order, positions = np.argsort(keys), np.empty(len(keys), np.int32)
-        starts, sizes = runs(keys[order])
-        positions[order] = np.arange(len(starts), dtype=np.int32).repeat(sizes)
-        return self._replace(ids=self.ids.take(order[starts], axis=1)), positions
-
-    def by_shard(self, shards: int) -> tuple[np.ndarray, np.ndarray]:
-        """The order that sorts the n-grams by shard, and their shards in that order.
+        if len(self.ids) == 1:
+            _, ids, positions = ranked(np.zeros_like(self.ids[0]), self.ids[0])
+            return self._replace(ids=ids[None]), positions
+        *places, positions = ranked(*self.ids[:2])
+        for ids in self.ids[2:]:
+            prefixes, last, positions = ranked(positions, ids)
+            places = [*(place[prefixes] for place in places), last]
+        return self._replace(ids=np.stack(places)), positions
+
+    def shard_numbers(self, shards: int) -> np.ndarray:
+        """The shard of each n-gram.
 
         The first two words decide, so a frequent word is spread over all shards, while the
-        trigrams of one context stay together.
+        trigrams of one context stay together, and with the bigram of the same two words.
         """
-        mixed = np.zeros(self.ids.shape[1], np.uint64)
-        for ids in self.ids[:2]:
-            mixed = (mixed + self.words[ids].view(np.uint64)) * _MIXER
-        numbers = ((mixed >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
-        order = np.argsort(numbers, kind="stable")
-        return order, numbers[order]
+        hashes = self.words.view(np.uint64)
+        mixed = (hashes * _MIXER).take(self.ids[0])
+        if len(self.ids) > 1:
+            mixed += hashes.take(self.ids[1])
+            mixed *= _MIXER
+        mixed >>= 32
+        mixed *= np.uint64(shards)
+        mixed >>= 32
+        return mixed.astype(np.min_scalar_type(shards))
+
+    def within(self, shards: int, wave: slice) -> Self:
+        """The n-grams that belong to this slice of the shards."""
+        wanted = np.zeros(shards, bool)
+        wanted[wave] = True
+        return self.where(wanted[self.shard_numbers(shards)])
 
     def rows(self, shards: int, **counts: np.ndarray) -> pa.RecordBatch:
         """A row per ``shard``, with an array for each place and for each kind of count."""
-        order, numbers = self.by_shard(shards)
-        starts, _ = runs(numbers)
-        offsets = np.append(starts, len(order))
-        columns = {place: self.words[ids[order]] for place, ids in zip(PLACES, self.ids)}
-        columns |= {name: values[order] for name, values in counts.items()}
-        arrays = {name: pa.ListArray.from_arrays(offsets, flat) for name, flat in columns.items()}
-        return pa.record_batch({"shard": numbers[starts].astype(np.int64), **arrays})
+        places = {place: self.words[ids] for place, ids in zip(PLACES, self.ids)}
+        return by_shard(self.shard_numbers(shards), **places, **counts)
+
+
+def _starts_run(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
+
+
+def _hashes(words: Sequence[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)

@@ -7,6 +7,9 @@ Within a level, the children of a node are sorted by word id, and each id is sto
 last value before that node's children. That makes the whole level one monotone sequence, as its
 pointers are.
 
+A bigram that does not end a text is also the context of a trigram, in the shard of the same number.
+Its count is stored for that context's node, so its words are neither stored nor looked up twice.
+
 Together the shards give the terms of interpolated modified Kneser-Ney: what an n-gram has ``kept``
 after its discount, and what its context has ``freed`` for the shorter n-gram. For trigrams these
 are shares of the context's total, quantised to a byte each. Bigrams and words have exact counts.
@@ -22,7 +25,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 from cutline.llm.elias_fano import EliasFano
-from cutline.llm.ngrams import NGrams, runs
+from cutline.llm.ngrams import NGrams, runs, sums
 
 # The discounts of counts of 1, 2 and more, where there is too little text to estimate them.
 _DEFAULT_DISCOUNTS = 0.75, 1.0, 1.5
@@ -41,9 +44,11 @@ class Quantised(NamedTuple):
         step = logarithms.min(initial=-1e-9) / 255
         return cls(np.rint(logarithms / step).astype(np.uint8), step * np.arange(256))
 
-    def at(self, positions: np.ndarray) -> np.ndarray:
-        """The logarithms at these positions."""
-        return self.steps[self.codes[positions]]
+    def at(self, positions: np.ndarray, missing: float) -> np.ndarray:
+        """The numbers at these positions, and ``missing`` at -1."""
+        found, numbers = positions >= 0, np.full(len(positions), missing, np.float32)
+        numbers[found] = (10**self.steps)[self.codes[positions[found]]]
+        return numbers
 
 
 class Level(NamedTuple):
@@ -62,23 +67,24 @@ class Level(NamedTuple):
         return cls(EliasFano.of(pointers), EliasFano.of(padded))
 
     def children(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Each parent's child with that word, or -1. Equal neighbours are looked up once."""
+        """Each parent's child with that word, or -1."""
         nodes = np.full(len(parents), -1)
         asked = np.flatnonzero((parents >= 0) & (words >= 0))
-        distinct, repeats = runs(parents[asked].astype(np.int64) << 32 | words[asked])
-        parents, words = parents[asked[distinct]], words[asked[distinct]]
-        families, sizes = runs(parents)
-        start, stop = self.pointers.at(parents[families]), self.pointers.at(parents[families] + 1)
+        start, stop = self.pointers.at(parents[asked] + [[0], [1]])
         # The sequence begins with a 0, so node n is at n + 1 and the value before it at n.
-        relative = self.words.at(start).repeat(sizes) + words
-        found = self.words.find(relative, start.repeat(sizes) + 1, stop.repeat(sizes) + 1)
-        nodes[asked] = np.maximum(found - 1, -1).repeat(repeats)
+        found = self.words.find(self.words.at(start) + words[asked], start + 1, stop + 1)
+        nodes[asked] = np.maximum(found - 1, -1)
         return nodes
 
     def family_sizes(self) -> np.ndarray:
         """How many children each parent has."""
         return np.diff(_unpacked(self.pointers))
 
+    def parents(self) -> np.ndarray:
+        """Every node's parent."""
+        sizes = self.family_sizes()
+        return np.arange(len(sizes)).repeat(sizes)
+
     def nodes(self) -> tuple[np.ndarray, np.ndarray]:
         """Every node's parent and word."""
         sizes, values = self.family_sizes(), _unpacked(self.words)
@@ -97,14 +103,14 @@ class Trie(NamedTuple):
     def of(cls, trigrams: NGrams) -> Self:
         """From sorted distinct trigrams."""
         words, (first, second, third) = trigrams
-        starts, sizes = runs(first.astype(np.int64) << 32 | second)
+        starts, sizes = runs(_joined(first, second))
         contexts = Level.of(second[starts], np.bincount(first[starts], minlength=len(words)))
         return cls(words, contexts, Level.of(third, sizes))
 
-    def trigrams(self) -> NGrams:
-        """The trigrams that :meth:`of` was given."""
-        (first, second), (contexts, third) = self.contexts.nodes(), self.successors.nodes()
-        return NGrams(self.words, np.stack([first[contexts], second[contexts], third]))
+    def bigrams(self) -> NGrams:
+        """The last two words of each trigram."""
+        (_, second), (contexts, third) = self.contexts.nodes(), self.successors.nodes()
+        return NGrams(self.words, np.stack([second[contexts], third]))
 
 
 class TrigramCounts(NamedTuple):
@@ -135,36 +141,45 @@ class TrigramShard(NamedTuple):
         backoffs = Quantised.of(np.bincount(contexts, taken) / totals)
         return cls(counted.trie, backoffs, Quantised.of((counted.counts - taken) / totals[contexts]))
 
-    def terms(self, places: list[np.ndarray]) -> dict[str, np.ndarray]:
-        """Per trigram of hashes: the shares ``kept`` and ``freed``. An unseen context frees all."""
-        (_, (first, second, third)), positions = _numbered(self.trie.words, places).distinct()
-        contexts = self.trie.contexts.children(first, second)
-        nodes = self.trie.successors.children(contexts, third)
-        kept, freed = np.zeros(len(nodes), np.float32), np.ones(len(nodes), np.float32)
-        kept[nodes >= 0] = 10 ** self.probabilities.at(nodes[nodes >= 0])
-        freed[contexts >= 0] = 10 ** self.backoffs.at(contexts[contexts >= 0])
-        return {"kept": kept[positions], "freed": freed[positions]}
+    def kept(self, contexts: np.ndarray, third: np.ndarray) -> np.ndarray:
+        """Per node of a context and id of a word after it: that trigram's share."""
+        return self.probabilities.at(self.trie.successors.children(contexts, third), missing=0)
+
+    def freed(self, contexts: np.ndarray) -> np.ndarray:
+        """Per node of a context: the share that it leaves to bigrams. An unseen one frees all."""
+        return self.backoffs.at(contexts, missing=1)
 
 
 class BigramShard(NamedTuple):
-    """Some bigrams, with how many different words each has ``followed`` in the whole corpus."""
+    """How many different words each of some bigrams has followed in the whole corpus.
+
+    Most are counted ``by_context`` of the trigrams. The ``others`` have a small trie of their own.
+    """
 
     words: np.ndarray
     successors: Level
-    followed: np.ndarray
+    others: np.ndarray
+    by_context: np.ndarray
 
     @classmethod
-    def build(cls, bigrams: NGrams, followed: np.ndarray) -> Self:
-        """From sorted distinct bigrams."""
-        words, (first, second) = bigrams
+    def build(cls, trie: Trie, bigrams: NGrams, followed: np.ndarray) -> Self:
+        """From the trigrams of the same shard, and sorted distinct bigrams."""
+        (ids,) = _ids(trie.words, [bigrams.words])
+        # Nearly every context is wanted, and in order, so merging beats searching the trie.
+        stored, wanted = _joined(*trie.contexts.nodes()), _joined(*ids[bigrams.ids])
+        contexts = stored.searchsorted(wanted)
+        shared = (wanted >= 0) & (np.append(stored, -1)[contexts] == wanted)
+        by_context = sums(contexts[shared], followed[shared], len(stored))
+        words, (first, second) = NGrams.of_hashes(bigrams.words[bigrams.where(~shared).ids])
         successors = Level.of(second, np.bincount(first, minlength=len(words)))
-        return cls(words, successors, _narrow(followed))
+        return cls(words, successors, _narrow(followed[~shared]), _narrow(by_context))
 
-    def terms(self, places: list[np.ndarray], discounts: np.ndarray) -> dict[str, np.ndarray]:
-        """Per bigram of hashes: what it has ``kept`` of its count."""
-        (_, ids), positions = _numbered(self.words, places).distinct()
-        counts = _or_zero(self.followed, self.successors.children(*ids))
-        return {"kept": (counts - discounts[counts.clip(0, 3)]).astype(np.float32)[positions]}
+    def followed(self, contexts: np.ndarray, places: list[np.ndarray]) -> np.ndarray:
+        """The counts of bigrams, given both as nodes of contexts, or -1, and as hashes."""
+        counts, others = _or_zero(self.by_context, contexts), np.flatnonzero(contexts < 0)
+        ids = _ids(self.words, [hashes[others] for hashes in places])
+        counts[others] = _or_zero(self.others, self.successors.children(*ids))
+        return counts
 
 
 class WordShard(NamedTuple):
@@ -187,13 +202,32 @@ class WordShard(NamedTuple):
 
     def terms(self, places: list[np.ndarray], discounts: np.ndarray) -> dict[str, np.ndarray]:
         """Per hash: its ``count``, and as a context its ``total`` and what it has ``freed``."""
-        (ids,) = _numbered(self.words, places).ids
+        (ids,) = _ids(self.words, places)
         count, total, *kinds = (_or_zero(counts, ids) for counts in self[1:])
         freed = sum(discount * bigrams for discount, bigrams in zip(discounts[1:], kinds))
         freed, total = np.where(total > 0, [freed, total], 1).astype(np.float32)
         return {"count": count, "total": total, "freed": freed}
 
 
+def pair_terms(
+    trigrams: TrigramShard, bigrams: BigramShard, asked: list[np.ndarray], discounts: np.ndarray
+) -> dict[str, np.ndarray]:
+    """The terms of pairs of hashes, ``asked`` with their third words and how many each pair has.
+
+    A pair has ``pair_kept`` of its count as a bigram, and ``freed`` a share as a context. Each
+    third word has ``kept`` a share.
+    """
+    *places, sizes = asked
+    first, second, third = _ids(trigrams.trie.words, places)
+    contexts = trigrams.trie.contexts.children(first, second)
+    counts = bigrams.followed(contexts, places[:2])
+    return {
+        "pair_kept": (counts - discounts[counts.clip(0, 3)]).astype(np.float32),
+        "freed": trigrams.freed(contexts),
+        "kept": trigrams.kept(contexts.repeat(sizes), third),
+    }
+
+
 def estimate_discounts(how_many: np.ndarray) -> np.ndarray:
     """Chen and Goodman's for counts of 0 to 3, from how many n-grams occur once to four times."""
     if how_many.all():
@@ -238,12 +272,14 @@ def _assembled(kind: type, arrays: Iterator[np.ndarray]) -> tuple | np.ndarray:
     return kind(*(_assembled(member, arrays) for member in get_type_hints(kind).values()))
 
 
-def _numbered(words: np.ndarray, places: list[np.ndarray]) -> NGrams:
-    """N-grams of hashes by the ids of a shard's words. Any other word is -1."""
-    index = pd.Index(words)
-    ids = np.stack([index.get_indexer(hashes).astype(np.int32) for hashes in places])
-    # One more word, so that -1 cannot be taken for the last id where n-grams are sorted.
-    return NGrams(np.append(words, 0), ids)
+def _ids(words: np.ndarray, places: list[np.ndarray]) -> list[np.ndarray]:
+    """The hashes at each place by the ids of a shard's words. Any other word is -1."""
+    return list(map(pd.Index(words).get_indexer, places))
+
+
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number per two ids, in their order. It is negative if either is."""
+    return first.astype(np.int64) << 32 | second
 
 
 def _unpacked(sequence: EliasFano) -> np.ndarray:

@@ -14,9 +14,9 @@ from hypothesis import strategies as st
 from cutline.llm import language_model
 from cutline.llm.elias_fano import EliasFano
 from cutline.llm.language_model import LanguageModel, Questions, score_texts, train_language_model
-from cutline.llm.ngrams import NGrams
+from cutline.llm.ngrams import NGrams, ranked
 from cutline.llm.ngrams import tokens_of as hashes_of
-from cutline.llm.trie import TrigramShard
+from cutline.llm.trie import BigramShard, TrigramShard
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, plan_of
 
@@ -192,3 +192,77 @@ def test_spark_groups_typed_ngrams_by_shard_and_their_answers_by_block(spark, sh
     shuffles = [line for line in plan.splitlines() if "hashpartitioning" in line]
     assert any("shard" in line for line in shuffles)
     assert "FlatMapCoGroupsInArrow" in plan and "third" in plan
+
+
+def encoded(rows):
+    return [(text or "").encode() for _, text in rows]
+
+
+def test_a_wave_counts_only_the_trigrams_of_its_own_shards():
+    batch = pa.record_batch({"text": encoded(TRAINING)})
+    (whole,) = language_model._trigram_rows(5, [batch])
+    for wave in slice(0, None, 2), slice(1, None, 2):
+        (rows,) = language_model._trigram_rows(5, [batch], wave)
+        assert rows.to_pylist() == whole.to_pylist()[wave]
+
+
+def test_bigrams_take_little_room_beside_the_trigrams(sharded):
+    folder = Path(sharded.folder.removeprefix("file:"))
+    bigrams, trigrams = (
+        sum(file.stat().st_size for file in folder.glob(f"{kind.__name__}-*"))
+        for kind in (BigramShard, TrigramShard)
+    )
+    assert bigrams < 0.4 * trigrams
+
+
+def test_every_bigram_keeps_its_exact_count(sharded):
+    shards = [sharded.open(BigramShard, number) for number in range(sharded.shards)]
+    counts = np.concatenate([part for one in shards for part in (one.by_context, one.others)])
+    trigrams = {trigram for _, text in TRAINING for trigram in trigrams_of(text)}
+    assert sorted(counts) == sorted(Counter(trigram[1:] for trigram in trigrams).values())
+
+
+def test_a_block_asks_about_each_pair_of_words_once(sharded):
+    block = pa.table({"text": encoded(HELD_OUT), "block": [0] * len(HELD_OUT)})
+    asked = language_model._ask(sharded, block)
+    trigrams = {trigram for _, text in HELD_OUT for trigram in trigrams_of(text)}
+    pairs = {pair for trigram in trigrams for pair in (trigram[:2], trigram[1:])}
+    assert len(asked["second"].combine_chunks().flatten()) == len(pairs)
+    assert len(asked["third"].combine_chunks().flatten()) == len(trigrams)
+
+
+# Made up for the test: every kind of white space, its look-alikes, and bytes that are not UTF-8.
+BYTE_TEXTS = st.lists(st.sampled_from(b" \t\n\x0b\x0c\r\x00\x1c\x85\xa0\xffaAZ")).map(bytes)
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(BYTE_TEXTS, min_size=1))
+def test_a_block_has_the_tokens_of_its_single_texts(texts):
+    (words, ids), lengths = NGrams.of_texts(texts)
+    found = np.split(words[ids[2]], np.cumsum(lengths)[:-1])
+    assert [tokens.tolist() for tokens in found] == [hashes_of(text).tolist() for text in texts]
+
+
+@pytest.mark.parametrize("largest", [3, 2**31 - 1])
+def test_pairs_are_ranked_however_large_their_ids(largest):
+    pairs = np.random.default_rng(0).choice([0, 1, largest], (2, 100))
+    *different, ranks = ranked(*pairs)
+    expected, positions = np.unique(pairs, axis=1, return_inverse=True)
+    assert np.array_equal(different, expected) and np.array_equal(ranks, positions.ravel())
+
+
+def test_a_sequence_answers_few_questions_like_many():
+    values = np.cumsum(np.random.default_rng(0).integers(1, 64, 10_000))
+    sequence = EliasFano.of(values)
+    for positions in np.arange(0, len(values), 97), np.arange(len(values)):
+        bounds = np.zeros_like(positions), np.full_like(positions, len(values))
+        assert np.array_equal(sequence.at(positions), values[positions])
+        assert np.array_equal(sequence.find(values[positions], *bounds), positions)
+
+
+def test_waves_and_shards_without_any_ngram_change_nothing(spark, monkeypatch):
+    docs = documents(spark, [(number, "") for number in range(8)])
+    texts = documents(spark, [(0, ""), (1, "two words")])
+    whole = sorted(score_texts(texts, train_language_model(docs)).collect())
+    monkeypatch.setattr(language_model, "WAVE_TOKENS", 4)
+    assert sorted(score_texts(texts, train_language_model(docs, shard_tokens=2)).collect()) == whole
